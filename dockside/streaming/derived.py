@@ -1,0 +1,24 @@
+"""Keeping one table in step with another that is partitioned alike."""
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
+
+from dockside.sources.table import Table
+
+
+def refresh_derived(
+    derived: Table,
+    base: Table,
+    derive: Callable[[DataFrame], DataFrame],
+    also: Collection[str] = (),
+) -> None:
+    """Work out anew the partitions that have changed in `base` since the last call, and `also` some.
+
+    The derived table notes which files it was built from, and does so last. A stop at any point
+    therefore only means that some partitions are worked out twice.
+    """
+    current, seen = base.partition_writes(), derived.notes.get("built_from", {})
+    changed = {name for name in current | seen if current.get(name) != seen.get(name)} | set(also)
+    derived.replace_partitions(derive(base.read(changed)), changed)
+    derived.annotate(built_from=current)
