@@ -1,0 +1,57 @@
+"""The fitted models, run over a data folder. "Today" is the day of the feed's latest load."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockside.catalog import Catalog
+from dockside.feeds import SHIPPING, STOCK
+from dockside.learning.carrier_effects import adjusted_miss_factors
+from dockside.learning.demand import forecast_last_week
+from dockside.learning.freight_cost import audit_freight
+from dockside.learning.late_delivery import late_delivery_risk
+from dockside.learning.reorder_points import tune_reorder_points
+from dockside.learning.stockout_risk import stockout_risk
+from dockside.models.silver_shipping import daily_demand
+from dockside.reports.procurement import replenishments
+
+
+def carrier_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's next-day misses, relative to those expected on the lanes that it serves."""
+    catalog = Catalog(spark, data_dir)
+    return adjusted_miss_factors(catalog.shipments(), catalog.last_load_date(SHIPPING))
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance, as seen at dispatch, that each recent shipment misses its promise."""
+    catalog = Catalog(spark, data_dir)
+    warehouses, today = catalog.read("warehouse_master"), catalog.last_load_date(SHIPPING)
+    return late_delivery_risk(catalog.shipments(), warehouses, today)
+
+
+def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each product in stock runs out within a week."""
+    catalog = Catalog(spark, data_dir)
+    return stockout_risk(catalog.snapshots(), catalog.last_load_date(STOCK))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast of the latest week's shipped units per warehouse and product, beside the truth."""
+    catalog = Catalog(spark, data_dir)
+    return forecast_last_week(daily_demand(catalog.order_lines()), catalog.last_load_date(SHIPPING))
+
+
+def shipping_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recent shipment should have cost, and whether it was charged over twice that."""
+    catalog = Catalog(spark, data_dir)
+    masters = catalog.read("product_master"), catalog.read("warehouse_master")
+    return audit_freight(catalog.shipments(), *masters, catalog.last_load_date(SHIPPING))
+
+
+def reorder_point_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder points and quantities for positions whose own are missing or end in stockouts."""
+    catalog = Catalog(spark, data_dir)
+    return tune_reorder_points(
+        catalog.snapshots(),
+        daily_demand(catalog.order_lines()),
+        replenishments(catalog.feed(STOCK)),
+        catalog.last_load_date(STOCK),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockside.catalog import Catalog
-from dockside.feeds import FEEDS, SHIPPING, STOCK
+from dockside.feeds import FEEDS, STOCK
 from dockside.functions.dates import days_before, today
 from dockside.ingestion.job import process_dates
 from dockside.models import silver_shipping as shipping_rules

@@ -14,9 +14,13 @@ from dockside.streaming.job import StreamJob
 DELIVERIES = 3
 
 
-def stream_loads(inbox: Location, schema: StructType) -> DataFrame:
+def stream_loads(
+    inbox: Location, schema: StructType, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files under `inbox`, as they arrive."""
     reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox.path)
 
 
