@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType
 
-from dockside.feeds import FEEDS, SHIPPING, STOCK, Feed
+from dockside.feeds import DATE, FEEDS, INTEGER, SHIPPING, STOCK, TEXT, TIMESTAMP, Feed, schema_of
 from dockside.functions.dates import days_before, today
 from dockside.models.alerts import low_stock_alerts
 from dockside.models.delivery_rates import delivery_rates
@@ -20,18 +21,32 @@ from dockside.sources.table import FrameSource, Source, Table
 INPUT_SCHEMAS = {
     **{feed.table: feed.raw_schema for feed in FEEDS},
     **{feed.archive: ARCHIVE_SCHEMA for feed in FEEDS},
-    "warehouse_master": "warehouse_id string, warehouse_name string, region string",
-    "product_master": (
-        "sku_id string, product_name string, category string, supplier_id string,"
-        " unit_weight_kg double, replaced_by string"
+    "warehouse_master": schema_of(warehouse_id=TEXT, warehouse_name=TEXT, region=TEXT),
+    "product_master": schema_of(
+        sku_id=TEXT,
+        product_name=TEXT,
+        category=TEXT,
+        supplier_id=TEXT,
+        unit_weight_kg=DoubleType(),
+        replaced_by=TEXT,
     ),
-    "customer_accounts": (
-        "customer_id string, account_name string, region string, account_manager string,"
-        " is_key_account boolean"
+    "customer_accounts": schema_of(
+        customer_id=TEXT,
+        account_name=TEXT,
+        region=TEXT,
+        account_manager=TEXT,
+        is_key_account=BooleanType(),
     ),
-    "disputes": (
-        "dispute_id bigint, kind string, opened_at timestamp, customer_id string,"
-        " shipment_id string, warehouse_id string, sku_id string, disputed_date date, note string"
+    "disputes": schema_of(
+        dispute_id=INTEGER,
+        kind=TEXT,
+        opened_at=TIMESTAMP,
+        customer_id=TEXT,
+        shipment_id=TEXT,
+        warehouse_id=TEXT,
+        sku_id=TEXT,
+        disputed_date=DATE,
+        note=TEXT,
     ),
 }
 
