@@ -3,20 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from dockside.feeds import DATE, FEEDS, INTEGER, SHIPPING, STOCK, TEXT, TIMESTAMP, Feed, schema_of
 from dockside.functions.dates import days_before, today
+from dockside.functions.text import cleaned
 from dockside.models.alerts import low_stock_alerts
 from dockside.models.delivery_rates import delivery_rates
-from dockside.models.silver_shipping import order_lines, silver_shipping
+from dockside.models.silver_shipping import daily_demand, order_lines, silver_shipping
 from dockside.models.silver_stock import silver_stock
+from dockside.operators.joins import matching
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.archive import ARCHIVE_SCHEMA, restore_landing_zone
 from dockside.sources.files import Location
 from dockside.sources.landing import LandingZone
-from dockside.sources.table import FrameSource, Source, Table
+from dockside.sources.scratch import stage
+from dockside.sources.source import FrameSource, Source
+from dockside.sources.table import Snapshot, Table
 
 INPUT_SCHEMAS = {
     **{feed.table: feed.raw_schema for feed in FEEDS},
@@ -51,6 +54,15 @@ INPUT_SCHEMAS = {
 }
 
 
+def without_lineage(rows: DataFrame) -> DataFrame:
+    """Raw rows without the columns that name their load.
+
+    Those only break ties between rows that agree in everything else. A result that doesn't show
+    them is the same without them, and comes from sorting and shuffling narrower rows.
+    """
+    return rows.drop("_ingestion_date", "_source_name", "_run_id")
+
+
 class Catalog:
     """A folder of plain inputs (`<name>.parquet`) and of tables that the jobs keep (`<name>/`).
 
@@ -62,6 +74,7 @@ class Catalog:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.settings = settings
+        self._inputs: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this input, in either form."""
@@ -69,39 +82,52 @@ class Catalog:
 
     def source(self, name: str) -> Source:
         """An input table, for reading in part."""
+        if stored := self._stored(name):
+            return stored
         reader = self.spark.read.schema(INPUT_SCHEMAS[name])
-        return self._stored(name) or FrameSource(reader.parquet(f"{self.folder}/{name}.parquet"))
+        return FrameSource(reader.parquet(f"{self.folder}/{name}.parquet"))
 
     def read(self, name: str) -> DataFrame:
-        """All rows of an input table."""
-        return self.source(name).read()
+        """All rows of an input table. Its files are listed once, so a query sees one version."""
+        if name not in self._inputs:
+            self._inputs[name] = self.source(name).read()
+        return self._inputs[name]
 
-    def feed(self, feed: Feed) -> DataFrame:
-        """All loaded rows of a feed."""
-        return self.read(feed.table)
+    def feed(self, feed: Feed, *, lineage: bool = True) -> DataFrame:
+        """All loaded rows of a feed, with or without the columns that name their load."""
+        rows = self.read(feed.table)
+        return rows if lineage else without_lineage(rows)
 
     def last_load_date(self, feed: Feed) -> date:
         """The day of a feed's latest load, which reports take as their date; today if none."""
-        (latest,) = self.feed(feed).agg(F.max("_ingestion_date")).first()
+        ((latest,),) = self.feed(feed).selectExpr("max(_ingestion_date)").collect()
         return latest or today()
 
+    def horizon_start(self, feed: Feed) -> date:
+        """The first day that a full build of the feed's gold table covers."""
+        return days_before(self.last_load_date(feed), self.settings.horizon_days)
+
     def landing_zone(self, feed: Feed) -> LandingZone:
         """A feed's archived files, restored to a new landing zone in scratch space."""
         return restore_landing_zone(self.read(feed.archive), feed)
 
-    def snapshots(self) -> DataFrame:
-        """The silver stock table."""
+    def snapshots(self, *, lineage: bool = False) -> DataFrame:
+        """The silver stock table. Ask for `lineage` to be sure of all four audit columns."""
         stored = self._stored("silver_stock")
-        return stored.read() if stored else silver_stock(self.feed(STOCK))
+        return stored.read() if stored else silver_stock(self.feed(STOCK, lineage=lineage))
 
-    def shipments(self) -> DataFrame:
-        """The silver shipping table."""
+    def shipments(self, *, lineage: bool = False) -> DataFrame:
+        """The silver shipping table. Ask for `lineage` to be sure of all four audit columns."""
         stored = self._stored("silver_shipping")
-        return stored.read() if stored else silver_shipping(self.feed(SHIPPING))
+        return stored.read() if stored else silver_shipping(self.feed(SHIPPING, lineage=lineage))
 
     def order_lines(self) -> DataFrame:
         """One cleaned row per shipment and order."""
-        return order_lines(self.feed(SHIPPING))
+        return order_lines(self.feed(SHIPPING, lineage=False))
+
+    def demand(self) -> DataFrame:
+        """Units sent per warehouse, product and day."""
+        return daily_demand(self.order_lines())
 
     def alerts(self, *, with_regions: bool = False, since: date | None = None) -> DataFrame:
         """The alert table, from `since` or else over its horizon."""
@@ -109,7 +135,7 @@ class Catalog:
         if stored := self._stored("low_stock_alerts"):
             return stored.since("alert_date", first_day)
         warehouses = self.read("warehouse_master") if with_regions else None
-        recent = self.snapshots().where(F.col("stock_snapshot_date") >= first_day)
+        recent = self.snapshots().where(f"stock_snapshot_date >= DATE'{first_day}'")
         return low_stock_alerts(recent, warehouses, self.settings)
 
     def rates(self, *, since: date | None = None) -> DataFrame:
@@ -117,13 +143,19 @@ class Catalog:
         first_day = since or self.horizon_start(SHIPPING)
         if stored := self._stored("ndd_success_rates"):
             return stored.since("ship_date", first_day)
-        recent = self.shipments().where(F.col("ship_date") >= first_day)
+        recent = self.shipments().where(f"ship_date >= DATE'{first_day}'")
         return delivery_rates(recent, self.settings)
 
-    def horizon_start(self, feed: Feed) -> date:
-        """The first day that a full build of the feed's gold table covers."""
-        return days_before(self.last_load_date(feed), self.settings.horizon_days)
-
-    def _stored(self, name: str) -> Table | None:
-        table = Table(self.folder / name)
-        return table if table.exists() else None
+    def rates_on(self, day: date) -> DataFrame:
+        """One ship date's delivery rates."""
+        on_day = f"ship_date = DATE'{day}'"
+        if stored := self._stored("ndd_success_rates"):
+            return stored.since("ship_date", day).where(on_day)
+        # A later scan can change the ship date, so all scans of the day's shipments are needed.
+        scans, key = self.feed(SHIPPING, lineage=False), ["shipment_id"]
+        candidates = stage(scans.where(on_day).selectExpr(*cleaned(key)).distinct())
+        shipments = silver_shipping(matching(scans, candidates, ids=key))
+        return delivery_rates(shipments.where(on_day), self.settings)
+
+    def _stored(self, name: str) -> Snapshot | None:
+        return Table(self.folder / name).snapshot()

@@ -45,6 +45,9 @@ class Feed:
         key: the fields that identify a record in the raw table.
         ids: the key's text fields, which senders spell in varying case and padding.
         recency: the field that tells which of two records of one batch is newer.
+        trusted_by: the columns that tell which of two loaded rows to trust. For stock that is the
+            later load, since a correction may carry an older count. For shipping it is the later
+            scan, since scans arrive out of order.
         business_time: the field that tells which day a record describes.
         required: the fields whose null rate is checked in every batch.
     """
@@ -57,6 +60,7 @@ class Feed:
     key: tuple[str, ...]
     ids: tuple[str, ...]
     recency: str
+    trusted_by: tuple[str, ...]
     business_time: str
     required: tuple[str, ...]
 
@@ -69,6 +73,11 @@ class Feed:
         """The names of a record's fields."""
         return self.schema.fieldNames()
 
+    @property
+    def has_header(self) -> bool:
+        """Whether each file starts with a line that names its columns."""
+        return self.file_format == "csv"
+
     @property
     def raw_schema(self) -> StructType:
         """The raw table's schema: the record's fields, then the audit columns."""
@@ -79,6 +88,14 @@ class Feed:
         """The raw table's column names."""
         return self.raw_schema.fieldNames()
 
+    def deciding(self, *wanted: str) -> list[str]:
+        """The raw columns that it takes to find the trusted values of some fields.
+
+        Ties are broken left to right, so fields after the last wanted one make no difference.
+        """
+        leading = self.fields[: max(map(self.fields.index, wanted)) + 1]
+        return list(dict.fromkeys([*leading, *self.key, *self.trusted_by]))
+
 
 STOCK = Feed(
     name="warehouse_stock",
@@ -105,6 +122,7 @@ STOCK = Feed(
     key=("warehouse_id", "sku_id", "stock_snapshot_date"),
     ids=("warehouse_id", "sku_id"),
     recency="last_counted_at",
+    trusted_by=("_ingested_at", "last_counted_at"),
     business_time="stock_snapshot_date",
     required=("warehouse_id", "sku_id", "units_on_hand", "stock_snapshot_date"),
 )
@@ -134,6 +152,7 @@ SHIPPING = Feed(
     key=("shipment_id", "order_id"),
     ids=("shipment_id", "order_id"),
     recency="event_timestamp",
+    trusted_by=("event_timestamp", "_ingested_at"),
     business_time="event_timestamp",
     required=("shipment_id", "order_id", "warehouse_id", "sku_id"),
 )

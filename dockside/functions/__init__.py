@@ -1 +1,5 @@
-"""Column expressions: the row-level business rules, all built from Spark's own functions."""
+"""The row-level rules, as Spark SQL expressions for `selectExpr`, `where` and `F.expr`.
+
+They are text rather than Column objects because analysts can read them and paste them into their
+own SQL, and because a wide projection reaches the JVM in one call instead of hundreds.
+"""

@@ -2,8 +2,7 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
 MICROS_PER_SECOND = 1_000_000
@@ -21,38 +20,39 @@ def days_before(day: date, days: int) -> date:
     return day - timedelta(days=days)
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
+def days_between(start: str, end: str) -> str:
     """Days from one date to another, as a bigint; null if either is."""
-    return F.datediff(end, start).cast("long")
+    return f"bigint(datediff({end}, {start}))"
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> str:
     """Microseconds from one instant to another."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return f"(unix_micros({end}) - unix_micros({start}))"
 
 
-def whole_units(micros: Column, unit: int) -> Column:
+def whole_units(micros: str, unit: int) -> str:
     """Microseconds as a number of larger units, rounded down, in exact integer arithmetic."""
-    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+    return f"(({micros} - pmod({micros}, {unit})) div {unit})"
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> str:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(whole_units(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))
+    days = whole_units(f"unix_micros({instant})", MICROS_PER_DAY)
+    return f"date_from_unix_date(int({days}))"
 
 
-def utc_hour(instant: Column | str) -> Column:
+def utc_hour(instant: str) -> str:
     """The start of an instant's UTC hour."""
-    hours = whole_units(F.unix_micros(instant), MICROS_PER_HOUR)
-    return F.timestamp_micros(hours * MICROS_PER_HOUR)
+    hours = whole_units(f"unix_micros({instant})", MICROS_PER_HOUR)
+    return f"timestamp_micros({hours} * {MICROS_PER_HOUR})"
 
 
-def day_of(rows: DataFrame, column: str) -> Column:
+def day_of(rows: DataFrame, column: str) -> str:
     """A date column as it is, or the UTC date of a timestamp column."""
     is_instant = isinstance(rows.schema[column].dataType, TimestampType)
-    return utc_date(column) if is_instant else F.col(column)
+    return utc_date(column) if is_instant else column
 
 
-def week_start(day: Column | str) -> Column:
+def week_start(day: str) -> str:
     """The Monday on or before a date."""
-    return F.trunc(day, "week")
+    return f"trunc({day}, 'week')"

@@ -1,68 +1,42 @@
-"""The rules that judge deliveries: one scan's outcome, and the rates and tier of a group."""
-
-from typing import NamedTuple
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""The rules that judge silver shipments, and the rates and tier of a group of them."""
 
+from dockside.functions.expressions import known
 from dockside.functions.ratios import percentage, ratio
-from dockside.functions.text import SHIPMENT_STATUSES, normalize_code
 from dockside.settings import DEFAULTS, Settings
 
-NEXT_DAY = "NDD"
-
 # Next-day performance tiers, best first; the last is for groups without next-day shipments.
 PERFORMANCE_TIERS = ("GREEN", "AMBER", "RED", "NO_NDD")
 
+IS_NEXT_DAY = "service_level_normalized = 'NDD'"
 
-def is_next_day() -> Column:
-    """Whether a silver shipment, or a group of them, has next-day service."""
-    return F.col("service_level_normalized") == NEXT_DAY
-
-
-class Outcome(NamedTuple):
-    """A scan's controlled status, whether it is a delivery, and whether that was on time."""
+# The shipment has the two dates that it takes to judge it.
+IS_SCORABLE = known("ship_date", "promised_delivery")
 
-    status: Column
-    is_delivered: Column
-    met_promise: Column
-
-
-def scan_outcome(scan: Column) -> Outcome:
-    """Judge a raw scan, given as a struct.
-
-    A delivery needs both the status and a date, since returns keep their delivery date. What
-    can't be told is false, never null.
-    """
-    status = normalize_code(scan["shipment_status"], SHIPMENT_STATUSES)
-    actual, promised = scan["actual_delivery"], scan["promised_delivery"]
-    is_delivered = (status == "DELIVERED") & actual.isNotNull()
-    met_promise = is_delivered & promised.isNotNull() & (actual <= promised)
-    return Outcome(status, is_delivered, met_promise)
+# No further scan is expected.
+HAS_ENDED = "shipment_status_normalized IN ('DELIVERED', 'EXCEPTION')"
 
 
-def performance_tier(rate_pct: Column, settings: Settings = DEFAULTS) -> Column:
+def performance_tier(rate_pct: str, settings: Settings = DEFAULTS) -> str:
     """The tier of a rounded next-day success rate, which is null without next-day shipments."""
     green, amber, red, no_next_day = PERFORMANCE_TIERS
-    return (
-        F.when(rate_pct.isNull(), no_next_day)
-        .when(rate_pct >= settings.green_from_pct, green)
-        .when(rate_pct >= settings.amber_from_pct, amber)
-        .otherwise(red)
-    )
+    return f"""CASE
+        WHEN {rate_pct} < {settings.amber_from_pct} THEN '{red}'
+        WHEN {rate_pct} < {settings.green_from_pct} THEN '{amber}'
+        WHEN {rate_pct} IS NOT NULL THEN '{green}'
+        ELSE '{no_next_day}'
+    END"""
 
 
-def rates_from_counts(settings: Settings = DEFAULTS) -> dict[str, Column]:
+def rates_from_counts(settings: Settings = DEFAULTS) -> list[str]:
     """Average cost, rates and tier, worked out from a group's counts.
 
-    Counts add up over groups and rates don't, so every regrouping sums first and then calls this.
+    Counts add up over groups and rates don't, so every regrouping sums first and then adds these.
     """
-    next_day_rate = percentage("ndd_on_time_count", "ndd_total")
-    return {
-        "avg_shipping_cost": ratio("total_shipping_cost", "total_shipments"),
-        "ndd_success_rate_pct": next_day_rate,
-        "on_time_rate_pct": percentage("on_time_delivered_count", "total_shipments"),
-        "exception_rate_pct": percentage("exception_count", "total_shipments"),
-        "delivery_rate_pct": percentage("delivered_count", "total_shipments"),
-        "ndd_performance_tier": performance_tier(next_day_rate, settings),
-    }
+    return [
+        f"{ratio('total_shipping_cost', 'total_shipments')} AS avg_shipping_cost",
+        f"{percentage('ndd_on_time_count', 'ndd_total')} AS ndd_success_rate_pct",
+        f"{percentage('on_time_delivered_count', 'total_shipments')} AS on_time_rate_pct",
+        f"{percentage('exception_count', 'total_shipments')} AS exception_rate_pct",
+        f"{percentage('delivered_count', 'total_shipments')} AS delivery_rate_pct",
+        f"{performance_tier('ndd_success_rate_pct', settings)} AS ndd_performance_tier",
+    ]

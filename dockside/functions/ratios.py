@@ -1,26 +1,19 @@
 """Ratios and percentages. A zero divisor gives null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def ratio(part: Column | str, whole: Column | str) -> Column:
+def ratio(part: str, whole: str) -> str:
     """`part / whole` as an unrounded double."""
-    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
+    return f"try_divide(double({part}), double({whole}))"
 
 
-def rounded_ratio(part: Column | str, whole: Column | str) -> Column:
+def rounded_ratio(part: str, whole: str) -> str:
     """The ratio of two integers, rounded half up to 2 places.
 
     The division is decimal, since a binary quotient can fall just short of a half.
     """
-    return F.round(F.try_divide(_column(part).cast("decimal(20,0)"), whole), 2).cast("double")
+    return f"double(round(try_divide(CAST({part} AS decimal(20,0)), {whole}), 2))"
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
+def percentage(part: str, whole: str) -> str:
     """One count as a percentage of another, rounded half up to 2 places."""
-    return rounded_ratio(_column(part) * 100, whole)
+    return rounded_ratio(f"100 * ({part})", whole)

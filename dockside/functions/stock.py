@@ -1,11 +1,6 @@
-"""The rules that judge one stock position: alert tier, reorder suggestion and revenue at risk."""
-
-from decimal import Decimal
-from typing import NamedTuple
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""The rules that judge one row of silver stock: alert tier, order to place and revenue at risk."""
 
+from dockside.functions.expressions import quoted
 from dockside.functions.ratios import rounded_ratio
 from dockside.settings import DEFAULTS, Settings
 
@@ -13,96 +8,46 @@ from dockside.settings import DEFAULTS, Settings
 ALERT_TIERS = ("CRITICAL", "WARNING", "WATCH")
 NO_ALERT = "OK"
 
+# A reorder point is set and stock has fallen to it.
+_IS_LOW = "reorder_point >= greatest(units_available, 1)"
 
-def or_zero(quantity: Column | str) -> Column:
-    """A quantity, with null read as 0."""
-    return F.coalesce(quantity, F.lit(0))
-
-
-def money_or_zero(amount: Column | str) -> Column:
-    """An amount, with null read as 0 and its decimal type kept."""
-    return F.coalesce(amount, F.lit(Decimal(0)))
-
-
-def units_available(record: Column) -> Column:
-    """Units of a raw stock record that are on hand and not reserved; never below 0."""
-    free = or_zero(record["units_on_hand"]) - or_zero(record["units_reserved"])
-    return F.greatest(free, F.lit(0))
 
+def alert_tier(settings: Settings = DEFAULTS) -> str:
+    """The alert tier.
 
-def inventory_value(record: Column) -> Column:
-    """A raw stock record's units on hand, valued at cost."""
-    return or_zero(record["units_on_hand"]) * money_or_zero(record["unit_cost"])
+    CRITICAL is empty or short with nothing on order, WARNING is low with an order under way, and
+    WATCH is just above the reorder point. Stock exactly at the reorder point with nothing on order
+    is none of these, so it is OK.
+    """
+    is_short = "units_available < greatest(reorder_point, 1)"
+    watch_limit = f"reorder_point * {settings.watch_multiplier}BD"
+    return f"""CASE
+        WHEN {is_short} AND units_on_order = 0 THEN 'CRITICAL'
+        WHEN {_IS_LOW} AND units_on_order > 0 THEN 'WARNING'
+        WHEN reorder_point < units_available AND units_available <= {watch_limit} THEN 'WATCH'
+        ELSE '{NO_ALERT}'
+    END"""
 
 
-class Position(NamedTuple):
-    """The figures of one product in one warehouse on one day. None of them is null."""
+def suggested_quantity() -> str:
+    """Units to buy: the usual order, or else enough to reach twice the reorder point."""
+    return _order_when_low(if_unset="2 * reorder_point - units_available")
 
-    units_available: Column
-    units_on_order: Column
-    reorder_point: Column
-    reorder_quantity: Column
-    unit_price: Column
 
-    @classmethod
-    def of_silver(cls) -> "Position":
-        """The position in a row of the silver stock table."""
-        return cls(*map(F.col, cls._fields))
+def revenue_at_risk() -> str:
+    """Sales value of the usual order, or else of the reorder point's worth of units."""
+    return f"({_order_when_low(if_unset='reorder_point')} * unit_price)"
 
-    @classmethod
-    def of_record(cls, record: Column) -> "Position":
-        """The position in a raw stock record, given as a struct."""
-        return cls(
-            units_available(record),
-            or_zero(record["units_on_order"]),
-            or_zero(record["reorder_point"]),
-            or_zero(record["reorder_quantity"]),
-            money_or_zero(record["unit_price"]),
-        )
 
-    def is_low(self) -> Column:
-        """Whether a reorder point is set and stock has fallen to it."""
-        return (self.reorder_point > 0) & (self.units_available <= self.reorder_point)
+def coverage() -> str:
+    """Available units as a multiple of the reorder point; null if none is set."""
+    return rounded_ratio("units_available", "greatest(reorder_point, 0)")
 
-    def tier(self, settings: Settings = DEFAULTS) -> Column:
-        """The alert tier.
 
-        CRITICAL is empty or short with nothing on order, WARNING is low with an order under way,
-        and WATCH is just above the reorder point. Stock exactly at the reorder point with nothing
-        on order is none of these, so it is OK.
-        """
-        available, point = self.units_available, self.reorder_point
-        is_short = (available == 0) | (available < point)
-        watch_limit = point * F.lit(Decimal(str(settings.watch_multiplier)))
-        return (
-            F.when(is_short & (self.units_on_order == 0), "CRITICAL")
-            .when(self.is_low() & (self.units_on_order > 0), "WARNING")
-            .when((available > point) & (available <= watch_limit), "WATCH")
-            .otherwise(NO_ALERT)
-        )
-
-    def suggested_quantity(self) -> Column:
-        """Units to buy: the usual order, or else enough to reach twice the reorder point."""
-        return self._order_when_low(self.reorder_point * 2 - self.units_available)
-
-    def revenue_at_risk(self) -> Column:
-        """Sales value of the usual order, or else of the reorder point's worth of units."""
-        return self._order_when_low(self.reorder_point) * self.unit_price
-
-    def coverage(self) -> Column:
-        """Available units as a multiple of the reorder point; null if none is set."""
-        point = self.reorder_point
-        return F.when(point > 0, rounded_ratio(self.units_available, point))
-
-    def _order_when_low(self, if_unset: Column) -> Column:
-        return (
-            F.when(~self.is_low(), 0)
-            .when(self.reorder_quantity == 0, if_unset)
-            .otherwise(self.reorder_quantity)
-        )
+def severity(tier: str) -> str:
+    """A tier's place in dashboard order: 1 for CRITICAL, up to 4 for OK."""
+    return f"array_position(array({quoted(*ALERT_TIERS, NO_ALERT)}), {tier})"
 
 
-def severity(tier: Column | str) -> Column:
-    """A tier's place in dashboard order: 1 for CRITICAL, up to 4 for OK."""
-    tiers = F.lit([*ALERT_TIERS, NO_ALERT])
-    return F.array_position(tiers, F.col(tier) if isinstance(tier, str) else tier)
+def _order_when_low(if_unset: str) -> str:
+    return f"if({_IS_LOW}, if(reorder_quantity = 0, {if_unset}, reorder_quantity), 0)"

@@ -1,9 +1,8 @@
 """Cleaning of ids, and the controlled vocabularies for carrier codes."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from dockside.functions.expressions import listed, quoted
 
 UNKNOWN = "UNKNOWN"
 
@@ -21,26 +20,21 @@ SHIPMENT_STATUSES = {
 }
 
 
-def clean(text: Column | str) -> Column:
+def clean(text: str) -> str:
     """Trim spaces and upper-case, so that respelled ids compare equal. Null stays null."""
-    return F.upper(F.trim(text))
+    return f"upper(trim({text}))"
 
 
-def cleaned(names: Iterable[str], only: Sequence[str] | None = None) -> list[Column]:
+def cleaned(names: Iterable[str], only: Collection[str] | None = None) -> list[str]:
     """The named columns, cleaned and under their own names; with `only`, just those are cleaned."""
-    return [
-        clean(name).alias(name) if only is None or name in only else F.col(name) for name in names
-    ]
+    return [f"{clean(name)} AS {name}" if only is None or name in only else name for name in names]
 
 
-def normalize_code(raw: Column | str, vocabulary: Mapping[str, Sequence[str]]) -> Column:
+def normalize_code(raw: str, vocabulary: Mapping[str, Sequence[str]]) -> str:
     """Map a carrier's code to its controlled term.
 
     A code outside the vocabulary is kept, cleaned, so that it can be found and mapped later.
     Null becomes UNKNOWN.
     """
-    code = clean(raw)
-    term = F.when(code.isNull(), UNKNOWN)
-    for controlled, synonyms in vocabulary.items():
-        term = term.when(code.isin(*synonyms), controlled)
-    return term.otherwise(code)
+    terms = listed(quoted(code, term) for term, codes in vocabulary.items() for code in codes)
+    return f"coalesce(try_element_at(map({terms}), {clean(raw)}), {clean(raw)}, '{UNKNOWN}')"

@@ -1,8 +1,8 @@
 """Finding the columns that senders have added, dropped, renamed or moved."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dockside.functions.expressions import named, quoted
 from dockside.sources.landing import LandingZone, csv_headers
 from dockside.sources.parsing import parse_lines
 
@@ -14,25 +14,20 @@ def schema_drift(zone: LandingZone) -> DataFrame:
     file's names are those on any of its well-formed lines.
     """
     feed, lines = zone.feed, zone.read_lines()
-    is_csv, expected = feed.file_format == "csv", F.lit(feed.fields)
-    if is_csv:
+    if feed.has_header:
         name_lists = csv_headers(lines, feed)
     else:
-        well_formed = parse_lines(lines.drop("place"), feed).where(F.isnotnull("record"))
-        names = F.json_object_keys("line").alias("names")
-        name_lists = well_formed.select("source_file", names).distinct()
+        records = parse_lines(lines.drop("place"), feed).where("record IS NOT NULL")
+        name_lists = records.selectExpr("source_file", "json_object_keys(line) AS names").distinct()
 
     # Positions count from 1, and 0 means absent.
-    name = F.col("column_name")
-    found = (
-        name_lists.withColumn("column_name", F.explode(F.array_union("names", expected)))
+    declared = f"array({quoted(*feed.fields)})"
+    positions = (
+        name_lists.selectExpr("*", f"explode(array_union(names, {declared})) AS column_name")
         .groupBy("source_file", "column_name")
-        .agg(F.max(F.array_position("names", name)).alias("position"))
+        .agg(*named(found="max(array_position(names, column_name))"))
+        .selectExpr("*", f"array_position({declared}, column_name) AS expected")
     )
-    position, expected_position = F.col("position"), F.array_position(expected, name)
-    drift = (
-        F.when(expected_position == 0, "ADDED")
-        .when(position == 0, "MISSING")
-        .when(F.lit(is_csv) & (position != expected_position), "MOVED")
-    )
-    return found.select("source_file", "column_name", drift.alias("drift")).dropna(subset="drift")
+    differs = "found != expected" if feed.has_header else "found = 0 OR expected = 0"
+    drift = "CASE WHEN expected = 0 THEN 'ADDED' WHEN found = 0 THEN 'MISSING' ELSE 'MOVED' END"
+    return positions.where(differs).selectExpr("source_file", "column_name", f"{drift} AS drift")

@@ -4,8 +4,8 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
-from dockside.ingestion.job import BY_LOAD_DATE, FeedIngestion
-from dockside.sources.table import Table
+from dockside.ingestion.job import FeedIngestion
+from dockside.sources.table import Snapshot, Table
 
 
 class _Stopped(BaseException):
@@ -13,12 +13,12 @@ class _Stopped(BaseException):
 
 
 class _StoppingTable(Table):
-    def _publish(self, commit: object) -> None:
+    def _publish(self, snapshot: Snapshot) -> Snapshot:
         raise _Stopped
 
 
 def interrupt_run(ingestion: FeedIngestion, process_date: date) -> None:
     """Start a run, and stop it once its files lie in the raw table but are not yet committed."""
-    doomed = replace(ingestion, raw=_StoppingTable(ingestion.raw.location, BY_LOAD_DATE))
+    doomed = replace(ingestion, raw=_StoppingTable(ingestion.raw.location, ingestion.raw.layout))
     with suppress(_Stopped):
         doomed.run(process_date)

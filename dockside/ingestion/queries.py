@@ -1,30 +1,27 @@
 """The ingestion jobs, replayed over a data folder with their files and tables in scratch space."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockside.catalog import Catalog
 from dockside.feeds import FEEDS, SHIPPING, STOCK, Feed
-from dockside.ingestion.backfill import backfill, upsert_with_actions
+from dockside.ingestion.backfill import backfill, upsert_day
 from dockside.ingestion.drift import schema_drift
 from dockside.ingestion.drill import interrupt_run
-from dockside.ingestion.job import (
-    BY_LOAD_DATE,
-    FeedIngestion,
-    IngestionFailed,
-    process_dates,
-    report_table,
-    run_ingestion,
-)
+from dockside.ingestion.job import BY_LOAD_DATE, FeedIngestion, process_dates, run_ingestion
+from dockside.ingestion.report import IngestionFailed, report_table
 from dockside.operators.joins import union_all
 from dockside.session import side_by_side
-from dockside.sources.archive import archived_file_id, archived_folder_date
+from dockside.sources.archive import FILE_ID, FOLDER_DATE
+from dockside.sources.files import Location
 from dockside.sources.landing import LandingZone, scan
+from dockside.sources.layout import Layout
 from dockside.sources.scratch import scratch_folder
-from dockside.sources.table import Layout, Table
+from dockside.sources.table import Table
 
 
 def scan_stock_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +38,7 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed line that can't be loaded, with its file and the reason."""
     rejected = _per_archived_file(Catalog(spark, data_dir), lambda zone: scan(zone).rejected)
     table = Table(scratch_folder(spark, "lake") / "quarantine", Layout("folder_date"))
-    table.overwrite(rejected)
-    return table.read()
+    return table.overwrite(rejected).read()
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,24 +48,24 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed stock files day by day, and return the raw table."""
-    return _ingested(Catalog(spark, data_dir), STOCK)
+    zone = Catalog(spark, data_dir).landing_zone(STOCK)
+    return _ingested(process_dates([zone]), zone, scratch_folder(spark, "lake"))
 
 
 def ingest_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed carrier files day by day, and return the raw table."""
-    return _ingested(Catalog(spark, data_dir), SHIPPING)
+    zone = Catalog(spark, data_dir).landing_zone(SHIPPING)
+    return _ingested(process_dates([zone]), zone, scratch_folder(spark, "lake"))
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both feeds for every landed day, and report each one's outcome."""
     catalog, lake = Catalog(spark, data_dir), scratch_folder(spark, "lake")
     zones = side_by_side(spark, [partial(catalog.landing_zone, feed) for feed in FEEDS])
-    reports = []
-    for day in process_dates(zones):
-        try:
-            reports.append(run_ingestion(day, zones, lake))
-        except IngestionFailed as failure:
-            reports.append(failure.report)
+    try:
+        reports = run_ingestion(process_dates(zones), zones, lake)
+    except IngestionFailed as failure:
+        reports = failure.reports
     return report_table(spark, reports)
 
 
@@ -81,11 +77,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         first_attempt = FeedIngestion.into(lake, zone)
         first_attempt.run(days[0])
         interrupt_run(first_attempt, days[1])
-
-    restarted = FeedIngestion.into(lake, zone)
-    for day in days[1:]:
-        restarted.run(day)
-    return restarted.stored_rows().drop("_ingested_at")
+    return _ingested(days[1:], zone, lake)
 
 
 def raw_stock_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,28 +91,26 @@ def raw_shipping_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scanned(catalog: Catalog, feed: Feed) -> DataFrame:
-    records = scan(catalog.landing_zone(feed)).records
-    return records.select(archived_folder_date(), *feed.fields)
+    return scan(catalog.landing_zone(feed)).records.selectExpr(FOLDER_DATE, *feed.fields)
 
 
 def _per_archived_file(catalog: Catalog, inspect: Callable[[LandingZone], DataFrame]) -> DataFrame:
     def findings(feed: Feed) -> DataFrame:
-        origin = (F.lit(feed.name).alias("feed"), archived_folder_date(), archived_file_id())
-        return inspect(catalog.landing_zone(feed)).select(*origin, "*").drop("source_file")
+        origin = (f"'{feed.name}' AS feed", FOLDER_DATE, FILE_ID)
+        return inspect(catalog.landing_zone(feed)).selectExpr(*origin, "*").drop("source_file")
 
     return union_all(side_by_side(catalog.spark, [partial(findings, feed) for feed in FEEDS]))
 
 
-def _ingested(catalog: Catalog, feed: Feed) -> DataFrame:
-    zone = catalog.landing_zone(feed)
-    ingestion = FeedIngestion.into(scratch_folder(catalog.spark, "lake"), zone)
-    for day in process_dates([zone]):
-        ingestion.run(day)
-    return ingestion.stored_rows().drop("_ingested_at")
+def _ingested(days: Sequence[date], zone: LandingZone, lake: Location) -> DataFrame:
+    # A day that fails has been logged, and is simply missing from the table.
+    with suppress(IngestionFailed):
+        run_ingestion(days, [zone], lake)
+    return FeedIngestion.into(lake, zone).stored_rows().drop("_ingested_at")
 
 
 def _backfilled_and_upserted(catalog: Catalog, feed: Feed) -> DataFrame:
-    rows, last_day = catalog.feed(feed), catalog.last_load_date(feed)
+    history, last_day = catalog.feed(feed), catalog.last_load_date(feed)
     table = Table(scratch_folder(catalog.spark, "lake") / feed.table, BY_LOAD_DATE)
-    backfill(table, rows.where(F.col("_ingestion_date") < last_day), feed)
-    return upsert_with_actions(table, rows.where(F.col("_ingestion_date") == last_day), feed)
+    backfill(table, history.where(f"_ingestion_date < DATE'{last_day}'"), feed)
+    return upsert_day(table, history, feed, last_day)

@@ -8,12 +8,12 @@ from datetime import date
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from dockside.functions.delivery import is_next_day
+from dockside.functions.delivery import IS_NEXT_DAY
+from dockside.functions.expressions import known, named
 from dockside.functions.ratios import ratio
-from dockside.sources.scratch import stage
+from dockside.sources.scratch import stage, stage_measuring
 
 _LANE = ["warehouse_id", "region"]
 _RESULT_SCHEMA = (
@@ -29,41 +29,35 @@ def adjusted_miss_factors(
     The counts grow with warehouses, regions and carriers, not with shipments. Up to
     `max_local_cells` of them are fitted in memory; beyond that, each iteration is a Spark job.
     """
-    cells = stage(
-        shipments.where(is_next_day() & (F.col("promised_delivery") < today))
-        .dropna(subset=["ship_date", "carrier_id", *_LANE])
+    counts = (
+        shipments.where(f"{IS_NEXT_DAY} AND promised_delivery < DATE'{today}'")
+        .where(known("ship_date", "carrier_id", *_LANE))
         .groupBy(*_LANE, "carrier_id")
-        .agg(
-            F.count("*").alias("shipments"),
-            F.count_if(~F.col("delivery_met_promise")).alias("misses"),
-        )
+        .agg(*named(shipments="count(*)", misses="count_if(NOT delivery_met_promise)"))
     )
-    fit = _fit_in_memory if cells.count() <= max_local_cells else _fit_with_joins
+    cells, size = stage_measuring(counts, cells="count(*)")
+    fit = _fit_in_memory if size["cells"] <= max_local_cells else _fit_with_joins
     return fit(cells, iterations)
 
 
 def _fit_with_joins(cells: DataFrame, iterations: int) -> DataFrame:
-    def misses_over(exposure: Column) -> Column:
-        return F.coalesce(ratio(F.sum("misses"), exposure), F.lit(0.0))
+    def misses_over(exposure: str) -> str:
+        return f"coalesce({ratio('sum(misses)', exposure)}, 0)"
 
-    carriers = cells.select("carrier_id").distinct().withColumn("miss_factor", F.lit(1.0))
+    carriers = cells.selectExpr("carrier_id", "1D AS miss_factor").distinct()
     for _ in range(iterations):
         lanes = (
             cells.join(carriers.select("carrier_id", "miss_factor"), "carrier_id")
             .groupBy(*_LANE)
-            .agg(misses_over(F.expr("sum(shipments * miss_factor)")).alias("rate"))
+            .agg(*named(rate=misses_over("sum(shipments * miss_factor)")))
         )
-        expected = F.expr("sum(shipments * rate)")
-        carriers = stage(
-            cells.join(lanes, _LANE)
-            .groupBy("carrier_id")
-            .agg(
-                F.sum("shipments").alias("shipments"),
-                F.sum("misses").alias("misses"),
-                expected.alias("expected_misses"),
-                misses_over(expected).alias("miss_factor"),
-            )
+        figures = named(
+            shipments="sum(shipments)",
+            misses="sum(misses)",
+            expected_misses="sum(shipments * rate)",
+            miss_factor=misses_over("sum(shipments * rate)"),
         )
+        carriers = stage(cells.join(lanes, _LANE).groupBy("carrier_id").agg(*figures))
     return carriers
 
 

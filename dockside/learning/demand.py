@@ -6,18 +6,20 @@ rests on its exponentially weighted demand, discounted if it sells in few weeks.
 weights fade, and how steep the discount is, are learned from the last week before the forecast.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from itertools import product
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
-from dockside.functions.stock import or_zero
-from dockside.sources.scratch import stage
+from dockside.functions.expressions import listed, named
+from dockside.sources.scratch import stage_measuring
 
 _DECAYS = (0.6, 0.8, 0.95)
 _DISCOUNTS = (0.0, 0.5, 1.0, 2.0)
+_CANDIDATES = list(product(_DECAYS, _DISCOUNTS))
 _TOTAL_DECAY = 0.8
 
 # The forecast total stays within this share of last week's, so that it follows a shift in level.
@@ -30,67 +32,72 @@ def forecast_last_week(demand: DataFrame, today: date) -> DataFrame:
     Beside `forecast_units` stand the week's `actual_units` and, as the benchmark to beat, the
     previous week's as `naive_units`.
     """
+    trial_weights = [_weight(*candidate, with_last_week=False) for candidate in _CANDIDATES]
+    final_weights = [_weight(*candidate, with_last_week=True) for candidate in _CANDIDATES]
+    series, totals = stage_measuring(
+        _summarised(demand, today),
+        last_week="sum(naive_units)",
+        older=f"sum(older_units[{_DECAYS.index(_TOTAL_DECAY)}])",
+        weeks="max(oldest)",
+        trial=_sums(trial_weights),
+        final=_sums(final_weights),
+    )
+
+    best = _best_candidate(series, trial_weights, totals)
+    all_weights = totals["final"][best]
+    scale = _expected_total(totals) / all_weights if all_weights else 0.0
+    forecast = f"{final_weights[best]} * {scale}D AS forecast_units"
+    return series.selectExpr(*STOCK.ids, "actual_units", "naive_units", forecast)
+
+
+def _summarised(demand: DataFrame, today: date) -> DataFrame:
+    def faded(amount: str) -> str:
+        return _sums([f"if(age >= 2, {amount} * pow({decay}, age - 2), 0)" for decay in _DECAYS])
+
     # Week 0 is the one to forecast, week 1 the one before it, and so on.
-    age = F.floor((F.datediff(F.lit(today), "ship_date") - 1) / 7).alias("age")
-    weekly = stage(
-        demand.where(F.col("ship_date") < today)
-        .groupBy(*STOCK.ids, age)
-        .agg(F.sum("units").alias("units"))
+    weekly = (
+        demand.where(f"ship_date < DATE'{today}'")
+        .groupBy(*STOCK.ids, *named(age=f"(datediff(DATE'{today}', ship_date) - 1) div 7"))
+        .agg(*named(units="sum(units)"))
     )
-    series = stage(_summarised(weekly))
-
-    weight = _weight(*_best_parameters(series), up_to_last_week=True)
-    (all_weights,) = series.agg(F.sum(weight)).first()
-    scale = _expected_total(weekly) / all_weights if all_weights else 0.0
-    forecast = (weight * scale).alias("forecast_units")
-    return series.select(*STOCK.ids, "actual_units", "naive_units", forecast)
-
-
-def _summarised(weekly: DataFrame) -> DataFrame:
-    age, units = F.col("age"), F.col("units")
-
-    def faded(amount: Column | int) -> Column:
-        sums = (F.sum(F.when(age >= 2, amount * F.pow(decay, age - 2))) for decay in _DECAYS)
-        return F.array(*map(or_zero, sums))
-
-    return (
-        weekly.groupBy(*STOCK.ids)
-        .agg(
-            or_zero(F.sum(F.when(age == 0, units))).alias("actual_units"),
-            or_zero(F.sum(F.when(age == 1, units))).alias("naive_units"),
-            faded(units).alias("older_units"),
-            faded(1).alias("older_weeks"),
-            F.max(age).alias("oldest"),
-        )
-        .where(F.col("oldest") >= 1)
+    figures = named(
+        actual_units="sum(if(age = 0, units, 0))",
+        naive_units="sum(if(age = 1, units, 0))",
+        older_units=faded("units"),
+        older_weeks=faded("1"),
+        oldest="max(age)",
     )
+    return weekly.groupBy(*STOCK.ids).agg(*figures).where("oldest >= 1")
 
 
-def _weight(decay: float, discount: float, *, up_to_last_week: bool) -> Column:
+def _weight(decay: float, discount: float, *, with_last_week: bool) -> str:
     index = _DECAYS.index(decay)
-    units, active_weeks = F.col("older_units")[index], F.col("older_weeks")[index]
-    if up_to_last_week:
-        units = units * decay + F.col("naive_units")
-        active_weeks = active_weeks * decay + F.signum("naive_units")
-    return units * F.pow(active_weeks, discount)
-
-
-def _best_parameters(series: DataFrame) -> tuple[float, float]:
-    """The decay and discount that would have shared out last week's units with the least error."""
-    candidates = list(product(_DECAYS, _DISCOUNTS))
-    weights = [_weight(*candidate, up_to_last_week=False) for candidate in candidates]
-    total, *sums = series.agg(F.sum("naive_units"), *map(F.sum, weights)).first()
-    if not all(sums):
-        return candidates[0]
-    misses = (F.abs(w * (total / s) - F.col("naive_units")) for w, s in zip(weights, sums, strict=True))
-    errors = series.agg(*map(F.sum, misses)).first()
-    return min(zip(errors, candidates, strict=True))[1]
-
-
-def _expected_total(weekly: DataFrame) -> float:
-    totals = dict(weekly.where(F.col("age") >= 1).groupBy("age").agg(F.sum("units")).collect())
-    if not (last_week := totals.get(1)):
+    units, active_weeks = f"older_units[{index}]", f"older_weeks[{index}]"
+    if with_last_week:
+        units = f"({units} * {decay} + naive_units)"
+        active_weeks = f"({active_weeks} * {decay} + sign(naive_units))"
+    return f"{units} * pow({active_weeks}, {discount})"
+
+
+def _best_candidate(series: DataFrame, weights: list[str], totals: Mapping[str, Any]) -> int:
+    """Which weights would have shared out last week's units with the least error."""
+    if not all(totals["trial"]):
+        return 0
+    misses = [
+        f"abs({weight} / {all_weights}D * {totals['last_week']} - naive_units)"
+        for weight, all_weights in zip(weights, totals["trial"], strict=True)
+    ]
+    ((errors,),) = series.selectExpr(_sums(misses)).collect()
+    return errors.index(min(errors))
+
+
+def _expected_total(totals: Mapping[str, Any]) -> float:
+    if not (last_week := totals["last_week"]):
         return 0.0
-    fading = {age: _TOTAL_DECAY**age for age in range(1, max(totals) + 1)}
-    smoothed = sum(totals[age] * fading[age] for age in totals) / sum(fading.values())
+    fading = sum(_TOTAL_DECAY**age for age in range(totals["weeks"]))
+    smoothed = (last_week + _TOTAL_DECAY * totals["older"]) / fading
     return min(max(smoothed / last_week, 1 - _MAX_TOTAL_CHANGE), 1 + _MAX_TOTAL_CHANGE) * last_week
+
+
+def _sums(amounts: list[str]) -> str:
+    return f"array({listed(f'sum({amount})' for amount in amounts)})"

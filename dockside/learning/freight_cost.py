@@ -7,15 +7,15 @@ each service, carrier and kind of route, with coarser tariffs behind it for rare
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.functions.dates import days_before
-from dockside.sources.scratch import stage
+from dockside.functions.expressions import known, listed, named
+from dockside.sources.scratch import stage, stage_measuring
 
 SUSPECT_MULTIPLE = 2
 
-# The groups that get a tariff of their own, finest first, if they have enough shipments.
-_TARIFF_KEYS = (["service", "carrier_id", "is_cross_region"], ["service", "carrier_id"], ["service"])
+# Each leading part of this key gets a tariff of its own, if it has enough shipments.
+_TARIFF_KEY = ["service", "carrier_id", "is_cross_region"]
 _MIN_SHIPMENTS = 30
 _MAX_UNIT_WEIGHT_KG = 1e6
 
@@ -28,70 +28,66 @@ def audit_freight(
     scored_days: int = 21,
 ) -> DataFrame:
     """Give the last `scored_days`' shipments an `expected_cost`, from tariffs of earlier ones."""
-    charges = stage(_charges(shipments, products, warehouses))
-    is_training = F.col("ship_date") < days_before(today, scored_days)
-    (usual_weight,) = charges.where(is_training).agg(F.avg("unit_weight_kg")).first()
-    unit_weight = F.coalesce("unit_weight_kg", F.lit(usual_weight or 1.0))
-    charges = charges.withColumn("weight_kg", F.col("units_shipped") * unit_weight)
+    is_training = f"ship_date < DATE'{days_before(today, scored_days)}'"
+    charges, usual = stage_measuring(
+        _charges(shipments, products, warehouses),
+        weight=f"coalesce(avg(if({is_training}, unit_weight_kg, NULL)), 1)",
+    )
+    weight = f"units_shipped * coalesce(unit_weight_kg, {usual['weight']}D)"
+    weighed = charges.selectExpr("*", f"{weight} AS weight_kg")
 
     # Past overbilling would inflate the tariffs, so they are fitted again without it.
-    training = charges.where(is_training)
-    plausible = _priced(training, _fit_tariffs(training)).where(~F.col("is_suspect"))
-    audited = _priced(charges.where(~is_training), _fit_tariffs(plausible))
-    return audited.select("shipment_id", "shipping_cost", "expected_cost", "is_suspect")
+    training = weighed.where(is_training)
+    plausible = _priced(training, _fit_tariffs(training)).where("NOT is_suspect")
+    audited = _priced(weighed.where(f"NOT {is_training}"), _fit_tariffs(plausible))
+    return audited.selectExpr("shipment_id", "shipping_cost", "expected_cost", "is_suspect")
 
 
 def _charges(shipments: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    is_weighed = F.col("unit_weight_kg").between(0, _MAX_UNIT_WEIGHT_KG)
-    weights = products.where(is_weighed).select("sku_id", "unit_weight_kg")
-    homes = warehouses.select("warehouse_id", F.col("region").alias("home_region"))
+    weighed = products.where(f"unit_weight_kg BETWEEN 0 AND {_MAX_UNIT_WEIGHT_KG}")
+    homes = warehouses.selectExpr("warehouse_id", "region AS home_region")
     return (
-        shipments.dropna(subset=["shipment_id", "ship_date"])
+        shipments.where(known("shipment_id", "ship_date"))
         .where("units_shipped > 0 AND shipping_cost > 0")
-        .join(weights, "sku_id", "left")
+        .join(weighed.select("sku_id", "unit_weight_kg"), "sku_id", "left")
         .join(homes, "warehouse_id", "left")
-        .select(
+        .selectExpr(
             "shipment_id",
             "ship_date",
             "shipping_cost",
             "units_shipped",
             "unit_weight_kg",
             "carrier_id",
-            F.col("service_level_normalized").alias("service"),
-            (F.col("region") != F.col("home_region")).alias("is_cross_region"),
+            "service_level_normalized AS service",
+            "region != home_region AS is_cross_region",
         )
     )
 
 
 def _fit_tariffs(charges: DataFrame) -> DataFrame:
-    cost, finest = F.col("shipping_cost").cast("double"), _TARIFF_KEYS[0]
-    per_kg = F.greatest(F.regr_slope(cost, "weight_kg"), F.lit(0.0))
-    tariff = F.struct(
-        (F.avg(cost) - per_kg * F.avg("weight_kg")).alias("base"),
-        per_kg.alias("per_kg"),
-        F.min(cost).alias("minimum"),
-    )
-    fitted = charges.rollup(*finest).agg(
-        (len(finest) - F.bit_count(F.grouping_id())).alias("key_count"),
-        F.count("*").alias("shipments"),
-        tariff.alias("tariff"),
-    )
-    return stage(fitted.where((F.col("shipments") >= _MIN_SHIPMENTS) | (F.col("key_count") == 0)))
+    cost = "double(shipping_cost)"
+    per_kg = f"greatest(regr_slope({cost}, weight_kg), 0)"
+    tariff = f"""struct(
+        avg({cost}) - {per_kg} * avg(weight_kg) AS base, {per_kg} AS per_kg, min({cost}) AS minimum
+    )"""
+    depth = f"{len(_TARIFF_KEY)} - bit_count(grouping_id())"
+    figures = named(depth=depth, shipments="count(*)", tariff=tariff)
+    fitted = charges.rollup(*_TARIFF_KEY).agg(*figures)
+    return stage(fitted.where(f"shipments >= {_MIN_SHIPMENTS} OR depth = 0"))
 
 
 def _priced(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
-    offered = charges
-    for key in _TARIFF_KEYS:
-        level = tariffs.where(F.col("key_count") == len(key))
-        offered = offered.join(level.select(*key, F.col("tariff").alias(f"by_{key[-1]}")), key, "left")
-    overall = tariffs.where(F.col("key_count") == 0).select("tariff").scalar()
-    tariff = F.coalesce(*(f"by_{key[-1]}" for key in _TARIFF_KEYS), overall)
-
-    price = F.greatest(F.expr("tariff.base + tariff.per_kg * weight_kg"), "tariff.minimum")
-    # With nothing at all to learn from there is no tariff, and any positive cost will do.
-    expected = F.coalesce(price, F.lit(1.0))
-    return offered.withColumn("tariff", tariff).select(
+    offered = charges.withColumn("tariff_0", tariffs.where("depth = 0").select("tariff").scalar())
+    offers = ["tariff_0"]
+    for depth in range(1, len(_TARIFF_KEY) + 1):
+        key, offer = _TARIFF_KEY[:depth], f"tariff_{depth}"
+        level = tariffs.where(f"depth = {depth}").selectExpr(*key, f"tariff AS {offer}")
+        offered, offers = offered.join(level, key, "left"), [offer, *offers]
+
+    price = "greatest(tariff.base + tariff.per_kg * weight_kg, tariff.minimum)"
+    return offered.selectExpr("*", f"coalesce({listed(offers)}) AS tariff").selectExpr(
         *charges.columns,
-        expected.alias("expected_cost"),
-        (F.col("shipping_cost") > expected * SUSPECT_MULTIPLE).alias("is_suspect"),
+        # With nothing at all to learn from there is no tariff, and any positive cost will do.
+        f"coalesce({price}, 1) AS expected_cost",
+        f"shipping_cost > expected_cost * {SUSPECT_MULTIPLE} AS is_suspect",
     )

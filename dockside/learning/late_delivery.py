@@ -3,40 +3,45 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.functions.dates import days_before
+from dockside.functions.expressions import known
 from dockside.learning.risk import RiskModel
 from dockside.sources.scratch import stage
 
+# What is known of a shipment when it is dispatched.
+_PREDICTORS = {
+    "carrier": "carrier_id",
+    "service": "service_level_normalized",
+    "origin": "warehouse_id",
+    "destination": "region",
+    "is_cross_region": "region != home_region",
+    "weekday": "weekday(ship_date)",
+    "promised_days": "least(datediff(promised_delivery, ship_date), 10)",
+}
+
 
 def late_delivery_risk(
     shipments: DataFrame, warehouses: DataFrame, today: date, scored_days: int = 21
 ) -> DataFrame:
     """Score the shipments of the last `scored_days` with a model of those that were due earlier.
 
-    Only facts known at dispatch are used. `missed` is the outcome, and null until it is due.
+    `missed` is the outcome, and null until the shipment is due.
     """
-    predictors = {
-        "carrier": F.col("carrier_id"),
-        "service": F.col("service_level_normalized"),
-        "origin": F.col("warehouse_id"),
-        "destination": F.col("region"),
-        "is_cross_region": F.col("region") != F.col("home_region"),
-        "weekday": F.weekday("ship_date"),
-        "promised_days": F.least(F.datediff("promised_delivery", "ship_date"), F.lit(10)),
-    }
-    homes = warehouses.select("warehouse_id", F.col("region").alias("home_region"))
-    missed = F.when(F.col("promised_delivery") < today, ~F.col("delivery_met_promise"))
+    required = ("shipment_id", "ship_date", "promised_delivery")
+    homes = warehouses.selectExpr("warehouse_id", "region AS home_region")
     examples = stage(
-        shipments.dropna(subset=["shipment_id", "ship_date", "promised_delivery"])
+        shipments.where(known(*required))
         .join(homes, "warehouse_id", "left")
-        .withColumns({"missed": missed, **predictors})
-        .select("shipment_id", "ship_date", "promised_delivery", "missed", *predictors)
+        .selectExpr(
+            *required,
+            f"if(promised_delivery < DATE'{today}', NOT delivery_met_promise, NULL) AS missed",
+            *(f"{value} AS {name}" for name, value in _PREDICTORS.items()),
+        )
     )
 
-    cutoff = days_before(today, scored_days)
-    training = examples.where(F.greatest("ship_date", "promised_delivery") < cutoff)
-    model = RiskModel.fit(training, list(predictors), "missed", usual_effect=0.15)
-    scored = model.score(examples.where(F.col("ship_date") >= cutoff), "miss_probability")
-    return scored.select("shipment_id", "missed", "miss_probability")
+    cutoff = f"DATE'{days_before(today, scored_days)}'"
+    training = examples.where(f"ship_date < {cutoff} AND promised_delivery < {cutoff}")
+    model = RiskModel.fit(training, list(_PREDICTORS), "missed", usual_effect=0.15)
+    scored = model.score(examples.where(f"ship_date >= {cutoff}"), "miss_probability")
+    return scored.selectExpr("shipment_id", "missed", "miss_probability")

@@ -10,8 +10,7 @@ from dockside.learning.freight_cost import audit_freight
 from dockside.learning.late_delivery import late_delivery_risk
 from dockside.learning.reorder_points import tune_reorder_points
 from dockside.learning.stockout_risk import stockout_risk
-from dockside.models.silver_shipping import daily_demand
-from dockside.reports.procurement import replenishments
+from dockside.reports.procurement import order_spells
 
 
 def carrier_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of the latest week's shipped units per warehouse and product, beside the truth."""
     catalog = Catalog(spark, data_dir)
-    return forecast_last_week(daily_demand(catalog.order_lines()), catalog.last_load_date(SHIPPING))
+    return forecast_last_week(catalog.demand(), catalog.last_load_date(SHIPPING))
 
 
 def shipping_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def reorder_point_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     return tune_reorder_points(
         catalog.snapshots(),
-        daily_demand(catalog.order_lines()),
-        replenishments(catalog.feed(STOCK)),
+        catalog.demand(),
+        order_spells(catalog.feed(STOCK)),
         catalog.last_load_date(STOCK),
     )

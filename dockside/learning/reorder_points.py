@@ -2,17 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
-from dockside.functions.dates import days_before
+from dockside.functions.expressions import known, named
 from dockside.functions.ratios import ratio
-from dockside.functions.stock import or_zero
 from dockside.models.silver_stock import DAILY_SERIES, counted
-from dockside.operators.windows import previous_row
+from dockside.operators.windows import previous_row, running_sum
+from dockside.session import side_by_side
 from dockside.sources.scratch import stage
 
 _DAY = "stock_snapshot_date"
@@ -45,7 +45,7 @@ DEFAULT_POLICY = ReorderPolicy()
 def tune_reorder_points(
     snapshots: DataFrame,
     demand: DataFrame,
-    deliveries: DataFrame,
+    orders: DataFrame,
     today: date,
     policy: ReorderPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -56,99 +56,101 @@ def tune_reorder_points(
     `current_service_level` and `suggested_service_level` replay the history: they are the shares
     of past waiting periods whose demand the two points would have covered.
     """
-    is_unset = (F.col("reorder_point") <= 0) | (F.col("reorder_quantity") <= 0)
-    reason = F.when(is_unset, "MISSING_SETTINGS").when(
-        F.col("stockouts") >= policy.min_stockouts, "REPEATED_STOCKOUTS"
+    reason = f"""CASE
+        WHEN reorder_point <= 0 OR reorder_quantity <= 0 THEN 'MISSING_SETTINGS'
+        WHEN stockouts >= {policy.min_stockouts} THEN 'REPEATED_STOCKOUTS'
+    END"""
+    history = _position_history(snapshots, demand, today, policy)
+    in_need = history.selectExpr("*", f"{reason} AS reason").where(known("reason"))
+    received = orders.where(f"received_on < DATE'{today}'")
+    positions, deliveries = side_by_side(
+        snapshots.sparkSession, [partial(stage, in_need), partial(stage, received)]
     )
-    history = _position_history(snapshots, demand, today, policy).withColumn("reason", reason)
-    known = deliveries.where(F.col("received_on") < today)
-    positions = _with_lead_time(history.dropna(subset="reason"), stage(known), policy)
-
-    # Stock is looked at once a day, so an order can go out up to a day after the point is reached.
-    pace, wait = F.col("daily_demand"), F.col("lead.days") + 1
-    spread = F.sqrt(wait * F.col("demand_variance") + pace * pace * F.col("lead.variance"))
-    safety_stock = F.ceil(spread * NormalDist().inv_cdf(policy.service_level))
-    cycle_demand = F.ceil(pace * F.greatest(wait, F.lit(policy.order_cycle_days)))
-    tuned = positions.withColumns(
-        {
-            "safety_stock": safety_stock,
-            "point": _not_below("reorder_point", F.ceil(pace * wait) + safety_stock),
-            "quantity": _not_below("reorder_quantity", cycle_demand),
-            "needed": _sliding_sums("daily_units", F.ceil(wait).cast("int")),
-        }
+
+    spread = "sqrt(wait * demand_variance + pow(daily_demand, 2) * lead_time.variance)"
+    cycle_demand = f"ceil(daily_demand * greatest(wait, {policy.order_cycle_days}))"
+    tuned = _with_lead_time(positions, deliveries, policy).selectExpr(
+        "*",
+        # Stock is looked at once a day, so an order can go out a day after the point is reached.
+        "lead_time.days + 1 AS wait",
+        f"ceil({spread} * {NormalDist().inv_cdf(policy.service_level)}D) AS safety_stock",
+        f"{_not_below('reorder_point', 'ceil(daily_demand * wait) + safety_stock')} AS point",
+        f"{_not_below('reorder_quantity', cycle_demand)} AS quantity",
+        f"{_sliding_sums('units_so_far', 'int(ceil(wait))')} AS needs",
     )
-    return tuned.select(
+    return tuned.selectExpr(
         *STOCK.ids,
         "supplier_id",
         "reason",
         "stockouts",
         "daily_demand",
-        F.col("lead.days").alias("lead_days"),
-        F.col("lead.basis").alias("lead_time_basis"),
+        "lead_time.days AS lead_days",
+        "lead_time.basis AS lead_time_basis",
         "reorder_point",
         "reorder_quantity",
         "safety_stock",
-        F.col("point").alias("suggested_reorder_point"),
-        F.col("quantity").alias("suggested_reorder_quantity"),
-        _share_covered("needed", "reorder_point").alias("current_service_level"),
-        _share_covered("needed", "point").alias("suggested_service_level"),
+        "point AS suggested_reorder_point",
+        "quantity AS suggested_reorder_quantity",
+        f"{_share_covered('reorder_point')} AS current_service_level",
+        f"{_share_covered('point')} AS suggested_service_level",
     )
 
 
 def _position_history(
     snapshots: DataFrame, demand: DataFrame, today: date, policy: ReorderPolicy
 ) -> DataFrame:
-    in_window = F.col(_DAY).between(days_before(today, policy.history_days), days_before(today, 1))
+    """One row per position. `units_so_far` has one running total for each day of the history."""
     days = (
         counted(snapshots)
-        .where(in_window)
+        .where(f"{_DAY} BETWEEN DATE'{today}' - {policy.history_days} AND DATE'{today}' - 1")
         .join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "left")
-        .withColumn("units", or_zero("units"))
+        .fillna(0, ["units"])
+    )
+    series = DAILY_SERIES.annotate(
+        days, before=previous_row("units_available"), so_far=running_sum("units")
     )
-    units, is_out = F.col("units"), F.col("units_available") == 0
     # Nothing shipped from an empty shelf says nothing about demand.
-    observed = F.when(~is_out | (units > 0), units)
+    observed = "if(units_available > 0 OR units > 0, units, NULL)"
     current = ("supplier_id", "reorder_point", "reorder_quantity")
-    return (
-        DAILY_SERIES.annotate(days, before=previous_row("units_available"))
-        .groupBy(*STOCK.ids)
-        .agg(
-            *(F.max_by(name, _DAY).alias(name) for name in current),
-            F.count_if(is_out & (F.col("before.units_available") > 0)).alias("stockouts"),
-            or_zero(F.avg(observed)).alias("daily_demand"),
-            or_zero(F.var_samp(observed)).alias("demand_variance"),
-            F.array_sort(F.collect_list(F.struct(_DAY, "units")))["units"].alias("daily_units"),
+    return series.groupBy(*STOCK.ids).agg(
+        *named(
+            **{name: f"max_by({name}, {_DAY})" for name in current},
+            stockouts="count_if(units_available = 0 AND before.units_available > 0)",
+            daily_demand=f"coalesce(avg({observed}), 0)",
+            demand_variance=f"coalesce(var_samp({observed}), 0)",
+            units_so_far="array_prepend(sort_array(collect_list(so_far)), 0L)",
         )
     )
 
 
-def _with_lead_time(positions: DataFrame, deliveries: DataFrame, policy: ReorderPolicy) -> DataFrame:
-    """Add `lead`: the position's own lead time, or else its supplier's, or else everyone's."""
+def _with_lead_time(rows: DataFrame, deliveries: DataFrame, policy: ReorderPolicy) -> DataFrame:
+    """Add `lead_time`: the position's own, or else its supplier's, or else everyone's."""
 
-    def estimate(basis: str) -> Column:
-        return F.struct(
-            F.coalesce(F.avg("lead_days"), F.lit(policy.default_lead_days)).alias("days"),
-            or_zero(F.var_samp("lead_days")).alias("variance"),
-            F.when(F.count("*") > 0, basis).otherwise("DEFAULT").alias("basis"),
-        )
+    def estimate(basis: str) -> str:
+        return f"""struct(
+            coalesce(avg(lead_days), {policy.default_lead_days}) AS days,
+            coalesce(var_samp(lead_days), 0) AS variance,
+            if(count(*) > 0, '{basis}', 'DEFAULT') AS basis
+        )"""
 
     for basis, key in (("POSITION", list(STOCK.ids)), ("SUPPLIER", ["supplier_id"])):
-        trusted = F.when(F.count("*") >= policy.min_deliveries, estimate(basis)).alias(basis)
-        positions = positions.join(stage(deliveries.groupBy(*key).agg(trusted)), key, "left")
-    overall = deliveries.agg(estimate("OVERALL")).scalar()
-    return positions.withColumn("lead", F.coalesce("POSITION", "SUPPLIER", overall))
-
+        trusted = f"if(count(*) >= {policy.min_deliveries}, {estimate(basis)}, NULL)"
+        estimates = deliveries.groupBy(*key).agg(*named(**{f"by_{basis.lower()}": trusted}))
+        rows = rows.join(stage(estimates), key, "left")
+    overall = deliveries.selectExpr(estimate("OVERALL")).scalar()
+    return rows.withColumn("overall", overall).selectExpr(
+        "*", "coalesce(by_position, by_supplier, overall) AS lead_time"
+    )
 
-def _not_below(setting: str, suggestion: Column) -> Column:
-    return F.greatest(suggestion, F.when(F.col("stockouts") > 0, F.col(setting)))
 
+def _not_below(setting: str, suggestion: str) -> str:
+    return f"greatest({suggestion}, if(stockouts > 0, {setting}, NULL))"
 
-def _sliding_sums(values: str, length: Column) -> Column:
-    def sum_from(_: Column, start: Column) -> Column:
-        return F.aggregate(F.slice(values, start + 1, length), F.lit(0).cast("long"), lambda a, b: a + b)
 
-    return F.slice(F.transform(values, sum_from), 1, F.greatest(F.size(values) - length + 1, F.lit(0)))
+def _sliding_sums(running_totals: str, length: str) -> str:
+    later = f"slice({running_totals}, {length} + 1, size({running_totals}))"
+    return f"transform({later}, (total, start) -> total - {running_totals}[start])"
 
 
-def _share_covered(needs: str, point: str) -> Column:
-    return ratio(F.size(F.filter(needs, lambda need: need <= F.col(point))), F.size(needs))
+def _share_covered(point: str) -> str:
+    return ratio(f"size(filter(needs, need -> need <= {point}))", "size(needs)")

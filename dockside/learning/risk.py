@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockside.sources.scratch import stage
+from dockside.functions.expressions import named
+from dockside.sources.scratch import stage_measuring
 
 _HASH_BUCKETS = 2**13
+_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,11 @@ class RiskModel:
         Equal examples are counted first, so the optimiser's passes run over the distinct
         combinations of values rather than over all rows.
         """
-        label = F.col(outcome).cast("double").alias("label")
-        cells = stage(examples.groupBy(*predictors, label).count())
-        total, positive = cells.agg(F.sum("count"), F.sum(F.expr("count * label"))).first()
+        counts = examples.groupBy(*predictors, *named(label=f"double({outcome})")).count()
+        cells, sums = stage_measuring(
+            counts, cells="count(*)", total="sum(count)", positive="sum(count * label)"
+        )
+        total, positive = sums["total"], sums["positive"]
         if not total or positive in (0, total):
             return cls(positive / total if total else 0.0, None)
 
@@ -50,11 +54,12 @@ class RiskModel:
         regression = LogisticRegression(
             weightCol="count", regParam=penalty, standardization=False, tol=1e-5
         )
-        return cls(positive / total, Pipeline(stages=[hasher, regression]).fit(cells))
+        shares = cells.coalesce(ceil(sums["cells"] / _CELLS_PER_TASK))
+        return cls(positive / total, Pipeline(stages=[hasher, regression]).fit(shares))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's probability as the column `name`."""
         if self.regression is None:
             return rows.withColumn(name, F.lit(self.base_rate))
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = vector_to_array("probability")[1]
         return self.regression.transform(rows).select(*rows.columns, probability.alias(name))

@@ -2,11 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
-from dockside.functions.dates import days_before
+from dockside.functions.expressions import known, listed
 from dockside.functions.ratios import ratio
 from dockside.learning.risk import RiskModel
 from dockside.models.silver_stock import counted
@@ -14,7 +13,22 @@ from dockside.sources.scratch import stage
 
 OUTLOOK_DAYS = 7
 _MEMORY_DAYS = 56
-_PREDICTORS = ("level", "cover", "cover_and_order", "cushion", "point_cover", "track_record")
+_DAY = "stock_snapshot_date"
+
+
+def _band(amount: str, bands_per_doubling: int = 2) -> str:
+    return f"floor(log2(1 + {amount}) * {bands_per_doubling})"
+
+
+_COVER = ratio("units_available", "pace")
+_PREDICTORS = {
+    "level": _band("units_available"),
+    "cover": _band(_COVER),
+    "cover_and_order": f"string(array({_band(_COVER, 1)}, {_band('days_on_order', 1)}))",
+    "cushion": _band(f"4 * {ratio('units_available', 'reorder_point')}"),
+    "point_cover": _band(ratio("reorder_point", "pace")),
+    "track_record": _band(f"share_out * {_MEMORY_DAYS}", 1),
+}
 
 
 def stockout_examples(snapshots: DataFrame, today: date) -> DataFrame:
@@ -22,52 +36,39 @@ def stockout_examples(snapshots: DataFrame, today: date) -> DataFrame:
 
     The outcome is null if the following week has no snapshot or is not over yet.
     """
-    available, day = F.col("units_available"), F.col("day")
-    series = Window.partitionBy(*STOCK.ids).orderBy("day")
-    past, coming = series.rangeBetween(-_MEMORY_DAYS, 0), series.rangeBetween(1, OUTLOOK_DAYS)
-
+    series = f"PARTITION BY {listed(STOCK.ids)} ORDER BY {_DAY}"
+    past = f"OVER ({series} RANGE {_MEMORY_DAYS} PRECEDING)"
+    coming = f"OVER ({series} RANGE BETWEEN 1 FOLLOWING AND {OUTLOOK_DAYS} FOLLOWING)"
+    steps = counted(snapshots).selectExpr(
+        *STOCK.key,
+        "units_available",
+        "reorder_point",
+        f"lag(units_on_hand) OVER ({series}) - units_on_hand AS fall",
+        f"datediff({_DAY}, lag({_DAY}) OVER ({series})) AS days",
+        f"max(if(units_on_order <= 0, {_DAY}, NULL)) OVER ({series}) AS last_day_without_order",
+    )
     # A rise in stock is a delivery, which hides that day's sales, so it tells nothing of the pace.
-    fall = F.lag("units_on_hand").over(series) - F.col("units_on_hand")
-    daily_use = F.when(fall >= 0, fall / (day - F.lag("day").over(series)))
-    last_day_without_order = F.max(F.when(F.col("units_on_order") <= 0, day)).over(series)
-    history = (
-        counted(snapshots)
-        .withColumn("day", F.unix_date("stock_snapshot_date"))
-        .withColumn("daily_use", daily_use)
-        .withColumns(
-            {
-                "pace": F.avg("daily_use").over(past),
-                "share_out": F.avg((available == 0).cast("int")).over(past),
-                "days_on_order": day - last_day_without_order,
-                "lowest_to_come": F.min(available).over(coming),
-            }
-        )
+    history = steps.selectExpr(
+        "*",
+        f"datediff({_DAY}, last_day_without_order) AS days_on_order",
+        f"avg(if(fall >= 0, fall / days, NULL)) {past} AS pace",
+        f"avg(int(units_available = 0)) {past} AS share_out",
+        f"min(units_available) {coming} AS lowest_to_come",
     )
-
-    is_settled = F.col("stock_snapshot_date") <= days_before(today, OUTLOOK_DAYS)
-    cover = ratio(available, "pace")
-    return history.where(available > 0).select(
+    is_settled = f"{_DAY} <= DATE'{today}' - {OUTLOOK_DAYS}"
+    return history.where("units_available > 0").selectExpr(
         *STOCK.key,
-        F.when(is_settled, F.col("lowest_to_come") == 0).alias("stocked_out"),
-        _band(available).alias("level"),
-        _band(cover).alias("cover"),
-        F.array(_band(cover, 1), _band("days_on_order", 1)).cast("string").alias("cover_and_order"),
-        _band(ratio(available * 4, "reorder_point")).alias("cushion"),
-        _band(ratio("reorder_point", "pace")).alias("point_cover"),
-        _band(F.col("share_out") * _MEMORY_DAYS, 1).alias("track_record"),
+        f"if({is_settled}, lowest_to_come = 0, NULL) AS stocked_out",
+        *(f"{value} AS {name}" for name, value in _PREDICTORS.items()),
     )
 
 
 def stockout_risk(snapshots: DataFrame, today: date, scored_days: int = 14) -> DataFrame:
     """Score the last `scored_days` with a model of the examples that were settled before them."""
-    examples, day = stage(stockout_examples(snapshots, today)), F.col("stock_snapshot_date")
-    last_unscored = days_before(today, scored_days)
-    training = examples.where(day <= days_before(last_unscored, OUTLOOK_DAYS))
-    labelled = training.dropna(subset="stocked_out")
-    model = RiskModel.fit(labelled, _PREDICTORS, "stocked_out", usual_effect=0.5)
-    scored = model.score(examples.where(day > last_unscored), "stockout_probability")
+    examples = stage(stockout_examples(snapshots, today))
+    last_unscored = f"DATE'{today}' - {scored_days}"
+    settled = examples.where(f"{_DAY} <= {last_unscored} - {OUTLOOK_DAYS}")
+    training = settled.where(known("stocked_out"))
+    model = RiskModel.fit(training, list(_PREDICTORS), "stocked_out", usual_effect=0.5)
+    scored = model.score(examples.where(f"{_DAY} > {last_unscored}"), "stockout_probability")
     return scored.drop(*_PREDICTORS)
-
-
-def _band(amount: Column | str, bands_per_doubling: int = 2) -> Column:
-    return F.floor(F.log1p(amount) / F.log(F.lit(2)) * bands_per_doubling)

@@ -1,9 +1,15 @@
 """Gold alerts: the stock positions that need a buyer's attention."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockside.functions.stock import NO_ALERT, Position
+from dockside.functions.expressions import listed, named
+from dockside.functions.stock import (
+    NO_ALERT,
+    alert_tier,
+    coverage,
+    revenue_at_risk,
+    suggested_quantity,
+)
 from dockside.models.silver_stock import STOCK_FLAGS
 from dockside.settings import DEFAULTS, Settings
 
@@ -18,17 +24,17 @@ def low_stock_alerts(
     A flagged row stays even when its tier is OK, since that tier rests on a filled-in value. The
     stock feed names no region; it comes from `warehouses`, and is null without them.
     """
+    tiered = snapshots.selectExpr("*", f"{alert_tier(settings)} AS alert_tier")
+    notable = tiered.where(" OR ".join([*STOCK_FLAGS, f"alert_tier != '{NO_ALERT}'"]))
     if warehouses is None:
-        located = snapshots.withColumn("region", F.lit(None).cast("string"))
+        located = notable.selectExpr("*", "string(NULL) AS region")
     else:
-        regions = warehouses.select("warehouse_id", "region")
-        located = snapshots.join(regions, "warehouse_id", "left")
+        located = notable.join(warehouses.select("warehouse_id", "region"), "warehouse_id", "left")
 
-    position = Position.of_silver()
-    judged = located.select(
+    return located.selectExpr(
         "warehouse_id",
         "sku_id",
-        F.col("stock_snapshot_date").alias("alert_date"),
+        "stock_snapshot_date AS alert_date",
         "product_name",
         "category",
         "supplier_id",
@@ -43,28 +49,26 @@ def low_stock_alerts(
         "unit_cost",
         "unit_price",
         "total_inventory_value",
-        position.tier(settings).alias("alert_tier"),
-        position.suggested_quantity().alias("suggested_reorder_qty"),
-        position.coverage().alias("stock_coverage_ratio"),
-        position.revenue_at_risk().alias("revenue_at_risk"),
+        "alert_tier",
+        f"{suggested_quantity()} AS suggested_reorder_qty",
+        f"{coverage()} AS stock_coverage_ratio",
+        f"{revenue_at_risk()} AS revenue_at_risk",
         *STOCK_FLAGS,
     )
-    return judged.where((F.col("alert_tier") != NO_ALERT) | F.greatest(*STOCK_FLAGS))
 
 
 def alert_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The alerts raised (INSERT), changed (UPDATE) or withdrawn (DELETE) between two versions."""
-    details = F.struct(*(name for name in new.columns if name not in ALERT_KEY))
-    sides = old.select(*ALERT_KEY, details.alias("old")).unionByName(
-        new.select(*ALERT_KEY, details.alias("new")), allowMissingColumns=True
+    details = f"struct({listed(name for name in new.columns if name not in ALERT_KEY)})"
+    sides = old.selectExpr(*ALERT_KEY, f"{details} AS old").unionByName(
+        new.selectExpr(*ALERT_KEY, f"{details} AS new"), allowMissingColumns=True
     )
-    paired = sides.groupBy(*ALERT_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    change = F.when(F.isnull("old"), "INSERT").when(F.isnull("new"), "DELETE").otherwise("UPDATE")
-    return paired.where(~F.equal_null("old", "new")).select(
+    paired = sides.groupBy(*ALERT_KEY).agg(*named(old="max(old)", new="max(new)"))
+    return paired.where("old IS DISTINCT FROM new").selectExpr(
         *ALERT_KEY,
-        change.alias("change_type"),
-        F.col("old.alert_tier").alias("old_tier"),
-        F.col("new.alert_tier").alias("new_tier"),
-        F.col("old.revenue_at_risk").alias("old_revenue_at_risk"),
-        F.col("new.revenue_at_risk").alias("new_revenue_at_risk"),
+        "if(old IS NULL, 'INSERT', if(new IS NULL, 'DELETE', 'UPDATE')) AS change_type",
+        "old.alert_tier AS old_tier",
+        "new.alert_tier AS new_tier",
+        "old.revenue_at_risk AS old_revenue_at_risk",
+        "new.revenue_at_risk AS new_revenue_at_risk",
     )

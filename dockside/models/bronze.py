@@ -3,30 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockside.feeds import SHIPPING, STOCK
+from dockside.feeds import SHIPPING, STOCK, Feed
 from dockside.operators.latest import precedence
 from dockside.operators.windows import OrderedGroups, row_number
 
-# Of two records for one key, the greater in these columns is the one to trust. For stock that is
-# the later load, since a correction may carry an older count. For shipping it is the later scan,
-# since scans arrive out of order.
-STOCK_PRECEDENCE = precedence(["_ingested_at", "last_counted_at"], STOCK.raw_columns)
-SCAN_PRECEDENCE = precedence(["event_timestamp", "_ingested_at"], SHIPPING.raw_columns)
-
 
 def number_stock_records(records: DataFrame) -> DataFrame:
     """Add `_row_num`: 1 for the latest correction of each warehouse, product and snapshot date."""
-    return _numbered(records, STOCK.key, STOCK_PRECEDENCE)
+    return _numbered(records, STOCK, STOCK.key, records)
+
 
+def number_scans(scans: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+    """Add `_row_num`: 1 for each shipment's newest scan, whichever order it was sent for.
 
-def number_scans(scans: DataFrame) -> DataFrame:
-    """Add `_row_num`: 1 for each shipment's newest scan, whichever order it was sent for."""
-    return _numbered(scans, ["shipment_id"], SCAN_PRECEDENCE)
+    If the scans are costly to compute, give the rows that they are `drawn_from`. Huge shipments
+    are then looked for in those.
+    """
+    return _numbered(scans, SHIPPING, ["shipment_id"], scans if drawn_from is None else drawn_from)
 
 
-def _numbered(rows: DataFrame, key: Sequence[str], deciding: Sequence[str]) -> DataFrame:
-    order = [F.desc(name) for name in deciding if name not in key]
-    numbered = OrderedGroups.sized_on(rows, key, order).annotate(rows, _row_num=row_number())
-    return numbered.withColumn("_row_num", F.col("_row_num").cast("int"))
+def _numbered(rows: DataFrame, feed: Feed, key: Sequence[str], sized_on: DataFrame) -> DataFrame:
+    order = [f"{c} DESC" for c in precedence(feed.trusted_by, feed.raw_columns) if c not in key]
+    numbered = OrderedGroups.sized_on(sized_on, key, order).annotate(rows, _row_num=row_number())
+    return numbered.selectExpr(*rows.columns, "int(_row_num) AS _row_num")

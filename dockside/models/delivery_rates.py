@@ -1,9 +1,10 @@
 """Gold delivery rates: how well each carrier keeps its promises, per day and lane."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockside.functions.delivery import is_next_day, rates_from_counts
+from dockside.functions.delivery import IS_NEXT_DAY, IS_SCORABLE, rates_from_counts
+from dockside.functions.expressions import known, named
 from dockside.settings import DEFAULTS, Settings
 
 RATE_KEY = ("ship_date", "warehouse_id", "carrier_id", "region", "service_level_normalized")
@@ -19,16 +20,6 @@ _ADDITIVE_MEASURES = (
 )
 
 
-def is_scorable() -> Column:
-    """Whether a silver shipment has the two dates that it takes to judge it."""
-    return F.isnotnull("ship_date") & F.isnotnull("promised_delivery")
-
-
-def has_null_key() -> Column:
-    """Whether any of a group's five key columns is null."""
-    return F.greatest(*map(F.isnull, RATE_KEY))
-
-
 def delivery_rates(
     shipments: DataFrame, settings: Settings = DEFAULTS, *, null_safe: bool = False
 ) -> DataFrame:
@@ -38,58 +29,46 @@ def delivery_rates(
     `dq_excluded_shipment_count`, within the same aggregation. For a group with a null key that
     count is reported as 0, unless `null_safe` is set.
     """
-    scorable, status = is_scorable(), F.col("shipment_status_normalized")
-
-    def count(condition: Column) -> Column:
-        return F.count_if(scorable & condition)
-
-    def scored(name: str) -> Column:
-        return F.when(scorable, F.col(name))
-
-    def if_next_day(counted: Column) -> Column:
-        return F.when(is_next_day(), counted).otherwise(0)
-
-    days_late = scored("days_late")
-    counts = {
-        "total_shipments": F.count_if(scorable),
-        "total_units_shipped": F.sum(scored("units_shipped")),
-        "total_shipping_cost": F.sum(scored("shipping_cost")),
-        "delivered_count": count(F.col("is_delivered")),
-        "in_transit_count": count(status == "IN_TRANSIT"),
-        "exception_count": count(status == "EXCEPTION"),
-        "pending_count": count(status == "PENDING"),
-        "on_time_delivered_count": count(F.col("delivery_met_promise")),
+    volumes = {
+        "total_shipments": "count_if(scored)",
+        "total_units_shipped": "sum(units_shipped) FILTER (WHERE scored)",
+        "total_shipping_cost": "sum(shipping_cost) FILTER (WHERE scored)",
+        "delivered_count": "count_if(scored AND is_delivered)",
+        "in_transit_count": "count_if(scored AND status = 'IN_TRANSIT')",
+        "exception_count": "count_if(scored AND status = 'EXCEPTION')",
+        "pending_count": "count_if(scored AND status = 'PENDING')",
+        "on_time_delivered_count": "count_if(scored AND delivery_met_promise)",
     }
-    groups = shipments.groupBy(*RATE_KEY).agg(
-        *(measure.alias(name) for name, measure in counts.items()),
-        F.avg(F.when(days_late > 0, days_late)).alias("avg_days_late"),
-        F.max(days_late).alias("max_days_late"),
-        F.count_if(~scorable).alias("excluded"),
+    lateness = {
+        "avg_days_late": "avg(days_late) FILTER (WHERE scored AND days_late > 0)",
+        "max_days_late": "max(days_late) FILTER (WHERE scored)",
+    }
+    groups = (
+        shipments.selectExpr("*", f"{IS_SCORABLE} AS scored")
+        .withColumnRenamed("shipment_status_normalized", "status")
+        .groupBy(*RATE_KEY)
+        .agg(*named(**volumes, **lateness, excluded="count_if(NOT scored)"))
     )
 
     # The service level is part of the key, so a group is next-day either wholly or not at all.
-    on_time, excluded = F.col("on_time_delivered_count"), F.col("excluded")
-    if not null_safe:
-        excluded = F.when(has_null_key(), 0).otherwise(excluded)
-    return (
-        groups.where(F.col("total_shipments") > 0)
-        .select(
-            *RATE_KEY,
-            *counts,
-            if_next_day(F.col("total_shipments")).alias("ndd_total"),
-            if_next_day(on_time).alias("ndd_on_time_count"),
-            if_next_day(F.col("delivered_count") - on_time).alias("ndd_late_count"),
-            if_next_day(F.col("exception_count")).alias("ndd_exception_count"),
-            "avg_days_late",
-            "max_days_late",
-            "excluded",
-        )
-        .withColumns({**rates_from_counts(settings), "dq_excluded_shipment_count": excluded})
-        .drop("excluded")
+    next_day = {
+        "ndd_total": "total_shipments",
+        "ndd_on_time_count": "on_time_delivered_count",
+        "ndd_late_count": "delivered_count - on_time_delivered_count",
+        "ndd_exception_count": "exception_count",
+    }
+    excluded = "excluded" if null_safe else f"if({known(*RATE_KEY)}, excluded, 0)"
+    return groups.where("total_shipments > 0").selectExpr(
+        *RATE_KEY,
+        *volumes,
+        *(f"if({IS_NEXT_DAY}, {count}, 0) AS {name}" for name, count in next_day.items()),
+        *lateness,
+        *rates_from_counts(settings),
+        f"{excluded} AS dq_excluded_shipment_count",
     )
 
 
-def regroup_rates(rates: DataFrame, *keys: Column | str, settings: Settings = DEFAULTS) -> DataFrame:
+def regroup_rates(rates: DataFrame, *keys: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll the rate table up to coarser groups, working the rates out anew from summed counts."""
-    sums = (F.sum(name).alias(name) for name in _ADDITIVE_MEASURES)
-    return rates.groupBy(*keys).agg(*sums).withColumns(rates_from_counts(settings))
+    sums = named(**{name: f"sum({name})" for name in _ADDITIVE_MEASURES})
+    return rates.groupBy(*map(F.expr, keys)).agg(*sums).selectExpr("*", *rates_from_counts(settings))

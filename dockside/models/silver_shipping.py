@@ -2,30 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import AUDIT_SCHEMA, SHIPPING
 from dockside.functions.dates import days_between
-from dockside.functions.delivery import scan_outcome
-from dockside.functions.stock import money_or_zero, or_zero
-from dockside.functions.text import SERVICE_LEVELS, clean, cleaned, normalize_code
-from dockside.models.bronze import SCAN_PRECEDENCE
-
-SHIPPING_FLAGS = (
-    "dq_flag_missing_promised_delivery",
-    "dq_flag_missing_ship_date",
-    "dq_flag_zero_units_shipped",
-)
-_CLEANED = (
-    "shipment_id",
-    "order_id",
-    "warehouse_id",
-    "customer_id",
-    "sku_id",
-    "carrier_id",
-    "region",
-)
+from dockside.functions.expressions import known, named
+from dockside.functions.text import SERVICE_LEVELS, SHIPMENT_STATUSES, cleaned, normalize_code
+from dockside.operators.latest import latest_per_key, with_clean_ids
+
+# Each quality flag, and what in a raw scan raises it.
+SHIPPING_FLAGS = {
+    "dq_flag_missing_promised_delivery": "promised_delivery IS NULL",
+    "dq_flag_missing_ship_date": "ship_date IS NULL",
+    "dq_flag_zero_units_shipped": "(units_shipped != 0) IS NOT TRUE",
+}
 _ORDER_LINE_COLUMNS = (
     *SHIPPING.key,
     "warehouse_id",
@@ -41,59 +31,58 @@ _ORDER_LINE_COLUMNS = (
 )
 
 
-def trusted_scan() -> Column:
-    """Aggregate: the raw scan to trust, as a struct named `_scan` that sorts by precedence."""
-    return F.max(F.struct(*SCAN_PRECEDENCE)).alias("_scan")
-
-
-def latest_scans(scans: DataFrame, key: Sequence[str] = ("shipment_id",)) -> DataFrame:
-    """Each cleaned key with its trusted raw `_scan`."""
-    return scans.groupBy(*cleaned(key)).agg(trusted_scan())
-
-
-def clean_scans(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn each row's raw `_scan` into the silver columns, followed by the columns to `keep`."""
-    status, is_delivered, met_promise = scan_outcome(F.col("_scan"))
-    no_promise, no_ship_date, no_units = SHIPPING_FLAGS
-    key = set(latest.columns)
-    return latest.select(
-        *(name if name in key else clean(f"_scan.{name}").alias(name) for name in _CLEANED),
-        normalize_code("_scan.service_level", SERVICE_LEVELS).alias("service_level_normalized"),
-        status.alias("shipment_status_normalized"),
-        or_zero("_scan.units_shipped").alias("units_shipped"),
-        money_or_zero("_scan.shipping_cost").alias("shipping_cost"),
-        "_scan.ship_date",
-        "_scan.promised_delivery",
-        "_scan.actual_delivery",
-        "_scan.event_timestamp",
-        met_promise.alias("delivery_met_promise"),
-        is_delivered.alias("is_delivered"),
-        days_between("_scan.promised_delivery", "_scan.actual_delivery").alias("days_late"),
-        *(f"_scan.{name}" for name in AUDIT_SCHEMA.fieldNames()),
-        F.isnull("_scan.promised_delivery").alias(no_promise),
-        F.isnull("_scan.ship_date").alias(no_ship_date),
-        (or_zero("_scan.units_shipped") == 0).alias(no_units),
-        *keep,
-    )
-
-
 def silver_shipping(scans: DataFrame) -> DataFrame:
     """One cleaned row per shipment, from raw or bronze scans.
 
     A shipment that carries several orders shows only one order's units and cost. Demand and
     freight figures should use `order_lines`.
     """
-    return clean_scans(latest_scans(scans))
+    return clean_scans(trusted_scans(scans))
+
 
+def trusted_scans(scans: DataFrame, key: Sequence[str] = ("shipment_id",)) -> DataFrame:
+    """The scan to trust for each key, raw but for the key's ids, which are cleaned first."""
+    ids = [name for name in SHIPPING.ids if name in key]
+    return latest_per_key(with_clean_ids(scans, ids), key, SHIPPING.trusted_by)
 
-def order_lines(scans: DataFrame) -> DataFrame:
+
+def clean_scans(scans: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Turn each scan into a silver row. Those audit columns that it has pass through.
+
+    A delivery needs both the status and a date, since returns keep their delivery date. What can't
+    be told is false, never null. `also` gives further columns, as expressions over the raw scan.
+    """
+    return scans.selectExpr(
+        *cleaned([*SHIPPING.ids, "warehouse_id", "customer_id", "sku_id", "carrier_id", "region"]),
+        f"{normalize_code('service_level', SERVICE_LEVELS)} AS service_level_normalized",
+        f"{normalize_code('shipment_status', SHIPMENT_STATUSES)} AS shipment_status_normalized",
+        "coalesce(units_shipped, 0) AS units_shipped",
+        "coalesce(shipping_cost, 0BD) AS shipping_cost",
+        "ship_date",
+        "promised_delivery",
+        "actual_delivery",
+        "event_timestamp",
+        f"{_if_delivered('actual_delivery <= promised_delivery')} AS delivery_met_promise",
+        f"{_if_delivered('actual_delivery IS NOT NULL')} AS is_delivered",
+        f"{days_between('promised_delivery', 'actual_delivery')} AS days_late",
+        *(name for name in AUDIT_SCHEMA.names if name in scans.columns),
+        *(f"{rule} AS {name}" for name, rule in SHIPPING_FLAGS.items()),
+        *also,
+    )
+
+
+def order_lines(scans: DataFrame, columns: Sequence[str] = _ORDER_LINE_COLUMNS) -> DataFrame:
     """One cleaned row per shipment and order. Scans repeat units and cost, so none are summed."""
-    keyed = scans.where("shipment_id IS NOT NULL AND order_id IS NOT NULL")
-    return clean_scans(latest_scans(keyed, SHIPPING.key)).select(*_ORDER_LINE_COLUMNS)
+    trusted = trusted_scans(scans.where(known(*SHIPPING.key)), SHIPPING.key)
+    return clean_scans(trusted).selectExpr(*columns)
 
 
 def daily_demand(lines: DataFrame) -> DataFrame:
     """`units` sent per warehouse, product and `ship_date`. Returns don't reduce demand."""
-    key = ["warehouse_id", "sku_id", "ship_date"]
-    sent = lines.where(F.col("units_shipped") > 0).dropna(subset=key)
-    return sent.groupBy(*key).agg(F.sum("units_shipped").alias("units"))
+    key = ("warehouse_id", "sku_id", "ship_date")
+    sent = lines.where(f"units_shipped > 0 AND {known(*key)}")
+    return sent.groupBy(*key).agg(*named(units="sum(units_shipped)"))
+
+
+def _if_delivered(condition: str) -> str:
+    return f"(shipment_status_normalized = 'DELIVERED' AND {condition}) IS TRUE"

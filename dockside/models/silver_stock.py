@@ -1,22 +1,27 @@
 """Silver stock: one trusted, cleaned row per warehouse, product and day."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from dockside.feeds import AUDIT_SCHEMA, STOCK
-from dockside.functions.stock import inventory_value, money_or_zero, or_zero, units_available
+from dockside.functions.expressions import known
 from dockside.functions.text import UNKNOWN, clean, cleaned
-from dockside.models.bronze import STOCK_PRECEDENCE
+from dockside.operators.latest import latest_per_key, with_clean_ids
 from dockside.operators.windows import OrderedGroups
 
 # A product's snapshots in one warehouse: one row a day at most, so the calendar bounds a series.
 DAILY_SERIES = OrderedGroups(STOCK.ids, ["stock_snapshot_date"])
 
-STOCK_FLAGS = (
-    "dq_flag_null_units_on_hand",
-    "dq_flag_missing_cost",
-    "dq_flag_missing_reorder_point",
-)
+# Of all records of a product in one warehouse, the greatest in these is its current state.
+CURRENT_BY = ("stock_snapshot_date", *STOCK.trusted_by)
+
+# Each quality flag, and what in a raw record raises it.
+STOCK_FLAGS = {
+    "dq_flag_null_units_on_hand": "units_on_hand IS NULL",
+    "dq_flag_missing_cost": "(unit_cost != 0) IS NOT TRUE",
+    "dq_flag_missing_reorder_point": "(reorder_point != 0) IS NOT TRUE",
+}
 _QUANTITIES = (
     "units_on_hand",
     "units_reserved",
@@ -24,56 +29,65 @@ _QUANTITIES = (
     "reorder_point",
     "reorder_quantity",
 )
+_PRICES = ("unit_cost", "unit_price")
 
 
-def trusted_record(among: Column | None = None) -> Column:
-    """Aggregate: the raw stock record to trust, as a struct; optionally only `among` some."""
-    record = F.struct(*STOCK_PRECEDENCE)
-    return F.max(record if among is None else F.when(among, record))
+def silver_stock(records: DataFrame) -> DataFrame:
+    """One cleaned row per warehouse, product and snapshot date, from raw or bronze records."""
+    return clean_records(trusted_records(records))
 
 
-def latest_snapshots(records: DataFrame, **versions: Column) -> DataFrame:
-    """Each cleaned key with its trusted raw `record`.
+def trusted_records(records: DataFrame, key: Sequence[str] = STOCK.key) -> DataFrame:
+    """The record to trust for each key, raw but for its ids.
 
-    Keys are cleaned before the choice is made, so a respelled id can't leave two rows. Each of
-    `versions` is a condition; it adds the record that would be trusted among those that meet it.
+    Ids are cleaned before the choice is made, so a respelled one can't leave two rows.
     """
-    return records.groupBy(*cleaned(STOCK.key, only=STOCK.ids)).agg(
-        trusted_record().alias("record"),
-        *(trusted_record(among).alias(name) for name, among in versions.items()),
-    )
+    return latest_per_key(with_clean_ids(records, STOCK.ids), key, STOCK.trusted_by)
 
 
-def silver_stock(records: DataFrame) -> DataFrame:
-    """Clean raw or bronze stock records.
+def current_records(records: DataFrame) -> DataFrame:
+    """The trusted record of each warehouse and product's newest snapshot."""
+    return latest_per_key(with_clean_ids(identified(records), STOCK.ids), STOCK.ids, CURRENT_BY)
+
+
+def clean_records(trusted: DataFrame) -> DataFrame:
+    """Turn trusted records into silver rows. Those audit columns that they have pass through.
 
     Missing quantities and prices become 0 so that arithmetic is defined everywhere. The flags
     judge the raw values, so a filled-in 0 can be told from a counted one.
     """
-    record = F.col("record")
-    no_count, no_cost, no_reorder_point = STOCK_FLAGS
-    return latest_snapshots(records).select(
+    audit = ["last_counted_at", *(name for name in AUDIT_SCHEMA.names if name in trusted.columns)]
+    details = {
+        "product_name": "trim(product_name)",
+        "category": f"coalesce({clean('category')}, 'UNCATEGORIZED')",
+        "supplier_id": clean("supplier_id"),
+        "warehouse_zone": f"coalesce({clean('warehouse_zone')}, '{UNKNOWN}')",
+        **{name: f"coalesce({name}, 0)" for name in _QUANTITIES},
+        **{name: f"coalesce({name}, 0BD)" for name in _PRICES},
+    }
+    filled = trusted.selectExpr(
+        *STOCK.key, *audit, *(f"{rule} AS {name}" for name, rule in (details | STOCK_FLAGS).items())
+    )
+    return filled.selectExpr(
         *STOCK.key,
-        F.trim("record.product_name").alias("product_name"),
-        F.coalesce(clean("record.category"), F.lit("UNCATEGORIZED")).alias("category"),
-        clean("record.supplier_id").alias("supplier_id"),
-        F.coalesce(clean("record.warehouse_zone"), F.lit(UNKNOWN)).alias("warehouse_zone"),
-        *(or_zero(f"record.{name}").alias(name) for name in _QUANTITIES),
-        *(money_or_zero(f"record.{name}").alias(name) for name in ("unit_cost", "unit_price")),
-        units_available(record).alias("units_available"),
-        inventory_value(record).alias("total_inventory_value"),
-        *(f"record.{name}" for name in ("last_counted_at", *AUDIT_SCHEMA.fieldNames())),
-        F.isnull("record.units_on_hand").alias(no_count),
-        (money_or_zero("record.unit_cost") == 0).alias(no_cost),
-        (or_zero("record.reorder_point") == 0).alias(no_reorder_point),
+        *details,
+        "greatest(units_on_hand - units_reserved, 0) AS units_available",
+        "units_on_hand * unit_cost AS total_inventory_value",
+        *audit,
+        *STOCK_FLAGS,
     )
 
 
+def snapshot_keys(records: DataFrame) -> DataFrame:
+    """The distinct silver keys that these raw records belong to."""
+    return records.selectExpr(*cleaned(STOCK.key, only=STOCK.ids)).distinct()
+
+
 def identified(snapshots: DataFrame) -> DataFrame:
-    """The snapshots whose warehouse, product and date are all known."""
-    return snapshots.where(" AND ".join(f"{name} IS NOT NULL" for name in STOCK.key))
+    """The rows whose warehouse, product and date are all known."""
+    return snapshots.where(known(*STOCK.key))
 
 
 def counted(snapshots: DataFrame) -> DataFrame:
-    """The identified snapshots that have a count. A missing count is not an empty shelf."""
-    return identified(snapshots).where(~F.col("dq_flag_null_units_on_hand"))
+    """The identified silver rows that have a count. A missing count is not an empty shelf."""
+    return identified(snapshots).where("NOT dq_flag_null_units_on_hand")

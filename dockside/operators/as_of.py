@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dockside.functions.expressions import known
 from dockside.operators.windows import OrderedGroups, running_max
-from dockside.sources.scratch import stage
 
 
 def as_of_join(
@@ -16,7 +15,7 @@ def as_of_join(
     time: str,
     value: str,
     *,
-    bounded: bool = False,
+    unbounded: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Give each question the greatest `value` in its key's history at or before its `time`.
 
@@ -25,19 +24,20 @@ def as_of_join(
 
     Questions and history share one timeline per key, along which the best value so far is
     carried. The work therefore grows with their sum, not with their product as in a range join.
-    Pass `bounded` if both sides have few rows per key, such as one a day.
+
+    Both sides are searched for keys whose timeline must be split. To spare a side that has few
+    rows per key, such as one a day, leave it out of `unbounded`.
     """
-    facts = history.select(*keys, time, value).dropna(subset=[*keys, time])
-    timeline = (
-        questions.withColumn("_is_question", F.lit(True))
-        .unionByName(facts.withColumnRenamed(value, "_fact"), allowMissingColumns=True)
-        .fillna(False, ["_is_question"])
-    )
     order = [time, "_is_question"]
-    if bounded:
-        timelines = OrderedGroups(keys, order)
-    else:
-        timeline = stage(timeline)
-        timelines = OrderedGroups.sized_on(timeline, keys, order)
+    sides = (questions, history) if unbounded is None else unbounded
+    large = {g for side in sides for g in OrderedGroups.sized_on(side, keys, order).large_groups}
+
+    facts = history.where(known(*keys, time)).selectExpr(
+        *keys, time, f"{value} AS _fact", "false AS _is_question"
+    )
+    timeline = questions.selectExpr("*", "true AS _is_question").unionByName(
+        facts, allowMissingColumns=True
+    )
+    timelines = OrderedGroups(keys, order, sorted(large))
     answered = timelines.annotate(timeline, **{value: running_max("_fact")})
-    return answered.where("_is_question").select(*questions.columns, value)
+    return answered.where("_is_question").selectExpr(*questions.columns, value)

@@ -1,86 +1,105 @@
 """Following links of any length, in a number of passes that grows with its logarithm."""
 
+from collections.abc import Iterator
+from itertools import islice
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockside.sources.scratch import stage
+from dockside.functions.expressions import named
+from dockside.sources.scratch import stage, stage_measuring
+
+_BATCHES_IN_MEMORY = 64
+_JUMPS_PER_PASS = 3
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """Label the nodes of undirected edges `(a, b)`: one `(node, label)` row each.
 
-    Connected nodes get the same label, which is one of them. Each pass merges every node into the
-    neighbour with the lowest hash, so the graph shrinks by a constant factor whatever its shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). No step lists
-    a node's neighbours in one place.
+    Connected nodes get the same label, which is one of them. Each pass merges every node into a
+    connected one with a lower hash, so the graph shrinks by a constant factor whatever its shape
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Edges are shared
+    out evenly rather than by node, so neither a hub nor a giant component gathers in one task.
     """
     merges: list[DataFrame] = []
-    edges = stage(edges)
-    while not merges or not edges.isEmpty():
-        merged_into = _choose_leaders(edges, seed=len(merges))
-        merges.append(merged_into)
-        relabelled = _relabel(_relabel(edges, "a", merged_into), "b", merged_into)
-        edges = stage(
-            relabelled.where("a != b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
+    edges, size = stage_measuring(edges, edges="count(*)")
+    while size["edges"]:
+        shares = edges.coalesce(ceil(size["edges"] / edges_per_task))
+        choices = _lowest_within_reach(shares, seed=len(merges)).groupBy("node")
+        merges.append(stage(choices.agg(*named(label="min(struct(hash, label)).label"))))
+        merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        left = merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, size = stage_measuring(left.distinct(), edges="count(*)")
 
-    labels = merges.pop()
+    labels = merges.pop() if merges else edges.toDF("node", "label")
     while merges:
         labels = _relabel(merges.pop(), "label", labels)
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(e, F.lit(seed)).alias("hash"), F.col(e).alias("id")) for e in "ab"]
-    choices = stage(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower")["id"].alias("label"))
-    )
-    # Taking the chosen node's own choice collapses a star, however large, in a single pass.
-    return _relabel(choices, "label", choices)
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    labelled = rows.join(lookup, column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow `(node, target)` links, one per node, to the first target without a link.
 
     Returns `(node, chain_end, hops)`; the last two are null for a node that leads into a loop.
-    Each pass replaces a node's target by that target's, which doubles the distance covered. Of
-    the unfinished chains that do end, the shortest always finishes in the next pass. So once a
-    pass finishes none, only loops are left.
+    Each pass extends a node's walk by the walks of its targets, which multiplies the distance
+    covered. Of the unfinished chains that do end, the shortest always finishes in the next pass.
+    So once a pass finishes none, only loops are left.
     """
-    walks = links.select(
-        "node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")
-    )
-    unfinished, unfinished_before = walks.count(), None
-    while unfinished not in (0, unfinished_before):
-        onward = walks.select(
-            F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
-        )
-        extended = (
-            walks.where(~F.col("ended"))
-            .join(onward, "target", "left")
-            .select(
+    walks = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
+    unfinished_before = None
+    while True:
+        onward = walks.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
+        extended = walks.where("NOT ended")
+        for _ in range(_JUMPS_PER_PASS):
+            extended = extended.join(onward, "target", "left").selectExpr(
                 "node",
-                F.coalesce("onward.target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-                F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+                "coalesce(onward.target, target) AS target",
+                "hops + coalesce(onward.hops, 0) AS hops",
+                "coalesce(onward.ended, true) AS ended",
             )
+        walks, progress = stage_measuring(
+            walks.where("ended").union(extended), unfinished="count_if(NOT ended)"
         )
-        walks = stage(walks.where("ended").unionByName(extended))
-        unfinished, unfinished_before = walks.where(~F.col("ended")).count(), unfinished
-
-    ended = F.col("ended")
-    return walks.select(
-        "node",
-        F.when(ended, F.col("target")).alias("chain_end"),
-        F.when(ended, F.col("hops")).alias("hops"),
-    )
+        if progress["unfinished"] in (0, unfinished_before):
+            return walks.selectExpr(
+                "node", "if(ended, target, NULL) AS chain_end", "if(ended, hops, NULL) AS hops"
+            )
+        unfinished_before = progress["unfinished"]
+
+
+def _lowest_within_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node in a task's edges, the `label` with the lowest `hash` that they connect to."""
+
+    # A nested function is sent to the executors by value, so they need not have this package.
+    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_IN_MEMORY)):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held])
+            encoded = ends.dictionary_encode()
+            codes = encoded.indices.to_numpy()
+            hashes = np.empty(len(encoded.dictionary), np.int64)
+            hashes[codes] = np.concatenate([batch[f"{end}_hash"] for end in "ab" for batch in held])
+            by_hash = np.argsort(hashes)
+            a, b = np.argsort(by_hash)[codes].reshape(2, -1)
+
+            root = np.arange(len(hashes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            nodes = encoded.dictionary.take(by_hash)
+            yield pa.record_batch(
+                {"node": nodes, "label": nodes.take(root), "hash": hashes[by_hash][root]}
+            )
+
+    hashed = edges.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS {end}_hash" for end in "ab"))
+    kind = edges.schema["a"].dataType.simpleString()
+    return hashed.mapInArrow(label_nodes, f"node {kind}, label {kind}, hash bigint")
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    lookup = labels.selectExpr(f"node AS {column}", "label AS _label")
+    labelled = rows.join(lookup, column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -1,28 +1,27 @@
 """Joins on keys that may be null, where null equals null."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockside.functions.expressions import quoted
 from dockside.functions.text import clean
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, ids: Sequence[str] = ()
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, ids: Collection[str] = ()
 ) -> DataFrame:
     """Join on `keys`, keeping the left side's key columns. Its `ids` are compared cleaned."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [
-        (clean(key) if key in ids else F.col(key)).eqNullSafe(F.col(alias))
-        for key, alias in aliases.items()
-    ]
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    equalities = (f"{clean(key) if key in ids else key} <=> {aliases[key]}" for key in keys)
+    renamed = right.withColumnsRenamed(aliases)
+    return left.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*aliases.values())
 
 
-def matching(rows: DataFrame, keys: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
-    """The rows that equal some row of `keys` in all of its columns."""
+def matching(rows: DataFrame, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
+    """The rows that equal some row of `keys` in all of its columns, once their `ids` are clean."""
     return null_safe_join(rows, keys, keys.columns, "left_semi", ids)
 
 
@@ -34,3 +33,10 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)
+
+
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all frames, each with its frame's label in a new first column."""
+    return union_all(
+        rows.selectExpr(f"{quoted(label)} AS {column}", "*") for label, rows in frames.items()
+    )

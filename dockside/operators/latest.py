@@ -1,9 +1,14 @@
-"""Choosing one row per key, the same one whatever the order of the input."""
+"""Choosing one row per key, the same one whatever the order of the input.
+
+Each task sends on one row per key, however many it has read, so a hot key burdens no single task.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from dockside.functions.expressions import listed, named
+from dockside.functions.text import cleaned
 
 
 def precedence(newest_by: Sequence[str], columns: Sequence[str]) -> list[str]:
@@ -11,18 +16,26 @@ def precedence(newest_by: Sequence[str], columns: Sequence[str]) -> list[str]:
     return [*newest_by, *(name for name in columns if name not in newest_by)]
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], newest_by: Sequence[str], **aggregates: Column
+def latest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """Keep each key's greatest row by `precedence`. Nulls are least, and null equals null."""
+    order = listed(f"{c} DESC" for c in precedence(newest_by, rows.columns) if c not in key)
+    # Spark sorts fastest when the first eight bytes decide, and ids share long prefixes.
+    group = listed([f"xxhash64({listed(key)})", *key])
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
+
+
+def latest_with_totals(
+    rows: DataFrame, key: Sequence[str], newest_by: Sequence[str], **totals: str
 ) -> DataFrame:
-    """Keep each key's greatest row by `precedence`. Nulls are least, and null keys group together.
-
-    This is an aggregation, so each task sends on one row per key, however many it has read.
-    `aggregates` are further figures over all rows of a key; they replace columns of the same name.
-    """
-    columns = [name for name in rows.columns if name not in aggregates]
-    order = precedence(newest_by, [name for name in columns if name not in key])
-    winners = rows.groupBy(*key).agg(
-        F.max(F.struct(*order)).alias("_winner"),
-        *(figure.alias(name) for name, figure in aggregates.items()),
-    )
-    return winners.select(*(c if c in key else f"_winner.{c}" for c in columns), *aggregates)
+    """Like `latest_per_key`, with some columns replaced by aggregates over all rows of the key."""
+    others = [name for name in rows.columns if name not in key and name not in totals]
+    winner = f"max(struct({listed(c for c in precedence(newest_by, others) if c not in key)}))"
+    groups = rows.groupBy(*key).agg(*named(_winner=winner, **totals))
+    return groups.selectExpr(*(f"_winner.{c}" if c in others else c for c in rows.columns))
+
+
+def with_clean_ids(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Clean some ids. Each one's spelling stays in its place as `_sent_<id>`, to break ties."""
+    as_sent = (f"{name} AS _sent_{name}" if name in ids else name for name in rows.columns)
+    return rows.selectExpr(*as_sent, *cleaned(ids))

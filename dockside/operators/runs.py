@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.operators.windows import (
     OrderedGroups,
@@ -19,8 +18,8 @@ def runs(
 ) -> DataFrame:
     """One row for each longest run of successive rows that are equal in `values`.
 
-    `series` is ordered by one named time column, which is unique within a group. Null equals null.
-    The result is each run's first row, with these columns added:
+    `series` is ordered by one time column, which is unique within a group. Null equals null. The
+    result is each run's first row, with these columns added:
 
     - `run_no`: the run's position in its group, from 1
     - `run_rows`: how many rows it has
@@ -30,33 +29,31 @@ def runs(
     """
     (time,) = series.order
 
-    def differs_from(neighbour: str) -> Column:
-        theirs = F.struct(*(F.col(neighbour)[name].alias(name) for name in values))
-        return F.col(neighbour).isNull() | (theirs != F.struct(*values))
+    def continues(neighbour: str) -> str:
+        same_values = (f"{neighbour}.{name} <=> {name}" for name in values)
+        return " AND ".join([f"{neighbour} IS NOT NULL", *same_values])
 
     marked = series.annotate(
-        rows,
+        series.tag(rows),
         _position=row_number(),
         row_before=previous_row(*values, *recall),
         _row_after=next_row(time, *values),
     )
-    as_end = F.struct(
-        "_position", F.col(time).alias("time"), F.col("_row_after")[time].alias("next_start")
-    )
-    edges = marked.withColumns(
-        {"_opens": differs_from("row_before"), "_end": F.when(differs_from("_row_after"), as_end)}
-    ).where(F.col("_opens") | F.col("_end").isNotNull())
+    as_end = f"struct(_position, {time} AS run_last, _row_after.{time} AS next_start)"
+    edges = marked.selectExpr(
+        "*",
+        f"NOT ({continues('row_before')}) AS _opens",
+        f"if({continues('_row_after')}, NULL, {as_end}) AS _end",
+    ).where("_opens OR _end IS NOT NULL")
 
     # Among the rows that open or end a run, a run's end is its first row or the very next one.
-    paired = series.annotate(
-        edges, run_no=running_sum(F.col("_opens").cast("long")), _next_edge=next_row("_end")
-    )
-    end = F.coalesce("_end", "_next_edge._end")
-    return paired.where("_opens").select(
+    paired = series.annotate(edges, run_no=running_sum("int(_opens)"), _next_edge=next_row("_end"))
+    end = "coalesce(_end, _next_edge._end)"
+    return paired.where("_opens").selectExpr(
         *rows.columns,
         "run_no",
-        (end["_position"] - F.col("_position") + 1).alias("run_rows"),
-        end["time"].alias("run_last"),
-        end["next_start"].alias("next_start"),
+        f"{end}._position - _position + 1 AS run_rows",
+        f"{end}.run_last AS run_last",
+        f"{end}.next_start AS next_start",
         "row_before",
     )

@@ -1,32 +1,42 @@
-"""Keyed, repeatable merges into a stored table."""
+"""Repeatable changes to a stored table. Only partitions that lose or gain a row are rewritten."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockside.operators.joins import matching, not_matching
-from dockside.sources.table import Table
+from dockside.operators.latest import latest_per_key
+from dockside.sources.table import Snapshot, Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def upsert(
     table: Table, batch: DataFrame, key: Sequence[str], combine: Combine | None = None
-) -> None:
+) -> Snapshot:
     """Merge a batch with one row per key: matches are replaced whole, new keys are inserted."""
-    replace_keys(table, batch.select(*key), batch, combine)
+    return replace_keys(table, batch.selectExpr(*key), batch, combine)
+
+
+def upsert_if_newer(
+    table: Table, batch: DataFrame, key: Sequence[str], newest_by: Sequence[str]
+) -> Snapshot:
+    """Like `upsert`, but a stored row stays if `latest_per_key` prefers it to the batch's."""
+    return upsert(
+        table, batch, key, lambda old, new: latest_per_key(old.unionByName(new), key, newest_by)
+    )
 
 
 def replace_keys(
     table: Table, keys: DataFrame, batch: DataFrame, combine: Combine | None = None
-) -> None:
+) -> Snapshot:
     """Put `batch` in place of the stored rows that match `keys`, and keep all other rows.
 
-    Only partitions that lose or gain a row are rewritten, and a missing table is created. The
-    table takes on the batch's column list: new columns are null in the rows that stay, and columns
-    that the batch lacks are dropped.
+    A missing table is created. A stored one takes on the batch's column list: new columns are null
+    in the rows that stay, and columns that the batch lacks are dropped.
 
     Args:
         table: the table to change.
@@ -36,21 +46,50 @@ def replace_keys(
         combine: given the stored rows that match and the batch, returns the rows to store, with
             the batch's columns. Without it the batch is stored as it is.
     """
-    if not table.exists():
-        table.overwrite(combine(batch.limit(0), batch) if combine else batch)
-        return
+    if not (before := table.snapshot()):
+        return table.overwrite(combine(batch.limit(0), batch) if combine else batch)
 
-    column = table.layout.column
-    places = table.locate(keys)
+    column, places = before.layout.column, before.locate(keys)
     if column not in keys.columns:
-        places = places.union(batch.select(column))
-    partitions = table.partitions_of(places)
-    if not table.files_fit(batch.schema):
-        partitions |= table.partitions()
+        places = places.union(batch.selectExpr(column))
+    partitions = before.layout.partitions_of(places)
+    if not before.files_fit(batch.schema):
+        partitions |= before.partitions()
 
-    stored = _with_columns_of(table.read(partitions), batch.schema)
+    stored = _with_columns_of(before.read(partitions), batch.schema)
     merged = combine(matching(stored, keys), batch) if combine else batch
-    table.replace_partitions(not_matching(stored, keys).unionByName(merged), partitions)
+    rows = not_matching(stored, keys).unionByName(merged)
+    return table.replace_partitions(rows, partitions, based_on=before)
+
+
+def derive_partitions(
+    table: Table,
+    base: Snapshot,
+    derive: Callable[[DataFrame], DataFrame],
+    also: Collection[str] = (),
+) -> Snapshot:
+    """Keep a table equal to `derive(base)`, where each day's rows depend on that day's alone.
+
+    Only the partitions that have changed in the base are worked out anew, and finding them takes
+    no Spark job. Name in `also` any whose result has changed for another reason.
+    """
+    table, before = following(table, base), table.snapshot()
+    if not before or before.layout != table.layout:
+        return table.overwrite(derive(base.read()))
+
+    seen = before.notes.get("built_from", {})
+    unchanged = {partition for partition, _ in base.writes.items() & seen.items()} - set(also)
+    changed = (base.partitions() | before.partitions()) - unchanged
+    rows = derive(base.read(changed))
+    if not before.files_fit(rows.schema):
+        return table.overwrite(derive(base.read()))
+    return table.replace_partitions(rows, changed, based_on=before)
+
+
+def following(table: Table, base: Snapshot) -> Table:
+    """The table, set to be partitioned like `base` and to note which of its files it rests on."""
+    layout = replace(table.layout, grain=base.layout.grain)
+    return replace(table, layout=layout).noting(built_from=base.writes)
 
 
 def _with_columns_of(stored: DataFrame, schema: StructType) -> DataFrame:

@@ -5,14 +5,15 @@ into consecutive slices. Each slice is evaluated on its own, and then corrected
 over from the group's other slices. The result is exactly the plain window's.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockside.functions.expressions import listed, named
 from dockside.operators.joins import null_safe_join
-from dockside.sources.scratch import stage
+from dockside.sources.scratch import stage, stage_measuring
 
 # Session setting: a group with no more rows than this is never split.
 SPLIT_ABOVE_ROWS = "spark.dockside.window.splitAboveRows"
@@ -20,7 +21,7 @@ _DEFAULT_SPLIT_ABOVE_ROWS = 50_000
 
 # Group sizes are estimated from so many rows of a group at the limit: about 5% error.
 _ROWS_SEEN_AT_LIMIT = 400
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
@@ -28,162 +29,177 @@ class Measure:
     """A window function, with what it takes to continue it from one slice to the next.
 
     Attributes:
-        over: its value within an ordered window.
+        within: its value in an ordered `{window}`.
         summary: an aggregate that condenses one slice.
-        carry: what a slice needs from the summaries of its group, given in slice order.
-        combine: the final value, from the value within the slice and the carried one.
+        carry: what a slice needs from each `{summary}` in a `{window}` over its group's slices.
+        combine: the final value, from the one `{within}` the slice and the `{carried}` one.
     """
 
-    over: Callable[[WindowSpec], Column]
-    summary: Column
-    carry: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
+    within: str
+    summary: str
+    carry: str
+    combine: str
 
 
-def _running(aggregate: Callable, value: Column | str, combine: Callable) -> Measure:
-    def up_to(window: WindowSpec, offset: int) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, offset)
-
-    return Measure(
-        over=lambda window: aggregate(value).over(up_to(window, 0)),
-        summary=aggregate(value),
-        carry=lambda summary, slices: aggregate(summary).over(up_to(slices, -1)),
-        combine=combine,
-    )
-
-
-def _neighbour(shift: Callable, edge: Callable, columns: Sequence[str]) -> Measure:
-    row = F.struct(*columns)
-    return Measure(
-        over=lambda window: shift(row).over(window),
-        summary=edge(row, "_place"),
-        carry=lambda summary, slices: shift(summary).over(slices),
-        combine=F.coalesce,
-    )
-
-
-def running_sum(value: Column | str) -> Measure:
+def running_sum(value: str) -> Measure:
     """The sum of a value that is never null, up to and including each row."""
-    return _running(F.sum, value, lambda within, carried: F.coalesce(within + carried, within))
+    return _running("sum", value, combine="coalesce({within} + {carried}, {within})")
 
 
-def running_max(value: Column | str) -> Measure:
+def running_max(value: str) -> Measure:
     """The greatest non-null value up to and including each row."""
-    return _running(F.max, value, F.greatest)
+    return _running("max", value, combine="greatest({within}, {carried})")
 
 
 def row_number() -> Measure:
     """Each row's position from 1, as a bigint."""
-    return running_sum(F.lit(1))
+    return running_sum("1")
 
 
 def previous_row(*columns: str) -> Measure:
     """These columns of the row before, as a struct; null in a group's first row."""
-    return _neighbour(F.lag, F.max_by, columns)
+    return _neighbour("lag", "max_by", columns)
 
 
 def next_row(*columns: str) -> Measure:
     """These columns of the row after, as a struct; null in a group's last row."""
-    return _neighbour(F.lead, F.min_by, columns)
+    return _neighbour("lead", "min_by", columns)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and sorted by `order`.
+    """Rows grouped by `keys` and sorted by `order`, whose terms read "<column> [DESC]".
 
     Construct it directly where groups have a known bound, such as one row per calendar day.
-    Use `sized_on` everywhere else.
+    Use `sized_on` or `whole_table` everywhere else.
     """
 
     keys: Sequence[str]
-    order: Sequence[Column | str]
+    order: Sequence[str]
     large_groups: Sequence[int] = ()
 
     @classmethod
     def sized_on(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> "OrderedGroups":
         """Scan the keys of `rows` to find the groups that must be split.
 
         Those are the groups above both the session's limit and half a shuffle partition's fair
-        share of rows, so there are at most twice as many as partitions. Sizes are estimates:
-        they only choose the way in which a group is evaluated, and both ways use every row.
+        share of rows, so there are at most twice as many as partitions. Sizes are estimates: they
+        only choose the way in which a group is evaluated, and both ways use every row. So `rows`
+        may also be a source that is cheaper to scan than the rows derived from it.
         """
-        setting = rows.sparkSession.conf.get(SPLIT_ABOVE_ROWS, str(_DEFAULT_SPLIT_ABOVE_ROWS))
-        limit, most = int(setting), 2 * _shuffle_partitions(rows)
+        limit, most = _row_limit(rows), 2 * _shuffle_partitions(rows)
         fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
-        seen = rows.select(_fingerprint(keys).alias("group")).sample(fraction, seed=0)
-        sizes = dict(seen.rollup("group").count().orderBy(F.desc("count")).take(most + 1))
+        seen = rows.selectExpr(f"{_fingerprint(keys)} AS _group").sample(fraction, seed=0)
+        sizes = dict(seen.rollup("_group").count().orderBy(F.desc("count")).take(most + 1))
         threshold = max(limit * fraction, sizes.pop(None, 0) / most)
         return cls(keys, order, [group for group, size in sizes.items() if size > threshold])
 
+    @classmethod
+    def whole_table(cls, rows: DataFrame, at_most: int, order: Sequence[str]) -> "OrderedGroups":
+        """All rows as one group, which is split unless they are known to be few."""
+        return cls([], order, [0] if at_most > _row_limit(rows) else [])
+
+    def tag(self, rows: DataFrame) -> DataFrame:
+        """Add `_group`, a hash of the keys. Tagged rows are shuffled once for several passes."""
+        if "_group" in rows.columns:
+            return rows
+        return rows.selectExpr("*", f"{_fingerprint(self.keys)} AS _group")
+
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a new column for each measure."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        in_one_task = {name: measure.over(window) for name, measure in measures.items()}
+        tagged = self.tag(rows)
+        columns = [*rows.columns, *self._within("_group", measures)]
         if not self.large_groups:
-            return rows.withColumns(in_one_task)
-        if not self.keys:
-            return self._in_slices(rows, measures)
-        is_large = _fingerprint(self.keys).isin(*self.large_groups)
-        small = rows.where(~is_large).withColumns(in_one_task)
-        return small.unionByName(self._in_slices(rows.where(is_large), measures))
+            return tagged.selectExpr(*columns)
+        is_large = f"_group IN ({listed(map(str, self.large_groups))})"
+        large = self._in_slices(tagged.where(is_large), measures).select(*rows.columns, *measures)
+        return tagged.where(f"NOT {is_large}").selectExpr(*columns).union(large)
+
+    def _within(self, part: str, measures: Mapping[str, Measure]) -> list[str]:
+        window = f"PARTITION BY {listed([part, *self.keys])} ORDER BY {listed(self.order)}"
+        return [f"{m.within.format(window=window)} AS {name}" for name, m in measures.items()]
 
     def _in_slices(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         # Numbering the rows lets a cut fall between identical ones. The numbers and then the cuts
         # are staged, so that a retried task sees the same ones.
-        numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        order, slice_key = [*self.order, "_copy"], [*self.keys, "_slice"]
-        slice_count = _SLICES_PER_PARTITION * _shuffle_partitions(rows)
-        within = Window.partitionBy(*slice_key).orderBy(*order)
+        numbered = stage(rows.selectExpr("*", "monotonically_increasing_id() AS _copy"))
+        ranges = [
+            F.desc(_sort_column(term)) if term.endswith(" DESC") else term
+            for term in (*self.keys, *self.order, "_copy")
+        ]
         sliced = stage(
-            numbered.repartitionByRange(slice_count, *self.keys, *order)
-            .withColumn("_slice", F.spark_partition_id())
-            .withColumn("_place", F.row_number().over(within))
-            .withColumns({name: measure.over(within) for name, measure in measures.items()})
-            .drop("_copy")
+            numbered.repartitionByRange(_SLICES_PER_PARTITION * _shuffle_partitions(rows), *ranges)
+            .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
+            .selectExpr("*", *self._within("_slice", {"_place": row_number(), **measures}))
         )
 
-        group = Window.partitionBy(*self.keys)
+        slice_key = [*self.keys, "_slice"]
+        slices = f"PARTITION BY {listed(['_group', *self.keys])} ORDER BY _slice"
+        carries = (
+            f"{measure.carry.format(summary=name, window=slices)} AS _carried_{name}"
+            for name, measure in measures.items()
+        )
         carried = (
-            sliced.groupBy(*slice_key)
-            .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
-            .select(
-                *slice_key,
-                *(
-                    measure.carry(F.col(name), group.orderBy("_slice")).alias(f"_carried_{name}")
-                    for name, measure in measures.items()
-                ),
-            )
+            sliced.groupBy("_group", *slice_key)
+            .agg(*named(**{name: measure.summary for name, measure in measures.items()}))
+            .selectExpr(*slice_key, *carries)
         )
         # One row per slice and large group that meet: at most their two numbers added.
-        joined = null_safe_join(sliced, F.broadcast(carried), slice_key, "inner")
-        return joined.select(
-            *rows.columns,
-            *(
-                measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+        return null_safe_join(sliced, F.broadcast(carried), slice_key, "inner").withColumns(
+            {
+                name: F.expr(measure.combine.format(within=name, carried=f"_carried_{name}"))
                 for name, measure in measures.items()
-            ),
+            }
         )
 
 
-def with_rank(rows: DataFrame, name: str, order: Mapping[str, Callable]) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Rank a whole table: 1 plus the number of rows strictly ahead, so ties share a rank.
 
-    `order` maps each sort column to `F.asc` or `F.desc`. Only the distinct sort values are put in
-    order, with their counts; the rows themselves are never sorted.
+    Only the distinct sort values are put in order, with their counts; the rows are never sorted.
     """
-    rows = stage(rows)
-    ties = rows.groupBy(*order).agg(F.count("*").alias("_ties"))
-    ordered = OrderedGroups.sized_on(ties, [], [way(column) for column, way in order.items()])
-    ranks = ordered.annotate(ties, _through=running_sum("_ties")).select(
-        *order, (F.col("_through") - F.col("_ties") + 1).alias(name)
+    values = [_sort_column(term) for term in order]
+    rows, size = stage_measuring(rows, row_count="count(*)")
+    ties = rows.groupBy(*values).agg(*named(_ties="count(*)"))
+    ordered = OrderedGroups.whole_table(ties, size["row_count"], order)
+    ranks = ordered.annotate(ties, _through=running_sum("_ties")).selectExpr(
+        *values, f"_through - _ties + 1 AS {name}"
+    )
+    return null_safe_join(rows, ranks, values, "left")
+
+
+def _running(aggregate: str, value: str, combine: str) -> Measure:
+    from_start = "{window} ROWS BETWEEN UNBOUNDED PRECEDING"
+    return Measure(
+        within=f"{aggregate}({value}) OVER ({from_start} AND CURRENT ROW)",
+        summary=f"{aggregate}({value})",
+        carry=f"{aggregate}({{summary}}) OVER ({from_start} AND 1 PRECEDING)",
+        combine=combine,
+    )
+
+
+def _neighbour(shift: str, edge: str, columns: Sequence[str]) -> Measure:
+    row = f"struct({listed(columns)})"
+    return Measure(
+        within=f"{shift}({row}) OVER ({{window}})",
+        summary=f"{edge}({row}, _place)",
+        carry=f"{shift}({{summary}}) OVER ({{window}})",
+        combine="coalesce({within}, {carried})",
     )
-    return null_safe_join(rows, ranks, list(order), "left")
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+def _sort_column(term: str) -> str:
+    return term.removesuffix(" DESC")
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({listed(keys)})" if keys else "0"
+
+
+def _row_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SPLIT_ABOVE_ROWS, str(_DEFAULT_SPLIT_ABOVE_ROWS)))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

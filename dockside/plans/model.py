@@ -1,25 +1,44 @@
 """What all stored models have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from enum import StrEnum
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.feeds import Feed
 from dockside.functions.dates import days_before
+from dockside.operators.upsert import derive_partitions, following
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.files import Location
-from dockside.sources.table import Layout, Source, Table
+from dockside.sources.layout import Layout
+from dockside.sources.scratch import staging_scope
+from dockside.sources.source import Source
+from dockside.sources.table import Snapshot, Table
+
+log = logging.getLogger(__name__)
 
 # Columns that stored models carry for their own upkeep: the date and time of the run that last
 # wrote a row and, in silver shipping, what it takes to merge later scans.
 UPKEEP_COLUMNS = ("written_on", "_written_at", "_scan", "_former_groups")
 
 
+class Mode(StrEnum):
+    """How a run treats a stored table. A missing table is built in full in every mode.
+
+    DAILY merges the lookback window: the cost is bounded, and later changes are left out. RESTATE
+    applies every change since the table was last complete, however old the rows that it concerns.
+    FULL_REFRESH rebuilds the table from the whole history.
+    """
+
+    DAILY = "daily"
+    RESTATE = "restate"
+    FULL_REFRESH = "full-refresh"
+
+
 def business_columns(rows: DataFrame, keep: str | None = None) -> DataFrame:
     """A stored model's rows without the upkeep columns, except for one to `keep`."""
     return rows.drop(*(name for name in UPKEEP_COLUMNS if name != keep))
@@ -27,7 +46,7 @@ def business_columns(rows: DataFrame, keep: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model(ABC):
-    """One run's work on one stored table. Every method can be repeated without harm.
+    """One run's work on one stored table.
 
     Attributes:
         lake: the folder of the stored tables.
@@ -49,33 +68,76 @@ class Model(ABC):
     settings: Settings = DEFAULTS
     warehouses: DataFrame | None = None
 
-    @cached_property
+    @property
     def table(self) -> Table:
         """The stored table."""
-        return Table(self.lake / self.name, Layout(self.partitioned_by, self._partition_grain()))
+        layout = Layout(self.partitioned_by, self.settings.partition_grain)
+        return Table(self.lake / self.name, layout)
+
+    def run(self, mode: Mode) -> Snapshot:
+        """Bring the table up to date in a single write. A run can be repeated without harm."""
+        log.info("%s: %s run for %s", self.name, mode, self.run_date)
+        table = self.table.noting(run=self._signature(mode))
+        completed = table.noting(complete_on=self.run_date.isoformat())
+        with staging_scope():
+            if mode is Mode.FULL_REFRESH:
+                return self._refresh(completed)
+            if not (stored := table.snapshot()):
+                return self._create(completed)
+            if mode is Mode.DAILY:
+                return self._update(table)
+            last_complete = date.fromisoformat(stored.notes["complete_on"])
+            return self._restate(completed, since=min(last_complete, self.run_date))
+
+    def has_run(self, mode: Mode) -> bool:
+        """Whether this same run wrote the table last, and the layer below is unchanged since."""
+        stored = self.table.snapshot()
+        return stored is not None and stored.notes.get("run") == self._signature(mode)
 
     @abstractmethod
-    def refresh(self) -> None:
+    def _refresh(self, table: Table) -> Snapshot:
         """Rebuild the table from the whole history."""
 
-    def create(self) -> None:
-        """Build a missing table, in the form that `update` and `restate` maintain."""
-        self.refresh()
+    def _create(self, table: Table) -> Snapshot:
+        """Build a missing table, in the form that `_update` and `_restate` maintain."""
+        return self._refresh(table)
 
     @abstractmethod
-    def update(self) -> None:
-        """Merge the lookback window. The cost is bounded, and later changes are left out."""
+    def _update(self, table: Table) -> Snapshot:
+        """Merge the lookback window."""
 
     @abstractmethod
-    def restate(self) -> None:
-        """Work out anew every key that the run date's loads touch, however old it is."""
+    def _restate(self, table: Table, since: date) -> Snapshot:
+        """Work out anew all that the loads from `since` on have touched."""
 
-    def _partition_grain(self) -> str:
-        return self.settings.partition_grain
-
-    def _recent(self, column: str, days: int = 0) -> DataFrame:
+    def _recent(self, column: str, days: int) -> DataFrame:
         return self.upstream.since(column, days_before(self.run_date, days))
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        stamps = {"written_on": F.lit(self.run_date), "_written_at": F.current_timestamp()}
-        return rows.withColumns(stamps)
+        stamps = (f"DATE'{self.run_date}' AS written_on", "current_timestamp() AS _written_at")
+        return rows.selectExpr("*", *stamps)
+
+    def _signature(self, mode: Mode) -> list:
+        return [mode.value, self.run_date.isoformat(), self.upstream.version]
+
+
+class DayByDayModel(Model):
+    """A model whose rows for one day depend on that day's rows in the layer below alone."""
+
+    @abstractmethod
+    def _derive(self, rows: DataFrame) -> DataFrame:
+        """The model's rows for some whole days of the layer below."""
+
+    def _history(self) -> DataFrame:
+        """The rows of the layer below that a full build covers."""
+        return self.upstream.read()
+
+    def _refresh(self, table: Table) -> Snapshot:
+        if isinstance(self.upstream, Snapshot):
+            table = following(table, self.upstream)
+        return table.overwrite(self._derive(self._history()))
+
+    def _restate(self, table: Table, since: date) -> Snapshot:
+        if isinstance(self.upstream, Snapshot):
+            return derive_partitions(table, self.upstream, self._derive)
+        return self._refresh(table)

@@ -6,11 +6,11 @@ then do that day's run.
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockside.catalog import Catalog
+from dockside.catalog import Catalog, without_lineage
 from dockside.feeds import FEEDS, STOCK
 from dockside.functions.dates import days_before, today
 from dockside.ingestion.job import process_dates
@@ -18,14 +18,16 @@ from dockside.models import silver_shipping as shipping_rules
 from dockside.models import silver_stock as stock_rules
 from dockside.operators.upsert import upsert
 from dockside.plans.daily_flow import run_days
-from dockside.plans.model import Model, business_columns
-from dockside.plans.run import Mode, ModelJob
+from dockside.plans.model import Mode, Model, business_columns
+from dockside.plans.run import ModelJob
 from dockside.plans.shipping import BronzeShipping, DeliveryRates, SilverShipping
-from dockside.plans.stock import BronzeStock, LowStockAlerts, SilverStock, snapshot_keys
+from dockside.plans.stock import BronzeStock, LowStockAlerts, SilverStock
 from dockside.quality.declared import GOLD_TESTS, log_failures, run_tests
+from dockside.session import side_by_side
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.scratch import scratch_folder, stage
-from dockside.sources.table import FrameSource, Source, Table, empty_frame
+from dockside.sources.source import FrameSource, Source, empty_frame
+from dockside.sources.table import Table
 
 
 def bronze_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +50,17 @@ def silver_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(_on_last_load(SilverShipping, Catalog(spark, data_dir)))
 
 
-def low_stock_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def low_stock_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the alert table: tier, suggested order and revenue at risk per position and day."""
     alerts = _on_last_load(LowStockAlerts, Catalog(spark, data_dir, settings))
     return _refreshed(_over_cleaned_feed(alerts))
 
 
-def ndd_success_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ndd_success_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the delivery-rate table: volumes, rates and tier per day, lane and service level."""
     rates = _on_last_load(DeliveryRates, Catalog(spark, data_dir, settings))
     return _refreshed(_over_cleaned_feed(rates))
@@ -70,90 +76,80 @@ def models_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_stock_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last three days' loads into the bronze stock table."""
     model = _on_last_load(BronzeStock, Catalog(spark, data_dir))
-    _day_before(model).create()
-    return _updated(model).drop("_row_num")
+    return _updated(_day_before(model), model).drop("_row_num")
 
 
 def bronze_shipping_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last three days' loads into the bronze shipping table, and renumber."""
     model = _on_last_load(BronzeShipping, Catalog(spark, data_dir))
-    _day_before(model).create()
-    return _updated(model)
+    return _updated(_day_before(model), model)
 
 
 def silver_stock_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the last three days' snapshots and merge them into the silver stock table."""
     model = _on_last_load(SilverStock, Catalog(spark, data_dir))
-    _day_before(model).create()
-    return _updated(model)
+    return _updated(_day_before(model), model)
 
 
 def silver_shipping_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the shipments whose latest scan was loaded in the last three days."""
     model = _on_last_load(SilverShipping, Catalog(spark, data_dir))
-    _day_before(model).create()
-    return _updated(model)
+    return _updated(_day_before(model), model)
 
 
 def low_stock_alerts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge yesterday's and today's alerts, leaving earlier ones as they were raised."""
     model = _on_last_load(LowStockAlerts, Catalog(spark, data_dir))
-    _over_cleaned_feed(_day_before(model)).create()
-    return _updated(_over_cleaned_feed(model))
+    return _updated(_over_cleaned_feed(_day_before(model)), _over_cleaned_feed(model))
 
 
 def ndd_success_rates_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the delivery-rate groups that the last seven days' loads have touched."""
     silver = _on_last_load(SilverShipping, Catalog(spark, data_dir))
-    rates = DeliveryRates(silver.lake, silver.table, silver.run_date)
-    _day_before(silver).create()
-    replace(rates, run_date=days_before(rates.run_date, 1)).create()
-    silver.update()
-    return _updated(rates)
+    lake, day = silver.lake, silver.run_date
+    rates_before = DeliveryRates(lake, _day_before(silver).run(Mode.DAILY), days_before(day, 1))
+    runs = [partial(model.run, Mode.DAILY) for model in (silver, rates_before)]
+    shipments, _ = side_by_side(spark, runs)
+    return _updated(DeliveryRates(lake, shipments, day))
 
 
 def models_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update all six tables, with a stop after the silver layer and a restart; count the rows."""
     job = _job_on_last_loads(Catalog(spark, data_dir))
-    day_before = replace(
-        job,
-        raw={name: _loaded_before(job.raw[name], day) for name, day in job.run_date.items()},
-        run_date={name: days_before(day, 1) for name, day in job.run_date.items()},
-    )
-    day_before.run(Mode.DAILY)
-    before = day_before.row_counts().select("model", F.col("row_count").alias("rows_before"))
+    _job_of_day_before(job).run(Mode.DAILY)
+    before = job.row_counts().selectExpr("model", "row_count AS rows_before")
 
     job.run(Mode.DAILY, ["bronze", "silver"])
     job.run(Mode.DAILY, resume=True)
-    counts = job.row_counts().withColumnRenamed("row_count", "rows_after").join(before, "model")
-    return counts.select("model", "layer", "rows_before", "rows_written", "rows_after")
+    columns = ("model", "layer", "rows_before", "rows_written", "row_count AS rows_after")
+    return job.row_counts().join(before, "model").selectExpr(*columns)
 
 
 def alerts_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the last day's corrections, of any age, into the alert table; list what changed."""
     model = _on_last_load(LowStockAlerts, Catalog(spark, data_dir))
     raw, day = model.upstream, model.run_date
-    _over_cleaned_feed(replace(model, upstream=_loaded_before(raw, day))).create()
+    old_table = _over_cleaned_feed(replace(model, upstream=_loaded_before(raw, day)))
 
-    corrected = raw.lookup(snapshot_keys(raw.since("_ingestion_date", day)), STOCK.ids)
-    snapshots = stage(stock_rules.silver_stock(corrected)).withColumn("written_on", F.lit(day))
-    model = replace(model, upstream=FrameSource(snapshots))
-    changes = model.pending_changes()
-    model.restate()
-    return changes
+    first_day = days_before(day, model.settings.horizon_days)
+    loads = raw.since("_ingestion_date", day).where(f"stock_snapshot_date >= DATE'{first_day}'")
+    records = raw.lookup(stage(stock_rules.snapshot_keys(loads)), STOCK.ids)
+    jobs = [partial(stage, stock_rules.silver_stock(records)), partial(old_table.run, Mode.DAILY)]
+    corrected, _ = side_by_side(spark, jobs)
+    return model.correct(corrected)
 
 
 def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into a stock table whose run has dropped one column and gained two since its build."""
     model = _on_last_load(SilverStock, Catalog(spark, data_dir))
     raw, table, day = model.upstream, model.table, model.run_date
-    earlier = stock_rules.silver_stock(_loaded_before(raw, day).read())
-    table.overwrite(earlier.select(*STOCK.key, "units_on_hand", "warehouse_zone"))
+    earlier = stock_rules.silver_stock(without_lineage(_loaded_before(raw, day).read()))
+    table.overwrite(earlier.selectExpr(*STOCK.key, "units_on_hand", "warehouse_zone"))
 
     recent = raw.since("stock_snapshot_date", days_before(day, model.settings.lookback_days))
     columns = (*STOCK.key, "units_on_hand", "units_available", "total_inventory_value")
-    upsert(table, stock_rules.silver_stock(recent).select(*columns), STOCK.key)
-    return table.read()
+    batch = stage(stock_rules.silver_stock(recent).selectExpr(*columns))
+    return upsert(table, batch, STOCK.key).read()
 
 
 def landing_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,28 +182,35 @@ def _job_on_last_loads(catalog: Catalog) -> ModelJob:
     )
 
 
-def _loaded_before(raw: Source, day: date) -> Source:
-    return FrameSource(raw.read().where(F.col("_ingestion_date") < day))
+def _job_of_day_before(job: ModelJob) -> ModelJob:
+    return replace(
+        job,
+        raw={name: _loaded_before(job.raw[name], day) for name, day in job.run_date.items()},
+        run_date={name: days_before(day, 1) for name, day in job.run_date.items()},
+    )
 
 
 def _day_before(model: Model) -> Model:
-    day = model.run_date
-    return replace(model, upstream=_loaded_before(model.upstream, day), run_date=days_before(day, 1))
+    earlier_loads = _loaded_before(model.upstream, model.run_date)
+    return replace(model, upstream=earlier_loads, run_date=days_before(model.run_date, 1))
+
+
+def _loaded_before(raw: Source, day: date) -> Source:
+    return FrameSource(raw.read().where(f"_ingestion_date < DATE'{day}'"))
 
 
 def _over_cleaned_feed(gold: Model) -> Model:
     silver = stock_rules.silver_stock if gold.feed is STOCK else shipping_rules.silver_shipping
-    return replace(gold, upstream=FrameSource(silver(gold.upstream.read())))
+    return replace(gold, upstream=FrameSource(silver(without_lineage(gold.upstream.read()))))
 
 
 def _refreshed(model: Model) -> DataFrame:
-    model.refresh()
-    return business_columns(model.table.read())
+    return business_columns(model.run(Mode.FULL_REFRESH).read())
 
 
-def _updated(model: Model) -> DataFrame:
-    model.update()
-    return business_columns(model.table.read(), keep="written_on")
+def _updated(*days: Model) -> DataFrame:
+    snapshots = [model.run(Mode.DAILY) for model in days]
+    return business_columns(snapshots[-1].read(), keep="written_on")
 
 
 def _from_landing(
@@ -216,13 +219,12 @@ def _from_landing(
     spark, feed = catalog.spark, gold.feed
     zone, lake = catalog.landing_zone(feed), scratch_folder(spark, "lake")
     days = process_dates([zone])
-    run_days(zone, lake, days, warehouses)
-
-    table, last_day = Table(lake / gold.name), max(days, default=today())
-    if not table.exists():
+    last_day = max(days, default=today())
+    if not run_days(zone, lake, days, warehouses):
         nothing_loaded = {feed.table: FrameSource(empty_frame(spark, feed.raw_schema))}
         ModelJob(lake, nothing_loaded, last_day).run(Mode.FULL_REFRESH, [feed.name])
+
     first_day = days_before(last_day, catalog.settings.horizon_days)
-    rows = business_columns(table.since(gold.partitioned_by, first_day))
+    rows = business_columns(Table(lake / gold.name).current().since(gold.partitioned_by, first_day))
     log_failures(gold.name, run_tests(rows, GOLD_TESTS[gold.name]))
     return rows

@@ -1,24 +1,19 @@
 """The stock feed's stored models: bronze, silver and alerts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.feeds import STOCK
-from dockside.functions.dates import days_before
-from dockside.functions.text import cleaned
 from dockside.models.alerts import ALERT_KEY, alert_changes, low_stock_alerts
-from dockside.models.bronze import STOCK_PRECEDENCE, number_stock_records
+from dockside.models.bronze import number_stock_records
 from dockside.models.silver_stock import silver_stock
 from dockside.operators.joins import matching
 from dockside.operators.latest import latest_per_key
-from dockside.operators.upsert import replace_keys, upsert
-from dockside.plans.model import Model, business_columns
+from dockside.operators.upsert import replace_keys, upsert, upsert_if_newer
+from dockside.plans.model import DayByDayModel, Model, business_columns
 from dockside.sources.scratch import stage
-
-
-def snapshot_keys(records: DataFrame) -> DataFrame:
-    """The distinct silver keys that these raw records belong to."""
-    return records.select(*cleaned(STOCK.key, only=STOCK.ids)).distinct()
+from dockside.sources.table import Snapshot, Table
 
 
 class BronzeStock(Model):
@@ -30,31 +25,28 @@ class BronzeStock(Model):
     reads = STOCK.table
     partitioned_by = "stock_snapshot_date"
 
-    def refresh(self) -> None:
-        self.table.overwrite(self._stamped(number_stock_records(self.upstream.read())))
+    def _refresh(self, table: Table) -> Snapshot:
+        return table.overwrite(self._stamped(number_stock_records(self.upstream.read())))
 
-    def create(self) -> None:
-        self.table.overwrite(self._first_per_key(self.upstream.read()))
+    def _create(self, table: Table) -> Snapshot:
+        return table.overwrite(self._first_per_key(self.upstream.read()))
 
-    def update(self) -> None:
-        loads = self._recent("_ingestion_date", self.settings.lookback_days)
-        upsert(
-            self.table,
-            self._first_per_key(loads),
-            STOCK.key,
-            combine=lambda stored, batch: self._first_per_key(stored.unionByName(batch)),
-        )
+    def _update(self, table: Table) -> Snapshot:
+        return self._merge(table, self._recent("_ingestion_date", self.settings.lookback_days))
 
-    def restate(self) -> None:
-        keys = self._recent("_ingestion_date").select(*STOCK.key).distinct()
-        replace_keys(self.table, keys, self._first_per_key(self.upstream.lookup(keys)))
+    def _restate(self, table: Table, since: date) -> Snapshot:
+        return self._merge(table, self.upstream.since("_ingestion_date", since))
+
+    def _merge(self, table: Table, loads: DataFrame) -> Snapshot:
+        batch = stage(self._first_per_key(loads))
+        return upsert_if_newer(table, batch, STOCK.key, STOCK.trusted_by)
 
     def _first_per_key(self, records: DataFrame) -> DataFrame:
-        first = latest_per_key(records.select(*STOCK.raw_columns), STOCK.key, STOCK_PRECEDENCE)
-        return self._stamped(first.withColumn("_row_num", F.lit(1)))
+        first = latest_per_key(records, STOCK.key, STOCK.trusted_by)
+        return self._stamped(first.selectExpr("*", "1 AS _row_num"))
 
 
-class SilverStock(Model):
+class SilverStock(DayByDayModel):
     """The daily lookback is on the snapshot date, so older corrections wait for a restatement."""
 
     name = "silver_stock"
@@ -63,22 +55,15 @@ class SilverStock(Model):
     reads = BronzeStock.name
     partitioned_by = "stock_snapshot_date"
 
-    def refresh(self) -> None:
-        self.table.overwrite(self._cleaned(self.upstream.read()))
+    def _derive(self, rows: DataFrame) -> DataFrame:
+        return self._stamped(silver_stock(rows.selectExpr(*STOCK.raw_columns)))
 
-    def update(self) -> None:
+    def _update(self, table: Table) -> Snapshot:
         records = self._recent("stock_snapshot_date", self.settings.lookback_days)
-        upsert(self.table, self._cleaned(records), STOCK.key)
-
-    def restate(self) -> None:
-        keys = snapshot_keys(self._recent("written_on"))
-        replace_keys(self.table, keys, self._cleaned(self.upstream.lookup(keys, STOCK.ids)))
+        return upsert(table, stage(self._derive(records)), STOCK.key)
 
-    def _cleaned(self, records: DataFrame) -> DataFrame:
-        return self._stamped(silver_stock(records))
 
-
-class LowStockAlerts(Model):
+class LowStockAlerts(DayByDayModel):
     """The daily update leaves earlier alerts as they were raised; a restatement corrects them."""
 
     name = "low_stock_alerts"
@@ -87,27 +72,19 @@ class LowStockAlerts(Model):
     reads = SilverStock.name
     partitioned_by = "alert_date"
 
-    def refresh(self) -> None:
-        snapshots = self._recent("stock_snapshot_date", self.settings.horizon_days)
-        self.table.overwrite(self._judged(snapshots))
-
-    def update(self) -> None:
-        snapshots = self._recent("stock_snapshot_date", self.settings.alert_lookback_days)
-        upsert(self.table, stage(self._judged(snapshots)), ALERT_KEY)
+    def correct(self, snapshots: DataFrame) -> DataFrame:
+        """Judge just these silver rows anew, and return the alerts raised, changed or withdrawn."""
+        keys, alerts = snapshots.selectExpr(*STOCK.key).toDF(*ALERT_KEY), self._derive(snapshots)
+        before, after = self.table.current(), replace_keys(self.table, keys, alerts)
+        replaced = matching(before.read(before.partitions_changed_in(after)), keys)
+        return alert_changes(business_columns(replaced), business_columns(alerts))
 
-    def restate(self) -> None:
-        replace_keys(self.table, *self._reevaluated())
+    def _derive(self, rows: DataFrame) -> DataFrame:
+        return self._stamped(low_stock_alerts(rows, self.warehouses, self.settings))
 
-    def pending_changes(self) -> DataFrame:
-        """The alerts that `restate` would raise, change or withdraw in the table as it is now."""
-        keys, alerts = self._reevaluated()
-        stored = matching(self.table.read(), keys)
-        return alert_changes(business_columns(stored), business_columns(alerts))
+    def _history(self) -> DataFrame:
+        return self._recent("stock_snapshot_date", self.settings.horizon_days)
 
-    def _reevaluated(self) -> tuple[DataFrame, DataFrame]:
-        first_day = days_before(self.run_date, self.settings.horizon_days)
-        changed = self._recent("written_on").where(F.col("stock_snapshot_date") >= first_day)
-        return changed.select(*STOCK.key).toDF(*ALERT_KEY), self._judged(changed)
-
-    def _judged(self, snapshots: DataFrame) -> DataFrame:
-        return self._stamped(low_stock_alerts(snapshots, self.warehouses, self.settings))
+    def _update(self, table: Table) -> Snapshot:
+        snapshots = self._recent("stock_snapshot_date", self.settings.alert_lookback_days)
+        return upsert(table, stage(self._derive(snapshots)), ALERT_KEY)

@@ -1,25 +1,23 @@
 """Profiles that show where poor data comes from and what it does to the results."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from dockside.feeds import STOCK
 from dockside.functions.dates import days_between
+from dockside.functions.delivery import IS_SCORABLE
+from dockside.functions.expressions import known, named, quoted
 from dockside.functions.ratios import percentage, ratio
-from dockside.functions.stock import Position
-from dockside.functions.text import (
-    SERVICE_LEVELS,
-    SHIPMENT_STATUSES,
-    UNKNOWN,
-    clean,
-    cleaned,
-    normalize_code,
-)
-from dockside.models.delivery_rates import RATE_KEY, has_null_key, is_scorable
-from dockside.models.silver_stock import latest_snapshots
-from dockside.operators.joins import union_all
+from dockside.functions.stock import alert_tier, revenue_at_risk
+from dockside.functions.text import SERVICE_LEVELS, SHIPMENT_STATUSES, UNKNOWN, cleaned
+from dockside.models.delivery_rates import RATE_KEY
+from dockside.models.silver_stock import silver_stock, snapshot_keys
+from dockside.operators.joins import matching, null_safe_join, union_labelled
 from dockside.settings import DEFAULTS, Settings
+from dockside.sources.scratch import stage
+
+_FIRST_AND_LAST_SEEN = {"first_seen": "min(_ingestion_date)", "last_seen": "max(_ingestion_date)"}
 
 
 def excluded_shipments(shipments: DataFrame) -> DataFrame:
@@ -29,51 +27,48 @@ def excluded_shipments(shipments: DataFrame) -> DataFrame:
     without a scorable shipment, and reports 0 for a group with a null key.
     """
     groups = shipments.groupBy(*RATE_KEY).agg(
-        F.count_if(~is_scorable()).alias("dq_excluded_count"),
-        F.count_if(F.isnull("promised_delivery")).alias("missing_promise_count"),
-        F.count_if(is_scorable()).alias("valid_count"),
+        *named(
+            dq_excluded_count=f"count_if(NOT {IS_SCORABLE})",
+            missing_promise_count="count_if(promised_delivery IS NULL)",
+            valid_count=f"count_if({IS_SCORABLE})",
+        )
     )
-    affected = groups.where(F.col("dq_excluded_count") > 0)
-    return affected.withColumn("is_hidden", has_null_key() | (F.col("valid_count") == 0))
+    is_hidden = f"NOT {known(*RATE_KEY)} OR valid_count = 0"
+    return groups.where("dq_excluded_count > 0").selectExpr("*", f"{is_hidden} AS is_hidden")
 
 
-def flag_summary(silver: DataFrame, flags: Sequence[str]) -> DataFrame:
+def flag_summary(silver: DataFrame, flags: Collection[str]) -> DataFrame:
     """How many of a silver table's rows carry each flag, per load date and warehouse."""
     key = ["_ingestion_date", "warehouse_id"]
     counts = silver.groupBy(*key).agg(
-        F.count("*").alias("total_rows"), *(F.count_if(flag).alias(flag) for flag in flags)
+        *named(total_rows="count(*)", **{flag: f"count_if({flag})" for flag in flags})
     )
-    return counts.unpivot([*key, "total_rows"], list(flags), "flag_name", "flagged_rows").select(
+    return counts.unpivot([*key, "total_rows"], None, "flag_name", "flagged_rows").selectExpr(
         *key,
         "flag_name",
         "total_rows",
         "flagged_rows",
-        percentage("flagged_rows", "total_rows").alias("flagged_pct"),
+        f"{percentage('flagged_rows', 'total_rows')} AS flagged_pct",
     )
 
 
 def unmapped_codes(scans: DataFrame) -> DataFrame:
     """The service and status codes outside the controlled vocabularies, per carrier."""
 
-    def if_unmapped(column: str, vocabulary: Mapping[str, Sequence[str]]) -> Column:
-        code = normalize_code(column, vocabulary)
-        return F.when(~code.isin(*vocabulary, UNKNOWN), code).alias(column)
+    def unmapped(column: str, vocabulary: Mapping[str, Sequence[str]]) -> str:
+        synonyms = (code for codes in vocabulary.values() for code in codes)
+        return f"column_name = '{column}' AND code NOT IN ({quoted(*vocabulary, *synonyms)})"
 
+    vocabularies = {"service_level": SERVICE_LEVELS, "shipment_status": SHIPMENT_STATUSES}
     context = ["shipment_id", "carrier_id"]
-    codes = scans.select(
-        *cleaned(context),
-        "_ingestion_date",
-        if_unmapped("service_level", SERVICE_LEVELS),
-        if_unmapped("shipment_status", SHIPMENT_STATUSES),
-    ).unpivot([*context, "_ingestion_date"], None, "column_name", "code")
+    counts = {"row_count": "count(*)", "shipments": "count(DISTINCT shipment_id)"}
     return (
-        codes.where(F.isnotnull("code"))
+        scans.selectExpr("_ingestion_date", *cleaned([*context, *vocabularies]))
+        .unpivot(["_ingestion_date", *context], None, "column_name", "code")
+        .where(" OR ".join(unmapped(*entry) for entry in vocabularies.items()))
+        .where(f"code != '{UNKNOWN}'")
         .groupBy("column_name", "code", "carrier_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("shipment_id").alias("shipments"),
-            *_first_and_last_seen(),
-        )
+        .agg(*named(**counts, **_FIRST_AND_LAST_SEEN))
     )
 
 
@@ -84,54 +79,54 @@ def orphan_ids(rows: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     up, so the join sees each one once.
     """
     used = (
-        rows.select("_ingestion_date", *(clean(column).alias(column) for column in masters))
+        rows.selectExpr("_ingestion_date", *cleaned(masters))
         .unpivot("_ingestion_date", None, "column_name", "orphan_id")
-        .where(F.isnotnull("orphan_id"))
+        .where(known("orphan_id"))
         .groupBy("column_name", "orphan_id")
-        .agg(F.count("*").alias("row_count"), *_first_and_last_seen())
-    )
-    listed = union_all(
-        master.select(F.lit(column).alias("column_name"), F.col(column).alias("orphan_id"))
-        for column, master in masters.items()
+        .agg(*named(row_count="count(*)", **_FIRST_AND_LAST_SEEN))
     )
-    return used.join(listed, ["column_name", "orphan_id"], "left_anti")
+    ids = {name: master.selectExpr(f"{name} AS orphan_id") for name, master in masters.items()}
+    return used.join(union_labelled("column_name", ids), ["column_name", "orphan_id"], "left_anti")
 
 
 def arrival_profile(arrivals: DataFrame) -> DataFrame:
     """Per `feed`, how many rows were loaded how many days after their `business_date`."""
-    lag = days_between("business_date", "_ingestion_date").alias("lag_days")
-    dated = arrivals.where(F.isnotnull("business_date"))
-    lags = dated.groupBy("feed", lag).agg(F.count("*").alias("row_count"))
-
-    feed = Window.partitionBy("feed")
-    total, arrived = F.sum("row_count").over(feed), F.sum("row_count").over(feed.orderBy("lag_days"))
-    return lags.withColumns({"rows_later": total - arrived, "share_arrived": ratio(arrived, total)})
+    lags = (
+        arrivals.where(known("business_date"))
+        .groupBy("feed", *named(lag_days=days_between("business_date", "_ingestion_date")))
+        .agg(*named(row_count="count(*)"))
+    )
+    total = "sum(row_count) OVER (PARTITION BY feed)"
+    arrived = "sum(row_count) OVER (PARTITION BY feed ORDER BY lag_days)"
+    return lags.selectExpr(
+        "*", f"{total} - {arrived} AS rows_later", f"{ratio(arrived, total)} AS share_arrived"
+    )
 
 
 def alert_drift(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The positions that the daily alert update judges otherwise than a full refresh would.
 
     `early_tier` rests only on records that were loaded within the alert lookback, and is UNSEEN
-    if there was none.
+    if there was none. Only a snapshot with a later record can differ, so no others are judged.
     """
+
+    def judged(some_records: DataFrame, version: str) -> DataFrame:
+        verdict = f"struct({alert_tier(settings)} AS tier, {revenue_at_risk()} AS risk)"
+        return silver_stock(some_records).selectExpr(*STOCK.key, f"{verdict} AS {version}")
+
     lag = days_between("stock_snapshot_date", "_ingestion_date")
-    dated = records.where(F.isnotnull("stock_snapshot_date"))
-    versions = latest_snapshots(dated, early=lag <= settings.alert_lookback_days)
-
-    early, final = Position.of_record(F.col("early")), Position.of_record(F.col("record"))
-    judged = versions.select(
-        F.col("stock_snapshot_date").alias("alert_date"),
-        F.when(F.isnull("early"), "UNSEEN").otherwise(early.tier(settings)).alias("early_tier"),
-        final.tier(settings).alias("final_tier"),
-        (final.revenue_at_risk() - early.revenue_at_risk()).alias("change"),
-    )
+    is_late = f"{lag} > {settings.alert_lookback_days}"
+    affected = matching(records, stage(snapshot_keys(records.where(is_late))), STOCK.ids)
+    early = judged(affected.where(f"NOT {is_late}"), "early")
     return (
-        judged.where("early_tier != final_tier")
-        .groupBy("alert_date", "early_tier", "final_tier")
-        .agg(F.count("*").alias("positions"), F.sum("change").alias("revenue_change"))
+        null_safe_join(judged(affected, "final"), early, STOCK.key, "left")
+        .where("early.tier IS DISTINCT FROM final.tier")
+        .groupBy(
+            *named(
+                alert_date="stock_snapshot_date",
+                early_tier="coalesce(early.tier, 'UNSEEN')",
+                final_tier="final.tier",
+            )
+        )
+        .agg(*named(positions="count(*)", revenue_change="sum(final.risk - nvl(early.risk, 0))"))
     )
-
-
-def _first_and_last_seen() -> list[Column]:
-    day = "_ingestion_date"
-    return [F.min(day).alias("first_seen"), F.max(day).alias("last_seen")]

@@ -1,16 +1,13 @@
 """The quality checks and profiles, run over a data folder."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockside.catalog import Catalog
 from dockside.feeds import FEEDS, SHIPPING, STOCK
 from dockside.functions.dates import day_of
 from dockside.models.silver_shipping import SHIPPING_FLAGS
 from dockside.models.silver_stock import STOCK_FLAGS
-from dockside.operators.joins import union_all
+from dockside.operators.joins import union_labelled
 from dockside.quality import profiles
 from dockside.quality.batches import check_daily_batches, duplicate_counts
 from dockside.quality.declared import GOLD_TESTS, SOURCE_TESTS, run_tests
@@ -27,7 +24,7 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the not-null tests on both raw tables."""
     catalog = Catalog(spark, data_dir)
     outcomes = {name: run_tests(catalog.read(name), tests) for name, tests in SOURCE_TESTS.items()}
-    return _labelled("source_table", outcomes).drop("test_name", "bad_value_count")
+    return union_labelled("source_table", outcomes).drop("test_name", "bad_value_count")
 
 
 def gold_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +32,7 @@ def gold_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     tables = {"low_stock_alerts": catalog.alerts(), "ndd_success_rates": catalog.rates()}
     outcomes = {name: run_tests(rows, GOLD_TESTS[name]) for name, rows in tables.items()}
-    return _labelled("model", outcomes).drop("total_rows")
+    return union_labelled("model", outcomes).drop("total_rows")
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +45,13 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the daily batches that are empty, or too often null in a required column."""
     catalog = Catalog(spark, data_dir)
-    return _labelled("feed", {f.name: check_daily_batches(catalog.feed(f), f) for f in FEEDS})
+    return union_labelled("feed", {f.name: check_daily_batches(catalog.feed(f), f) for f in FEEDS})
 
 
 def batch_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each daily batch's exact repeats, conflicting rows and respelled keys."""
     catalog = Catalog(spark, data_dir)
-    return _labelled("feed", {f.name: duplicate_counts(catalog.feed(f), f) for f in FEEDS})
+    return union_labelled("feed", {f.name: duplicate_counts(catalog.feed(f), f) for f in FEEDS})
 
 
 def ndd_excluded_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +63,10 @@ def dq_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the six silver quality flags per warehouse and load date."""
     catalog = Catalog(spark, data_dir)
     summaries = {
-        "silver_stock": profiles.flag_summary(catalog.snapshots(), STOCK_FLAGS),
-        "silver_shipping": profiles.flag_summary(catalog.shipments(), SHIPPING_FLAGS),
+        "silver_stock": profiles.flag_summary(catalog.snapshots(lineage=True), STOCK_FLAGS),
+        "silver_shipping": profiles.flag_summary(catalog.shipments(lineage=True), SHIPPING_FLAGS),
     }
-    return _labelled("model", summaries)
+    return union_labelled("model", summaries)
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +84,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for feed in FEEDS
     }
-    return _labelled("source_table", orphans)
+    return union_labelled("source_table", orphans)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +92,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, arrivals = Catalog(spark, data_dir), {}
     for feed in FEEDS:
         rows = catalog.feed(feed)
-        business_date = day_of(rows, feed.business_time).alias("business_date")
-        arrivals[feed.name] = rows.select("_ingestion_date", business_date)
+        business_date = f"{day_of(rows, feed.business_time)} AS business_date"
+        arrivals[feed.name] = rows.selectExpr("_ingestion_date", business_date)
     return profiles.arrival_profile(_labelled("feed", arrivals))
 
 
 def alerts_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alert tiers that the daily update gets wrong because data came later."""
     return profiles.alert_drift(Catalog(spark, data_dir).feed(STOCK))
-
-
-def _labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())

@@ -1,152 +1,90 @@
-"""The audit trail: what was known when, and the answers to customers' disputes."""
+"""The audit trail: what was known when, and how counts, settings and statuses have changed."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
-from dockside.functions.dates import MICROS_PER_SECOND, days_between, micros_between, whole_units
-from dockside.functions.delivery import scan_outcome
-from dockside.functions.stock import inventory_value, or_zero, units_available
-from dockside.functions.text import clean, cleaned
-from dockside.models.silver_shipping import trusted_scan
+from dockside.functions.dates import MICROS_PER_SECOND, micros_between, whole_units
+from dockside.functions.expressions import known
+from dockside.functions.text import cleaned
+from dockside.models.silver_shipping import clean_scans, trusted_scans
 from dockside.models.silver_stock import (
     DAILY_SERIES,
-    counted,
+    clean_records,
+    current_records,
     identified,
-    latest_snapshots,
-    trusted_record,
+    trusted_records,
 )
-from dockside.operators.as_of import as_of_join
-from dockside.operators.joins import matching
-from dockside.operators.latest import latest_per_key
+from dockside.operators.latest import latest_per_key, with_clean_ids
 from dockside.operators.runs import runs
 from dockside.operators.windows import OrderedGroups
 from dockside.sources.scratch import stage
 
-_DAY = "stock_snapshot_date"
-
 
 def stock_as_of(records: DataFrame, audit_date: date) -> DataFrame:
     """Each position as it was known on `audit_date`, and what later corrections made of it."""
-    described = identified(records).where(F.col(_DAY) <= audit_date)
-    versions = latest_snapshots(described, known=F.col("_ingestion_date") <= audit_date)
-    then, now = F.col("known"), F.col("record")
-    snapshots = versions.where(then.isNotNull()).select(
+    described = identified(records).where(f"stock_snapshot_date <= DATE'{audit_date}'")
+    was_loaded = f"_ingestion_date <= DATE'{audit_date}'"
+    trusted_then = stage(current_records(described.where(was_loaded)))
+
+    corrections = with_clean_ids(described.where(f"NOT {was_loaded}"), STOCK.ids)
+    trusted_now = latest_per_key(trusted_then.union(corrections), STOCK.key, STOCK.trusted_by)
+    now = clean_records(trusted_now).selectExpr(*STOCK.key, "units_available AS corrected")
+    compared = clean_records(trusted_then).join(now, list(STOCK.key))
+    return compared.selectExpr(
         *STOCK.key,
-        or_zero(then["units_on_hand"]).alias("units_on_hand"),
-        units_available(then).alias("units_available"),
-        inventory_value(then).alias("total_inventory_value"),
-        units_available(now).alias("units_available_now"),
+        "units_on_hand",
+        "units_available",
+        "total_inventory_value",
+        "corrected AS units_available_now",
+        "corrected != units_available AS was_restated",
     )
-    newest = latest_per_key(snapshots, STOCK.ids, [_DAY])
-    return newest.withColumn("was_restated", F.expr("units_available != units_available_now"))
 
 
 def correction_history(records: DataFrame) -> DataFrame:
     """Every version of each snapshot's raw quantities, and the period in which it was the truth."""
     quantities = ("units_on_hand", "units_reserved", "units_on_order")
-    loads = stage(
-        identified(records)
-        .groupBy(*cleaned(STOCK.key, only=STOCK.ids), "_ingested_at")
-        .agg(trusted_record().alias("record"))
-        .select(*STOCK.key, "_ingested_at", *(f"record.{name}" for name in quantities))
-    )
-    snapshots = OrderedGroups.sized_on(loads, STOCK.key, ["_ingested_at"])
-    return runs(loads, snapshots, quantities).select(
+    records = identified(records).selectExpr(*STOCK.deciding(*quantities))
+    loads = trusted_records(records, [*STOCK.key, "_ingested_at"])
+    keys = records.selectExpr(*cleaned(STOCK.key, only=STOCK.ids))
+    snapshots = OrderedGroups.sized_on(keys, STOCK.key, ["_ingested_at"])
+    return runs(loads, snapshots, quantities).selectExpr(
         *STOCK.key,
-        F.col("run_no").alias("version_no"),
+        "run_no AS version_no",
         *quantities,
-        F.col("_ingested_at").alias("known_from"),
-        F.col("next_start").alias("known_until"),
+        "_ingested_at AS known_from",
+        "next_start AS known_until",
     )
 
 
 def settings_history(snapshots: DataFrame) -> DataFrame:
     """Each position's periods of unchanged cost, price and reorder settings."""
     values = ("unit_cost", "unit_price", "reorder_point", "reorder_quantity")
-    periods = runs(identified(snapshots).select(*STOCK.key, *values), DAILY_SERIES, values)
-    return periods.select(
+    periods = runs(identified(snapshots).selectExpr(*STOCK.key, *values), DAILY_SERIES, values)
+    return periods.selectExpr(
         *STOCK.ids,
-        F.col(_DAY).alias("valid_from"),
-        F.col("next_start").alias("valid_until"),
+        "stock_snapshot_date AS valid_from",
+        "next_start AS valid_until",
         *values,
-        F.col("run_rows").alias("snapshots"),
+        "run_rows AS snapshots",
     )
 
 
 def status_history(scans: DataFrame) -> DataFrame:
     """Each shipment's successive statuses, and the time that it spent in each."""
-    status = "shipment_status_normalized"
-    events = stage(
-        scans.dropna(subset=["shipment_id", "event_timestamp"])
-        .groupBy(*cleaned(["shipment_id"]), "event_timestamp")
-        .agg(trusted_scan())
-        .select("shipment_id", "event_timestamp", scan_outcome(F.col("_scan")).status.alias(status))
-    )
-    shipments = OrderedGroups.sized_on(events, ["shipment_id"], ["event_timestamp"])
+    key, status = ["shipment_id", "event_timestamp"], "shipment_status_normalized"
+    scans = scans.where(known(*key))
+    events = clean_scans(trusted_scans(scans, key)).selectExpr(*key, status)
+    ids = scans.selectExpr(*cleaned(["shipment_id"]))
+    shipments = OrderedGroups.sized_on(ids, ["shipment_id"], ["event_timestamp"])
     duration = whole_units(micros_between("event_timestamp", "next_start"), MICROS_PER_SECOND)
-    return runs(events, shipments, [status]).select(
+    return runs(events, shipments, [status]).selectExpr(
         "shipment_id",
-        F.col("run_no").alias("spell_no"),
+        "run_no AS spell_no",
         status,
-        F.col("run_rows").alias("scans"),
-        F.col("event_timestamp").alias("started_at"),
-        F.col("next_start").alias("ended_at"),
-        duration.alias("duration_seconds"),
-    )
-
-
-def answer_stock_disputes(disputes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Was the product in stock? The evidence is the last count on or before the disputed date."""
-    questions = disputes.where(F.col("kind") == "STOCK").select(
-        "dispute_id", *cleaned(STOCK.ids), "disputed_date"
-    )
-    counts = matching(counted(snapshots), questions.select(*STOCK.ids).distinct()).select(
-        *STOCK.ids,
-        F.col(_DAY).alias("disputed_date"),
-        F.struct(_DAY, "units_available", "_run_id").alias("evidence"),
-    )
-    verdict = (
-        F.when(F.isnull("evidence"), "NO_RECORD")
-        .when(F.col("evidence.units_available") > 0, "IN_STOCK")
-        .otherwise("OUT_OF_STOCK")
-    )
-    answered = as_of_join(questions, counts, STOCK.ids, "disputed_date", "evidence")
-    return answered.select("dispute_id", "evidence.*", verdict.alias("verdict"))
-
-
-def answer_delivery_disputes(disputes: DataFrame, scans: DataFrame) -> DataFrame:
-    """Was the promise met? Judged on the scans loaded when the dispute was opened, and on all."""
-    key = ["shipment_id"]
-    questions = disputes.where(F.col("kind") == "DELIVERY").select(
-        "dispute_id", *cleaned(key), "opened_at"
-    )
-    loads = stage(
-        matching(scans, questions.select(*key).dropna().distinct(), ids=key)
-        .groupBy(*cleaned(key), F.col("_ingested_at").alias("opened_at"))
-        .agg(trusted_scan())
-    )
-    newest = stage(loads.groupBy(*key).agg(F.max("_scan").alias("now")))
-    answered = as_of_join(questions, loads, key, "opened_at", "_scan").join(newest, key, "left")
-    return answered.select(
-        "dispute_id",
-        clean("now.carrier_id").alias("carrier_id"),
-        "now.promised_delivery",
-        "now.actual_delivery",
-        days_between("now.promised_delivery", "now.actual_delivery").alias("days_late"),
-        _delivery_verdict(F.col("_scan")).alias("verdict_when_opened"),
-        _delivery_verdict(F.col("now")).alias("verdict_now"),
-    )
-
-
-def _delivery_verdict(scan: Column) -> Column:
-    outcome = scan_outcome(scan)
-    return (
-        F.when(scan.isNull(), "NO_RECORD")
-        .when(scan["promised_delivery"].isNull(), "NO_PROMISE")
-        .when(outcome.met_promise, "MET")
-        .when(outcome.is_delivered, "LATE")
-        .otherwise("NOT_DELIVERED")
+        "run_rows AS scans",
+        "event_timestamp AS started_at",
+        "next_start AS ended_at",
+        f"{duration} AS duration_seconds",
     )

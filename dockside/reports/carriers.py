@@ -1,12 +1,12 @@
 """Carrier performance over weeks and quarters, for contract reviews and account managers."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.functions.dates import week_start
-from dockside.functions.delivery import is_next_day
+from dockside.functions.delivery import IS_NEXT_DAY, IS_SCORABLE
+from dockside.functions.expressions import known, listed, named
 from dockside.functions.ratios import percentage
-from dockside.models.delivery_rates import is_scorable, regroup_rates
+from dockside.models.delivery_rates import regroup_rates
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.scratch import stage
 
@@ -16,37 +16,35 @@ _PAIR = ("warehouse_id", "carrier_id")
 
 def scorecard(rates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each carrier's quarter, ranked by next-day success."""
-    quarter = F.trunc("ship_date", "quarter").alias("quarter_start")
-    ranked_rate = F.when(F.isnotnull("carrier_id"), F.col(_RATE))
-    rank = F.rank().over(Window.partitionBy("quarter_start").orderBy(ranked_rate.desc()))
-    return regroup_rates(rates, quarter, "carrier_id", settings=settings).select(
+    quarter = "trunc(ship_date, 'quarter') AS quarter_start"
+    is_ranked = known("carrier_id", _RATE)
+    rank = f"rank() OVER (PARTITION BY quarter_start, {is_ranked} ORDER BY {_RATE} DESC)"
+    return regroup_rates(rates, quarter, "carrier_id", settings=settings).selectExpr(
         "quarter_start",
         "carrier_id",
         "total_shipments",
         "ndd_total",
         "ndd_on_time_count",
-        F.col("total_shipping_cost").cast("decimal(38,4)"),
+        "CAST(total_shipping_cost AS decimal(38,4)) AS total_shipping_cost",
         _RATE,
         "on_time_rate_pct",
         "exception_rate_pct",
         "avg_shipping_cost",
         "ndd_performance_tier",
-        F.when(ranked_rate.isNotNull(), rank.cast("long")).alias("carrier_rank"),
+        f"if({is_ranked}, bigint({rank}), NULL) AS carrier_rank",
     )
 
 
 def regional_delivery(rates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each region's week, with the carrier that has its lowest next-day rate."""
-    week = week_start("ship_date").alias("week_start")
-    carriers = regroup_rates(rates, week, "region", "carrier_id")
-    badness = F.when(
-        F.isnotnull("carrier_id") & F.isnotnull(_RATE),
-        F.struct(_RATE, -F.col("ndd_total"), "carrier_id"),
+    week = f"{week_start('ship_date')} AS week_start"
+    standing = f"if({known('carrier_id', _RATE)}, struct({_RATE}, -ndd_total, carrier_id), NULL)"
+    worst = f"(min({standing}) OVER (PARTITION BY week_start, region)).carrier_id"
+    carriers = regroup_rates(rates, week, "region", "carrier_id").selectExpr(
+        "*", f"{worst} AS worst_carrier_id"
     )
-    worst = F.min(badness).over(Window.partitionBy("week_start", "region"))["carrier_id"]
-    key = ("week_start", "region", "worst_carrier_id")
-    regions = regroup_rates(carriers.withColumn("worst_carrier_id", worst), *key, settings=settings)
-    return regions.select(
+    regions = regroup_rates(carriers, "week_start", "region", "worst_carrier_id", settings=settings)
+    return regions.selectExpr(
         "week_start",
         "region",
         "total_shipments",
@@ -59,64 +57,66 @@ def regional_delivery(rates: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
-def chronic_failures(rates: DataFrame, min_weeks: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
+def chronic_failures(
+    rates: DataFrame, min_weeks: int = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each streak of at least `min_weeks` consecutive RED weeks of one carrier at one warehouse."""
-    next_day = rates.where(is_next_day()).dropna(subset=list(_PAIR))
-    weeks = regroup_rates(next_day, *_PAIR, week_start("ship_date").alias("week"), settings=settings)
+    next_day = rates.where(f"{IS_NEXT_DAY} AND {known(*_PAIR)}")
+    weeks = regroup_rates(next_day, *_PAIR, f"{week_start('ship_date')} AS week", settings=settings)
     # Stepping back a week for every RED week so far gives the same date throughout a streak.
-    red_weeks_so_far = F.row_number().over(Window.partitionBy(*_PAIR).orderBy("week"))
+    red_weeks_so_far = f"row_number() OVER (PARTITION BY {listed(_PAIR)} ORDER BY week)"
+    figures = named(
+        first_week="min(week)",
+        last_week="max(week)",
+        week_count="count(*)",
+        ndd_total="sum(ndd_total)",
+        ndd_on_time_count="sum(ndd_on_time_count)",
+        ndd_success_rate_pct=percentage("sum(ndd_on_time_count)", "sum(ndd_total)"),
+    )
     return (
-        weeks.where(F.col("ndd_performance_tier") == "RED")
-        .withColumn("streak", F.date_sub("week", 7 * red_weeks_so_far))
+        weeks.where("ndd_performance_tier = 'RED'")
+        .selectExpr("*", f"date_sub(week, 7 * {red_weeks_so_far}) AS streak")
         .groupBy(*_PAIR, "streak")
-        .agg(
-            F.min("week").alias("first_week"),
-            F.max("week").alias("last_week"),
-            F.count("*").alias("week_count"),
-            F.sum("ndd_total").alias("ndd_total"),
-            F.sum("ndd_on_time_count").alias("ndd_on_time_count"),
-        )
-        .where(F.col("week_count") >= min_weeks)
-        .withColumn(_RATE, percentage("ndd_on_time_count", "ndd_total"))
+        .agg(*figures)
+        .where(f"week_count >= {min_weeks}")
         .drop("streak")
     )
 
 
 def rolling_rates(rates: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Next-day volume and success per warehouse and carrier, over trailing spans of days."""
-    days = regroup_rates(rates.where(is_next_day()), *_PAIR, "ship_date")
-    calendar = Window.partitionBy(*_PAIR).orderBy("day_number")
+    calendar = f"PARTITION BY {listed(_PAIR)} ORDER BY ship_date"
     trailing = []
     for span in spans:
-        frame = calendar.rangeBetween(1 - span, 0)
-        total, on_time = F.sum("ndd_total").over(frame), F.sum("ndd_on_time_count").over(frame)
-        trailing.append(total.alias(f"ndd_total_{span}d"))
-        trailing.append(percentage(on_time, total).alias(f"ndd_rate_{span}d_pct"))
-    numbered = days.withColumn("day_number", F.unix_date("ship_date"))
-    return numbered.select(*_PAIR, "ship_date", *trailing)
+        frame = f"OVER ({calendar} RANGE {span - 1} PRECEDING)"
+        total, on_time = f"sum(ndd_total) {frame}", f"sum(ndd_on_time_count) {frame}"
+        trailing.append(f"{total} AS ndd_total_{span}d")
+        trailing.append(f"{percentage(on_time, total)} AS ndd_rate_{span}d_pct")
+    days = regroup_rates(rates.where(IS_NEXT_DAY), *_PAIR, "ship_date")
+    return days.selectExpr(*_PAIR, "ship_date", *trailing)
 
 
 def key_account_notices(
     shipments: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The key customers who, in a week, were served by a carrier that was RED in their region."""
-    lane, met = ["week_start", "region", "carrier_id"], F.col("delivery_met_promise")
+    lane = ["week_start", "region", "carrier_id"]
+    counts = named(
+        shipments="count(*)",
+        missed_shipments="count_if(NOT delivery_met_promise)",
+        next_day=f"count_if({IS_NEXT_DAY})",
+        next_day_on_time=f"count_if({IS_NEXT_DAY} AND delivery_met_promise)",
+    )
     customers = stage(
-        shipments.where(is_scorable())
-        .dropna(subset=["carrier_id", "region"])
-        .withColumn("week_start", week_start("ship_date"))
+        shipments.where(f"{IS_SCORABLE} AND {known('carrier_id', 'region')}")
+        .selectExpr("*", f"{week_start('ship_date')} AS week_start")
         .groupBy(*lane, "customer_id")
-        .agg(
-            F.count("*").alias("shipments"),
-            F.count_if(~met).alias("missed_shipments"),
-            F.count_if(is_next_day()).alias("next_day"),
-            F.count_if(is_next_day() & met).alias("next_day_on_time"),
-        )
+        .agg(*counts)
     )
     failing = stage(
         customers.groupBy(*lane)
-        .agg(percentage(F.sum("next_day_on_time"), F.sum("next_day")).alias(_RATE))
-        .where(F.col(_RATE) < settings.amber_from_pct)
+        .agg(*named(ndd_success_rate_pct=percentage("sum(next_day_on_time)", "sum(next_day)")))
+        .where(f"{_RATE} < {settings.amber_from_pct}")
     )
     managers = accounts.where("is_key_account").select("customer_id", "account_manager")
     return (

@@ -3,9 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockside.functions.delivery import is_next_day
+from dockside.functions.delivery import IS_NEXT_DAY
+from dockside.functions.expressions import named
 from dockside.functions.stock import severity
 from dockside.models.alerts import ALERT_KEY
 from dockside.models.delivery_rates import RATE_KEY
@@ -16,34 +16,26 @@ _RATE = "ndd_success_rate_pct"
 
 def alert_totals(alerts: DataFrame, day: date) -> DataFrame:
     """One day's number of alerts and revenue at risk, per tier."""
-    return (
-        alerts.where(F.col("alert_date") == day)
-        .groupBy("alert_tier")
-        .agg(
-            F.count("*").alias("alert_count"),
-            F.sum("revenue_at_risk").alias("total_revenue_at_risk"),
-        )
-    )
+    totals = named(alert_count="count(*)", total_revenue_at_risk="sum(revenue_at_risk)")
+    return alerts.where(f"alert_date = DATE'{day}'").groupBy("alert_tier").agg(*totals)
 
 
 def worst_next_day_lanes(rates: DataFrame, day: date) -> DataFrame:
     """One ship date's next-day groups, with `worst_rank` 1 for the lowest rate."""
-    lanes = rates.where(is_next_day() & (F.col("ship_date") == day)).select(
+    lanes = rates.where(f"{IS_NEXT_DAY} AND ship_date = DATE'{day}'").selectExpr(
         "carrier_id", "warehouse_id", "region", _RATE, "ndd_performance_tier"
     )
-    return with_rank(lanes, "worst_rank", {_RATE: F.asc})
+    return with_rank(lanes, "worst_rank", [_RATE])
 
 
 def rank_alerts(alerts: DataFrame) -> DataFrame:
     """All alerts with their `alert_rank`: most severe tier first, then most revenue at risk."""
-    listed = alerts.select(
-        *ALERT_KEY, "alert_tier", "revenue_at_risk", severity("alert_tier").alias("severity")
+    listed = alerts.selectExpr(
+        *ALERT_KEY, "alert_tier", "revenue_at_risk", f"{severity('alert_tier')} AS severity"
     )
-    order = {"severity": F.asc, "revenue_at_risk": F.desc}
-    return with_rank(listed, "alert_rank", order).drop("severity")
+    return with_rank(listed, "alert_rank", ["severity", "revenue_at_risk DESC"]).drop("severity")
 
 
 def rank_rates(rates: DataFrame) -> DataFrame:
     """All rate groups with their `report_rank`: newest first, then lowest rate, nulls leading."""
-    listed = rates.select(*RATE_KEY, _RATE)
-    return with_rank(listed, "report_rank", {"ship_date": F.desc, _RATE: F.asc})
+    return with_rank(rates.selectExpr(*RATE_KEY, _RATE), "report_rank", ["ship_date DESC", _RATE])

@@ -1,86 +1,82 @@
 """Capital tied up in stock, how fast it turns, and the revenue that it earns or puts at risk."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
+from dockside.functions.expressions import known, named
 from dockside.functions.ratios import ratio
-from dockside.functions.stock import money_or_zero, or_zero
 from dockside.models.silver_stock import identified
 from dockside.operators.as_of import as_of_join
 from dockside.operators.windows import OrderedGroups, row_number, running_sum
-from dockside.sources.scratch import stage
+from dockside.sources.scratch import stage_measuring
 
 _DAY = "stock_snapshot_date"
 
 
 def working_capital(snapshots: DataFrame) -> DataFrame:
     """Daily inventory value in total, per warehouse and per category, with the day's change."""
-    no_value = F.col("dq_flag_missing_cost") | F.col("dq_flag_null_units_on_hand")
-    categories = (
-        snapshots.where(F.isnotnull(_DAY))
-        .groupBy(_DAY, "warehouse_id", "category")
-        .agg(
-            F.count("*").alias("positions"),
-            F.sum("total_inventory_value").alias("inventory_value"),
-            F.count_if(no_value).alias("unvalued_positions"),
-        )
-    )
     finest = [_DAY, "warehouse_id", "category"]
-    level = (
-        F.when(F.grouping("warehouse_id") == 1, "TOTAL")
-        .when(F.grouping("category") == 1, "WAREHOUSE")
-        .otherwise("CATEGORY")
-    )
-    measures = ("positions", "inventory_value", "unvalued_positions")
+    measures = {
+        "positions": "count(*)",
+        "inventory_value": "sum(total_inventory_value)",
+        "unvalued_positions": "count_if(dq_flag_missing_cost OR dq_flag_null_units_on_hand)",
+    }
+    categories = snapshots.where(known(_DAY)).groupBy(*finest).agg(*named(**measures))
+    level = """CASE
+        WHEN grouping(warehouse_id) = 1 THEN 'TOTAL'
+        WHEN grouping(category) = 1 THEN 'WAREHOUSE'
+        ELSE 'CATEGORY'
+    END"""
     levels = categories.groupingSets([finest[:1], finest[:2], finest], *finest).agg(
-        level.alias("report_level"), *(F.sum(name).alias(name) for name in measures)
+        *named(report_level=level, **{name: f"sum({name})" for name in measures})
     )
 
-    series = Window.partitionBy("report_level", "warehouse_id", "category").orderBy(_DAY)
-    follows_directly = F.datediff(_DAY, F.lag(_DAY).over(series)) == 1
-    change = F.col("inventory_value") - F.lag("inventory_value").over(series)
-    return levels.select(
+    series = f"OVER (PARTITION BY report_level, warehouse_id, category ORDER BY {_DAY})"
+    change = f"inventory_value - lag(inventory_value) {series}"
+    return levels.selectExpr(
         _DAY,
         "report_level",
         "warehouse_id",
         "category",
         *measures,
-        F.when(follows_directly, change).alias("value_change"),
+        f"if(datediff({_DAY}, lag({_DAY}) {series}) = 1, {change}, NULL) AS value_change",
     )
 
 
 def revenue_exposure(alerts: DataFrame) -> DataFrame:
     """Revenue at risk per day, region and tier. Unpriced products show none, so are counted."""
     groups = alerts.groupBy("alert_date", "region", "alert_tier").agg(
-        F.count("*").alias("alert_count"),
-        F.count_if(F.col("unit_price") == 0).alias("unpriced_count"),
-        F.sum("revenue_at_risk").alias("total_revenue_at_risk"),
+        *named(
+            alert_count="count(*)",
+            unpriced_count="count_if(unit_price = 0)",
+            total_revenue_at_risk="sum(revenue_at_risk)",
+        )
     )
-    day_total = F.sum("total_revenue_at_risk").over(Window.partitionBy("alert_date"))
-    return groups.withColumn("share_of_day", ratio("total_revenue_at_risk", day_total))
+    day_total = "sum(total_revenue_at_risk) OVER (PARTITION BY alert_date)"
+    return groups.selectExpr("*", f"{ratio('total_revenue_at_risk', day_total)} AS share_of_day")
 
 
 def inventory_turnover(snapshots: DataFrame, demand: DataFrame) -> DataFrame:
     """Monthly cost of goods shipped over average inventory value, per warehouse and category."""
-    shipped = demand.withColumnRenamed("ship_date", _DAY)
+    daily_sums = named(
+        units="sum(units)", cost="sum(units * unit_cost)", value="sum(total_inventory_value)"
+    )
     days = (
         identified(snapshots)
-        .join(shipped, list(STOCK.key), "left")
+        .join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "left")
+        .fillna(0, ["units"])
         .groupBy(_DAY, "warehouse_id", "category")
-        .agg(
-            F.sum(or_zero("units")).alias("units"),
-            F.sum(or_zero("units") * F.col("unit_cost")).alias("cost"),
-            F.sum("total_inventory_value").alias("value"),
-        )
+        .agg(*daily_sums)
     )
-    month = F.trunc(_DAY, "month").alias("month_start")
-    average_value = ratio(F.sum("value"), F.count("*"))
-    return days.groupBy(month, "warehouse_id", "category").agg(
-        F.sum("units").alias("units_shipped"),
-        F.sum("cost").alias("cost_shipped"),
-        average_value.alias("avg_inventory_value"),
-        F.when(average_value > 0, ratio(F.sum("cost"), average_value)).alias("turns"),
+    average_value = ratio("sum(value)", "count(*)")
+    month = named(month_start=f"trunc({_DAY}, 'month')")
+    return days.groupBy(*month, "warehouse_id", "category").agg(
+        *named(
+            units_shipped="sum(units)",
+            cost_shipped="sum(cost)",
+            avg_inventory_value=average_value,
+            turns=f"if(sum(value) > 0, {ratio('sum(cost)', average_value)}, NULL)",
+        )
     )
 
 
@@ -92,24 +88,23 @@ def abc_classes(
     Products are A until the ones before them reach `a_share_pct` of all revenue, then B until
     `b_share_pct`, then C.
     """
-    prices = snapshots.where(F.col("unit_price") > 0).select(
-        *STOCK.ids, F.col(_DAY).alias("ship_date"), F.struct(_DAY, "unit_price").alias("price")
+    prices = snapshots.where("unit_price > 0").selectExpr(
+        *STOCK.ids, f"{_DAY} AS ship_date", f"struct({_DAY}, unit_price) AS price"
     )
-    priced = as_of_join(demand, prices, STOCK.ids, "ship_date", "price", bounded=True)
-    products = stage(
-        priced.groupBy("sku_id").agg(
-            F.sum("units").alias("units_shipped"),
-            F.sum(F.col("units") * money_or_zero("price.unit_price")).alias("revenue"),
-        )
+    priced = as_of_join(demand, prices, STOCK.ids, "ship_date", "price", unbounded=[])
+    sales = named(units_shipped="sum(units)", revenue="sum(units * nvl(price.unit_price, 0BD))")
+    products, totals = stage_measuring(
+        priced.groupBy("sku_id").agg(*sales), products="count(*)", revenue="nvl(sum(revenue), 0)"
     )
-    ranking = OrderedGroups.sized_on(products, [], [F.desc("revenue"), "sku_id"])
+
+    ranking = OrderedGroups.whole_table(products, totals["products"], ["revenue DESC", "sku_id"])
     ranked = ranking.annotate(
         products, revenue_rank=row_number(), cumulative_revenue=running_sum("revenue")
     )
-
-    total = products.agg(F.sum("revenue")).scalar()
-    ahead = (F.col("cumulative_revenue") - F.col("revenue")) * 100
-    return ranked.withColumn(
-        "abc_class",
-        F.when(ahead < total * a_share_pct, "A").when(ahead < total * b_share_pct, "B").otherwise("C"),
-    )
+    ahead, total = "(cumulative_revenue - revenue) * 100", f"{totals['revenue']:f}BD"
+    abc_class = f"""CASE
+        WHEN {ahead} < {total} * {a_share_pct} THEN 'A'
+        WHEN {ahead} < {total} * {b_share_pct} THEN 'B'
+        ELSE 'C'
+    END"""
+    return ranked.selectExpr("*", f"{abc_class} AS abc_class")

@@ -1,19 +1,21 @@
 """How each product's stock has developed, and how long it will last."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
-from dockside.functions.dates import days_before, days_between
+from dockside.functions.dates import days_between
+from dockside.functions.expressions import known, named
 from dockside.functions.ratios import ratio
-from dockside.functions.stock import Position, or_zero
+from dockside.functions.stock import alert_tier
 from dockside.models.silver_stock import DAILY_SERIES, counted, identified
 from dockside.operators.graph import chain_ends
 from dockside.operators.latest import latest_per_key
 from dockside.operators.runs import runs
 from dockside.operators.windows import next_row
+from dockside.session import side_by_side
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.scratch import stage
 
@@ -22,102 +24,98 @@ _DAY = "stock_snapshot_date"
 
 def newest_figures(snapshots: DataFrame, *columns: str) -> DataFrame:
     """These columns of each warehouse and product's most recent snapshot, and its date."""
-    return latest_per_key(snapshots.select(*STOCK.key, *columns), STOCK.ids, [_DAY])
+    return latest_per_key(snapshots.selectExpr(*STOCK.key, *columns), STOCK.ids, [_DAY])
 
 
 def fill_gaps(snapshots: DataFrame, last_day: date, max_carry_days: int = 7) -> DataFrame:
     """A row per position and day up to `last_day`, carrying a count over a short gap in exports."""
     figures = ("units_on_hand", "units_available", "total_inventory_value")
-    known = counted(snapshots).where(F.col(_DAY) <= last_day).select(*STOCK.key, *figures)
-    carried_until = F.least(
-        F.date_sub(f"next.{_DAY}", 1), F.date_add(_DAY, max_carry_days), F.lit(last_day)
+    end = f"DATE'{last_day}'"
+    counts = counted(snapshots).where(f"{_DAY} <= {end}").selectExpr(*STOCK.key, *figures)
+    carried_until = f"least(next.{_DAY} - 1, {_DAY} + {max_carry_days}, {end})"
+    days = DAILY_SERIES.annotate(counts, next=next_row(_DAY)).selectExpr(
+        "*", f"explode(sequence(0, datediff({carried_until}, {_DAY}))) AS carried"
     )
-    return (
-        DAILY_SERIES.annotate(known, next=next_row(_DAY))
-        .withColumn("stock_date", F.explode(F.sequence(_DAY, carried_until)))
-        .select(
-            *STOCK.ids, "stock_date", *figures, days_between(_DAY, "stock_date").alias("days_carried")
-        )
+    return days.selectExpr(
+        *STOCK.ids, f"{_DAY} + carried AS stock_date", *figures, "bigint(carried) AS days_carried"
     )
 
 
 def stockout_episodes(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each spell without available units: its dates, its recovery and the tier that preceded it."""
-    series = counted(snapshots).select(
-        *STOCK.key,
-        (F.col("units_available") == 0).alias("is_out"),
-        Position.of_silver().tier(settings).alias("tier"),
+    series = counted(snapshots).selectExpr(
+        *STOCK.key, "units_available = 0 AS is_out", f"{alert_tier(settings)} AS tier"
     )
-    return (
-        runs(series, DAILY_SERIES, ["is_out"], recall=["tier"])
-        .where("is_out")
-        .select(
-            *STOCK.ids,
-            F.col(_DAY).alias("start_date"),
-            F.col("run_last").alias("end_date"),
-            F.col("run_rows").alias("snapshots"),
-            F.col("next_start").alias("recovered_on"),
-            F.col("row_before.tier").alias("prior_tier"),
-        )
+    spells = runs(series, DAILY_SERIES, ["is_out"], recall=["tier"])
+    return spells.where("is_out").selectExpr(
+        *STOCK.ids,
+        f"{_DAY} AS start_date",
+        "run_last AS end_date",
+        "run_rows AS snapshots",
+        "next_start AS recovered_on",
+        "row_before.tier AS prior_tier",
     )
 
 
 def tier_transitions(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per warehouse, how often each tier is followed by each tier on the next calendar day."""
-    tier = Position.of_silver().tier(settings)
-    series = identified(snapshots).select(*STOCK.key, tier.alias("tier"))
+    series = identified(snapshots).selectExpr(*STOCK.key, f"{alert_tier(settings)} AS tier")
     steps = (
         DAILY_SERIES.annotate(series, next=next_row(_DAY, "tier"))
-        .where(days_between(_DAY, f"next.{_DAY}") == 1)
-        .groupBy("warehouse_id", F.col("tier").alias("from_tier"), F.col("next.tier").alias("to_tier"))
-        .agg(F.count("*").alias("transitions"))
+        .where(f"{days_between(_DAY, f'next.{_DAY}')} = 1")
+        .groupBy("warehouse_id", *named(from_tier="tier", to_tier="next.tier"))
+        .agg(*named(transitions="count(*)"))
     )
-    leaving = F.sum("transitions").over(Window.partitionBy("warehouse_id", "from_tier"))
-    return steps.withColumn("share_of_from", ratio("transitions", leaving))
+    leaving = "sum(transitions) OVER (PARTITION BY warehouse_id, from_tier)"
+    return steps.selectExpr("*", f"{ratio('transitions', leaving)} AS share_of_from")
 
 
-def days_of_cover(snapshots: DataFrame, demand: DataFrame, day: date) -> DataFrame:
-    """How many days each position lasts at the pace of the 28 days before `day`; null if idle."""
-    window_days = 28
-    stock = newest_figures(
-        counted(snapshots).where(F.col(_DAY) <= day), "units_available", "units_on_order"
-    )
+def days_of_cover(
+    snapshots: DataFrame, demand: DataFrame, day: date, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """How many days each position lasts at the pace of the 28 days before `day`; null if idle.
+
+    `also` names further columns to take from the position's newest count.
+    """
+    counts = counted(snapshots).where(f"{_DAY} <= DATE'{day}'")
+    stock = newest_figures(counts, "units_available", "units_on_order", *also)
     shipped = (
-        demand.where(F.col("ship_date").between(days_before(day, window_days), days_before(day, 1)))
+        demand.where(f"ship_date BETWEEN DATE'{day}' - 28 AND DATE'{day}' - 1")
         .groupBy(*STOCK.ids)
-        .agg(F.sum("units").alias("units_shipped_28d"))
+        .agg(*named(units="sum(units)"))
     )
-    return (
-        stock.join(shipped, list(STOCK.ids), "left")
-        .withColumn("units_shipped_28d", or_zero("units_shipped_28d"))
-        .withColumn("daily_demand", F.col("units_shipped_28d") / window_days)
-        .withColumn("days_of_cover", ratio("units_available", "daily_demand"))
+    return stock.join(shipped, list(STOCK.ids), "left").selectExpr(
+        *stock.columns,
+        "coalesce(units, 0) AS units_shipped_28d",
+        "units_shipped_28d / 28 AS daily_demand",
+        f"{ratio('units_available', 'daily_demand')} AS days_of_cover",
     )
 
 
 def successor_stock(products: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each product's final successor, and the stock of all products that lead to that one."""
-    is_replaced = F.isnotnull("replaced_by")
-    links = products.where(is_replaced).select("sku_id", "replaced_by").toDF("node", "target")
-    ends = chain_ends(links).withColumnRenamed("node", "sku_id")
-    stock = (
+    is_replaced = known("replaced_by")
+    links = products.where(is_replaced).selectExpr("sku_id AS node", "replaced_by AS target")
+    per_product = (
         newest_figures(identified(snapshots), "units_available")
         .groupBy("sku_id")
-        .agg(F.sum("units_available").alias("units_available"))
+        .agg(*named(units="sum(units_available)"))
+    )
+    ends, stock = side_by_side(
+        products.sparkSession, [partial(chain_ends, links), partial(stage, per_product)]
     )
     members = stage(
-        products.join(ends, "sku_id", "left")
+        products.join(ends.withColumnRenamed("node", "sku_id"), "sku_id", "left")
         .join(stock, "sku_id", "left")
-        .select(
+        .selectExpr(
             "sku_id",
-            F.when(is_replaced, F.col("chain_end")).otherwise(F.col("sku_id")).alias("final_sku_id"),
-            F.when(is_replaced, F.col("hops")).otherwise(0).alias("hops"),
-            (is_replaced & F.isnull("chain_end")).alias("is_looped"),
-            or_zero("units_available").alias("units_available"),
+            f"if({is_replaced}, chain_end, sku_id) AS final_sku_id",
+            f"if({is_replaced}, hops, 0) AS hops",
+            f"{is_replaced} AND chain_end IS NULL AS is_looped",
+            "coalesce(units, 0) AS units_available",
         )
     )
-    families = members.groupBy("final_sku_id").agg(
-        F.sum("units_available").alias("family_units_available")
-    )
-    joined = members.join(stage(families), "final_sku_id", "left")
-    return joined.select(*members.columns, "family_units_available")
+    family_stock = named(family_units_available="sum(units_available)")
+    families = stage(members.groupBy("final_sku_id").agg(*family_stock))
+    joined = members.join(families, "final_sku_id", "left")
+    return joined.selectExpr(*members.columns, "family_units_available")

@@ -1,12 +1,13 @@
 """What to buy, from whom, how long it will take, and what can be moved between sites instead."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
-from dockside.functions.stock import Position
-from dockside.functions.text import clean
-from dockside.models.silver_stock import DAILY_SERIES, counted, identified, latest_snapshots
+from dockside.functions.dates import days_between
+from dockside.functions.expressions import known, listed, named
+from dockside.functions.stock import alert_tier, revenue_at_risk
+from dockside.functions.text import cleaned
+from dockside.models.silver_stock import DAILY_SERIES, counted, identified, trusted_records
 from dockside.operators.runs import runs
 from dockside.operators.windows import OrderedGroups, row_number
 from dockside.sources.scratch import stage
@@ -14,22 +15,19 @@ from dockside.sources.scratch import stage
 
 def purchase_list(alerts: DataFrame) -> DataFrame:
     """Each day's CRITICAL products, with the order's cost and a `priority` by revenue at risk."""
-    critical = alerts.where(F.col("alert_tier") == "CRITICAL").dropna(subset=list(STOCK.ids))
     lines = stage(
-        critical.select(
+        alerts.where(f"alert_tier = 'CRITICAL' AND {known(*STOCK.ids)}").selectExpr(
             "alert_date",
-            "warehouse_id",
-            "sku_id",
+            *STOCK.ids,
             "product_name",
             "supplier_id",
             "units_available",
             "suggested_reorder_qty",
             "revenue_at_risk",
-            (F.col("suggested_reorder_qty") * F.col("unit_cost")).alias("order_cost"),
+            "suggested_reorder_qty * unit_cost AS order_cost",
         )
     )
-    order = [F.desc("revenue_at_risk"), "warehouse_id", "sku_id"]
-    days = OrderedGroups.sized_on(lines, ["alert_date"], order)
+    days = OrderedGroups.sized_on(lines, ["alert_date"], ["revenue_at_risk DESC", *STOCK.ids])
     return days.annotate(lines, priority=row_number())
 
 
@@ -38,63 +36,57 @@ def order_drafts(purchases: DataFrame) -> DataFrame:
 
     `sku_ids` lists the order's products by priority, so it is no longer than the supplier's range.
     """
-    by_priority = F.array_sort(F.collect_list(F.struct("priority", "sku_id")))
-    return (
-        purchases.where(F.col("suggested_reorder_qty") > 0)
-        .groupBy("alert_date", "supplier_id", "warehouse_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("suggested_reorder_qty").alias("total_units"),
-            F.sum("order_cost").alias("total_cost"),
-            F.sum("revenue_at_risk").alias("total_revenue_at_risk"),
-            F.min("priority").alias("top_priority"),
-            by_priority["sku_id"].alias("sku_ids"),
-        )
+    figures = named(
+        line_count="count(*)",
+        total_units="sum(suggested_reorder_qty)",
+        total_cost="sum(order_cost)",
+        total_revenue_at_risk="sum(revenue_at_risk)",
+        top_priority="min(priority)",
+        sku_ids="sort_array(collect_list(struct(priority, sku_id))).sku_id",
     )
+    to_order = purchases.where("suggested_reorder_qty > 0")
+    return to_order.groupBy("alert_date", "supplier_id", "warehouse_id").agg(*figures)
 
 
-def replenishments(records: DataFrame) -> DataFrame:
-    """Each spell of units on order that was seen from start to end, with its `lead_days`.
+def order_spells(records: DataFrame) -> DataFrame:
+    """Each spell of units on order whose start was seen. `received_on` is null while it lasts.
 
     This reads raw stock records, since silver can't tell an unknown order quantity from none.
     """
-    known = identified(latest_snapshots(records)).where(F.col("record.units_on_order") >= 0)
-    series = known.select(
-        *STOCK.key,
-        clean("record.supplier_id").alias("supplier_id"),
-        (F.col("record.units_on_order") > 0).alias("is_on_order"),
+    trusted = trusted_records(identified(records).selectExpr(*STOCK.deciding("units_on_order")))
+    series = trusted.where("units_on_order >= 0").selectExpr(
+        *STOCK.key, *cleaned(["supplier_id"]), "units_on_order > 0 AS is_on_order"
     )
     spells = runs(series, DAILY_SERIES, ["is_on_order"])
-    whole = spells.where("is_on_order AND run_no > 1 AND next_start IS NOT NULL")
-    return whole.select(
+    return spells.where("is_on_order AND row_before IS NOT NULL").selectExpr(
         *STOCK.ids,
         "supplier_id",
-        F.col("next_start").alias("received_on"),
-        F.datediff("next_start", "stock_snapshot_date").cast("long").alias("lead_days"),
+        "stock_snapshot_date AS ordered_on",
+        "run_last AS last_seen_on",
+        "next_start AS received_on",
+        f"{days_between('stock_snapshot_date', 'next_start')} AS lead_days",
     )
 
 
-def lead_times(deliveries: DataFrame) -> DataFrame:
-    """Each supplier's mean, median and longest lead time over its `replenishments`."""
+def lead_times(spells: DataFrame) -> DataFrame:
+    """Each supplier's mean, median and longest lead time over its finished `order_spells`."""
     # The exact median comes from a count per lead time, which has one row per number of days.
-    supplier = Window.partitionBy("supplier_id")
-    histogram = deliveries.groupBy("supplier_id", "lead_days").count()
-    placed = histogram.withColumns(
-        {
-            "total": F.sum("count").over(supplier),
-            "through": F.sum("count").over(supplier.orderBy("lead_days")),
-        }
+    finished = spells.where(known("received_on"))
+    histogram = finished.groupBy("supplier_id", "lead_days").agg(*named(orders="count(*)"))
+    placed = histogram.selectExpr(
+        "*",
+        "sum(orders) OVER (PARTITION BY supplier_id) AS total",
+        "sum(orders) OVER (PARTITION BY supplier_id ORDER BY lead_days) AS through",
     )
-
-    def first_where(reached: str) -> Column:
-        return F.min(F.when(F.expr(reached), F.col("lead_days")))
-
-    middle_two = first_where("2 * through >= total") + first_where("2 * through > total")
+    lower_middle = "min(lead_days) FILTER (WHERE 2 * through >= total)"
+    upper_middle = "min(lead_days) FILTER (WHERE 2 * through > total)"
     return placed.groupBy("supplier_id").agg(
-        F.sum("count").alias("replenishments"),
-        (F.sum(F.col("lead_days") * F.col("count")) / F.sum("count")).alias("avg_lead_days"),
-        (middle_two / 2).alias("median_lead_days"),
-        F.max("lead_days").alias("max_lead_days"),
+        *named(
+            replenishments="sum(orders)",
+            avg_lead_days="sum(lead_days * orders) / sum(orders)",
+            median_lead_days=f"({lower_middle} + {upper_middle}) / 2",
+            max_lead_days="max(lead_days)",
+        )
     )
 
 
@@ -109,36 +101,30 @@ def transfer_plan(snapshots: DataFrame) -> DataFrame:
     neighbouring end points belongs to one receiver and one donor, and is one transfer. So no
     receiver is compared with every donor, and a group has one row per warehouse.
     """
-    position, product = Position.of_silver(), ["stock_snapshot_date", "sku_id"]
-    available, point = position.units_available, position.reorder_point
-    receives = position.tier() == "CRITICAL"
+    product = ["stock_snapshot_date", "sku_id"]
+    need, spare = "reorder_point - units_available", "units_available - 2 * reorder_point"
     parties = (
         counted(snapshots)
-        .where((point > 0) & (receives | (available > point * 2)))
-        .select(
+        .where("reorder_point > 0")
+        .selectExpr(
             *product,
             "warehouse_id",
-            receives.alias("receives"),
-            F.when(receives, point - available).otherwise(available - point * 2).alias("units"),
-            F.when(receives, position.revenue_at_risk()).alias("urgency"),
+            f"{alert_tier()} = 'CRITICAL' AS receives",
+            f"if(receives, {need}, {spare}) AS units",
+            f"if(receives, {revenue_at_risk()}, units) AS claim",
         )
+        .where("units > 0")
         .repartition(*product)
     )
-    queue = Window.partitionBy(*product, "receives").orderBy(
-        F.coalesce("urgency", "units").desc(), "warehouse_id"
-    )
-    ends = parties.withColumn("end", F.sum("units").over(queue))
+    queue = f"PARTITION BY {listed(product)}, receives ORDER BY claim DESC, warehouse_id"
+    ends = parties.selectExpr("*", f"sum(units) OVER ({queue}) AS reach")
 
     # The frame includes ties, so a receiver and a donor that end together see each other.
-    backwards = Window.partitionBy(*product).orderBy(F.desc("end"))
-
-    def covering(side: Column) -> Column:
-        return F.last(F.when(side, F.col("warehouse_id")), ignorenulls=True).over(backwards)
-
-    stretches = ends.select(
+    backwards = f"OVER (PARTITION BY {listed(product)} ORDER BY reach DESC)"
+    stretches = ends.selectExpr(
         *product,
-        covering(~F.col("receives")).alias("from_warehouse_id"),
-        covering(F.col("receives")).alias("to_warehouse_id"),
-        (F.col("end") - F.lead("end", default=0).over(backwards)).alias("units"),
+        f"last(if(receives, NULL, warehouse_id), true) {backwards} AS from_warehouse_id",
+        f"last(if(receives, warehouse_id, NULL), true) {backwards} AS to_warehouse_id",
+        f"reach - lead(reach, 1, 0) {backwards} AS units",
     )
-    return stretches.where(F.col("units") > 0).dropna()
+    return stretches.where(f"units > 0 AND {known('from_warehouse_id', 'to_warehouse_id')}")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dockside.catalog import Catalog
 from dockside.feeds import SHIPPING, STOCK
 from dockside.functions.dates import days_before
-from dockside.models.silver_shipping import daily_demand
 from dockside.reports import (
     audit,
     carriers,
     dashboards,
+    disputes,
     finance,
     inventory,
     procurement,
@@ -29,7 +29,7 @@ def monitor_ndd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's next-day results, worst first."""
     catalog = Catalog(spark, data_dir)
     yesterday = days_before(catalog.last_load_date(SHIPPING), 1)
-    return dashboards.worst_next_day_lanes(catalog.rates(since=yesterday), yesterday)
+    return dashboards.worst_next_day_lanes(catalog.rates_on(yesterday), yesterday)
 
 
 def alerts_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def supplier_order_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each supplier takes to deliver, inferred from the units on order."""
-    return procurement.lead_times(procurement.replenishments(Catalog(spark, data_dir).feed(STOCK)))
+    return procurement.lead_times(procurement.order_spells(Catalog(spark, data_dir).feed(STOCK)))
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +75,13 @@ def revenue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stock turns per warehouse and category."""
     catalog = Catalog(spark, data_dir)
-    return finance.inventory_turnover(catalog.snapshots(), daily_demand(catalog.order_lines()))
+    return finance.inventory_turnover(catalog.snapshots(), catalog.demand())
 
 
 def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their share of shipped revenue."""
     catalog = Catalog(spark, data_dir)
-    return finance.abc_classes(catalog.snapshots(), daily_demand(catalog.order_lines()))
+    return finance.abc_classes(catalog.snapshots(), catalog.demand())
 
 
 def stock_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,8 @@ def alert_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days until each position runs out, at the last four weeks' shipping pace."""
     catalog = Catalog(spark, data_dir)
-    demand, today = daily_demand(catalog.order_lines()), catalog.last_load_date(STOCK)
-    return inventory.days_of_cover(catalog.snapshots(), demand, today)
+    today = catalog.last_load_date(STOCK)
+    return inventory.days_of_cover(catalog.snapshots(), catalog.demand(), today)
 
 
 def sku_successor_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,19 +132,20 @@ def stock_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's successive statuses and the time spent in each."""
-    return audit.status_history(Catalog(spark, data_dir).feed(SHIPPING))
+    return audit.status_history(Catalog(spark, data_dir).feed(SHIPPING, lineage=False))
 
 
 def stock_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stock dispute, whether the product was in stock there on that date."""
     catalog = Catalog(spark, data_dir)
-    return audit.answer_stock_disputes(catalog.read("disputes"), catalog.snapshots())
+    return disputes.answer_stock_disputes(catalog.read("disputes"), catalog.snapshots(lineage=True))
 
 
 def delivery_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery dispute, whether the promise was met, as known then and now."""
     catalog = Catalog(spark, data_dir)
-    return audit.answer_delivery_disputes(catalog.read("disputes"), catalog.feed(SHIPPING))
+    scans = catalog.feed(SHIPPING, lineage=False)
+    return disputes.answer_delivery_disputes(catalog.read("disputes"), scans)
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

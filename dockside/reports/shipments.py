@@ -1,37 +1,41 @@
 """Shipments and orders as operations and customers see them."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import SHIPPING, STOCK
 from dockside.functions.dates import utc_date
+from dockside.functions.delivery import HAS_ENDED
+from dockside.functions.expressions import known, listed, named
 from dockside.functions.ratios import percentage, ratio
-from dockside.functions.stock import Position
+from dockside.functions.stock import alert_tier
 from dockside.functions.text import cleaned
 from dockside.models.silver_stock import counted
 from dockside.operators.graph import connected_components
+from dockside.session import side_by_side
 from dockside.sources.scratch import stage
 
 
 def order_fulfilment(lines: DataFrame) -> DataFrame:
     """One row per order, which is on time only if all of its shipments are."""
-    all_delivered = F.every("is_delivered")
-    outcome = (
-        F.when(~all_delivered, "INCOMPLETE")
-        .when(F.every("delivery_met_promise"), "ON_TIME")
-        .when(F.some(F.col("actual_delivery") > F.col("promised_delivery")), "LATE")
-        .otherwise("NO_PROMISE")
-    )
+    outcome = """CASE
+        WHEN NOT every(is_delivered) THEN 'INCOMPLETE'
+        WHEN every(delivery_met_promise) THEN 'ON_TIME'
+        WHEN some(actual_delivery > promised_delivery) THEN 'LATE'
+        ELSE 'NO_PROMISE'
+    END"""
     return lines.groupBy("order_id").agg(
-        F.count("*").alias("shipments"),
-        F.count_distinct("warehouse_id").alias("warehouse_count"),
-        F.sum("units_shipped").alias("units_shipped"),
-        F.sum("shipping_cost").alias("shipping_cost"),
-        F.min("ship_date").alias("first_ship_date"),
-        F.when(all_delivered, F.max("actual_delivery")).alias("completed_on"),
-        outcome.alias("outcome"),
+        *named(
+            shipments="count(*)",
+            warehouse_count="count(DISTINCT warehouse_id)",
+            units_shipped="sum(units_shipped)",
+            shipping_cost="sum(shipping_cost)",
+            first_ship_date="min(ship_date)",
+            completed_on="if(every(is_delivered), max(actual_delivery), NULL)",
+            outcome=outcome,
+        )
     )
 
 
@@ -43,7 +47,7 @@ def enrich(
     The master tables grow, so no broadcast is forced: Spark broadcasts one while its files are
     small, and otherwise splits the partitions of a dominant customer or product at run time.
     """
-    own = shipments.select(
+    own = shipments.selectExpr(
         "shipment_id",
         "warehouse_id",
         "sku_id",
@@ -58,7 +62,7 @@ def enrich(
         own.join(warehouses.withColumnRenamed("region", "warehouse_region"), "warehouse_id", "left")
         .join(products, "sku_id", "left")
         .join(accounts.drop("region"), "customer_id", "left")
-        .select(
+        .selectExpr(
             *own.columns,
             "warehouse_name",
             "warehouse_region",
@@ -66,8 +70,8 @@ def enrich(
             "category",
             "account_name",
             "account_manager",
-            (F.col("units_shipped") * F.col("unit_weight_kg")).alias("weight_kg"),
-            (F.col("region") != F.col("warehouse_region")).alias("is_cross_region"),
+            "units_shipped * unit_weight_kg AS weight_kg",
+            "region != warehouse_region AS is_cross_region",
         )
     )
 
@@ -77,34 +81,28 @@ def stockout_impact(shipments: DataFrame, snapshots: DataFrame, today: date) ->
 
     Only shipments that were due before `today` are judged.
     """
-    tiers = counted(snapshots).select(
-        *STOCK.ids,
-        F.col("stock_snapshot_date").alias("ship_date"),
-        Position.of_silver().tier().alias("stock_tier"),
+    tiers = counted(snapshots).selectExpr(
+        *STOCK.ids, "stock_snapshot_date AS ship_date", f"{alert_tier()} AS tier"
     )
-    position_day, is_late = [*STOCK.ids, "ship_date"], F.col("days_late") > 0
     # Summing first leaves one row for each join key, however popular a product is.
-    sent = (
-        shipments.where(F.isnotnull("ship_date") & (F.col("promised_delivery") < today))
-        .groupBy(*position_day)
-        .agg(
-            F.count("*").alias("sent"),
-            F.count_if("delivery_met_promise").alias("on_time"),
-            F.count_if(is_late).alias("late"),
-            F.sum(F.when(is_late, F.col("days_late"))).alias("days_late"),
+    position_day = [*STOCK.ids, "ship_date"]
+    due = shipments.where(f"ship_date IS NOT NULL AND promised_delivery < DATE'{today}'")
+    sent = due.groupBy(*position_day).agg(
+        *named(
+            sent="count(*)",
+            on_time="count_if(delivery_met_promise)",
+            late="count_if(days_late > 0)",
+            days_late="sum(greatest(days_late, 0))",
         )
     )
-    return (
-        sent.join(tiers, position_day, "left")
-        .fillna("NO_COUNT", ["stock_tier"])
-        .groupBy("warehouse_id", "stock_tier")
-        .agg(
-            F.sum("sent").alias("shipments"),
-            F.sum("on_time").alias("on_time_count"),
-            percentage(F.sum("on_time"), F.sum("sent")).alias("on_time_rate_pct"),
-            ratio(F.sum("days_late"), F.sum("late")).alias("avg_days_late"),
-        )
+    figures = named(
+        shipments="sum(sent)",
+        on_time_count="sum(on_time)",
+        on_time_rate_pct=percentage("sum(on_time)", "sum(sent)"),
+        avg_days_late=ratio("sum(days_late)", "sum(late)"),
     )
+    tier = named(stock_tier="coalesce(tier, 'NO_COUNT')")
+    return sent.join(tiers, position_day, "left").groupBy("warehouse_id", *tier).agg(*figures)
 
 
 def open_backlog(shipments: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -113,74 +111,72 @@ def open_backlog(shipments: DataFrame, first_day: date, last_day: date) -> DataF
     A shipment adds to the backlog on the day it opens and takes away on the day it closes. Those
     changes are summed per day and then accumulated, so no shipment is repeated for each open day.
     """
-    has_ended = F.col("shipment_status_normalized").isin("DELIVERED", "EXCEPTION")
-    closing_day = F.when(F.col("is_delivered"), F.col("actual_delivery")).when(
-        has_ended, F.coalesce(utc_date("event_timestamp"), "ship_date")
-    )
-    spells = (
-        shipments.where(F.isnotnull("ship_date"))
-        .withColumn("opens", F.greatest("ship_date", F.lit(first_day)))
-        .withColumn("closes", F.least(closing_day, F.date_add(F.lit(last_day), 1)))
-        .where("opens < closes")
-    )
-    overdue = F.coalesce((F.col("promised_delivery") < F.col("closes")).cast("int"), F.lit(0))
-    units, measures = F.col("units_shipped"), ("open_shipments", "open_units", "overdue_shipments")
-
-    def change(day: Column, *amounts: Column | int) -> Column:
-        named = (F.lit(x).cast("long").alias(name) for x, name in zip(amounts, measures, strict=True))
-        return F.struct(day.alias("day"), *named)
-
-    changes = F.array(
-        change(F.col("opens"), 1, units, 0),
-        change(F.greatest("promised_delivery", "opens"), 0, 0, overdue),
-        change(F.col("closes"), -1, -units, -overdue),
-    )
-    pair = ("warehouse_id", "carrier_id")
+    pair, day_after = ("warehouse_id", "carrier_id"), f"DATE'{last_day}' + 1"
+    closing_day = f"""CASE
+        WHEN is_delivered THEN actual_delivery
+        WHEN {HAS_ENDED} THEN coalesce({utc_date("event_timestamp")}, ship_date)
+    END"""
+    spells = shipments.where(known("ship_date")).selectExpr(
+        "*",
+        f"greatest(ship_date, DATE'{first_day}') AS opens",
+        f"least({closing_day}, {day_after}) AS closes",
+        "if(promised_delivery < closes, 1, 0) AS overdue",
+    )
+
+    measures = ("open_shipments", "open_units", "overdue_shipments")
+    changes = f"""stack(3,
+        opens, 1, units_shipped, 0,
+        greatest(promised_delivery, opens), 0, 0L, overdue,
+        closes, -1, -units_shipped, -overdue
+    ) AS (day, {listed(measures)})"""
     daily = (
-        spells.select(*pair, F.inline(changes))
-        .where(F.col("day") <= last_day)
+        spells.where("opens < closes")
+        .selectExpr(*pair, changes)
+        .where(f"day < {day_after}")
         .groupBy(*pair, "day")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*named(**{name: f"sum({name})" for name in measures}))
     )
 
-    calendar = Window.partitionBy(*pair).orderBy("day")
-    unchanged_until = F.coalesce(F.date_sub(F.lead("day").over(calendar), 1), F.lit(last_day))
-    levels = daily.withColumns(
-        {"until": unchanged_until, **{name: F.sum(name).over(calendar) for name in measures}}
+    calendar = f"OVER (PARTITION BY {listed(pair)} ORDER BY day)"
+    levels = daily.selectExpr(
+        *pair,
+        "day",
+        f"lead(day, 1, {day_after}) {calendar} - 1 AS unchanged_until",
+        *(f"sum({name}) {calendar} AS {name}" for name in measures),
+    )
+    return levels.where("open_shipments > 0").selectExpr(
+        "explode(sequence(day, unchanged_until)) AS backlog_date", *pair, *measures
     )
-    days = F.explode(F.sequence("day", "until")).alias("backlog_date")
-    return levels.where(F.col("open_shipments") > 0).select(days, *pair, *measures)
 
 
 def order_clusters(scans: DataFrame) -> DataFrame:
     """Group the shipments that are tied together, directly or not, by the orders they share."""
-    links = stage(scans.select(*cleaned(SHIPPING.key)).dropna().distinct())
+    links = stage(scans.where(known(*SHIPPING.key)).selectExpr(*cleaned(SHIPPING.key)).distinct())
     # Tying an order's shipments to the least of them takes one edge each, not one for each pair.
-    orders = stage(
-        links.groupBy("order_id").agg(
-            F.min("shipment_id").alias("anchor"), (F.count("*") > 1).alias("is_split")
-        )
-    )
-    edges = links.join(orders.where("is_split"), "order_id").where("shipment_id != anchor")
-    labels = connected_components(edges.select("shipment_id", "anchor").toDF("a", "b"))
+    anchors = named(anchor="min(shipment_id)", is_split="count(*) > 1")
+    orders = stage(links.groupBy("order_id").agg(*anchors))
+    ties = links.join(orders.where("is_split"), "order_id").where("shipment_id != anchor")
+    edges = ties.selectExpr("shipment_id AS a", "anchor AS b")
 
     # Each order is counted once, at its anchor.
-    mentions = links.select(F.col("shipment_id").alias("node"), F.lit(0).alias("orders")).union(
-        orders.select("anchor", F.lit(1))
+    mentions = links.selectExpr("shipment_id AS node", "0 AS orders").union(
+        orders.selectExpr("anchor", "1")
     )
-    members = stage(
-        mentions.groupBy("node")
-        .agg(F.sum("orders").alias("orders"))
-        .join(labels, "node", "left")
-        .withColumn("label", F.coalesce("label", "node"))
+    order_counts = mentions.groupBy("node").agg(*named(orders="sum(orders)"))
+    labels, shipments = side_by_side(
+        scans.sparkSession, [partial(connected_components, edges), partial(stage, order_counts)]
     )
-    clusters = stage(
-        members.groupBy("label").agg(
-            F.min("node").alias("cluster_id"),
-            F.count("*").alias("cluster_shipments"),
-            F.sum("orders").alias("cluster_orders"),
-        )
+
+    members = shipments.join(labels, "node", "left").selectExpr(
+        "node AS shipment_id", "orders", "coalesce(label, node) AS label"
     )
-    return members.join(clusters, "label").select(
-        F.col("node").alias("shipment_id"), "cluster_id", "cluster_shipments", "cluster_orders"
+    figures = named(
+        cluster_id="min(shipment_id)", cluster_shipments="count(*)", cluster_orders="sum(orders)"
+    )
+    clusters = stage(members.groupBy("label").agg(*figures).where("cluster_shipments > 1"))
+    return members.join(clusters, "label", "left").selectExpr(
+        "shipment_id",
+        "coalesce(cluster_id, shipment_id) AS cluster_id",
+        "coalesce(cluster_shipments, 1) AS cluster_shipments",
+        "coalesce(cluster_orders, orders) AS cluster_orders",
     )

@@ -1,9 +1,9 @@
 """Estimates from fixed-size, mergeable sketches, where exact answers would shuffle every row."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.functions.dates import days_between, week_start
+from dockside.functions.expressions import known, listed, named
 from dockside.functions.text import clean, cleaned
 
 _PERCENTILES = (50, 95, 99)
@@ -15,23 +15,25 @@ def customer_reach(scans: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
     Totals are merged from the weekly theta sketches. A count is exact up to the sketch's size;
     beyond that, the default size has a standard error of 0.8%.
     """
-    counted = {"approx_customers": "customer_id", "approx_orders": "order_id"}
-    # Sketches skip empty text, which is an id like any other here, so they are given hashes.
-    hashes = {name: F.when(F.isnotnull(c), F.xxhash64(clean(c))) for name, c in counted.items()}
+
+    def sketch(column: str) -> str:
+        # Sketches skip empty text, which is an id like any other here.
+        return f"theta_sketch_agg('#' || {clean(column)}, {log2_sketch_size})"
+
+    def estimate(sketches: str) -> str:
+        return f"theta_sketch_estimate(theta_union_agg({sketches}, {log2_sketch_size}))"
+
     weekly = (
-        scans.where("ship_date IS NOT NULL AND carrier_id IS NOT NULL")
-        .groupBy(week_start("ship_date").alias("week_start"), *cleaned(["carrier_id"]))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.theta_sketch_agg(h, log2_sketch_size).alias(name) for name, h in hashes.items()),
-        )
+        scans.where(known("ship_date", "carrier_id"))
+        .groupBy(*named(week_start=week_start("ship_date"), carrier_id=clean("carrier_id")))
+        .agg(*named(scans="count(*)", customers=sketch("customer_id"), orders=sketch("order_id")))
     )
     return weekly.cube("week_start", "carrier_id").agg(
-        F.sum("row_count").alias("row_count"),
-        *(
-            F.theta_sketch_estimate(F.theta_union_agg(name, log2_sketch_size)).alias(name)
-            for name in counted
-        ),
+        *named(
+            row_count="sum(scans)",
+            approx_customers=estimate("customers"),
+            approx_orders=estimate("orders"),
+        )
     )
 
 
@@ -41,22 +43,23 @@ def carrier_quantiles(shipments: DataFrame, accuracy: int = 2_000) -> DataFrame:
     Each estimate is one of the group's values, at most 1 / `accuracy` of its rows off in rank.
     """
     key = ("carrier_id", "service_level_normalized")
-    measures = {"transit": days_between("ship_date", "actual_delivery"), "cost": F.col("shipping_cost")}
-    fractions = [percentile / 100 for percentile in _PERCENTILES]
-    groups = (
-        shipments.where("is_delivered AND ship_date <= actual_delivery AND shipping_cost > 0")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("shipments"),
-            *(F.percentile_approx(v, fractions, accuracy).alias(n) for n, v in measures.items()),
-        )
-    )
+    measures = {"transit": days_between("ship_date", "actual_delivery"), "cost": "shipping_cost"}
+    fractions = listed(str(percentile / 100) for percentile in _PERCENTILES)
+    quantiles = {
+        name: f"percentile_approx({value}, array({fractions}), {accuracy})"
+        for name, value in measures.items()
+    }
     estimates = (
-        F.col(name)[index].alias(f"{name}_p{percentile}")
+        f"{name}[{index}] AS {name}_p{percentile}"
         for name in measures
         for index, percentile in enumerate(_PERCENTILES)
     )
-    return groups.select(*key, "shipments", *estimates)
+    return (
+        shipments.where("is_delivered AND ship_date <= actual_delivery AND shipping_cost > 0")
+        .groupBy(*key)
+        .agg(*named(shipments="count(*)", **quantiles))
+        .selectExpr(*key, "shipments", *estimates)
+    )
 
 
 def heavy_products(scans: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -67,13 +70,13 @@ def heavy_products(scans: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     cutoff = 0.75 * min_share
     most_listed, tracked = int(1 / cutoff) + 1, int(40 / min_share)
-    top = F.call_function("approx_top_k", F.col("sku_id"), F.lit(2 * most_listed), F.lit(tracked))
+    top = f"approx_top_k(sku_id, {2 * most_listed}, {tracked})"
     return (
-        scans.select(*cleaned(["warehouse_id", "sku_id"]))
-        .dropna()
+        scans.where(known("warehouse_id", "sku_id"))
+        .selectExpr(*cleaned(["warehouse_id", "sku_id"]))
         .groupBy("warehouse_id")
-        .agg(F.count("*").alias("warehouse_rows"), top.alias("top"))
-        .select("warehouse_id", "warehouse_rows", F.inline("top").alias("sku_id", "approx_rows"))
-        .where(F.col("approx_rows") >= F.col("warehouse_rows") * cutoff)
-        .select("warehouse_id", "sku_id", "warehouse_rows", "approx_rows")
+        .agg(*named(warehouse_rows="count(*)", top=top))
+        .selectExpr("warehouse_id", "warehouse_rows", "inline(top) AS (sku_id, approx_rows)")
+        .where(f"approx_rows >= warehouse_rows * {cutoff}")
+        .selectExpr("warehouse_id", "sku_id", "warehouse_rows", "approx_rows")
     )

@@ -1,13 +1,17 @@
-"""Spark session set-up, and running independent jobs on one session at the same time."""
+"""Spark session set-up, and keeping one session busy with several jobs at the same time."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 # Results depend on none of these. Cluster size, memory and spark.checkpoint.dir are the
 # deployment's to set.
@@ -16,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,13 +34,52 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings inside the block, and put them back after it."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once and return their results in order.
 
     Every job runs to its end, even if another fails; the first failure is then raised.
     """
     if len(jobs) < 2:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        futures = [_submit(threads, spark, job) for job in jobs]
     return [future.result() for future in futures]
+
+
+def map_ahead(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[Result]:
+    """Like `map`, but the next item is being worked on while the caller uses a result.
+
+    Items are still worked on one at a time and in order, so `work` may write to a table.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        previous = None
+        for item in items:
+            upcoming = _submit(thread, spark, partial(work, item))
+            if previous:
+                yield previous.result()
+            previous = upcoming
+        if previous:
+            yield previous.result()
+
+
+def _submit(threads: Executor, spark: SparkSession, job: Callable[[], Result]) -> Future[Result]:
+    # The job keeps the caller's Spark job group and staging scope.
+    return threads.submit(copy_context().run, inheritable_thread_target(spark)(job))

@@ -20,7 +20,7 @@ class Settings:
         warn_after_hours: age of the last load above which a source is late.
         error_after_hours: age of the last load above which a source is too old.
         partition_grain: "day", "week" or "month"; the span of one partition of a model table.
-            Choose "day" once a day's rows fill several files.
+            With "auto", a full build chooses days if it reads a gigabyte or more, or else months.
     """
 
     horizon_days: int = 90
@@ -33,7 +33,7 @@ class Settings:
     max_null_rate: float = 0.05
     warn_after_hours: int = 14
     error_after_hours: int = 26
-    partition_grain: str = "week"
+    partition_grain: str = "auto"
 
 
 DEFAULTS = Settings()

@@ -1,14 +1,18 @@
 """Restoring a landing zone from its archive, a table with one row per line of each file."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import DATE, INTEGER, TEXT, Feed, schema_of
 from dockside.sources.landing import PARTS_FOLDER_PREFIX, LandingZone
-from dockside.sources.scratch import scratch_folder
+from dockside.sources.scratch import NO_SUCCESS_MARKER, scratch_folder
 
 ARCHIVE_SCHEMA = schema_of(file_id=INTEGER, folder_date=DATE, line_no=INTEGER, line=TEXT)
 
+# Where a restored `source_file` lay in the archive. The date is null in the base folder.
+_FOLDER = "substring_index(substring_index(source_file, '/', -2), '/', 1)"
+FOLDER_DATE = f"try_cast({_FOLDER} AS date) AS folder_date"
+FILE_ID = f"bigint(substring_index(source_file, '{PARTS_FOLDER_PREFIX}', -1)) AS file_id"
+
 
 def restore_landing_zone(archive: DataFrame, feed: Feed) -> LandingZone:
     """Write the archived lines out as files, in dated folders and a base folder in scratch space.
@@ -17,14 +21,14 @@ def restore_landing_zone(archive: DataFrame, feed: Feed) -> LandingZone:
     """
     root = scratch_folder(archive.sparkSession, "landing")
     written, base = root / "written", root / feed.name
-    folder = F.coalesce(F.col("folder_date").cast("string"), F.lit("base"))
     order = ("folder", "file_id", "line_no")
     (
-        archive.withColumn("folder", folder)
+        archive.selectExpr("coalesce(string(folder_date), 'base') AS folder", "*")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("folder", "file_id", "line")
-        .write.partitionBy("folder", "file_id")
+        .selectExpr("folder", "file_id", "line")
+        .write.options(**NO_SUCCESS_MARKER)
+        .partitionBy("folder", "file_id")
         .text(written.path)
     )
 
@@ -32,17 +36,5 @@ def restore_landing_zone(archive: DataFrame, feed: Feed) -> LandingZone:
     undated.make_folder()
     undated.move_to(base)
     for name in written.names():
-        if name.startswith("folder="):
-            (written / name).move_to(base / name.removeprefix("folder="))
+        (written / name).move_to(base / name.removeprefix("folder="))
     return LandingZone(base, feed)
-
-
-def archived_folder_date() -> Column:
-    """The `folder_date` of a restored `source_file`; null in the base folder."""
-    dated = rf"/(\d{{4}}-\d\d-\d\d)/{PARTS_FOLDER_PREFIX}[^/]+$"
-    return F.regexp_extract("source_file", dated, 1).try_cast("date").alias("folder_date")
-
-
-def archived_file_id() -> Column:
-    """The `file_id` of a restored `source_file`."""
-    return F.substring_index("source_file", PARTS_FOLDER_PREFIX, -1).cast("long").alias("file_id")

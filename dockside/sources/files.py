@@ -1,8 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
-from collections.abc import Iterable
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -11,8 +12,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -59,8 +58,16 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def _entries(self) -> Iterable:
-        return self._fs.listStatus(self._path) if self.exists() else []
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _entries(self) -> list[JavaObject]:
+        return list(self._fs.listStatus(self._path)) if self.exists() else []
 
 
 class OwnFolder(Location):
@@ -77,3 +84,9 @@ class OwnFolder(Location):
         """Remove the folder now rather than when the application ends."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame reads, from Spark's file listing. It runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockside.feeds import Feed
+from dockside.functions.expressions import named, quoted
 from dockside.sources.files import Location
 from dockside.sources.parsing import csv_fields, parse_lines
 from dockside.sources.scratch import stage
@@ -60,10 +60,8 @@ class LandingZone:
             paths = [f"{self.base}/{day}" for day in self.folder_dates()] + self.undated_paths()
         literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
         text = self.base.spark.read.option("recursiveFileLookup", True).schema("value string")
-        place = F.struct(
-            "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
-        )
-        return _as_lines(text.text(literal_paths), place=place)
+        place = "_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()"
+        return _as_lines(text.text(literal_paths), f"struct({place}) AS place")
 
     def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The non-blank lines of every file under the base folder, as they land."""
@@ -73,25 +71,6 @@ class LandingZone:
         return _as_lines(text.text(self.base.path))
 
 
-def _as_lines(text: DataFrame, **more: Column) -> DataFrame:
-    whole_file = F.regexp_replace("_metadata.file_path", rf"(/{PARTS_FOLDER_PREFIX}[^/]+)/[^/]+$", "$1")
-    return text.where(F.trim("value") != "").select(
-        whole_file.alias("source_file"),
-        F.col("value").alias("line"),
-        *(column.alias(name) for name, column in more.items()),
-    )
-
-
-def csv_headers(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Each CSV file's first line: `source_file`, `header`, its `names`, and `is_wrong`."""
-    return (
-        lines.groupBy("source_file")
-        .agg(F.min_by("line", "place").alias("header"))
-        .withColumn("names", csv_fields("header"))
-        .withColumn("is_wrong", F.col("names") != F.lit(feed.fields))
-    )
-
-
 class Scanned(NamedTuple):
     """Every data line of some files, in one of two places. A file's own header is in neither.
 
@@ -105,30 +84,56 @@ class Scanned(NamedTuple):
     rejected: DataFrame
 
 
-def split_lines(parsed: DataFrame, headers: DataFrame | None = None) -> Scanned:
-    """Divide parsed lines into records and rejected lines. CSV files need their `headers`."""
-    if headers is None:
-        trusted = parsed
-        rejected = parsed.where(F.isnull("record")).withColumn("is_wrong", F.lit(False))
-    else:
-        judged = parsed.join(headers, "source_file")
-        trusted = judged.where(~F.col("is_wrong"))
-        unusable = judged.where(F.col("is_wrong") | F.isnull("record"))
-        columns, reads_as_header = ("source_file", "line", "is_wrong"), F.expr("line = header")
-        # Of the lines that read like their file's header, one is the header; the rest repeat it.
-        own_headers = headers.select("source_file", "header", "is_wrong")
-        repeats = unusable.where(reads_as_header).select(*columns).exceptAll(own_headers)
-        rejected = unusable.where(~reads_as_header).select(*columns).union(repeats)
-
-    reason = F.when(F.col("is_wrong"), "WRONG_HEADER").otherwise("MALFORMED")
-    return Scanned(
-        trusted.where(F.isnotnull("record")).select("source_file", "record.*"),
-        rejected.select("source_file", "line", reason.alias("reason")),
-    )
-
-
 def scan(zone: LandingZone) -> Scanned:
     """All records and all rejected lines of a landing zone."""
     lines, feed = zone.read_lines(), zone.feed
-    headers = stage(csv_headers(lines, feed)) if feed.file_format == "csv" else None
-    return split_lines(parse_lines(lines.drop("place"), feed), headers)
+    parsed = parse_lines(lines.drop("place"), feed)
+    if not feed.has_header:
+        return Scanned(well_formed(parsed), rejected_lines(parsed))
+    headers = stage(csv_headers(lines, feed))
+    trusted = parsed.join(headers.where("is_wrong"), "source_file", "left_anti")
+    return Scanned(well_formed(trusted), rejected_lines(parsed, headers))
+
+
+def csv_headers(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each CSV file's first line: `source_file`, `header`, its `names`, and `is_wrong`."""
+    return (
+        lines.groupBy("source_file")
+        .agg(*named(header="min_by(line, place)"))
+        .selectExpr("*", f"{csv_fields('header')} AS names")
+        .selectExpr("*", f"names != array({quoted(*feed.fields)}) AS is_wrong")
+    )
+
+
+def parse_for_loading(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Parse lines, and keep the text of only those that are bound for the quarantine."""
+    parsed = parse_lines(lines.drop("place"), feed)
+    return parsed.selectExpr("source_file", "if(record IS NULL, line, NULL) AS line", "record")
+
+
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The `source_file` and typed fields of each parsed line that gave a record."""
+    return parsed.where("record IS NOT NULL").selectExpr("source_file", "record.*")
+
+
+def rejected_lines(parsed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The parsed lines that can't be loaded, with the `reason`. CSV files need their `headers`."""
+    if headers is None:
+        malformed = parsed.where("record IS NULL")
+        return malformed.selectExpr("source_file", "line", "'MALFORMED' AS reason")
+
+    unusable = parsed.join(headers, "source_file").where("is_wrong OR record IS NULL")
+    columns = ("source_file", "line", "if(is_wrong, 'WRONG_HEADER', 'MALFORMED') AS reason")
+    # Of the lines that read like their file's header, one is the header; the rest repeat it.
+    own_headers = headers.withColumnRenamed("header", "line").selectExpr(*columns)
+    repeats = unusable.where("line = header").selectExpr(*columns).exceptAll(own_headers)
+    return unusable.where("line != header").selectExpr(*columns).union(repeats)
+
+
+def _as_lines(text: DataFrame, *more: str) -> DataFrame:
+    path = "_metadata.file_path"
+    is_part = f"startswith(substring_index({path}, '/', -2), '{PARTS_FOLDER_PREFIX}')"
+    parent = f"left({path}, length({path}) - length(substring_index({path}, '/', -1)) - 1)"
+    return text.where("trim(value) != ''").selectExpr(
+        f"if({is_part}, {parent}, {path}) AS source_file", "value AS line", *more
+    )

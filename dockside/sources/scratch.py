@@ -3,24 +3,19 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from dockside.functions.expressions import named
 from dockside.sources.files import OwnFolder
 
-_staged_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged", default=None)
+# Writer options for folders that are only read once the write has returned.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.gettempdir()
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -37,20 +32,37 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    if (staged := _staged_in_scope.get()) is not None:
-        staged.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stage_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage `rows`, and work out some aggregates over them in the same pass."""
+    observation = Observation()
+    return stage(rows.observe(observation, *named(**aggregates))), observation.get
+
+
 @contextmanager
-def staging_scope() -> Iterator[None]:
-    """Free what `stage` writes inside the block. For jobs whose results end up in a table."""
-    staged: list[OwnFolder] = []
-    token = _staged_in_scope.set(staged)
-    try:
-        yield
-    finally:
-        _staged_in_scope.reset(token)
-        for folder in staged:
-            folder.remove()
+def staging_scope() -> Iterator[ExitStack]:
+    """Free what `stage` writes inside the block. For jobs whose results end up in a table.
+
+    To hand staged rows on, call `pop_all` on the scope, and close what it returns after their use.
+    """
+    with ExitStack() as scope:
+        token = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(token)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()

@@ -13,172 +13,76 @@ showing the table as it was when it was read.
 
 import json
 import uuid
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from dockside.functions.dates import day_of, days_before
 from dockside.operators.joins import matching
-from dockside.sources.files import Location
+from dockside.sources.files import Location, input_bytes
+from dockside.sources.layout import Layout
+from dockside.sources.scratch import NO_SUCCESS_MARKER
+from dockside.sources.source import Source, empty_frame
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_GRAINS = ("day", "week", "month")
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame with these columns and no rows."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+# Rows that come from less input than this would make only tiny files in daily partitions.
+LARGE_INPUT_BYTES = 2**30
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How a table is partitioned: by a date or number as it is, or by its day, week or month."""
-
-    column: str
-    grain: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.grain not in (None, *_GRAINS):
-            raise ValueError(f"partition grain must be one of {_GRAINS}: {self.grain!r}")
-
-    @property
-    def folder_column(self) -> str:
-        """The column that names the partition folders."""
-        return "_period" if self.grain else self.column
-
-    def partition_value(self, rows: DataFrame) -> Column:
-        """Each row's partition."""
-        day = day_of(rows, self.column)
-        return day if self.grain in (None, "day") else F.trunc(day, self.grain)
-
-    def period_start(self, day: date) -> date:
-        """The first day of the partition that holds `day`."""
-        if self.grain == "week":
-            return days_before(day, day.weekday())
-        return day.replace(day=1) if self.grain == "month" else day
-
-
-class Source(ABC):
-    """Rows that a job reads whole, from a date on, or by key."""
-
-    @property
-    def version(self) -> int | None:
-        """A number that rises whenever the rows change; None if that can't be told."""
-        return None
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """All rows."""
-
-    def since(self, column: str, day: date) -> DataFrame:
-        """The rows whose date in `column` is `day` or later."""
-        return self.read().where(F.col(column) >= day)
-
-    def lookup(self, keys: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
-        """The rows that equal a row of `keys` in its columns, once their `ids` are cleaned."""
-        return matching(self.read(), keys, ids)
-
-
-class FrameSource(Source):
-    """Any DataFrame, offered as a source."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
-
-    def read(self) -> DataFrame:
-        return self._rows
-
-
-@dataclass(frozen=True)
-class _Commit:
+class Snapshot(Source):
+    """A table as one finished write left it.
+
+    Attributes:
+        location: the table's folder.
+        version: how many writes have finished.
+        schema: the columns.
+        layout: how the rows are partitioned.
+        writes: for each partition, the write that last changed it.
+        notes: what jobs have recorded about their progress since the last full write.
+        dropped_columns: former columns whose values may still lie in the files.
+    """
+
+    location: Location
     version: int
-    schema: dict
-    layout: dict
-    write_of_partition: dict[str, str]
-    dropped_columns: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
-
-
-class Table(Source):
-    """A stored table. `layout` applies to full writes; in between, a table keeps the one it has."""
-
-    def __init__(self, location: Location, layout: Layout | None = None) -> None:
-        self.location = location
-        self._commits = location / "_commits"
-        self._wanted_layout = layout
-        self._last_seen: _Commit | None = None
-
-    def exists(self) -> bool:
-        """Whether a write has ever finished."""
-        return self.version is not None
-
-    @property
-    def version(self) -> int | None:
-        if self._last_seen and not self._commit_file(self._last_seen.version + 1).exists():
-            return self._last_seen.version
-        stems = (name.removesuffix(".json") for name in self._commits.names())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=None)
-
-    @property
-    def layout(self) -> Layout:
-        """How the stored rows are partitioned."""
-        return Layout(**self._head().layout)
-
-    @property
-    def notes(self) -> dict:
-        """What jobs have recorded about their progress since the last full write."""
-        return self._head().notes if self.exists() else {}
-
-    def partition_writes(self) -> dict[str, str]:
-        """For each stored partition, the write that last changed it."""
-        return self._head().write_of_partition
-
-    def partitions(self, since: date | None = None) -> set[str]:
-        """The stored partitions; with `since`, those that can hold that date or a later one."""
-        stored = set(self.partition_writes())
-        if since is None:
-            return stored
-        first = self.layout.period_start(since).isoformat()
-        # Years after 9999 are written with a plus sign, which sorts before the digits.
-        return {name for name in stored - {_NULL_PARTITION} if name >= first or name[0] == "+"}
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong in. Their number is bounded by the calendar."""
-        values = rows.select(self.layout.partition_value(rows).alias("value")).distinct()
-        names = values.select(F.col("value").cast("string")).collect()
-        return {name or _NULL_PARTITION for (name,) in names}
-
-    def locate(self, keys: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
-        """The layout column's values in the rows with these keys. Reads key columns at most."""
-        column = self.layout.column
-        return (keys if column in keys.columns else matching(self.read(), keys, ids)).select(column)
+    schema: StructType
+    layout: Layout
+    writes: Mapping[str, str]
+    notes: Mapping[str, Any]
+    dropped_columns: Sequence[str] = ()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
-        head, spark = self._head(), self.location.spark
-        schema, layout = StructType.fromJson(head.schema), Layout(**head.layout)
-        columns = schema.fieldNames()
-        folders = [
-            f"{self.location}/{write}/{layout.folder_column}={name}"
-            for name, write in head.write_of_partition.items()
-            if partitions is None or name in partitions
-        ]
+        folders = [self._folder(p) for p in self.writes if partitions is None or p in partitions]
         if not folders:
-            return empty_frame(spark, schema)
-        reader = spark.read.schema(schema.add("_write", StringType()))
-        return reader.option("basePath", self.location.path).parquet(*folders).select(*columns)
+            return empty_frame(self.location.spark, self.schema)
+        with_write = StructType([*self.schema, StructField("_write", StringType())])
+        reader = self.location.spark.read.schema(with_write).option("basePath", self.location.path)
+        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def since(self, column: str, day: date) -> DataFrame:
         partitions = self.partitions(since=day) if column == self.layout.column else None
-        return self.read(partitions).where(F.col(column) >= day)
+        return self.read(partitions).where(f"{column} >= DATE'{day}'")
 
-    def lookup(self, keys: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
-        return matching(self.read(self.partitions_of(self.locate(keys, ids))), keys, ids)
+    def lookup(self, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
+        return matching(self.read(self.layout.partitions_of(self.locate(keys, ids))), keys, ids)
+
+    def locate(self, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
+        """The layout column's values in the rows with these keys. Reads key columns at most."""
+        column = self.layout.column
+        holders = keys if column in keys.columns else matching(self.read(), keys, ids)
+        return holders.selectExpr(column)
+
+    def partitions(self, since: date | None = None) -> set[str]:
+        """The stored partitions; with `since`, those that can hold that date or a later one."""
+        return {name for name in self.writes if since is None or self.layout.reaches(name, since)}
+
+    def partitions_changed_in(self, later: "Snapshot") -> set[str]:
+        """The partitions that a later snapshot has rewritten or no longer has."""
+        return {name for name, _ in self.writes.items() - later.writes.items()}
 
     def files_fit(self, schema: StructType) -> bool:
         """Whether the stored files read correctly under a new column list.
@@ -186,78 +90,119 @@ class Table(Source):
         They do if columns only come and go. They don't if a column changes its type, or if a
         dropped column returns, since old files still hold its former values.
         """
-        head = self._head()
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(head.schema)}
+        stored = {f.name: f.dataType.simpleString() for f in self.schema}
         wanted = {f.name: f.dataType.simpleString() for f in schema}
         retyped = any(stored.get(name, kind) != kind for name, kind in wanted.items())
-        return not retyped and wanted.keys().isdisjoint(head.dropped_columns)
+        return not retyped and wanted.keys().isdisjoint(self.dropped_columns)
+
+    def stale_folders(self) -> list[str]:
+        """Folders of replaced partitions and unfinished writes, for a retention job to remove."""
+        writes = (self.location / n for n in self.location.names() if n.startswith("_write="))
+        present = {f"{write}/{name}" for write in writes for name in write.names()}
+        return sorted(present - set(map(self._folder, self.writes)))
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.location}/{self.writes[partition]}/{self.layout.folder_column}={partition}"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table.
+
+    Attributes:
+        location: its folder.
+        layout: how a full write partitions it. In between, it keeps the layout that it has.
+        notes: what each write through this object records along with its rows.
+    """
+
+    location: Location
+    layout: Layout | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    def noting(self, **notes: Any) -> "Table":
+        """The same table, with a job's progress to record in the same step as its next write."""
+        return replace(self, notes={**self.notes, **notes})
+
+    def snapshot(self) -> Snapshot | None:
+        """The table as it is now; None if no write has finished yet."""
+        stems = (name.removesuffix(".json") for name in (self.location / "_commits").names())
+        if not (version := max(map(int, filter(str.isdigit, stems)), default=0)):
+            return None
+        commit = json.loads(self._commit_file(version).read_text())
+        schema, layout = StructType.fromJson(commit.pop("schema")), Layout(**commit.pop("layout"))
+        return Snapshot(self.location, version, schema, layout, **commit)
+
+    def current(self) -> Snapshot:
+        """The table as it is now, which must exist."""
+        if not (snapshot := self.snapshot()):
+            raise FileNotFoundError(f"no table at {self.location}")
+        return snapshot
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.current().read()
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> Snapshot:
         """Create the table, or replace all of its rows and columns."""
-        layout = self._wanted_layout or self.layout
-        version = (self.version or 0) + 1
-        written = self._write(rows, layout)
-        self._publish(_Commit(version, rows.schema.jsonValue(), asdict(layout), written))
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Put `rows` in place of these partitions, and give the table their column list."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        head = self._head()
-        kept = {p: write for p, write in head.write_of_partition.items() if p not in partitions}
-        written = self._write(rows, Layout(**head.layout)) if partitions else {}
+        layout, is_large = self.layout or self.current().layout, _is_large(rows)
+        if layout.grain == "auto":
+            layout = replace(layout, grain="day" if is_large else "month")
+        version = before.version + 1 if (before := self.snapshot()) else 1
+        writes = self._write(rows, layout, rebalance=is_large or layout.grain != "month")
+        after = Snapshot(self.location, version, rows.schema, layout, writes, self.notes)
+        return self._publish(after)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], based_on: Snapshot | None = None
+    ) -> Snapshot:
+        """Put `rows` in place of these partitions, and give the table their column list.
+
+        Raises:
+            FileExistsError: if another write has finished since the snapshot `based_on`.
+        """
+        if not (before := based_on or self.snapshot()):
+            return self.overwrite(rows)
+        kept = {name: write for name, write in before.writes.items() if name not in partitions}
+        written = self._write(rows, before.layout, _is_large(rows)) if partitions else {}
         if strays := sorted(written.keys() - set(partitions)):
             raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
-        known = {*head.dropped_columns, *StructType.fromJson(head.schema).fieldNames()}
-        self._publish(
-            replace(
-                head,
-                version=head.version + 1,
-                schema=rows.schema.jsonValue(),
-                write_of_partition=kept | written,
-                dropped_columns=sorted(known - set(rows.columns)) if kept else [],
-            )
+        in_kept_files = {*before.dropped_columns, *before.schema.names} if kept else set()
+        after = replace(
+            before,
+            version=before.version + 1,
+            schema=rows.schema,
+            writes=kept | written,
+            notes={**before.notes, **self.notes},
+            dropped_columns=sorted(in_kept_files - set(rows.columns)),
         )
+        return self._publish(after)
 
-    def annotate(self, **notes: object) -> None:
-        """Record a job's progress with the table."""
-        head = self._head()
-        self._publish(replace(head, version=head.version + 1, notes=head.notes | notes))
+    def _write(self, rows: DataFrame, layout: Layout, rebalance: bool) -> dict[str, str]:
+        write, column = f"_write={uuid.uuid4().hex}", layout.folder_column
+        folder = self.location / write
+        placed = rows.withColumn(column, F.expr(layout.partition_value(rows)))
+        if rebalance:
+            # Small partitions get one file each, and large ones are spread over many tasks.
+            placed = placed.hint("rebalance", column)
+        placed.write.options(**NO_SUCCESS_MARKER).parquet(folder.path, partitionBy=column)
+        return {name.partition("=")[2]: write for name in folder.names() if "=" in name}
 
-    def stale_folders(self) -> list[str]:
-        """Folders of replaced partitions and unfinished writes, for a retention job to remove."""
-        head = self._head()
-        column = Layout(**head.layout).folder_column
-        live = {(write, f"{column}={name}") for name, write in head.write_of_partition.items()}
-        return [
-            f"{self.location}/{write}/{entry}"
-            for write in self.location.names()
-            if write.startswith("_write=")
-            for entry in (self.location / write).names()
-            if entry != "_SUCCESS" and (write, entry) not in live
-        ]
-
-    def _head(self) -> _Commit:
-        if (version := self.version) is None:
-            raise FileNotFoundError(f"no table at {self.location}")
-        if not self._last_seen or self._last_seen.version != version:
-            self._last_seen = _Commit(**json.loads(self._commit_file(version).read_text()))
-        return self._last_seen
+    def _publish(self, snapshot: Snapshot) -> Snapshot:
+        commit = {
+            "schema": snapshot.schema.jsonValue(),
+            "layout": asdict(snapshot.layout),
+            "writes": snapshot.writes,
+            "notes": snapshot.notes,
+            "dropped_columns": snapshot.dropped_columns,
+        }
+        draft = self.location / f"_commits/draft-{uuid.uuid4().hex}"
+        draft.create_text(json.dumps(commit))
+        draft.move_to(self._commit_file(snapshot.version))
+        return snapshot
 
     def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:08d}.json"
+        return self.location / f"_commits/{version:08d}.json"
 
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
-        write, column = f"_write={uuid.uuid4().hex}", layout.folder_column
-        folder = self.location / write
-        # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        placed = rows.withColumn(column, layout.partition_value(rows)).hint("rebalance", column)
-        placed.write.partitionBy(column).parquet(folder.path)
-        return {name.partition("=")[2]: write for name in folder.names() if "=" in name}
 
-    def _publish(self, commit: _Commit) -> None:
-        draft = self._commits / f"draft-{uuid.uuid4().hex}"
-        draft.create_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commit_file(commit.version))
-        self._last_seen = commit
+def _is_large(rows: DataFrame) -> bool:
+    return input_bytes(rows) >= LARGE_INPUT_BYTES

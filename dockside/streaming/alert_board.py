@@ -1,53 +1,48 @@
 """A live board of current low-stock alerts."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.feeds import STOCK
-from dockside.functions.stock import NO_ALERT, Position
-from dockside.functions.text import cleaned
-from dockside.models.bronze import STOCK_PRECEDENCE
-from dockside.models.silver_stock import identified
-from dockside.operators.latest import precedence
-from dockside.operators.upsert import replace_keys
+from dockside.functions.stock import NO_ALERT
+from dockside.models.alerts import ALERT_KEY, low_stock_alerts
+from dockside.models.silver_stock import CURRENT_BY, clean_records, current_records
+from dockside.operators.upsert import derive_partitions, upsert_if_newer
 from dockside.sources.table import Table
 from dockside.streaming.job import StreamJob
 
+_FIGURES = ("alert_tier", "units_available", "suggested_reorder_qty", "revenue_at_risk")
+
 
 class AlertBoard(StreamJob):
     """Judges each position by its newest snapshot, from a stream of raw stock records.
 
-    The state is one record per warehouse and product. A position that turns OK leaves the board,
-    but its record stays in the state, so an older snapshot can't bring the alert back.
+    A position that turns OK leaves the board, but its record stays in the state, so an older
+    snapshot can't bring the alert back.
     """
 
-    @cached_property
+    feed = STOCK
+    columns = (*STOCK.fields, "_ingested_at")
+
+    @property
+    def positions(self) -> Table:
+        """The state: the current record of each warehouse and product."""
+        return self._table("positions", "stock_snapshot_date")
+
+    @property
     def board(self) -> Table:
         """One row per position that is CRITICAL, WARNING or WATCH."""
-        return self._table("board", self._by_period("alert_date"))
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        newest = F.max(F.struct(*precedence(["stock_snapshot_date"], STOCK_PRECEDENCE)))
-        position = Position.of_record(F.col("record"))
-        return (
-            identified(stream)
-            .groupBy(*cleaned(STOCK.ids))
-            .agg(newest.alias("record"))
-            .select(
-                *STOCK.ids,
-                F.col("record.stock_snapshot_date").alias("alert_date"),
-                position.tier(self.settings).alias("alert_tier"),
-                position.units_available.alias("units_available"),
-                position.suggested_quantity().alias("suggested_reorder_qty"),
-                position.revenue_at_risk().alias("revenue_at_risk"),
-            )
-        )
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        alerts = changes.where(F.col("alert_tier") != NO_ALERT)
-        replace_keys(self.board, changes.select(*STOCK.ids), alerts)
+        return self._table("board", "alert_date")
 
     def result(self) -> DataFrame:
         return self.board.read()
+
+    def condense(self, changes: DataFrame) -> DataFrame:
+        return current_records(changes)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        positions = upsert_if_newer(self.positions, batch, STOCK.ids, CURRENT_BY)
+        derive_partitions(self.board, positions, self._alerts)
+
+    def _alerts(self, records: DataFrame) -> DataFrame:
+        alerts = low_stock_alerts(clean_records(records), settings=self.settings)
+        return alerts.where(f"alert_tier != '{NO_ALERT}'").selectExpr(*ALERT_KEY, *_FIGURES)

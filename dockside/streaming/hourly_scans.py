@@ -1,15 +1,13 @@
 """Distinct scans per hour, carrier and status, to spot exception bursts and silent carriers."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dockside.feeds import SHIPPING
 from dockside.functions.dates import MICROS_PER_HOUR, micros_between, utc_hour
+from dockside.functions.expressions import named
 from dockside.functions.text import SHIPMENT_STATUSES, cleaned, normalize_code
-from dockside.operators.joins import null_safe_join
 from dockside.operators.upsert import upsert
-from dockside.sources.table import Layout, Table
+from dockside.sources.table import Table
 from dockside.streaming.job import StreamJob
 
 # A scan is plausible from this many hours before its load until this many after.
@@ -22,55 +20,50 @@ _KEY = ("hour_start", "carrier_id", "shipment_status_normalized")
 class HourlyScans(StreamJob):
     """Counts each plausible scan once, from a stream of raw scans in load order.
 
-    The state remembers a scan only as long as a plausible repeat of it can still arrive.
+    Spark's state remembers a scan only as long as a plausible repeat of it can still arrive.
     """
 
-    @cached_property
+    feed = SHIPPING
+    columns = ("shipment_id", "carrier_id", "shipment_status", "event_timestamp", "_ingested_at")
+
+    @property
     def counts(self) -> Table:
-        """Scans per hour, carrier and status, with the last batch that added to them."""
-        return self._table("counts", Layout("hour_start", "month"))
+        """Scans per hour, carrier and status. It notes the last batch that added to them."""
+        return self._table("counts", "hour_start")
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
 
     def changes(self, stream: DataFrame) -> DataFrame:
         delay = micros_between("event_timestamp", "_ingested_at")
-        is_plausible = delay.between(
-            -MAX_HOURS_EARLY * MICROS_PER_HOUR, MAX_HOURS_LATE * MICROS_PER_HOUR
-        )
-        scans = stream.where(F.isnotnull("shipment_id") & is_plausible).select(
+        least, most = -MAX_HOURS_EARLY * MICROS_PER_HOUR, MAX_HOURS_LATE * MICROS_PER_HOUR
+        plausible = stream.where(f"shipment_id IS NOT NULL AND {delay} BETWEEN {least} AND {most}")
+        scans = plausible.selectExpr(
             *cleaned(["shipment_id", "carrier_id"]),
             "event_timestamp",
-            normalize_code("shipment_status", SHIPMENT_STATUSES).alias("shipment_status_normalized"),
+            f"{normalize_code('shipment_status', SHIPMENT_STATUSES)} AS shipment_status_normalized",
         )
         # An early clock pushes the watermark ahead, so it must trail by both allowances.
-        watermarked = scans.withWatermark(
-            "event_timestamp", f"{MAX_HOURS_LATE + MAX_HOURS_EARLY + 1} hours"
-        )
+        trail = f"{MAX_HOURS_LATE + MAX_HOURS_EARLY + 1} hours"
         # Unlike dropDuplicates, an aggregation merges copies before the shuffle. The current time
         # is fixed for each micro-batch, so a scan is new if it has been seen at one time only.
-        sightings = (
-            watermarked.withColumn("seen_at", F.current_timestamp())
+        return (
+            scans.withWatermark("event_timestamp", trail)
+            .selectExpr("*", "current_timestamp() AS seen_at")
             .groupBy(*scans.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .agg(*named(is_new="min(seen_at) = max(seen_at)"))
+            .where("is_new")
         )
-        new_scans = sightings.where("is_new").withColumn("hour_start", utc_hour("event_timestamp"))
-        return new_scans.select(*_KEY)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        if self.counts.exists() and changes.isEmpty():
-            return
-        added = changes.groupBy(*_KEY).agg(
-            F.count("*").alias("scans"), F.lit(batch_id).cast("long").alias("batch_id")
-        )
-        upsert(self.counts, added, _KEY, combine=_added_once)
+    def condense(self, changes: DataFrame) -> DataFrame:
+        hourly = changes.selectExpr("*", f"{utc_hour('event_timestamp')} AS hour_start")
+        return hourly.groupBy(*_KEY).agg(*named(scans="count(*)"))
 
-    def result(self) -> DataFrame:
-        return self.counts.read().drop("batch_id")
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.counts.snapshot()
+        if not stored or stored.notes["batch_id"] != batch_id:
+            upsert(self.counts.noting(batch_id=batch_id), batch, _KEY, combine=_added_up)
 
 
-def _added_once(stored: DataFrame, added: DataFrame) -> DataFrame:
-    before = stored.select(*_KEY, F.struct("scans", "batch_id").alias("before"))
-    total = (
-        F.when(F.isnull("before"), F.col("scans"))
-        .when(F.col("before.batch_id") == F.col("batch_id"), F.col("before.scans"))
-        .otherwise(F.col("before.scans") + F.col("scans"))
-    )
-    return null_safe_join(added, before, _KEY, "left").withColumn("scans", total).drop("before")
+def _added_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.unionByName(batch).groupBy(*_KEY).agg(*named(scans="sum(scans)"))

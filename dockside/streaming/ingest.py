@@ -1,53 +1,55 @@
 """Continuous ingestion of carrier files."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.feeds import SHIPPING
 from dockside.operators.latest import latest_per_key
-from dockside.operators.upsert import upsert
-from dockside.sources.landing import split_lines
-from dockside.sources.parsing import parse_lines
-from dockside.sources.table import Layout, Table
+from dockside.operators.upsert import upsert_if_newer
+from dockside.session import side_by_side
+from dockside.sources.files import Location
+from dockside.sources.landing import LandingZone, parse_for_loading, rejected_lines, well_formed
+from dockside.sources.layout import Layout
+from dockside.sources.scratch import stage
+from dockside.sources.table import Table
 from dockside.streaming.job import StreamJob
 
 
 class ShippingIngest(StreamJob):
-    """Keeps the newest scan per shipment and order from a stream of landed lines.
+    """Keeps the newest scan per shipment and order, from JSON files as they land.
 
     Files arrive in any order, so a stored scan gives way only to a newer one.
     """
 
-    @cached_property
+    feed = SHIPPING
+    columns = SHIPPING.fields
+
+    @property
     def scans(self) -> Table:
         """One row per shipment and order."""
-        return self._table("scans", self._by_period(SHIPPING.recency))
+        return self._table("scans", SHIPPING.recency)
 
-    @cached_property
+    @property
     def quarantine(self) -> Table:
         """The malformed lines, by the batch that read them."""
-        return self._table("quarantine", Layout("batch_id"))
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        parsed = parse_lines(stream, SHIPPING)
-        return parsed.withColumn("line", F.when(F.isnull("record"), F.col("line")))
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        records, rejected = split_lines(changes)
-        rejected = rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self.quarantine.replace_partitions(rejected, [str(batch_id)])
-        upsert(
-            self.scans,
-            _newest(records.drop("source_file")),
-            SHIPPING.key,
-            combine=lambda stored, batch: _newest(stored.unionByName(batch)),
-        )
+        return Table(self.folder / "tables/quarantine", Layout("batch_id"))
 
     def result(self) -> DataFrame:
         return self.scans.read()
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return parse_for_loading(stream, SHIPPING)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        rejected = rejected_lines(batch).selectExpr("*", f"bigint({batch_id}) AS batch_id")
+        set_aside = partial(self.quarantine.replace_partitions, rejected, [str(batch_id)])
+        side_by_side(self.folder.spark, [set_aside, partial(self._store, well_formed(batch))])
+
+    def _store(self, records: DataFrame) -> None:
+        key, newest_by = SHIPPING.key, [SHIPPING.recency]
+        newest = latest_per_key(records.selectExpr(*self.columns), key, newest_by)
+        upsert_if_newer(self.scans, stage(newest), key, newest_by)
 
-def _newest(scans: DataFrame) -> DataFrame:
-    return latest_per_key(scans, SHIPPING.key, [SHIPPING.recency])
+    def _arrivals(self, inbox: Location, max_files_per_batch: int | None = None) -> DataFrame:
+        return LandingZone(inbox, SHIPPING).stream_lines(max_files_per_batch)

@@ -1,68 +1,100 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from dockside.feeds import Feed
+from dockside.session import session_options
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.files import Location
+from dockside.sources.layout import Layout
 from dockside.sources.scratch import stage, staging_scope
-from dockside.sources.table import Layout, Table, empty_frame
+from dockside.sources.source import empty_frame
+from dockside.sources.table import Table
+
+# No result waits for a watermark, so a batch without input would have nothing to report.
+_STREAM_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming query that merges each micro-batch into the tables under `folder`.
 
-    Progress and state are kept in a checkpoint beside the tables. Spark repeats the last batch
-    after a stop, so merging a batch twice must give the same tables as merging it once.
+    Progress is kept in a checkpoint beside the tables. Spark repeats the last batch after a stop,
+    so merging a batch twice must give the same tables as merging it once.
+
+    State that a watermark bounds is left to Spark's state store. State that must be kept forever,
+    because a row counts however late it is, lies in a partitioned table instead of in memory.
+
+    Attributes:
+        feed: the feed whose rows the job reads.
+        columns: those of the feed's raw columns that it needs.
     """
 
+    feed: ClassVar[Feed]
+    columns: ClassVar[Sequence[str]]
+
     folder: Location
     settings: Settings = DEFAULTS
 
-    @abstractmethod
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. It runs in update mode."""
-
-    @abstractmethod
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of changes to the stored tables."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's output as it is stored now."""
+    def start(
+        self, inbox: Location, every: str | None = None, max_files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume reading the files that arrive under `inbox`.
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as "1 minute", or until all input is read."""
+        The job runs at an interval such as "1 minute", or else until all files have been read.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes(stream)
+        writer = (
+            self.changes(self._arrivals(inbox, max_files_per_batch))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._merge_batch)
             .trigger(**trigger)
-            .start()
         )
+        with session_options(inbox.spark, _STREAM_OPTIONS):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        self.start(stream).awaitTermination()
-
-    def create_tables(self, stream: DataFrame) -> None:
-        """Create empty tables, if no batch has made any yet, so that `result` can be read."""
+    def catch_up(self, inbox: Location) -> None:
+        """Process all that has arrived, then stop. The tables exist even if nothing has."""
+        self.start(inbox).awaitTermination()
         if not (self.folder / "tables").exists():
-            nothing = empty_frame(stream.sparkSession, self.changes(stream).schema)
-            self._merge_batch(nothing, -1)
+            schema = self.changes(self._arrivals(inbox)).schema
+            self._merge_batch(empty_frame(inbox.spark, schema), -1)
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's output as it is stored now."""
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job. It runs in update mode."""
+        return stream
+
+    def condense(self, changes: DataFrame) -> DataFrame:
+        """Reduce one micro-batch of changes to what `merge` needs."""
+        return changes
+
+    @abstractmethod
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one condensed micro-batch to the stored tables."""
+
+    def _arrivals(self, inbox: Location, max_files_per_batch: int | None = None) -> DataFrame:
+        schema = StructType([self.feed.raw_schema[name] for name in self.columns])
+        reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        return reader.parquet(inbox.path)
 
     def _merge_batch(self, changes: DataFrame, batch_id: int) -> None:
         with staging_scope():
-            self.merge(stage(changes, self.folder.spark), batch_id)
+            self.merge(stage(self.condense(changes), self.folder.spark), batch_id)
 
-    def _table(self, name: str, layout: Layout) -> Table:
+    def _table(self, name: str, by_period_of: str) -> Table:
+        layout = Layout(by_period_of, self.settings.partition_grain)
         return Table(self.folder / f"tables/{name}", layout)
-
-    def _by_period(self, column: str) -> Layout:
-        return Layout(column, self.settings.partition_grain)

@@ -1,15 +1,13 @@
 """Next-day delivery rates that follow the scan stream."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from dockside.functions.delivery import is_next_day
-from dockside.models.delivery_rates import RATE_KEY, delivery_rates, is_scorable
-from dockside.models.silver_shipping import silver_shipping
-from dockside.operators.upsert import replace_keys
+from dockside.feeds import SHIPPING
+from dockside.functions.delivery import IS_NEXT_DAY
+from dockside.models.delivery_rates import RATE_KEY, delivery_rates
+from dockside.models.silver_shipping import clean_scans, trusted_scans
+from dockside.operators.upsert import derive_partitions, upsert_if_newer
 from dockside.sources.table import Table
-from dockside.streaming.derived import refresh_derived
 from dockside.streaming.job import StreamJob
 
 _MEASURES = (
@@ -25,32 +23,33 @@ _MEASURES = (
 class LiveRates(StreamJob):
     """Counts each shipment once, by its newest scan, from a stream of raw scans.
 
-    The state is one scan per shipment, with no watermark: a scan counts however late it is. The
-    shipments that count and their rates are partitioned alike, and the rates are worked out anew
-    for each partition that a shipment has entered, changed in or left.
+    The rates are worked out anew for each partition of ship dates that a shipment has entered,
+    changed in or left.
     """
 
-    @cached_property
+    feed = SHIPPING
+    columns = (*SHIPPING.fields, "_ingested_at")
+
+    @property
     def shipments(self) -> Table:
-        """The scorable next-day shipments."""
-        return self._table("shipments", self._by_period("ship_date"))
+        """The state: the newest scan of each shipment."""
+        return self._table("shipments", "ship_date")
 
-    @cached_property
+    @property
     def rates(self) -> Table:
         """One row per ship date, warehouse, carrier and region."""
-        return self._table("rates", self._by_period("ship_date"))
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return silver_shipping(stream)
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        counting = changes.where(is_next_day() & is_scorable())
-        replace_keys(self.shipments, changes.select("shipment_id"), counting)
-        refresh_derived(self.rates, self.shipments, self._scored)
+        return self._table("rates", "ship_date")
 
     def result(self) -> DataFrame:
         return self.rates.read()
 
-    def _scored(self, shipments: DataFrame) -> DataFrame:
-        rates = delivery_rates(shipments, self.settings).select(*RATE_KEY, *_MEASURES)
-        return rates.drop("service_level_normalized")
+    def condense(self, changes: DataFrame) -> DataFrame:
+        return trusted_scans(changes)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        shipments = upsert_if_newer(self.shipments, batch, ["shipment_id"], SHIPPING.trusted_by)
+        derive_partitions(self.rates, shipments, self._scored)
+
+    def _scored(self, scans: DataFrame) -> DataFrame:
+        rates = delivery_rates(clean_scans(scans).where(IS_NEXT_DAY), self.settings)
+        return rates.selectExpr(*RATE_KEY, *_MEASURES).drop("service_level_normalized")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.catalog import Catalog
-from dockside.feeds import SHIPPING, STOCK, Feed
+from dockside.feeds import SHIPPING
 from dockside.sources.scratch import scratch_folder
 from dockside.streaming.alert_board import AlertBoard
 from dockside.streaming.hourly_scans import HourlyScans
@@ -17,28 +17,28 @@ from dockside.streaming.stalls import StallAlarms
 def stream_ingest_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest carrier files as they land, keeping the newest scan per shipment and order."""
     archive = Catalog(spark, data_dir).read(SHIPPING.archive)
-    return replay_files(ShippingIngest(scratch_folder(spark, "stream")), archive, SHIPPING)
+    return replay_files(ShippingIngest(scratch_folder(spark, "stream")), archive)
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of current low-stock alerts as records and corrections stream in."""
-    return _replayed(AlertBoard, Catalog(spark, data_dir), STOCK)
+    return _replayed(AlertBoard, Catalog(spark, data_dir))
 
 
 def stream_ndd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep next-day rates current, withdrawing a shipment's earlier status for its newer one."""
-    return _replayed(LiveRates, Catalog(spark, data_dir), SHIPPING)
+    return _replayed(LiveRates, Catalog(spark, data_dir))
 
 
 def stream_hourly_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct scans per event hour, carrier and status."""
-    return _replayed(HourlyScans, Catalog(spark, data_dir), SHIPPING)
+    return _replayed(HourlyScans, Catalog(spark, data_dir))
 
 
 def stream_stalled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alarm when an unfinished shipment goes silent for over three days."""
-    return _replayed(StallAlarms, Catalog(spark, data_dir), SHIPPING)
+    return _replayed(StallAlarms, Catalog(spark, data_dir))
 
 
-def _replayed(kind: type[StreamJob], catalog: Catalog, feed: Feed) -> DataFrame:
-    return replay_loads(kind(scratch_folder(catalog.spark, "stream")), catalog.feed(feed))
+def _replayed(kind: type[StreamJob], catalog: Catalog) -> DataFrame:
+    return replay_loads(kind(scratch_folder(catalog.spark, "stream")), catalog.feed(kind.feed))

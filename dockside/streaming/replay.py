@@ -1,62 +1,47 @@
 """Feeding stored data to a streaming job in several deliveries, with a stop after each."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from dockside.feeds import Feed
+from dockside.session import map_ahead
 from dockside.sources.archive import restore_landing_zone
-from dockside.sources.files import Location
-from dockside.sources.landing import LandingZone
-from dockside.sources.scratch import scratch_folder
+from dockside.sources.scratch import NO_SUCCESS_MARKER, scratch_folder
 from dockside.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
-def stream_loads(
-    inbox: Location, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files under `inbox`, as they arrive."""
-    reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox.path)
-
-
 def replay_loads(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream a raw table through `job` in load order, and return the job's result.
 
     The period from the first load to the last is cut into equal spans, one for each delivery.
     """
-    folder = scratch_folder(rows.sparkSession, "replay")
-    outbox, inbox = folder / "outbox", folder / "inbox"
-    loaded = F.unix_seconds("_ingested_at")
-    first, last = (second or 0 for second in rows.agg(F.min(loaded), F.max(loaded)).first())
-    delivery = F.floor((loaded - first) * deliveries / (last - first + 1))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.path)
-
-    inbox.make_folder()
-    parcels = [[f"delivery={number}"] for number in range(deliveries)]
-    return _deliver(job, stream_loads(inbox, rows.schema), outbox, inbox, parcels)
+    spark = rows.sparkSession
+    outbox, inbox = scratch_folder(spark, "outbox"), scratch_folder(spark, "inbox")
+    ends = (f"coalesce(unix_micros({end}(_ingested_at)), 0)" for end in ("min", "max"))
+    ((first, last),) = rows.selectExpr(*ends).collect()
+    cuts = [first + (last + 1 - first) * number // deliveries for number in range(deliveries + 1)]
+
+    def pack(span: tuple[int, int]) -> str:
+        start, end = (f"timestamp_micros({cut})" for cut in span)
+        parcel = rows.where(f"_ingested_at >= {start} AND _ingested_at < {end}")
+        name, writer = f"loads-{span[0]}", parcel.selectExpr(*job.columns).write
+        writer.options(**NO_SUCCESS_MARKER).parquet(f"{outbox}/{name}")
+        return name
+
+    for name in map_ahead(spark, pack, pairwise(sorted(set(cuts)))):
+        (outbox / name).move_to(inbox / name)
+        job.catch_up(inbox)
+    return job.result()
 
 
-def replay_files(job: StreamJob, archive: DataFrame, feed: Feed, deliveries: int = DELIVERIES) -> DataFrame:
+def replay_files(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Let a feed's archived files land, out of date order, and return the job's result."""
-    outbox = restore_landing_zone(archive, feed).base
-    inbox = scratch_folder(archive.sparkSession, "replay")
-    names = outbox.names()
-    parcels = [names[number::deliveries] for number in range(deliveries)]
-    return _deliver(job, LandingZone(inbox, feed).stream_lines(), outbox, inbox, parcels)
-
-
-def _deliver(
-    job: StreamJob, stream: DataFrame, outbox: Location, inbox: Location, parcels: list[list[str]]
-) -> DataFrame:
-    waiting = set(outbox.names())
-    for names in parcels:
-        for name in waiting.intersection(names):
+    outbox = restore_landing_zone(archive, job.feed).base
+    inbox, names = scratch_folder(archive.sparkSession, "inbox"), outbox.names()
+    for number in range(deliveries):
+        for name in names[number::deliveries]:
             (outbox / name).move_to(inbox / name)
-        job.catch_up(stream)
-    job.create_tables(stream)
+        job.catch_up(inbox)
     return job.result()

@@ -1,18 +1,19 @@
 """Alarms for unfinished shipments that have gone silent."""
 
 from datetime import date, timedelta
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dockside.feeds import SHIPPING
 from dockside.functions.dates import MICROS_PER_HOUR
-from dockside.functions.text import SHIPMENT_STATUSES, clean, normalize_code
-from dockside.operators.upsert import replace_keys
+from dockside.functions.delivery import HAS_ENDED
+from dockside.functions.expressions import known, named
+from dockside.functions.text import SHIPMENT_STATUSES, cleaned, normalize_code
+from dockside.operators.upsert import derive_partitions, replace_keys
 from dockside.operators.windows import OrderedGroups, next_row
-from dockside.sources.scratch import stage
+from dockside.sources.scratch import stage_measuring
 from dockside.sources.table import Table
-from dockside.streaming.derived import refresh_derived
 from dockside.streaming.job import StreamJob
 
 MAX_SILENT_HOURS = 72
@@ -27,58 +28,65 @@ class StallAlarms(StreamJob):
     rather than as one list per shipment. The clock is the latest load time read so far.
     """
 
-    @cached_property
+    feed = SHIPPING
+    columns = ("shipment_id", "shipment_status", "event_timestamp", "_ingested_at")
+
+    @property
     def scans(self) -> Table:
-        """Each distinct scan, with the time of its shipment's next one."""
-        return self._table("scans", self._by_period("scanned_at"))
+        """The state: each distinct scan, with the time of its shipment's next one."""
+        return self._table("scans", "scanned_at")
 
-    @cached_property
+    @property
     def alarms(self) -> Table:
-        """One row per stall: `shipment_id`, `silent_since` and `resumed_at`."""
-        return self._table("alarms", self._by_period("silent_since"))
+        """One row per stall: `shipment_id`, `silent_since` and `resumed_at`. It notes the clock."""
+        return self._table("alarms", "silent_since")
+
+    def result(self) -> DataFrame:
+        return self.alarms.read()
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        status = normalize_code("shipment_status", SHIPMENT_STATUSES)
-        return stream.select(
-            clean("shipment_id").alias("shipment_id"),
-            F.col("event_timestamp").alias("scanned_at"),
-            status.isin("DELIVERED", "EXCEPTION").alias("is_final"),
-            "_ingested_at",
+        return stream.selectExpr(
+            *cleaned(["shipment_id"]),
+            "event_timestamp AS scanned_at",
+            f"{normalize_code('shipment_status', SHIPMENT_STATUSES)} AS shipment_status_normalized",
+            "unix_micros(_ingested_at) AS loaded",
         )
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        arrived = changes.dropna(subset=list(_SCAN)).select(
-            *_SCAN, "is_final", F.lit(None).cast("timestamp").alias("next_scanned_at")
+    def condense(self, changes: DataFrame) -> DataFrame:
+        figures = named(is_final=f"bool_or({HAS_ENDED})", loaded="max(loaded)")
+        return changes.groupBy(*_SCAN).agg(*figures)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        by_shipment = batch.groupBy("shipment_id").agg(*named(loaded="max(loaded)"))
+        shipments, newest = stage_measuring(by_shipment, loaded="max(loaded)")
+        arrived = batch.where(known(*_SCAN)).selectExpr(
+            *_SCAN, "is_final", "timestamp(NULL) AS next_scanned_at"
         )
-        replace_keys(self.scans, arrived.select("shipment_id").distinct(), arrived, _relinked)
+        scans = replace_keys(self.scans, shipments.drop("loaded"), arrived, _relinked)
 
         # Shipments also stall without any new scan, as the clock moves on.
-        last_clock = self.alarms.notes.get("clock")
-        (latest_load,) = changes.agg(F.max(F.unix_micros("_ingested_at"))).first()
-        clock = max((time for time in (last_clock, latest_load) if time is not None), default=None)
-        still_waiting = set() if last_clock is None else self.scans.partitions(_limit_day(last_clock))
-        refresh_derived(self.alarms, self.scans, partial(_stalls, clock=clock), also=still_waiting)
-        self.alarms.annotate(clock=clock)
-
-    def result(self) -> DataFrame:
-        return self.alarms.read()
+        stored = self.alarms.snapshot()
+        last_clock = stored.notes["clock"] if stored else 0
+        clock = max(last_clock, newest["loaded"] or 0)
+        waiting = scans.partitions(since=_first_undecided_day(last_clock))
+        derive_partitions(self.alarms.noting(clock=clock), scans, partial(_stalls, clock), waiting)
 
 
 def _relinked(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    scans = stage(
-        stored.unionByName(arrived).groupBy(*_SCAN).agg(F.some("is_final").alias("is_final"))
-    )
-    shipments = OrderedGroups.sized_on(scans, ["shipment_id"], ["scanned_at"])
+    both = stored.unionByName(arrived)
+    scans = both.groupBy(*_SCAN).agg(*named(is_final="bool_or(is_final)"))
+    shipments = OrderedGroups.sized_on(both, ["shipment_id"], ["scanned_at"])
     linked = shipments.annotate(scans, next=next_row("scanned_at"))
-    return linked.select(*scans.columns, F.col("next.scanned_at").alias("next_scanned_at"))
+    return linked.selectExpr(*scans.columns, "next.scanned_at AS next_scanned_at")
 
 
-def _stalls(scans: DataFrame, clock: int | None) -> DataFrame:
-    silent_until = F.coalesce(F.unix_micros("next_scanned_at"), F.lit(clock))
-    is_too_long = silent_until - F.unix_micros("scanned_at") > MAX_SILENT_HOURS * MICROS_PER_HOUR
-    stalled = scans.where(~F.col("is_final") & is_too_long)
-    return stalled.select(*_SCAN, "next_scanned_at").toDF("shipment_id", "silent_since", "resumed_at")
+def _stalls(clock: int, scans: DataFrame) -> DataFrame:
+    silence = f"coalesce(unix_micros(next_scanned_at), {clock}) - unix_micros(scanned_at)"
+    stalled = scans.where(f"NOT is_final AND {silence} > {MAX_SILENT_HOURS * MICROS_PER_HOUR}")
+    return stalled.selectExpr(
+        "shipment_id", "scanned_at AS silent_since", "next_scanned_at AS resumed_at"
+    )
 
 
-def _limit_day(clock: int) -> date:
+def _first_undecided_day(clock: int) -> date:
     return date(1970, 1, 1) + timedelta(microseconds=clock, hours=-MAX_SILENT_HOURS)
