@@ -81,14 +81,23 @@ class Catalog:
         return (self.folder / f"{name}.parquet").exists() or self._stored(name) is not None
 
     def source(self, name: str) -> Source:
-        """An input table, for reading in part."""
+        """An input or a stored table, for reading in part."""
         if stored := self._stored(name):
             return stored
         reader = self.spark.read.schema(INPUT_SCHEMAS[name])
         return FrameSource(reader.parquet(f"{self.folder}/{name}.parquet"))
 
+    def create_views(self) -> list[str]:
+        """Make each input and stored table a temporary view for Spark SQL; return their names."""
+        views = []
+        for name in sorted({entry.removesuffix(".parquet") for entry in self.folder.names()}):
+            if name in INPUT_SCHEMAS or self._stored(name):
+                self.read(name).createOrReplaceTempView(name)
+                views.append(name)
+        return views
+
     def read(self, name: str) -> DataFrame:
-        """All rows of an input table. Its files are listed once, so a query sees one version."""
+        """All rows of a table. Its files are listed once, so a query sees one version."""
         if name not in self._inputs:
             self._inputs[name] = self.source(name).read()
         return self._inputs[name]

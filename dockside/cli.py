@@ -6,13 +6,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockside.catalog import Catalog
-from dockside.feeds import FEEDS, SHIPPING, STOCK
+from dockside.feeds import FEEDS
 from dockside.functions.dates import today
-from dockside.ingestion.job import IngestionFailed, report_table, run_ingestion
-from dockside.plans.run import Mode, ModelJob, select_models
+from dockside.ingestion.job import run_ingestion
+from dockside.ingestion.report import IngestionFailed, report_table
+from dockside.plans.daily_flow import run_days
+from dockside.plans.model import Mode
+from dockside.plans.run import ModelJob, select_models
 from dockside.quality.declared import GOLD_TESTS, SOURCE_TESTS, log_failures, run_tests
 from dockside.quality.freshness import freshness
 from dockside.registry import QUERIES
@@ -25,15 +28,14 @@ from dockside.streaming.alert_board import AlertBoard
 from dockside.streaming.hourly_scans import HourlyScans
 from dockside.streaming.ingest import ShippingIngest
 from dockside.streaming.live_rates import LiveRates
-from dockside.streaming.replay import stream_loads
 from dockside.streaming.stalls import StallAlarms
 
 _STREAMS = {
-    "ingest-shipping": (ShippingIngest, SHIPPING),
-    "stock-alerts": (AlertBoard, STOCK),
-    "ndd-rates": (LiveRates, SHIPPING),
-    "hourly-scans": (HourlyScans, SHIPPING),
-    "stalled-shipments": (StallAlarms, SHIPPING),
+    "ingest-shipping": ShippingIngest,
+    "stock-alerts": AlertBoard,
+    "ndd-rates": LiveRates,
+    "hourly-scans": HourlyScans,
+    "stalled-shipments": StallAlarms,
 }
 
 
@@ -47,15 +49,26 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load one day's landed files into the raw tables."""
-    feeds = [feed for feed in FEEDS if not args.feed or feed.name in args.feed]
-    zones = [LandingZone(Location(spark, args.landing) / feed.name, feed) for feed in feeds]
+    """Load landed files into the raw tables."""
+    zones, lake = _landing_zones(spark, args), Location(spark, args.lake)
     try:
-        report = run_ingestion(args.date, zones, Location(spark, args.lake), _settings(args))
+        reports, exit_code = run_ingestion(sorted(args.dates), zones, lake, _settings(args)), 0
     except IngestionFailed as failure:
-        report = failure.report
-    report_table(spark, [report]).show(truncate=False, vertical=True)
-    return int(report.overall_status != "SUCCESS")
+        reports, exit_code = failure.reports, 1
+    rows = report_table(spark, reports)
+    rows.show(len(reports) * len(zones), truncate=False, vertical=True)
+    return exit_code
+
+
+def _flow(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load landed files, and carry all that they change through to the gold tables."""
+    days, lake = sorted(set(args.dates)), Location(spark, args.lake)
+    warehouses = _warehouses(Catalog(spark, args.inputs or args.lake))
+    loaded = [
+        run_days(zone, lake, days, warehouses, _settings(args))
+        for zone in _landing_zones(spark, args)
+    ]
+    return int(any(len(days_loaded) < len(days) for days_loaded in loaded))
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -66,7 +79,7 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> int:
         lake=Location(spark, args.lake),
         raw={name: inputs.source(name) for name in raw_tables},
         run_date=args.date,
-        warehouses=inputs.read("warehouse_master") if inputs.has("warehouse_master") else None,
+        warehouses=_warehouses(inputs),
         settings=_settings(args),
     )
     job.run(args.mode, args.select, resume=args.resume)
@@ -98,65 +111,83 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named report, check or model on a data folder."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[args.name](spark, args.data), args)
+    return 0
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a Spark SQL query, with each table of a data folder as a view of its name."""
+    Catalog(spark, args.data).create_views()
+    _deliver(spark.sql(args.statement), args)
     return 0
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Start or resume a streaming job."""
-    kind, feed = _STREAMS[args.name]
-    inbox = Location(spark, args.inbox)
-    if kind is ShippingIngest:
-        stream = LandingZone(inbox, feed).stream_lines(args.max_files)
-    else:
-        stream = stream_loads(inbox, feed.raw_schema, args.max_files)
-    job = kind(Location(spark, args.output), _settings(args))
-    job.start(stream, args.every).awaitTermination()
+    job = _STREAMS[args.name](Location(spark, args.output), _settings(args))
+    job.start(Location(spark, args.inbox), args.every, args.max_files).awaitTermination()
     return 0
 
 
 def _stale(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the folders that a table no longer uses, for a retention job to remove."""
-    for folder in Table(Location(spark, args.table)).stale_folders():
+    for folder in Table(Location(spark, args.table)).current().stale_folders():
         print(folder)
     return 0
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _landing_zones(spark: SparkSession, args: argparse.Namespace) -> list[LandingZone]:
+    feeds = (feed for feed in FEEDS if not args.feed or feed.name in args.feed)
+    return [LandingZone(Location(spark, args.landing) / feed.name, feed) for feed in feeds]
+
+
+def _warehouses(inputs: Catalog) -> DataFrame | None:
+    return inputs.read("warehouse_master") if inputs.has("warehouse_master") else None
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{setting.name: getattr(args, setting.name) for setting in fields(Settings)})
 
 
 def _parser() -> argparse.ArgumentParser:
-    settings = argparse.ArgumentParser(add_help=False)
+    settings, lake, inputs, landing, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     group = settings.add_argument_group("settings")
     for setting in fields(Settings):
         flag, usual = "--" + setting.name.replace("_", "-"), setting.default
         group.add_argument(flag, type=setting.type, default=usual, help="default: %(default)s")
-    lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="folder of the stored tables")
-    inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--inputs", help="folder of the raw and master tables; default: the lake")
-    dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--date", type=date.fromisoformat, default=today(), help="default: today")
+    landing.add_argument("--landing", required=True, help="folder with one subfolder per feed")
+    landing.add_argument("--feed", nargs="+", choices=[feed.name for feed in FEEDS])
+    landing.add_argument(
+        "--dates", nargs="+", type=date.fromisoformat, default=[today()], help="default: today"
+    )
+    result.add_argument("--data", required=True, help="a lake, or a folder of Parquet inputs")
+    result.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
     parser = argparse.ArgumentParser("dockside", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 
-    ingest = command(_ingest, lake, dated, settings)
-    ingest.add_argument("--landing", required=True, help="folder with one subfolder per feed")
-    ingest.add_argument("--feed", nargs="+", choices=[feed.name for feed in FEEDS])
+    command(_ingest, landing, lake, settings)
+    command(_flow, landing, lake, inputs, settings)
 
-    models = command(_models, lake, inputs, dated, settings)
+    models = command(_models, lake, inputs, settings)
+    models.add_argument("--date", type=date.fromisoformat, default=today(), help="default: today")
     models.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.DAILY)
     models.add_argument("--select", nargs="+", default=[], help="model, layer or feed names")
     models.add_argument("--resume", action="store_true", help="skip what this run has finished")
@@ -164,11 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_test, lake, inputs)
     command(_freshness, lake, inputs, settings)
     command(_stale).add_argument("table", help="the table's folder")
-
-    query = command(_query)
+    command(_sql, result).add_argument("statement")
+    query = command(_query, result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    query.add_argument("--data", required=True, help="a lake, or a folder of Parquet inputs")
-    query.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
     stream = command(_stream, settings)
     stream.add_argument("name", choices=list(_STREAMS))

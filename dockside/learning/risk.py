@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockside.functions.expressions import named
-from dockside.sources.scratch import stage_measuring
+from dockside.sources.scratch import scratch_folder, stage_measuring
 
 _HASH_BUCKETS = 2**13
 _CELLS_PER_TASK = 100_000
@@ -55,7 +56,12 @@ class RiskModel:
             weightCol="count", regParam=penalty, standardization=False, tol=1e-5
         )
         shares = cells.coalesce(ceil(sums["cells"] / _CELLS_PER_TASK))
-        return cls(positive / total, Pipeline(stages=[hasher, regression]).fit(shares))
+        # A newly fitted model refers to its session, which can't be sent to executors once it has
+        # observed metrics. A stored model doesn't.
+        stored = scratch_folder(examples.sparkSession, "model") / "regression"
+        regression.fit(hasher.transform(shares)).save(stored.path)
+        stages = [hasher, LogisticRegressionModel.load(stored.path)]
+        return cls(positive / total, PipelineModel(stages))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's probability as the column `name`."""

@@ -71,4 +71,5 @@ def delivery_rates(
 def regroup_rates(rates: DataFrame, *keys: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll the rate table up to coarser groups, working the rates out anew from summed counts."""
     sums = named(**{name: f"sum({name})" for name in _ADDITIVE_MEASURES})
-    return rates.groupBy(*map(F.expr, keys)).agg(*sums).selectExpr("*", *rates_from_counts(settings))
+    groups = rates.groupBy(*map(F.expr, keys)).agg(*sums)
+    return groups.selectExpr("*", *rates_from_counts(settings))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from dockside.feeds import Feed
 from dockside.functions.dates import days_before
+from dockside.operators.latest import latest_with_totals
 from dockside.operators.upsert import derive_partitions, following
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.files import Location
@@ -44,6 +45,12 @@ def business_columns(rows: DataFrame, keep: str | None = None) -> DataFrame:
     return rows.drop(*(name for name in UPKEEP_COLUMNS if name != keep))
 
 
+def keep_trusted(feed: Feed, stored: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each key's trusted row, stored or newly loaded, with the stamps of the run that read it."""
+    stamps = {"written_on": "max(written_on)", "_written_at": "max(_written_at)"}
+    return latest_with_totals(stored.unionByName(loads), feed.key, feed.trusted_by, **stamps)
+
+
 @dataclass(frozen=True)
 class Model(ABC):
     """One run's work on one stored table.

@@ -1,6 +1,7 @@
 """The stock feed's stored models: bronze, silver and alerts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +11,8 @@ from dockside.models.bronze import number_stock_records
 from dockside.models.silver_stock import silver_stock
 from dockside.operators.joins import matching
 from dockside.operators.latest import latest_per_key
-from dockside.operators.upsert import replace_keys, upsert, upsert_if_newer
-from dockside.plans.model import DayByDayModel, Model, business_columns
+from dockside.operators.upsert import replace_keys, upsert
+from dockside.plans.model import DayByDayModel, Model, business_columns, keep_trusted
 from dockside.sources.scratch import stage
 from dockside.sources.table import Snapshot, Table
 
@@ -39,7 +40,7 @@ class BronzeStock(Model):
 
     def _merge(self, table: Table, loads: DataFrame) -> Snapshot:
         batch = stage(self._first_per_key(loads))
-        return upsert_if_newer(table, batch, STOCK.key, STOCK.trusted_by)
+        return upsert(table, batch, STOCK.key, partial(keep_trusted, STOCK))
 
     def _first_per_key(self, records: DataFrame) -> DataFrame:
         first = latest_per_key(records, STOCK.key, STOCK.trusted_by)

@@ -39,7 +39,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each scheduled model run whether a source was fresh, late or too old."""
     catalog = Catalog(spark, data_dir)
     loads = {f.table: catalog.feed(f).select("_ingestion_date", "_ingested_at") for f in FEEDS}
-    return freshness_history(_labelled("source_table", loads))
+    return freshness_history(union_labelled("source_table", loads))
 
 
 def batch_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = catalog.feed(feed)
         business_date = f"{day_of(rows, feed.business_time)} AS business_date"
         arrivals[feed.name] = rows.selectExpr("_ingestion_date", business_date)
-    return profiles.arrival_profile(_labelled("feed", arrivals))
+    return profiles.arrival_profile(union_labelled("feed", arrivals))
 
 
 def alerts_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:

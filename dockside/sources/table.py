@@ -181,6 +181,9 @@ class Table:
         write, column = f"_write={uuid.uuid4().hex}", layout.folder_column
         folder = self.location / write
         placed = rows.withColumn(column, F.expr(layout.partition_value(rows)))
+        if placed.columns == [column]:
+            # A Parquet file needs a column besides the one in its folder's name.
+            placed = placed.withColumn("_row", F.lit(True))
         if rebalance:
             # Small partitions get one file each, and large ones are spread over many tasks.
             placed = placed.hint("rebalance", column)

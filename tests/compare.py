@@ -1,7 +1,6 @@
 """Comparing Spark results with DuckDB's, whatever the order of the rows."""
 
 import math
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -35,8 +34,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equality: exact, except for a relative 1e-9 in floating-point columns."""
     assert _columns(actual) == _columns(expected), set(_columns(actual)) ^ set(_columns(expected))
-    ours, theirs = Counter(_rows(actual)), Counter(_rows(expected))
-    extra, missing = (sorted(c.elements(), key=_sort_key) for c in (ours - theirs, theirs - ours))
+    extra, missing = _surplus(actual, expected), _surplus(expected, actual)
     assert len(extra) == len(missing), f"extra: {extra[:3]}\nmissing: {missing[:3]}"
     for got, wanted in zip(extra, missing, strict=True):
         assert all(map(_close, got, wanted)), f"got:    {got}\nwanted: {wanted}"
@@ -51,14 +49,11 @@ def _type_name(field: pa.Field) -> str:
     return "instant" if is_instant else str(field.type)
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    def values(column: pa.ChunkedArray) -> list:
-        if pa.types.is_timestamp(column.type):
-            return column.cast(pa.timestamp("us")).to_pylist()
-        listed = column.to_pylist()
-        return list(map(tuple, listed)) if pa.types.is_list(column.type) else listed
-
-    return list(zip(*map(values, table.columns), strict=True))
+def _surplus(rows: pa.Table, others: pa.Table) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.register("these", rows).register("those", others)
+        left = connection.sql("FROM these EXCEPT ALL FROM those").to_arrow_table()
+    return sorted((tuple(row.values()) for row in left.to_pylist()), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> str:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from dockside.operators.windows import SPLIT_ABOVE_ROWS
-from dockside.session import build_session
+from dockside.session import build_session, session_options
 from dockside.sources.files import Location
 from tests.messy_data import messy_tables, write_tables
 
@@ -43,19 +44,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def apply(options: dict[str, str]) -> None:
-        for name, value in options.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda options: changes.enter_context(session_options(spark, options))
 
 
 @pytest.fixture

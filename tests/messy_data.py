@@ -99,7 +99,8 @@ class _Dice(random.Random):
 
     def scan(self, shipments: int) -> dict:
         shipped, order = self.day(), f"S{self.randrange(3 * shipments)}"
-        scanned = self.choice([self.shortly_after(shipped, 0, 1, 3, None)] * 9 + [date(1969, 12, 31)])
+        plausible = self.shortly_after(shipped, 0, 1, 3, None)
+        scanned = self.choice([plausible] * 9 + [date(1969, 12, 31)])
         return {
             "shipment_id": self.shipment_id(shipments),
             "order_id": self.choice([order] * 6 + [f"{order.lower()} ", "O1", None]),
@@ -137,8 +138,9 @@ class _Dice(random.Random):
         chain = {f"L{step}": f"L{step + 1}" for step in range(11)} | {"L11": "P1", "P2": "L4"}
         loops = {"A": "B", "B": "C", "C": "A", "D": "A", "SELF": "SELF", "X": "Y", "Y": "X"}
         ends = {"P1": None, "700": "UNLISTED", "Z": "UNLISTED", "p3": "p1"}
+        weights = [0.5, 3.0, None]
         return [
-            {"sku_id": sku, "replaced_by": successor, "unit_weight_kg": self.choice([0.5, 3.0, None])}
+            {"sku_id": sku, "replaced_by": successor, "unit_weight_kg": self.choice(weights)}
             for sku, successor in (chain | loops | ends).items()
         ]
 

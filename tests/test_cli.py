@@ -16,8 +16,8 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
         return main([str(word) for word in words])
 
     lake, landing, report = tmp_path / "lake", tmp_path / "landing", tmp_path / "report"
-    assert run("ingest", "--landing", landing, "--lake", lake, "--date", day(0)) == 0
-    assert run("ingest", "--landing", landing, "--lake", lake, "--date", day(1)) == 1
+    assert run("ingest", "--landing", landing, "--lake", lake, "--dates", day(0)) == 0
+    assert run("ingest", "--landing", landing, "--lake", lake, "--dates", day(1)) == 1
     assert "PARTIAL_FAILURE" in capsys.readouterr().out
 
     assert run("models", "--lake", lake, "--date", day(0), "--partition-grain", "day") == 0
@@ -28,6 +28,12 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     assert run("query", "monitor_alerts", "--data", lake, "--output", report) == 0
     assert values(spark.read.parquet(str(report))) == [("CRITICAL", 1, 72)]
 
+    flowed, answer = tmp_path / "flowed", tmp_path / "answer"
+    assert run("flow", "--landing", landing, "--lake", flowed, "--dates", day(0), day(1)) == 1
+    question = f"SELECT carrier_id FROM ndd_success_rates WHERE ship_date = '{day(0)}'"
+    assert run("sql", question, "--data", flowed, "--output", answer) == 0
+    assert values(spark.read.parquet(str(answer))) == [("K1",)]
+
     inbox, streamed = landing / "shipping_events", tmp_path / "streamed"
     assert run("stream", "ingest-shipping", "--inbox", inbox, "--output", streamed) == 0
     assert run("stale", streamed / "tables" / "scans") == 0

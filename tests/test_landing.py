@@ -36,7 +36,8 @@ def test_csv_values_are_read_as_written(spark):
         ("stock_snapshot_date", "", None),
     ]
     records = parse(spark, STOCK, [csv_line(**{name: text}) for name, text, _ in cases])
-    assert [r[name] for r, (name, _, _) in zip(records, cases, strict=True)] == [c[2] for c in cases]
+    for record, (name, _, expected) in zip(records, cases, strict=True):
+        assert record[name] == expected
 
 
 def test_malformed_csv_lines_give_no_record(spark):
@@ -74,7 +75,8 @@ def test_json_values_are_read_as_written(spark):
     ]
     extras = {"Region": "ignored", "hub": {"sku_id": [1]}}
     records = parse(spark, SHIPPING, [json_line(**{name: v}, **extras) for name, v, _ in cases])
-    assert [r[name] for r, (name, _, _) in zip(records, cases, strict=True)] == [c[2] for c in cases]
+    for record, (name, _, expected) in zip(records, cases, strict=True):
+        assert record[name] == expected
 
 
 def test_malformed_json_lines_give_no_record(spark):

@@ -19,7 +19,7 @@ from dockside.learning.reorder_points import tune_reorder_points
 from dockside.learning.stockout_risk import stockout_examples
 from dockside.models.silver_shipping import daily_demand, silver_shipping
 from dockside.models.silver_stock import silver_stock
-from dockside.reports.procurement import replenishments
+from dockside.reports.procurement import order_spells
 from tests.compare import assert_matches_sql, assert_same_rows, duck
 from tests.messy_data import LAST_DAY
 from tests.rows import day, frame, scan, scan_frame, stock, stock_frame, values
@@ -61,7 +61,8 @@ def test_late_delivery_beats_the_carriers_own_rates(spark, large_sample_dir):
     training = shipments[(shipments.ship_date < cutoff) & (shipments.promised_delivery < cutoff)]
     missed = ~training.delivery_met_promise
 
-    scored = pandas_of(queries.late_delivery_model(spark, large_sample_dir)).dropna().merge(shipments)
+    risks = pandas_of(queries.late_delivery_model(spark, large_sample_dir))
+    scored = risks.dropna().merge(shipments)
     by_carrier = scored.carrier_id.map(missed.groupby(training.carrier_id).mean())
     benchmark = area_under_roc(scored.missed, by_carrier.fillna(missed.mean()))
     assert area_under_roc(scored.missed, scored.miss_probability) > benchmark
@@ -108,8 +109,8 @@ def test_stockout_outcomes_look_ahead_and_predictors_do_not(spark, messy_dir):
     assert_matches_sql(examples.select(examples.columns[:4]), outcomes, messy_dir)
 
     is_early = F.col("stock_snapshot_date") <= days_before(LAST_DAY, 8)
-    without_future = stockout_examples(snapshots.where(is_early), LAST_DAY)
-    assert_same_rows(without_future.drop("stocked_out"), examples.where(is_early).drop("stocked_out"))
+    without_future = stockout_examples(snapshots.where(is_early), LAST_DAY).drop("stocked_out")
+    assert_same_rows(without_future, examples.where(is_early).drop("stocked_out"))
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_sample_dir):
@@ -120,7 +121,8 @@ def test_the_forecast_beats_repeating_last_week(spark, large_sample_dir):
 
 
 def test_steady_demand_is_forecast_exactly_whatever_the_test_week_holds(spark):
-    steady = [("W1", sku, day(-age), units) for sku, units in (("A", 2), ("B", 5)) for age in range(8, 36)]
+    daily = {"A": 2, "B": 5}
+    steady = [("W1", sku, day(-age), daily[sku]) for sku in daily for age in range(8, 36)]
     held_out = [("W1", "A", day(-7), 900), ("W1", "A", day(0), 7), ("W1", "NEW", day(-1), 3)]
     columns = "warehouse_id string, sku_id string, ship_date date, units long"
     forecast = forecast_last_week(frame(spark, columns, steady + held_out), day(0))
@@ -131,7 +133,8 @@ def test_steady_demand_is_forecast_exactly_whatever_the_test_week_holds(spark):
 
 
 def test_expected_cost_beats_the_service_levels_median(spark, large_sample_dir):
-    shipments = table(large_sample_dir, "silver_shipping").query("shipping_cost > 0 < units_shipped")
+    shipments = table(large_sample_dir, "silver_shipping")
+    shipments = shipments.query("shipping_cost > 0 and units_shipped > 0")
     training = shipments[shipments.ship_date < days_before(shipments["_ingestion_date"].max(), 21)]
     medians = training.groupby("service_level_normalized").shipping_cost.median()
 
@@ -143,8 +146,8 @@ def test_expected_cost_beats_the_service_levels_median(spark, large_sample_dir):
 
 def test_a_tariff_is_recovered_despite_past_overbilling(spark):
     def charged(name, units, cost, shipped=0, **more):
-        figures = {"units_shipped": units, "shipping_cost": Decimal(cost), "ship_date": day(shipped)}
-        return scan(shipment_id=name, **figures, **more)
+        figures = {"units_shipped": units, "shipping_cost": Decimal(cost)}
+        return scan(shipment_id=name, ship_date=day(shipped), **figures, **more)
 
     training = [charged(str(units), units, 10 + units) for units in range(1, 41)]
     audited = [charged("A", 5, 29, 30), charged("B", 5, 31, 30, carrier_id=None, sku_id=None)]
@@ -159,9 +162,10 @@ def test_a_tariff_is_recovered_despite_past_overbilling(spark):
 def test_miss_factors_equal_brute_force(spark, messy_dir, iterations, max_local_cells):
     judged = table(messy_dir, "silver_shipping").query("service_level_normalized == 'NDD'")
     judged = judged[judged.promised_delivery < np.datetime64(LAST_DAY)]
+    judged = judged.dropna(subset=["ship_date", "carrier_id", "warehouse_id", "region"])
     trips = [
         ((row.warehouse_id, row.region), row.carrier_id, not row.delivery_met_promise)
-        for row in judged.dropna(subset=["ship_date", "carrier_id", "warehouse_id", "region"]).itertuples()
+        for row in judged.itertuples()
     ]
     misses = Counter(name for lane, carrier, missed in trips if missed for name in (lane, carrier))
     factor = {carrier: 1.0 for _, carrier, _ in trips}
@@ -188,16 +192,15 @@ def test_steady_demand_and_lead_time_need_no_safety_stock(spark):
     )
     columns = "warehouse_id string, sku_id string, ship_date date, units long"
     demand = frame(spark, columns, [("W1", "P1", day(number), 3) for number in range(40)])
-    tuned = tune_reorder_points(silver_stock(records), demand, replenishments(records), day(40))
-    assert values(tuned.drop("warehouse_id", "supplier_id", "reorder_point", "reorder_quantity")) == [
-        ("P1", "MISSING_SETTINGS", 0, 3.0, 4.0, "POSITION", 0, 15, 42, 0.0, 1.0)
-    ]
+    tuned = tune_reorder_points(silver_stock(records), demand, order_spells(records), day(40))
+    advice = values(tuned.drop("warehouse_id", "supplier_id", "reorder_point", "reorder_quantity"))
+    assert advice == [("P1", "MISSING_SETTINGS", 0, 3.0, 4.0, "POSITION", 0, 15, 42, 0.0, 1.0)]
 
 
 def test_tuned_points_cover_the_demand_of_later_weeks(spark, sample_dir):
     catalog, demand = Catalog(spark, sample_dir), table(sample_dir, "daily_demand")
     cutoff = days_before(demand.ship_date.max(), 21)
-    deliveries = replenishments(catalog.read("stock_feed"))
+    deliveries = order_spells(catalog.read("stock_feed"))
     tuned = pandas_of(
         tune_reorder_points(
             catalog.snapshots(), daily_demand(catalog.order_lines()), deliveries, cutoff.date()
@@ -205,7 +208,8 @@ def test_tuned_points_cover_the_demand_of_later_weeks(spark, sample_dir):
     )
     later = tuned.merge(demand[demand.ship_date >= cutoff])
     waiting = later[(later.ship_date - cutoff).dt.days <= later.lead_days]
-    needs = tuned.join(waiting.groupby(["warehouse_id", "sku_id"]).units.sum(), ["warehouse_id", "sku_id"])
+    position = ["warehouse_id", "sku_id"]
+    needs = tuned.join(waiting.groupby(position).units.sum(), position)
     needed = needs.units.fillna(0)
     assert (needed <= needs.suggested_reorder_point).mean() > 0.88
     assert (needed <= needs.reorder_point).mean() < 0.75

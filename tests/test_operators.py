@@ -67,9 +67,9 @@ def test_split_groups_give_the_plain_window_result(spark, series, split_small_gr
         "before": previous_row("value"),
         "after": next_row("time", "value"),
     }
-    split = OrderedGroups.sized_on(rows, keys, [F.desc("time")])
+    split = OrderedGroups.sized_on(rows, keys, ["time DESC"])
     assert split.large_groups
-    plain = OrderedGroups(keys, [F.desc("time")])
+    plain = OrderedGroups(keys, ["time DESC"])
     assert_same_rows(split.annotate(rows, **measures), plain.annotate(rows, **measures))
 
 
@@ -82,7 +82,7 @@ def test_identical_rows_are_numbered_without_gaps(spark, split_small_groups):
 def test_rank_equals_the_window_function(spark, series, split_small_groups):
     rows = frame(spark, "key string, time long, value int", series)
     rank = F.rank().over(Window.orderBy(F.desc("key"), "value")).cast("long")
-    ranked = with_rank(rows, "rank", {"key": F.desc, "value": F.asc})
+    ranked = with_rank(rows, "rank", ["key DESC", "value"])
     assert_same_rows(ranked, rows.withColumn("rank", rank))
 
 
@@ -102,7 +102,8 @@ def test_runs_equal_brute_force(spark, series, split_small_groups):
 
 
 def test_as_of_join_equals_brute_force(spark, series, split_small_groups):
-    history = [(key, time // 2, time * 7 % 601) for key, time, _ in series[::2]] + [("hot", None, 999)]
+    history = [(key, time // 2, time * 7 % 601) for key, time, _ in series[::2]]
+    history.append(("hot", None, 999))
     questions = [(key, time // 2) for key, time, _ in series[1::2]] + [("hot", None), ("new", 5)]
 
     def answer(key, time):
@@ -116,16 +117,17 @@ def test_as_of_join_equals_brute_force(spark, series, split_small_groups):
         "time",
         "value",
     )
-    assert values(answered) == sorted((answer(*question) for question in questions), key=nulls_first)
+    assert values(answered) == sorted((answer(*asked) for asked in questions), key=nulls_first)
 
 
-def test_components_of_a_long_path_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 250_000])
+def test_components_of_a_long_path_a_star_and_a_ring(spark, edges_per_task):
     path = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1400)]
     ring = [(2000 + n, 2000 + (n + 1) % 9) for n in range(9)]
     edges = frame(spark, "a long, b long", [*path, *star, *ring, *ring, (3000, 3000)])
     members = {}
-    for node, label in connected_components(edges).collect():
+    for node, label in connected_components(edges.repartition(8), edges_per_task).collect():
         members.setdefault(label, []).append(node)
     expected = [range(301), range(1000, 1400), range(2000, 2009), [3000]]
     assert sorted(map(sorted, members.values())) == [list(nodes) for nodes in expected]

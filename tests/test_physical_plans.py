@@ -11,6 +11,8 @@ from dockside.registry import QUERIES
 from dockside.reports.shipments import enrich
 from dockside.sources.landing import scan
 
+REDUCED_IN_EACH_TASK = r"WindowGroupLimit .*row_number\(\), 1, Partial"
+
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
@@ -25,18 +27,19 @@ def catalog(spark, sample_dir, configure):
 def test_rates_take_one_scan_two_shuffles_and_no_join(catalog):
     plan = plan_of(catalog.rates())
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
-    assert not re.search("Join|Window|Python", plan)
+    assert not re.search("Join|Python", plan)
+    assert re.search(REDUCED_IN_EACH_TASK, plan.rpartition("Exchange")[2])
 
 
 def test_alerts_reduce_each_key_before_their_only_shuffle_and_push_the_horizon_down(catalog):
-    above, below = plan_of(catalog.alerts()).split("Exchange")
-    assert "partial_max" in below
+    _, below = plan_of(catalog.alerts()).split("Exchange")
+    assert re.search(REDUCED_IN_EACH_TASK, below)
     assert "GreaterThanOrEqual(stock_snapshot_date" in below
-    assert "Window" not in above
 
 
 def test_source_tests_read_only_the_tested_columns(spark, sample_dir, catalog):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["source_tests"](spark, sample_dir)))
+    plan = plan_of(QUERIES["source_tests"](spark, sample_dir))
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert [schema.count(":") for schema in schemas] == [3, 3]
 
 
@@ -46,7 +49,7 @@ def test_each_landed_line_is_parsed_once(catalog, feed):
     assert len(re.findall(r"from_(csv|json)\(", plan)) == 1
 
 
-def test_a_dominant_customer_is_split_when_the_masters_are_too_large_to_broadcast(catalog, configure):
+def test_a_dominant_customer_is_split_when_the_masters_cannot_be_broadcast(catalog, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -23,7 +23,8 @@ def test_a_null_rate_must_be_strictly_over_the_limit(spark):
 
 
 @pytest.mark.parametrize(
-    ("age", "status"), [(-1, "ERROR"), (14, "PASS"), (14.01, "WARN"), (26, "WARN"), (26.01, "ERROR")]
+    ("age", "status"),
+    [(-1, "ERROR"), (14, "PASS"), (14.01, "WARN"), (26, "WARN"), (26.01, "ERROR")],
 )
 def test_freshness_thresholds(spark, age, status):
     loads = stock_frame(spark, stock(_ingested_at=at(0)))

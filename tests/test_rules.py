@@ -2,16 +2,16 @@
 
 from decimal import Decimal
 
+from dockside.functions.delivery import rates_from_counts
 from dockside.models.alerts import low_stock_alerts
 from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import silver_shipping
 from dockside.models.silver_stock import STOCK_FLAGS, silver_stock
-from dockside.functions.delivery import rates_from_counts
-from dockside.settings import Settings
+from dockside.settings import DEFAULTS, Settings
 from tests.rows import at, day, frame, scan, scan_frame, stock, stock_frame, values
 
 
-def judge(spark, cases, *columns, settings=Settings()):
+def judge(spark, cases, *columns, settings=DEFAULTS):
     """Alert columns for each case. A missing cost keeps OK rows in the table."""
     records = [stock(sku_id=f"{n:02}", unit_cost=None, **case) for n, case in enumerate(cases)]
     alerts = low_stock_alerts(silver_stock(stock_frame(spark, *records)), settings=settings)
@@ -62,13 +62,19 @@ def test_suggestion_risk_and_coverage(spark):
         {"units_on_hand": 0, "reorder_point": 0},
     ]
     columns = ("suggested_reorder_qty", "revenue_at_risk", "stock_coverage_ratio")
-    expected = [(24, 72, 0.4), (16, 30, 0.4), (24, 0, 1.0), (0, 0, 1.1), (24, 72, 0.15), (0, 0, None)]
-    assert judge(spark, cases, *columns) == expected
+    assert judge(spark, cases, *columns) == [
+        (24, 72, 0.4),
+        (16, 30, 0.4),
+        (24, 0, 1.0),
+        (0, 0, 1.1),
+        (24, 72, 0.15),
+        (0, 0, None),
+    ]
 
 
 def test_only_alerts_and_flagged_rows_are_kept(spark):
-    records = stock(), stock(sku_id="FLAGGED", reorder_point=0), stock(sku_id="LOW", units_on_hand=1)
-    alerts = low_stock_alerts(silver_stock(stock_frame(spark, *records)))
+    flagged, low = stock(sku_id="FLAGGED", reorder_point=0), stock(sku_id="LOW", units_on_hand=1)
+    alerts = low_stock_alerts(silver_stock(stock_frame(spark, stock(), flagged, low)))
     assert values(alerts, "sku_id", "alert_tier", "region") == [
         ("FLAGGED", "OK", None),
         ("LOW", "CRITICAL", None),
@@ -136,9 +142,8 @@ def test_performance_tier_follows_the_rounded_rate(spark):
         (94_995, 100_000, 95.0, "GREEN"),
     ]
     counts = frame(spark, "ndd_on_time_count long, ndd_total long", [row[:2] for row in expected])
-    rules = rates_from_counts()
-    rated = counts.select("*", rules["ndd_success_rate_pct"], rules["ndd_performance_tier"])
-    assert sorted(map(tuple, rated.collect())) == expected
+    next_day_rules = [rule for rule in rates_from_counts() if " AS ndd_" in rule]
+    assert values(counts.selectExpr("*", *next_day_rules)) == expected
 
 
 def test_excluded_shipments_are_counted_where_the_key_is_complete(spark):
@@ -151,4 +156,5 @@ def test_excluded_shipments_are_counted_where_the_key_is_complete(spark):
     shipments = silver_shipping(scan_frame(spark, *scans, never_scorable))
     columns = ("carrier_id", "total_shipments", "dq_excluded_shipment_count")
     assert values(delivery_rates(shipments), *columns) == [(None, 1, 0), ("K1", 1, 1)]
-    assert values(delivery_rates(shipments, null_safe=True), *columns) == [(None, 1, 1), ("K1", 1, 1)]
+    null_safe = delivery_rates(shipments, null_safe=True)
+    assert values(null_safe, *columns) == [(None, 1, 1), ("K1", 1, 1)]

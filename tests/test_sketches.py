@@ -18,13 +18,16 @@ def test_reach_is_within_three_percent(spark, data_dir):
     exact = duck(data_dir).execute(
         """
         SELECT date_trunc('week', ship_date)::DATE AS monday, upper(trim(carrier_id)) AS carrier,
-            count(*), count(DISTINCT upper(trim(customer_id))), count(DISTINCT upper(trim(order_id)))
+            count(*),
+            count(DISTINCT upper(trim(customer_id))),
+            count(DISTINCT upper(trim(order_id)))
         FROM shipping_feed WHERE ship_date IS NOT NULL AND carrier_id IS NOT NULL
         GROUP BY CUBE (monday, carrier)
         """
     )
     truth = {row[:2]: row[2:] for row in exact.fetchall()}
-    estimates = {row[:2]: row[2:] for row in queries.approx_customer_reach(spark, data_dir).collect()}
+    reach = queries.approx_customer_reach(spark, data_dir)
+    estimates = {row[:2]: row[2:] for row in reach.collect()}
     assert estimates.keys() == truth.keys()
     for group, (rows, *distinct) in truth.items():
         assert estimates[group][0] == rows

@@ -4,13 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from dockside.feeds import SHIPPING
-from dockside.sources.landing import LandingZone
 from dockside.streaming.alert_board import AlertBoard
 from dockside.streaming.hourly_scans import HourlyScans
 from dockside.streaming.ingest import ShippingIngest
 from dockside.streaming.live_rates import LiveRates
-from dockside.streaming.replay import stream_loads
 from dockside.streaming.stalls import StallAlarms
 from tests.rows import at, day, json_line, scan, scan_frame, stock, stock_frame, values
 
@@ -22,7 +19,7 @@ def deliver(lake):
     def run(kind, rows):
         inbox, job = lake / "inbox", kind(lake / "job")
         rows.coalesce(1).write.mode("append").parquet(inbox.path)
-        job.catch_up(stream_loads(inbox, rows.schema))
+        job.catch_up(inbox)
         return job.result()
 
     return run
@@ -65,7 +62,8 @@ def test_scans_count_once_despite_resends_and_a_repeated_batch(spark, deliver):
 
 def test_an_early_clock_does_not_shut_out_the_latest_plausible_scan(spark, deliver):
     def sent(*hours):
-        return scan_frame(spark, *(scan(_ingested_at=at(0), event_timestamp=at(0, h)) for h in hours))
+        scans = (scan(_ingested_at=at(0), event_timestamp=at(0, hour)) for hour in hours)
+        return scan_frame(spark, *scans)
 
     deliver(HourlyScans, sent(24, 25))
     deliver(HourlyScans, sent(24))
@@ -81,12 +79,12 @@ def test_the_clock_raises_a_stall_and_a_late_scan_withdraws_it(spark, deliver):
 
 
 def test_streamed_files_are_read_once_and_an_older_scan_never_wins(lake):
-    zone, job = LandingZone(lake / "landing", SHIPPING), ShippingIngest(lake / "job")
-    zone.base.make_folder()
+    inbox, job = lake / "landing", ShippingIngest(lake / "job")
+    inbox.make_folder()
     for name, hour in (("first", "09"), ("second", "08")):
         # The second line of each file is a corrupted one, made up for the test.
         line = json_line(region=name, event_timestamp=f"2024-03-04 {hour}:00:00")
-        Path(zone.base.path, f"{name}.json").write_text(f"{line}\n{name} is cut off\n")
-        job.catch_up(zone.stream_lines())
+        Path(inbox.path, f"{name}.json").write_text(f"{line}\n{name} is cut off\n")
+        job.catch_up(inbox)
     assert values(job.result(), "region") == [("first",)]
     assert values(job.quarantine.read(), "line") == [("first is cut off",), ("second is cut off",)]

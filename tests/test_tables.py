@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from dockside.operators.upsert import replace_keys, upsert
 from dockside.sources.files import Location
+from dockside.sources.layout import Layout
 from dockside.sources.scratch import scratch_folder, stage, staging_scope
-from dockside.sources.table import Layout, Table
+from dockside.sources.table import Table
 from tests.rows import day, frame, nulls_first, values
 
 COLUMNS = "key string, day date, value int"
@@ -40,11 +41,11 @@ def test_upserts_act_like_a_dictionary_and_can_be_repeated(spark, updates, grain
 
 
 def test_only_partitions_that_lose_or_gain_a_row_are_rewritten(spark, table):
-    before = table.partition_writes()
+    before = table.current().writes
     upsert(table, frame(spark, COLUMNS, [("b", day(2), 9)]), ["key"])
-    after = table.partition_writes()
+    after = table.current().writes
     assert {name for name, _ in before.items() ^ after.items()} == {str(day(1)), str(day(2))}
-    assert [Path(folder).name for folder in table.stale_folders()] == [f"day={day(1)}"]
+    assert [Path(folder).name for folder in table.current().stale_folders()] == [f"day={day(1)}"]
 
 
 def test_a_key_without_a_new_row_is_deleted(spark, table):
@@ -55,7 +56,8 @@ def test_a_key_without_a_new_row_is_deleted(spark, table):
 
 def test_a_dropped_column_does_not_bring_old_values_back(spark, table):
     upsert(table, frame(spark, "key string, day date, note string", [("b", day(1), "x")]), ["key"])
-    assert values(table.read(), "key", "note") == [(None, None), ("a", None), ("b", "x"), ("c", None)]
+    notes = values(table.read(), "key", "note")
+    assert notes == [(None, None), ("a", None), ("b", "x"), ("c", None)]
     assert "value" not in table.read().columns
 
     upsert(table, frame(spark, COLUMNS, [("b", day(1), 9)]), ["key"])
@@ -90,7 +92,7 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
 def test_reading_from_a_date_opens_only_later_partitions(spark, lake):
     weekly = Table(lake / "weekly", Layout("day", "week"))
     weekly.overwrite(frame(spark, "day date", [(None,), *((day(n),) for n in range(28))]))
-    recent = weekly.since("day", day(20))
+    recent = weekly.current().since("day", day(20))
     assert (recent.count(), len(recent.inputFiles())) == (8, 2)
 
 
