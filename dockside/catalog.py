@@ -74,18 +74,17 @@ class Catalog:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.settings = settings
-        self._inputs: dict[str, DataFrame] = {}
+        self._sources: dict[str, Source] = {}
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this input, in either form."""
         return (self.folder / f"{name}.parquet").exists() or self._stored(name) is not None
 
     def source(self, name: str) -> Source:
-        """An input or a stored table, for reading in part."""
-        if stored := self._stored(name):
-            return stored
-        reader = self.spark.read.schema(INPUT_SCHEMAS[name])
-        return FrameSource(reader.parquet(f"{self.folder}/{name}.parquet"))
+        """An input or a stored table. It is opened once, so a query sees one version of it."""
+        if name not in self._sources:
+            self._sources[name] = self._stored(name) or self._plain_input(name)
+        return self._sources[name]
 
     def create_views(self) -> list[str]:
         """Make each input and stored table a temporary view for Spark SQL; return their names."""
@@ -97,10 +96,8 @@ class Catalog:
         return views
 
     def read(self, name: str) -> DataFrame:
-        """All rows of a table. Its files are listed once, so a query sees one version."""
-        if name not in self._inputs:
-            self._inputs[name] = self.source(name).read()
-        return self._inputs[name]
+        """All rows of a table."""
+        return self.source(name).read()
 
     def feed(self, feed: Feed, *, lineage: bool = True) -> DataFrame:
         """All loaded rows of a feed, with or without the columns that name their load."""
@@ -109,8 +106,7 @@ class Catalog:
 
     def last_load_date(self, feed: Feed) -> date:
         """The day of a feed's latest load, which reports take as their date; today if none."""
-        ((latest,),) = self.feed(feed).selectExpr("max(_ingestion_date)").collect()
-        return latest or today()
+        return self.source(feed.table).last_date("_ingestion_date") or today()
 
     def horizon_start(self, feed: Feed) -> date:
         """The first day that a full build of the feed's gold table covers."""
@@ -168,3 +164,7 @@ class Catalog:
 
     def _stored(self, name: str) -> Snapshot | None:
         return Table(self.folder / name).snapshot()
+
+    def _plain_input(self, name: str) -> Source:
+        reader = self.spark.read.schema(INPUT_SCHEMAS[name])
+        return FrameSource(reader.parquet(f"{self.folder}/{name}.parquet"))

@@ -10,6 +10,7 @@ from dockside.learning.freight_cost import audit_freight
 from dockside.learning.late_delivery import late_delivery_risk
 from dockside.learning.reorder_points import tune_reorder_points
 from dockside.learning.stockout_risk import stockout_risk
+from dockside.learning.transit_times import delivery_curves
 from dockside.reports.procurement import order_spells
 
 
@@ -26,6 +27,12 @@ def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_delivery_risk(catalog.shipments(), warehouses, today)
 
 
+def transit_time_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share that each carrier's service delivers within so many days, for setting promises."""
+    catalog = Catalog(spark, data_dir)
+    return delivery_curves(catalog.shipments(), catalog.last_load_date(SHIPPING))
+
+
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each product in stock runs out within a week."""
     catalog = Catalog(spark, data_dir)

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -12,8 +11,7 @@ from dockside.functions.expressions import known, named
 from dockside.functions.ratios import ratio
 from dockside.models.silver_stock import DAILY_SERIES, counted
 from dockside.operators.windows import previous_row, running_sum
-from dockside.session import side_by_side
-from dockside.sources.scratch import stage
+from dockside.sources.scratch import stage, stage_all
 
 _DAY = "stock_snapshot_date"
 
@@ -62,10 +60,7 @@ def tune_reorder_points(
     END"""
     history = _position_history(snapshots, demand, today, policy)
     in_need = history.selectExpr("*", f"{reason} AS reason").where(known("reason"))
-    received = orders.where(f"received_on < DATE'{today}'")
-    positions, deliveries = side_by_side(
-        snapshots.sparkSession, [partial(stage, in_need), partial(stage, received)]
-    )
+    positions, deliveries = stage_all(in_need, orders.where(f"received_on < DATE'{today}'"))
 
     spread = "sqrt(wait * demand_variance + pow(daily_demand, 2) * lead_time.variance)"
     cycle_demand = f"ceil(daily_demand * greatest(wait, {policy.order_cycle_days}))"

@@ -16,6 +16,7 @@ from dockside.sources.scratch import scratch_folder, stage_measuring
 
 _HASH_BUCKETS = 2**13
 _CELLS_PER_TASK = 100_000
+_PASSES = 25
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class RiskModel:
         )
         penalty = 1 / (usual_effect**2 * total)
         regression = LogisticRegression(
-            weightCol="count", regParam=penalty, standardization=False, tol=1e-5
+            weightCol="count", regParam=penalty, standardization=False, maxIter=_PASSES
         )
         shares = cells.coalesce(ceil(sums["cells"] / _CELLS_PER_TASK))
         # A newly fitted model refers to its session, which can't be sent to executors once it has

@@ -12,7 +12,7 @@ from dockside.models.silver_stock import counted
 from dockside.sources.scratch import stage
 
 OUTLOOK_DAYS = 7
-_MEMORY_DAYS = 56
+_MEMORY_SNAPSHOTS = 56
 _DAY = "stock_snapshot_date"
 
 
@@ -27,7 +27,16 @@ _PREDICTORS = {
     "cover_and_order": f"string(array({_band(_COVER, 1)}, {_band('days_on_order', 1)}))",
     "cushion": _band(f"4 * {ratio('units_available', 'reorder_point')}"),
     "point_cover": _band(ratio("reorder_point", "pace")),
-    "track_record": _band(f"share_out * {_MEMORY_DAYS}", 1),
+    "track_record": _band(f"days_out / days_seen * {_MEMORY_SNAPSHOTS}", 1),
+}
+
+# What is summed over a position's recent snapshots. A rise in stock is a delivery, which hides
+# that day's sales, so it tells nothing of the pace.
+_RECENT_TOTALS = {
+    "units_sold": "greatest(fall, 0)",
+    "days_selling": "if(fall >= 0, days, 0)",
+    "days_out": "int(units_available = 0)",
+    "days_seen": "1",
 }
 
 
@@ -37,7 +46,6 @@ def stockout_examples(snapshots: DataFrame, today: date) -> DataFrame:
     The outcome is null if the following week has no snapshot or is not over yet.
     """
     series = f"PARTITION BY {listed(STOCK.ids)} ORDER BY {_DAY}"
-    past = f"OVER ({series} RANGE {_MEMORY_DAYS} PRECEDING)"
     coming = f"OVER ({series} RANGE BETWEEN 1 FOLLOWING AND {OUTLOOK_DAYS} FOLLOWING)"
     steps = counted(snapshots).selectExpr(
         *STOCK.key,
@@ -47,13 +55,20 @@ def stockout_examples(snapshots: DataFrame, today: date) -> DataFrame:
         f"datediff({_DAY}, lag({_DAY}) OVER ({series})) AS days",
         f"max(if(units_on_order <= 0, {_DAY}, NULL)) OVER ({series}) AS last_day_without_order",
     )
-    # A rise in stock is a delivery, which hides that day's sales, so it tells nothing of the pace.
-    history = steps.selectExpr(
-        "*",
-        f"datediff({_DAY}, last_day_without_order) AS days_on_order",
-        f"avg(if(fall >= 0, fall / days, NULL)) {past} AS pace",
-        f"avg(int(units_available = 0)) {past} AS share_out",
-        f"min(units_available) {coming} AS lowest_to_come",
+    # Spark adds a sliding frame up anew for each row; a difference of running totals is one step.
+    running = (f"sum({value}) OVER ({series}) AS all_{n}" for n, value in _RECENT_TOTALS.items())
+    recent = (
+        f"all_{name} - lag(all_{name}, {_MEMORY_SNAPSHOTS}, 0) OVER ({series}) AS {name}"
+        for name in _RECENT_TOTALS
+    )
+    history = (
+        steps.selectExpr("*", *running)
+        .selectExpr("*", *recent, f"min(units_available) {coming} AS lowest_to_come")
+        .selectExpr(
+            "*",
+            f"datediff({_DAY}, last_day_without_order) AS days_on_order",
+            f"{ratio('units_sold', 'days_selling')} AS pace",
+        )
     )
     is_settled = f"{_DAY} <= DATE'{today}' - {OUTLOOK_DAYS}"
     return history.where("units_available > 0").selectExpr(

@@ -16,16 +16,22 @@ from dockside.settings import DEFAULTS, Settings
 ALERT_KEY = ("warehouse_id", "sku_id", "alert_date")
 
 
+def is_notable(settings: Settings = DEFAULTS) -> str:
+    """Whether a silver stock row belongs in the alert table: it has an alert or a quality flag.
+
+    A flagged row does even when its tier is OK, since that tier rests on a filled-in value.
+    """
+    return " OR ".join([*STOCK_FLAGS, f"{alert_tier(settings)} != '{NO_ALERT}'"])
+
+
 def low_stock_alerts(
     snapshots: DataFrame, warehouses: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge silver stock rows, and keep those with an alert or a quality flag.
+    """Judge the silver stock rows that have an alert or a quality flag.
 
-    A flagged row stays even when its tier is OK, since that tier rests on a filled-in value. The
-    stock feed names no region; it comes from `warehouses`, and is null without them.
+    The stock feed names no region; it comes from `warehouses`, and is null without them.
     """
-    tiered = snapshots.selectExpr("*", f"{alert_tier(settings)} AS alert_tier")
-    notable = tiered.where(" OR ".join([*STOCK_FLAGS, f"alert_tier != '{NO_ALERT}'"]))
+    notable = snapshots.where(is_notable(settings))
     if warehouses is None:
         located = notable.selectExpr("*", "string(NULL) AS region")
     else:
@@ -49,7 +55,7 @@ def low_stock_alerts(
         "unit_cost",
         "unit_price",
         "total_inventory_value",
-        "alert_tier",
+        f"{alert_tier(settings)} AS alert_tier",
         f"{suggested_quantity()} AS suggested_reorder_qty",
         f"{coverage()} AS stock_coverage_ratio",
         f"{revenue_at_risk()} AS revenue_at_risk",

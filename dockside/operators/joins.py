@@ -5,8 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from dockside.functions.expressions import quoted
+from dockside.functions.expressions import listed, quoted
 from dockside.functions.text import clean
 
 
@@ -30,6 +31,23 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return null_safe_join(rows, keys, keys.columns, "left_anti")
 
 
+def in_range_of(rows: DataFrame, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
+    """The rows that can be `matching`: in each column, null or within the range of `keys`.
+
+    Dates and serial ids rise over time, so this keeps most of a long history out of the shuffle of
+    a join with one day's keys. Text is compared cleaned, or one padded id would widen the range.
+    """
+    text = {field.name for field in keys.schema if field.dataType == StringType()}
+    spans, tests = [], []
+    for name in keys.columns:
+        value = clean(name) if name in text else name
+        key = name if name in ids else value
+        spans.append(f"struct(min({key}) AS low, max({key}) AS high) AS {name}")
+        tests.append(f"({value} BETWEEN _span.{name}.low AND _span.{name}.high) IS NOT FALSE")
+    span = keys.selectExpr(f"struct({listed(spans)})").scalar()
+    return rows.withColumn("_span", span).where(" AND ".join(tests)).drop("_span")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)

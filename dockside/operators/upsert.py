@@ -49,13 +49,7 @@ def replace_keys(
     if not (before := table.snapshot()):
         return table.overwrite(combine(batch.limit(0), batch) if combine else batch)
 
-    column, places = before.layout.column, before.locate(keys)
-    if column not in keys.columns:
-        places = places.union(batch.selectExpr(column))
-    partitions = before.layout.partitions_of(places)
-    if not before.files_fit(batch.schema):
-        partitions |= before.partitions()
-
+    partitions = _partitions_to_rewrite(before, keys, batch)
     stored = _with_columns_of(before.read(partitions), batch.schema)
     merged = combine(matching(stored, keys), batch) if combine else batch
     rows = not_matching(stored, keys).unionByName(merged)
@@ -92,6 +86,15 @@ def following(table: Table, base: Snapshot) -> Table:
     return replace(table, layout=layout).noting(built_from=base.writes)
 
 
+def _partitions_to_rewrite(stored: Snapshot, keys: DataFrame, batch: DataFrame) -> set[str]:
+    if not (stored.is_worth_searching and stored.files_fit(batch.schema)):
+        return stored.partitions()
+    column, places = stored.layout.column, stored.locate(keys)
+    if column not in keys.columns:
+        places = places.union(batch.selectExpr(column))
+    return stored.layout.partitions_of(places)
+
+
 def _with_columns_of(stored: DataFrame, schema: StructType) -> DataFrame:
     if stored.schema.simpleString() == schema.simpleString():
         return stored

@@ -1,15 +1,19 @@
 """The quality checks and profiles, run over a data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.catalog import Catalog
-from dockside.feeds import FEEDS, SHIPPING, STOCK
-from dockside.functions.dates import day_of
+from dockside.feeds import FEEDS, SHIPPING, STOCK, Feed
+from dockside.functions.dates import day_of, days_before
+from dockside.functions.delivery import IS_SCORABLE
+from dockside.models.alerts import is_notable
+from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import SHIPPING_FLAGS
 from dockside.models.silver_stock import STOCK_FLAGS
 from dockside.operators.joins import union_labelled
-from dockside.quality import profiles
-from dockside.quality.batches import check_daily_batches, duplicate_counts
+from dockside.quality import batches, completeness, profiles
 from dockside.quality.declared import GOLD_TESTS, SOURCE_TESTS, run_tests
 from dockside.quality.freshness import freshness_history
 
@@ -44,14 +48,57 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the daily batches that are empty, or too often null in a required column."""
-    catalog = Catalog(spark, data_dir)
-    return union_labelled("feed", {f.name: check_daily_batches(catalog.feed(f), f) for f in FEEDS})
+    return _per_feed(Catalog(spark, data_dir), batches.check_daily_batches)
 
 
 def batch_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each daily batch's exact repeats, conflicting rows and respelled keys."""
+    return _per_feed(Catalog(spark, data_dir), batches.duplicate_counts)
+
+
+def dedup_batch_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each day's stock batch as it is checked and merged: the newest count per snapshot."""
+    return batches.daily_batches(Catalog(spark, data_dir).feed(STOCK), STOCK)
+
+
+def dedup_batch_ship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each day's shipping batch as it is checked and merged: the newest scan per order."""
+    return batches.daily_batches(Catalog(spark, data_dir).feed(SHIPPING), SHIPPING)
+
+
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw rows that each day's upsert replaces with an older count or scan."""
+    return _per_feed(Catalog(spark, data_dir), batches.stale_overwrites)
+
+
+def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per warehouse and day whether its stock export was missing, late or partial."""
     catalog = Catalog(spark, data_dir)
-    return union_labelled("feed", {f.name: duplicate_counts(catalog.feed(f), f) for f in FEEDS})
+    today = catalog.last_load_date(STOCK)
+    first_day = days_before(today, catalog.settings.horizon_days)
+    return completeness.export_calendar(catalog.feed(STOCK), first_day, today)
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every loaded row: superseded, undated, too old, filtered out or in gold."""
+    catalog = Catalog(spark, data_dir)
+    ways_to_gold = {
+        STOCK.name: (catalog.snapshots(lineage=True), "stock_snapshot_date", is_notable()),
+        SHIPPING.name: (catalog.shipments(lineage=True), "ship_date", IS_SCORABLE),
+    }
+
+    def reconciled(raw: DataFrame, feed: Feed) -> DataFrame:
+        first_day = catalog.horizon_start(feed)
+        return completeness.reconcile_layers(raw, *ways_to_gold[feed.name], first_day)
+
+    return _per_feed(catalog, reconciled)
+
+
+def ndd_success_rates_nullsafe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rate table with excluded shipments counted even in groups that have a null key."""
+    catalog = Catalog(spark, data_dir)
+    recent = catalog.shipments().where(f"ship_date >= DATE'{catalog.horizon_start(SHIPPING)}'")
+    return delivery_rates(recent, null_safe=True)
 
 
 def ndd_excluded_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +147,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alert tiers that the daily update gets wrong because data came later."""
     return profiles.alert_drift(Catalog(spark, data_dir).feed(STOCK))
+
+
+def _per_feed(catalog: Catalog, check: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+    return union_labelled("feed", {feed.name: check(catalog.feed(feed), feed) for feed in FEEDS})

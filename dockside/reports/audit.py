@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
 from dockside.functions.dates import MICROS_PER_SECOND, micros_between, whole_units
-from dockside.functions.expressions import known
+from dockside.functions.delivery import IS_NEXT_DAY, IS_SCORABLE, performance_tier
+from dockside.functions.expressions import known, named
+from dockside.functions.ratios import percentage
 from dockside.functions.text import cleaned
-from dockside.models.silver_shipping import clean_scans, trusted_scans
+from dockside.models.silver_shipping import clean_scans, silver_shipping, trusted_scans
 from dockside.models.silver_stock import (
     DAILY_SERIES,
     clean_records,
@@ -16,9 +18,11 @@ from dockside.models.silver_stock import (
     identified,
     trusted_records,
 )
+from dockside.operators.joins import union_labelled
 from dockside.operators.latest import latest_per_key, with_clean_ids
 from dockside.operators.runs import runs
 from dockside.operators.windows import OrderedGroups
+from dockside.settings import DEFAULTS, Settings
 from dockside.sources.scratch import stage
 
 
@@ -42,6 +46,28 @@ def stock_as_of(records: DataFrame, audit_date: date) -> DataFrame:
     )
 
 
+def rates_as_of(
+    scans: DataFrame, shipments: DataFrame, audit_date: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Next-day results per ship date and carrier, as known on `audit_date` and as known now.
+
+    The first come from the raw `scans` loaded by then, the second from the silver `shipments`.
+    """
+    loaded = scans.where(f"_ingestion_date <= DATE'{audit_date}'")
+    versions = {"then": silver_shipping(loaded), "now": shipments}
+    key = ("ship_date", "carrier_id")
+    is_judged = f"{IS_NEXT_DAY} AND {IS_SCORABLE} AND ship_date <= DATE'{audit_date}'"
+    judged, figures = {}, {}
+    for when, rows in versions.items():
+        judged[when] = rows.where(is_judged).selectExpr(*key, "delivery_met_promise")
+        total = f"count_if(version = '{when}')"
+        rate = percentage(f"count_if(version = '{when}' AND delivery_met_promise)", total)
+        figures[f"ndd_total_{when}"] = total
+        figures[f"ndd_rate_{when}_pct"] = rate
+        figures[f"tier_{when}"] = performance_tier(rate, settings)
+    return union_labelled("version", judged).groupBy(*key).agg(*named(**figures))
+
+
 def correction_history(records: DataFrame) -> DataFrame:
     """Every version of each snapshot's raw quantities, and the period in which it was the truth."""
     quantities = ("units_on_hand", "units_reserved", "units_on_order")

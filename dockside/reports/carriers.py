@@ -1,5 +1,7 @@
 """Carrier performance over weeks and quarters, for contract reviews and account managers."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
 from dockside.functions.dates import week_start
@@ -96,6 +98,34 @@ def rolling_rates(rates: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFra
     return days.selectExpr(*_PAIR, "ship_date", *trailing)
 
 
+def best_carriers(rates: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """For each warehouse and region, the most used next-day carrier and the most dependable one.
+
+    Carriers are compared by `assured_rate`, the lower Wilson score bound of their success rate, so
+    three punctual shipments don't beat three hundred nearly punctual ones. `avoidable_misses` is
+    how many fewer the lane would have had at that rate.
+    """
+    lane, z = ("warehouse_id", "region"), NormalDist().inv_cdf(confidence)
+    spread = f"sqrt(ndd_on_time_count / ndd_total * (ndd_total - ndd_on_time_count) + {z * z / 4}D)"
+    wilson = f"(ndd_on_time_count + {z * z / 2}D - {z}D * {spread}) / (ndd_total + {z * z}D)"
+    next_day = rates.where(f"{IS_NEXT_DAY} AND {known(*lane, 'carrier_id')}")
+    offers = regroup_rates(next_day, *lane, "carrier_id").selectExpr(
+        "*", f"if(ndd_on_time_count = 0, 0, {wilson}) AS assured"
+    )
+    return offers.groupBy(*lane).agg(
+        *named(
+            ndd_total="sum(ndd_total)",
+            ndd_success_rate_pct=percentage("sum(ndd_on_time_count)", "sum(ndd_total)"),
+            main_carrier_id="min(struct(-ndd_total, carrier_id)).carrier_id",
+            best_carrier_id="min(struct(-assured, carrier_id)).carrier_id",
+            assured_rate="max(assured)",
+            avoidable_misses=(
+                "greatest(floor(max(assured) * sum(ndd_total)) - sum(ndd_on_time_count), 0)"
+            ),
+        )
+    )
+
+
 def key_account_notices(
     shipments: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -80,6 +80,23 @@ def inventory_turnover(snapshots: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
+def excess_stock(cover: DataFrame, max_cover_days: int = 60) -> DataFrame:
+    """The positions that hold more than both their reorder point and `max_cover_days` of demand.
+
+    `cover` is the result of `days_of_cover`, with `reorder_point` and `unit_cost`.
+    """
+    needed = f"greatest(ceil(units_shipped_28d * {max_cover_days} / 28), reorder_point)"
+    return cover.selectExpr(
+        *STOCK.key,
+        "units_available",
+        "units_on_order",
+        "days_of_cover",
+        "units_shipped_28d = 0 AS is_idle",
+        f"units_available - {needed} AS excess_units",
+        "excess_units * unit_cost AS excess_value",
+    ).where("excess_units > 0")
+
+
 def abc_classes(
     snapshots: DataFrame, demand: DataFrame, a_share_pct: int = 80, b_share_pct: int = 95
 ) -> DataFrame:

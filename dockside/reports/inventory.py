@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
 from dockside.functions.dates import days_between
-from dockside.functions.expressions import known, named
-from dockside.functions.ratios import ratio
+from dockside.functions.expressions import known, listed, named
+from dockside.functions.ratios import percentage, ratio
 from dockside.functions.stock import alert_tier
 from dockside.models.silver_stock import DAILY_SERIES, counted, identified
 from dockside.operators.graph import chain_ends
@@ -70,6 +70,33 @@ def tier_transitions(snapshots: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return steps.selectExpr("*", f"{ratio('transitions', leaving)} AS share_of_from")
 
 
+def alert_backtest(
+    snapshots: DataFrame, today: date, outlook_days: int = 7, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per warehouse and tier, how often a position that had stock ran out within `outlook_days`.
+
+    `stockout_pct` tells how much a tier's alerts are worth. The `share_of_stockouts` under OK tells
+    how much the thresholds in `settings` let slip. Only outlooks that are over are judged.
+    """
+    series = f"PARTITION BY {listed(STOCK.ids)} ORDER BY {_DAY}"
+    coming = f"OVER ({series} RANGE BETWEEN 1 FOLLOWING AND {outlook_days} FOLLOWING)"
+    outlooks = counted(snapshots).selectExpr(
+        "*", f"{alert_tier(settings)} AS alert_tier", f"min(units_available) {coming} AS lowest"
+    )
+    is_settled = f"lowest IS NOT NULL AND {_DAY} <= DATE'{today}' - {outlook_days}"
+    tiers = (
+        outlooks.where(f"units_available > 0 AND {is_settled}")
+        .groupBy("warehouse_id", "alert_tier")
+        .agg(*named(snapshots="count(*)", stockouts="count_if(lowest = 0)"))
+    )
+    all_stockouts = "sum(stockouts) OVER (PARTITION BY warehouse_id)"
+    return tiers.selectExpr(
+        "*",
+        f"{percentage('stockouts', 'snapshots')} AS stockout_pct",
+        f"{ratio('stockouts', all_stockouts)} AS share_of_stockouts",
+    )
+
+
 def days_of_cover(
     snapshots: DataFrame, demand: DataFrame, day: date, also: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """What to buy, from whom, how long it will take, and what can be moved between sites instead."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
@@ -10,7 +12,7 @@ from dockside.functions.text import cleaned
 from dockside.models.silver_stock import DAILY_SERIES, counted, identified, trusted_records
 from dockside.operators.runs import runs
 from dockside.operators.windows import OrderedGroups, row_number
-from dockside.sources.scratch import stage
+from dockside.sources.scratch import stage, stage_all
 
 
 def purchase_list(alerts: DataFrame) -> DataFrame:
@@ -62,7 +64,6 @@ def order_spells(records: DataFrame) -> DataFrame:
         *STOCK.ids,
         "supplier_id",
         "stock_snapshot_date AS ordered_on",
-        "run_last AS last_seen_on",
         "next_start AS received_on",
         f"{days_between('stock_snapshot_date', 'next_start')} AS lead_days",
     )
@@ -90,6 +91,34 @@ def lead_times(spells: DataFrame) -> DataFrame:
     )
 
 
+def expected_arrivals(spells: DataFrame, cover: DataFrame, today: date) -> DataFrame:
+    """When each open one of the `order_spells` is due, and whether the stock lasts until then.
+
+    An order is due after its supplier's median lead time; that is null for a supplier that has
+    never delivered. An overdue order is expected tomorrow. `units_short` is the demand until then,
+    at the pace of `days_of_cover`, that the last counted stock can't meet.
+    """
+    spells, cover = stage_all(spells, cover)
+    suppliers = stage(lead_times(spells).select("supplier_id", "median_lead_days"))
+    days_to_wait = f"datediff(greatest(due_on, DATE'{today}' + 1), stock_snapshot_date)"
+    shortfall = f"ceil(units_shipped_28d * {days_to_wait} / 28) - units_available"
+    return (
+        spells.where("received_on IS NULL")
+        .join(suppliers, "supplier_id", "left")
+        .join(cover, list(STOCK.ids))
+        .selectExpr(
+            *STOCK.ids,
+            "supplier_id",
+            "ordered_on",
+            "units_available",
+            "days_of_cover",
+            "ordered_on + int(ceil(median_lead_days)) AS due_on",
+            f"due_on <= DATE'{today}' AS is_overdue",
+            f"if(due_on IS NULL, NULL, greatest({shortfall}, 0)) AS units_short",
+        )
+    )
+
+
 def transfer_plan(snapshots: DataFrame) -> DataFrame:
     """Cover each day's CRITICAL shortages from other warehouses' surplus of the same product.
 

@@ -12,6 +12,7 @@ from dockside.reports import (
     disputes,
     finance,
     inventory,
+    movements,
     procurement,
     shipments,
     sketches,
@@ -57,6 +58,14 @@ def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return procurement.lead_times(procurement.order_spells(Catalog(spark, data_dir).feed(STOCK)))
 
 
+def replenishment_eta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each open supplier order is due, and how many units will be short before it comes."""
+    catalog = Catalog(spark, data_dir)
+    today, spells = catalog.last_load_date(STOCK), procurement.order_spells(catalog.feed(STOCK))
+    cover = inventory.days_of_cover(catalog.snapshots(), catalog.demand(), today)
+    return procurement.expected_arrivals(spells, cover, today)
+
+
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that cover CRITICAL shortages from other warehouses' surplus."""
     return procurement.transfer_plan(Catalog(spark, data_dir).snapshots())
@@ -78,6 +87,26 @@ def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.inventory_turnover(catalog.snapshots(), catalog.demand())
 
 
+def excess_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock beyond sixty days of demand, and the capital that it ties up."""
+    catalog = Catalog(spark, data_dir)
+    today, settings = catalog.last_load_date(STOCK), ("reorder_point", "unit_cost")
+    cover = inventory.days_of_cover(catalog.snapshots(), catalog.demand(), today, also=settings)
+    return finance.excess_stock(cover)
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's units by how long they have been on hand, for write-downs."""
+    catalog = Catalog(spark, data_dir)
+    return movements.ageing(catalog.snapshots(), catalog.last_load_date(STOCK))
+
+
+def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly stock losses and gains that neither shipments nor deliveries explain."""
+    catalog = Catalog(spark, data_dir)
+    return movements.shrinkage(catalog.feed(STOCK), catalog.demand())
+
+
 def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their share of shipped revenue."""
     catalog = Catalog(spark, data_dir)
@@ -100,6 +129,12 @@ def alert_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.tier_transitions(Catalog(spark, data_dir).snapshots())
 
 
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each alert tier was followed by a stockout within a week."""
+    catalog = Catalog(spark, data_dir)
+    return inventory.alert_backtest(catalog.snapshots(), catalog.last_load_date(STOCK))
+
+
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days until each position runs out, at the last four weeks' shipping pace."""
     catalog = Catalog(spark, data_dir)
@@ -120,6 +155,13 @@ def stock_as_of(spark: SparkSession, data_dir: str, days_ago: int = 7) -> DataFr
     return audit.stock_as_of(catalog.feed(STOCK), audit_date)
 
 
+def ndd_rates_as_of(spark: SparkSession, data_dir: str, days_ago: int = 7) -> DataFrame:
+    """Each carrier's daily next-day rate as it was known a week ago, beside today's figure."""
+    catalog = Catalog(spark, data_dir)
+    audit_date = days_before(catalog.last_load_date(SHIPPING), days_ago)
+    return audit.rates_as_of(catalog.feed(SHIPPING), catalog.shipments(), audit_date)
+
+
 def stock_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each stock count, with the period in which it was the known truth."""
     return audit.correction_history(Catalog(spark, data_dir).feed(STOCK))
@@ -168,6 +210,11 @@ def ndd_rolling_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.rolling_rates(Catalog(spark, data_dir).rates())
 
 
+def lane_carrier_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most dependable next-day carrier for each lane, and the misses that it would avoid."""
+    return carriers.best_carriers(Catalog(spark, data_dir).rates())
+
+
 def key_account_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's key customers whose carrier is failing in their region."""
     catalog = Catalog(spark, data_dir)

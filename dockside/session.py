@@ -1,5 +1,6 @@
 """Spark session set-up, and keeping one session busy with several jobs at the same time."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -63,21 +64,20 @@ def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
 
 
 def map_ahead(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 1
 ) -> Iterator[Result]:
-    """Like `map`, but the next item is being worked on while the caller uses a result.
+    """Like `map`, but the next `at_once` items are being worked on while the caller uses a result.
 
-    Items are still worked on one at a time and in order, so `work` may write to a table.
+    By default, items are worked on one at a time and in order, so `work` may write to a table.
     """
-    with ThreadPoolExecutor(1) as thread:
-        previous = None
+    with ThreadPoolExecutor(at_once) as threads:
+        pending: deque[Future[Result]] = deque()
         for item in items:
-            upcoming = _submit(thread, spark, partial(work, item))
-            if previous:
-                yield previous.result()
-            previous = upcoming
-        if previous:
-            yield previous.result()
+            pending.append(_submit(threads, spark, partial(work, item)))
+            if len(pending) > at_once:
+                yield pending.popleft().result()
+        while pending:
+            yield pending.popleft().result()
 
 
 def _submit(threads: Executor, spark: SparkSession, job: Callable[[], Result]) -> Future[Result]:

@@ -31,6 +31,10 @@ class Location:
         """The names of the plain files in this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
+    def size(self) -> int:
+        """The bytes in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._fs.mkdirs(self._path)

@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from dockside.functions.expressions import named
+from dockside.session import side_by_side
 from dockside.sources.files import OwnFolder
 
 # Writer options for folders that are only read once the write has returned.
@@ -38,6 +40,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage several independent results at the same time."""
+    return side_by_side(frames[0].sparkSession, [partial(stage, rows) for rows in frames])
+
+
 def stage_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Stage `rows`, and work out some aggregates over them in the same pass."""
     observation = Observation()

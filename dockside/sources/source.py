@@ -29,6 +29,11 @@ class Source(ABC):
         """The rows whose date in `column` is `day` or later."""
         return self.read().where(f"{column} >= DATE'{day}'")
 
+    def last_date(self, column: str) -> date | None:
+        """The greatest date in `column`; None if there is none."""
+        ((latest,),) = self.read().selectExpr(f"max({column})").collect()
+        return latest
+
     def lookup(self, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
         """The rows that equal a row of `keys` in its columns, once their `ids` are cleaned."""
         return matching(self.read(), keys, ids)

@@ -22,15 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dockside.operators.joins import matching
+from dockside.operators.joins import in_range_of, matching
 from dockside.sources.files import Location, input_bytes
 from dockside.sources.layout import Layout
 from dockside.sources.scratch import NO_SUCCESS_MARKER
-from dockside.sources.source import Source, empty_frame
+from dockside.sources.source import FrameSource, Source, empty_frame
 
 # Rows that come from less input than this would make only tiny files in daily partitions.
 LARGE_INPUT_BYTES = 2**30
 
+# Session setting: a table of a few partitions and fewer bytes than this is taken whole, which
+# costs less than searching it for the partitions that hold some keys.
+SEARCH_FROM_BYTES = "spark.dockside.table.searchFromBytes"
+_DEFAULT_SEARCH_FROM_BYTES = 2**21
+_FEW_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Snapshot(Source):
@@ -43,6 +49,7 @@ class Snapshot(Source):
         layout: how the rows are partitioned.
         writes: for each partition, the write that last changed it.
         notes: what jobs have recorded about their progress since the last full write.
+        max_bytes: an upper bound on the size of its files.
         dropped_columns: former columns whose values may still lie in the files.
     """
 
@@ -52,8 +59,15 @@ class Snapshot(Source):
     layout: Layout
     writes: Mapping[str, str]
     notes: Mapping[str, Any]
+    max_bytes: int
     dropped_columns: Sequence[str] = ()
 
+    @property
+    def is_worth_searching(self) -> bool:
+        """Whether finding the partitions with some keys can cost less than taking them all."""
+        limit = self.location.spark.conf.get(SEARCH_FROM_BYTES, str(_DEFAULT_SEARCH_FROM_BYTES))
+        return len(self.writes) > _FEW_PARTITIONS or self.max_bytes >= int(limit)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
         folders = [self._folder(p) for p in self.writes if partitions is None or p in partitions]
@@ -67,14 +81,22 @@ class Snapshot(Source):
         partitions = self.partitions(since=day) if column == self.layout.column else None
         return self.read(partitions).where(f"{column} >= DATE'{day}'")
 
+    def last_date(self, column: str) -> date | None:
+        if column != self.layout.column:
+            return super().last_date(column)
+        last_partition = sorted(self.partitions(since=date.min))[-1:]
+        return FrameSource(self.read(last_partition)).last_date(column)
+
     def lookup(self, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
+        if not self.is_worth_searching:
+            return super().lookup(keys, ids)
         return matching(self.read(self.layout.partitions_of(self.locate(keys, ids))), keys, ids)
 
     def locate(self, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
         """The layout column's values in the rows with these keys. Reads key columns at most."""
-        column = self.layout.column
-        holders = keys if column in keys.columns else matching(self.read(), keys, ids)
-        return holders.selectExpr(column)
+        if self.layout.column not in keys.columns:
+            keys = matching(in_range_of(self.read(), keys, ids), keys, ids)
+        return keys.selectExpr(self.layout.column)
 
     def partitions(self, since: date | None = None) -> set[str]:
         """The stored partitions; with `since`, those that can hold that date or a later one."""
@@ -148,8 +170,8 @@ class Table:
         if layout.grain == "auto":
             layout = replace(layout, grain="day" if is_large else "month")
         version = before.version + 1 if (before := self.snapshot()) else 1
-        writes = self._write(rows, layout, rebalance=is_large or layout.grain != "month")
-        after = Snapshot(self.location, version, rows.schema, layout, writes, self.notes)
+        writes, size = self._write(rows, layout, rebalance=is_large or layout.grain != "month")
+        after = Snapshot(self.location, version, rows.schema, layout, writes, self.notes, size)
         return self._publish(after)
 
     def replace_partitions(
@@ -157,14 +179,17 @@ class Table:
     ) -> Snapshot:
         """Put `rows` in place of these partitions, and give the table their column list.
 
+        The rows may also open new partitions.
+
         Raises:
+            ValueError: if a row belongs in a stored partition that is not being replaced.
             FileExistsError: if another write has finished since the snapshot `based_on`.
         """
         if not (before := based_on or self.snapshot()):
             return self.overwrite(rows)
         kept = {name: write for name, write in before.writes.items() if name not in partitions}
-        written = self._write(rows, before.layout, _is_large(rows)) if partitions else {}
-        if strays := sorted(written.keys() - set(partitions)):
+        written, size = self._write(rows, before.layout, rebalance=_is_large(rows))
+        if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
         in_kept_files = {*before.dropped_columns, *before.schema.names} if kept else set()
         after = replace(
@@ -173,11 +198,12 @@ class Table:
             schema=rows.schema,
             writes=kept | written,
             notes={**before.notes, **self.notes},
+            max_bytes=size + (before.max_bytes if kept else 0),
             dropped_columns=sorted(in_kept_files - set(rows.columns)),
         )
         return self._publish(after)
 
-    def _write(self, rows: DataFrame, layout: Layout, rebalance: bool) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: Layout, rebalance: bool) -> tuple[dict, int]:
         write, column = f"_write={uuid.uuid4().hex}", layout.folder_column
         folder = self.location / write
         placed = rows.withColumn(column, F.expr(layout.partition_value(rows)))
@@ -188,7 +214,8 @@ class Table:
             # Small partitions get one file each, and large ones are spread over many tasks.
             placed = placed.hint("rebalance", column)
         placed.write.options(**NO_SUCCESS_MARKER).parquet(folder.path, partitionBy=column)
-        return {name.partition("=")[2]: write for name in folder.names() if "=" in name}
+        partitions = (name.partition("=")[2] for name in folder.names() if "=" in name)
+        return dict.fromkeys(partitions, write), folder.size()
 
     def _publish(self, snapshot: Snapshot) -> Snapshot:
         commit = {
@@ -196,6 +223,7 @@ class Table:
             "layout": asdict(snapshot.layout),
             "writes": snapshot.writes,
             "notes": snapshot.notes,
+            "max_bytes": snapshot.max_bytes,
             "dropped_columns": snapshot.dropped_columns,
         }
         draft = self.location / f"_commits/draft-{uuid.uuid4().hex}"

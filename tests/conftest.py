@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from dockside.operators.windows import SPLIT_ABOVE_ROWS
 from dockside.session import build_session, session_options
 from dockside.sources.files import Location
+from dockside.sources.table import SEARCH_FROM_BYTES
 from tests.messy_data import messy_tables, write_tables
 
 settings.register_profile(
@@ -25,7 +26,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a time zone far from UTC, since no result may depend on that."""
+    """A session that merges into tiny tables as into large ones, in a time zone far from UTC."""
     session = build_session(
         "dockside tests",
         {
@@ -36,6 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    session.conf.set(SEARCH_FROM_BYTES, "0")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session

@@ -13,7 +13,7 @@ from dockside.operators.upsert import replace_keys, upsert
 from dockside.sources.files import Location
 from dockside.sources.layout import Layout
 from dockside.sources.scratch import scratch_folder, stage, staging_scope
-from dockside.sources.table import Table
+from dockside.sources.table import SEARCH_FROM_BYTES, Table
 from tests.rows import day, frame, nulls_first, values
 
 COLUMNS = "key string, day date, value int"
@@ -48,6 +48,14 @@ def test_only_partitions_that_lose_or_gain_a_row_are_rewritten(spark, table):
     assert [Path(folder).name for folder in table.current().stale_folders()] == [f"day={day(1)}"]
 
 
+def test_a_tiny_table_is_merged_without_a_search(spark, table, configure):
+    configure({SEARCH_FROM_BYTES: "1000000"})
+    merged = upsert(table, frame(spark, COLUMNS, [("b", day(2), 9)]), ["key"])
+    assert len(set(merged.writes.values())) == 1
+    assert values(merged.read()) == [*STORED[:2], ("b", day(2), 9), STORED[3]]
+    assert merged.last_date("day") == day(2)
+
+
 def test_a_key_without_a_new_row_is_deleted(spark, table):
     keys = frame(spark, "key string", [(None,), ("b",), ("c",)])
     replace_keys(table, keys, frame(spark, COLUMNS, [("c", None, 9)]))
