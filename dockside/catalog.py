@@ -11,8 +11,9 @@ from dockside.functions.text import cleaned
 from dockside.models.alerts import low_stock_alerts
 from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import daily_demand, order_lines, silver_shipping
-from dockside.models.silver_stock import silver_stock
+from dockside.models.silver_stock import clean_records, current_records, identified, silver_stock
 from dockside.operators.joins import matching
+from dockside.operators.latest import latest_per_key
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.archive import ARCHIVE_SCHEMA, restore_landing_zone
 from dockside.sources.files import Location
@@ -121,6 +122,20 @@ class Catalog:
         stored = self._stored("silver_stock")
         return stored.read() if stored else silver_stock(self.feed(STOCK, lineage=lineage))
 
+    def snapshots_of(self, positions: DataFrame) -> DataFrame:
+        """The silver stock rows of some distinct pairs of `warehouse_id` and `sku_id`."""
+        if stored := self._stored("silver_stock"):
+            return matching(stored.read(), stage(positions))
+        return silver_stock(matching(self.feed(STOCK), stage(positions), STOCK.ids))
+
+    def available_units(self) -> DataFrame:
+        """The `units_available` in each warehouse and product's newest snapshot."""
+        columns = (*STOCK.key, "units_available")
+        if stored := self._stored("silver_stock"):
+            history = identified(stored.read()).selectExpr(*columns)
+            return latest_per_key(history, STOCK.ids, ["stock_snapshot_date"])
+        return clean_records(current_records(self.feed(STOCK, lineage=False))).selectExpr(*columns)
+
     def shipments(self, *, lineage: bool = False) -> DataFrame:
         """The silver shipping table. Ask for `lineage` to be sure of all four audit columns."""
         stored = self._stored("silver_shipping")

@@ -23,6 +23,12 @@ def number_scans(scans: DataFrame, drawn_from: DataFrame | None = None) -> DataF
     return _numbered(scans, SHIPPING, ["shipment_id"], scans if drawn_from is None else drawn_from)
 
 
+def first_numbered(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The raw columns of the bronze rows that silver can choose from. Raw rows all stay."""
+    candidates = rows.where("_row_num = 1") if "_row_num" in rows.columns else rows
+    return candidates.selectExpr(*feed.raw_columns)
+
+
 def _numbered(rows: DataFrame, feed: Feed, key: Sequence[str], sized_on: DataFrame) -> DataFrame:
     order = [f"{c} DESC" for c in precedence(feed.trusted_by, feed.raw_columns) if c not in key]
     numbered = OrderedGroups.sized_on(sized_on, key, order).annotate(rows, _row_num=row_number())

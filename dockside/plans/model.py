@@ -23,8 +23,8 @@ from dockside.sources.table import Snapshot, Table
 log = logging.getLogger(__name__)
 
 # Columns that stored models carry for their own upkeep: the date and time of the run that last
-# wrote a row and, in silver shipping, what it takes to merge later scans.
-UPKEEP_COLUMNS = ("written_on", "_written_at", "_scan", "_former_groups")
+# wrote a row and, in silver shipping, the rate groups that a shipment has left.
+UPKEEP_COLUMNS = ("written_on", "_written_at", "_former_groups")
 
 
 class Mode(StrEnum):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
 from dockside.models.alerts import ALERT_KEY, alert_changes, low_stock_alerts
-from dockside.models.bronze import number_stock_records
+from dockside.models.bronze import first_numbered, number_stock_records
 from dockside.models.silver_stock import silver_stock
 from dockside.operators.joins import matching
 from dockside.operators.latest import latest_per_key
@@ -57,7 +57,7 @@ class SilverStock(DayByDayModel):
     partitioned_by = "stock_snapshot_date"
 
     def _derive(self, rows: DataFrame) -> DataFrame:
-        return self._stamped(silver_stock(rows.selectExpr(*STOCK.raw_columns)))
+        return self._stamped(silver_stock(first_numbered(rows, STOCK)))
 
     def _update(self, table: Table) -> Snapshot:
         records = self._recent("stock_snapshot_date", self.settings.lookback_days)

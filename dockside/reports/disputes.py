@@ -25,12 +25,17 @@ _DELIVERY_VERDICT = """CASE
 END"""
 
 
+def disputed_positions(disputes: DataFrame) -> DataFrame:
+    """The distinct warehouses and products whose snapshots the stock disputes ask for."""
+    return disputes.where("kind = 'STOCK'").selectExpr(*cleaned(STOCK.ids)).distinct()
+
+
 def answer_stock_disputes(disputes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Was the product in stock? The evidence is the last count on or before the disputed date."""
     questions = disputes.where("kind = 'STOCK'").selectExpr(
         "dispute_id", *cleaned(STOCK.ids), "disputed_date AS day"
     )
-    counts = matching(counted(snapshots), questions.selectExpr(*STOCK.ids).distinct()).selectExpr(
+    counts = counted(snapshots).selectExpr(
         *STOCK.ids,
         "stock_snapshot_date AS day",
         "struct(stock_snapshot_date, units_available, _run_id) AS evidence",

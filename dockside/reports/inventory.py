@@ -22,11 +22,6 @@ from dockside.sources.scratch import stage
 _DAY = "stock_snapshot_date"
 
 
-def newest_figures(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """These columns of each warehouse and product's most recent snapshot, and its date."""
-    return latest_per_key(snapshots.selectExpr(*STOCK.key, *columns), STOCK.ids, [_DAY])
-
-
 def fill_gaps(snapshots: DataFrame, last_day: date, max_carry_days: int = 7) -> DataFrame:
     """A row per position and day up to `last_day`, carrying a count over a short gap in exports."""
     figures = ("units_on_hand", "units_available", "total_inventory_value")
@@ -105,7 +100,8 @@ def days_of_cover(
     `also` names further columns to take from the position's newest count.
     """
     counts = counted(snapshots).where(f"{_DAY} <= DATE'{day}'")
-    stock = newest_figures(counts, "units_available", "units_on_order", *also)
+    figures = counts.selectExpr(*STOCK.key, "units_available", "units_on_order", *also)
+    stock = latest_per_key(figures, STOCK.ids, [_DAY])
     shipped = (
         demand.where(f"ship_date BETWEEN DATE'{day}' - 28 AND DATE'{day}' - 1")
         .groupBy(*STOCK.ids)
@@ -119,15 +115,11 @@ def days_of_cover(
     )
 
 
-def successor_stock(products: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each product's final successor, and the stock of all products that lead to that one."""
+def successor_stock(products: DataFrame, available: DataFrame) -> DataFrame:
+    """Each product's final successor, and the `available` units of all that lead to that one."""
     is_replaced = known("replaced_by")
     links = products.where(is_replaced).selectExpr("sku_id AS node", "replaced_by AS target")
-    per_product = (
-        newest_figures(identified(snapshots), "units_available")
-        .groupBy("sku_id")
-        .agg(*named(units="sum(units_available)"))
-    )
+    per_product = available.groupBy("sku_id").agg(*named(units="sum(units_available)"))
     ends, stock = side_by_side(
         products.sparkSession, [partial(chain_ends, links), partial(stage, per_product)]
     )

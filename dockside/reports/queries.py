@@ -145,7 +145,7 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_successor_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current successor, and the stock of its whole replacement family."""
     catalog = Catalog(spark, data_dir)
-    return inventory.successor_stock(catalog.read("product_master"), catalog.snapshots())
+    return inventory.successor_stock(catalog.read("product_master"), catalog.available_units())
 
 
 def stock_as_of(spark: SparkSession, data_dir: str, days_ago: int = 7) -> DataFrame:
@@ -180,7 +180,9 @@ def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stock dispute, whether the product was in stock there on that date."""
     catalog = Catalog(spark, data_dir)
-    return disputes.answer_stock_disputes(catalog.read("disputes"), catalog.snapshots(lineage=True))
+    raised = catalog.read("disputes")
+    snapshots = catalog.snapshots_of(disputes.disputed_positions(raised))
+    return disputes.answer_stock_disputes(raised, snapshots)
 
 
 def delivery_disputes(spark: SparkSession, data_dir: str) -> DataFrame:

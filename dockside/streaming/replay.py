@@ -30,7 +30,7 @@ def replay_loads(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES)
         writer.options(**NO_SUCCESS_MARKER).parquet(f"{outbox}/{name}")
         return name
 
-    for name in map_ahead(spark, pack, pairwise(sorted(set(cuts)))):
+    for name in map_ahead(spark, pack, pairwise(sorted(set(cuts))), at_once=deliveries):
         (outbox / name).move_to(inbox / name)
         job.catch_up(inbox)
     return job.result()

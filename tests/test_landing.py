@@ -66,6 +66,7 @@ def test_json_values_are_read_as_written(spark):
         ("sku_id", 7000000015, "7000000015"),
         ("sku_id", 10**20, str(10**20)),
         ("region", "", ""),
+        *(("region", text, text) for text in ("true", "1.5", "[1]", "a\n{}")),
         ("region", " Zé\t", " Zé\t"),
         ("shipment_id", None, None),
         ("shipping_cost", 16, Decimal(16)),
@@ -90,6 +91,9 @@ def test_malformed_json_lines_give_no_record(spark):
         json_line().replace('"', "'"),
         json_line(sku_id={"id": 1}),
         json_line(sku_id=True),
+        json_line(sku_id=[]),
+        json_line(shipment_id=1.5),
+        json_line(region=-1e30),
         json_line(units_shipped="3"),
         json_line(units_shipped=3.0),
         json_line(shipping_cost="12.5"),

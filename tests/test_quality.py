@@ -2,11 +2,12 @@
 
 import pytest
 
-from dockside.feeds import STOCK
-from dockside.quality.batches import check_daily_batches
+from dockside.feeds import SHIPPING, STOCK
+from dockside.quality.batches import check_daily_batches, stale_overwrites
+from dockside.quality.completeness import export_calendar
 from dockside.quality.declared import ColumnTest, run_tests
 from dockside.quality.freshness import freshness
-from tests.rows import at, day, frame, stock, stock_frame, values
+from tests.rows import at, day, frame, scan, scan_frame, stock, stock_frame, values
 
 
 def test_a_null_rate_must_be_strictly_over_the_limit(spark):
@@ -38,3 +39,22 @@ def test_nulls_pass_accepted_values_and_blanks_pass_not_null(spark):
         ("accepted_values", 3, 2),
         ("not_null", 1, 0),
     ]
+
+
+def test_an_export_is_missing_late_or_partial(spark):
+    exports = {0: (1, 5), 1: (3, 5), 3: (3, 4), 4: (4, 3)}
+    records = [
+        stock(loaded, sku_id=str(number), stock_snapshot_date=day(described))
+        for described, (loaded, products) in exports.items()
+        for number in range(products)
+    ]
+    calendar = export_calendar(stock_frame(spark, *records), day(-9), day(5))
+    statuses = [status for _, status in values(calendar, "export_date", "status")]
+    assert statuses == ["OK", "LATE", "MISSING", "OK", "PARTIAL", "MISSING"]
+
+
+def test_only_an_older_or_untimed_scan_sets_a_key_back(spark):
+    times = [at(0), at(0), at(-1), None, None, at(-2)]
+    scans = scan_frame(spark, *(scan(n, event_timestamp=time) for n, time in enumerate(times)))
+    merges = stale_overwrites(scans, SHIPPING).where("set_back > 0")
+    assert values(merges, "batch_date") == [(day(2),), (day(3),)]
