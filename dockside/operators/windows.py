@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockside.functions.expressions import listed, named
 from dockside.operators.joins import null_safe_join
+from dockside.session import shuffle_partitions
 from dockside.sources.scratch import stage, stage_measuring
 
 # Session setting: a group with no more rows than this is never split.
@@ -89,7 +90,7 @@ class OrderedGroups:
         only choose the way in which a group is evaluated, and both ways use every row. So `rows`
         may also be a source that is cheaper to scan than the rows derived from it.
         """
-        limit, most = _row_limit(rows), 2 * _shuffle_partitions(rows)
+        limit, most = _row_limit(rows), 2 * shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
         seen = rows.selectExpr(f"{_fingerprint(keys)} AS _group").sample(fraction, seed=0)
         sizes = dict(seen.rollup("_group").count().orderBy(F.desc("count")).take(most + 1))
@@ -129,8 +130,9 @@ class OrderedGroups:
             F.desc(_sort_column(term)) if term.endswith(" DESC") else term
             for term in (*self.keys, *self.order, "_copy")
         ]
+        slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sliced = stage(
-            numbered.repartitionByRange(_SLICES_PER_PARTITION * _shuffle_partitions(rows), *ranges)
+            numbered.repartitionByRange(slice_count, *ranges)
             .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
             .selectExpr("*", *self._within("_slice", {"_place": row_number(), **measures}))
         )
@@ -200,7 +202,3 @@ def _fingerprint(keys: Sequence[str]) -> str:
 
 def _row_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SPLIT_ABOVE_ROWS, str(_DEFAULT_SPLIT_ABOVE_ROWS)))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

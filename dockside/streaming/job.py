@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dockside.feeds import Feed
-from dockside.session import session_options
+from dockside.session import SHUFFLE_PARTITIONS, session_options
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.files import Location
 from dockside.sources.layout import Layout
@@ -35,6 +35,10 @@ class StreamJob(ABC):
     Attributes:
         feed: the feed whose rows the job reads.
         columns: those of the feed's raw columns that it needs.
+        folder: where its tables and checkpoint lie.
+        settings: thresholds and windows.
+        partitions: how many shuffle partitions the stream has, if not the session's number. For
+            Spark's state, the first start fixes it for good.
     """
 
     feed: ClassVar[Feed]
@@ -42,6 +46,7 @@ class StreamJob(ABC):
 
     folder: Location
     settings: Settings = DEFAULTS
+    partitions: int | None = None
 
     def start(
         self, inbox: Location, every: str | None = None, max_files_per_batch: int | None = None
@@ -58,7 +63,8 @@ class StreamJob(ABC):
             .foreachBatch(self._merge_batch)
             .trigger(**trigger)
         )
-        with session_options(inbox.spark, _STREAM_OPTIONS):
+        sizing = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
+        with session_options(inbox.spark, _STREAM_OPTIONS | sizing):
             return writer.start()
 
     def catch_up(self, inbox: Location) -> None:

@@ -10,7 +10,7 @@ from dockside.streaming.hourly_scans import HourlyScans
 from dockside.streaming.ingest import ShippingIngest
 from dockside.streaming.job import StreamJob
 from dockside.streaming.live_rates import LiveRates
-from dockside.streaming.replay import replay_files, replay_loads
+from dockside.streaming.replay import partitions_for, replay_files, replay_loads
 from dockside.streaming.stalls import StallAlarms
 
 
@@ -41,4 +41,6 @@ def stream_stalled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(kind: type[StreamJob], catalog: Catalog) -> DataFrame:
-    return replay_loads(kind(scratch_folder(catalog.spark, "stream")), catalog.feed(kind.feed))
+    rows = catalog.feed(kind.feed)
+    job = kind(scratch_folder(catalog.spark, "stream"), partitions=partitions_for(rows))
+    return replay_loads(job, rows)

@@ -4,12 +4,21 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from dockside.session import map_ahead
+from dockside.session import map_ahead, shuffle_partitions
 from dockside.sources.archive import restore_landing_zone
+from dockside.sources.files import input_bytes
 from dockside.sources.scratch import NO_SUCCESS_MARKER, scratch_folder
 from dockside.streaming.job import StreamJob
 
 DELIVERIES = 3
+_INPUT_BYTES_PER_PARTITION = 2**23
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """Enough partitions to stream these rows. Spark never merges those of a stream's state."""
+    spark = rows.sparkSession
+    by_size = input_bytes(rows) // _INPUT_BYTES_PER_PARTITION
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
 def replay_loads(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
