@@ -134,6 +134,8 @@ class OrderedGroups:
         sliced = stage(
             numbered.repartitionByRange(slice_count, *ranges)
             .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
+            # Left to itself, Spark would merge slices that compress well back into one task.
+            .repartitionById(slice_count, "_slice")
             .selectExpr("*", *self._within("_slice", {"_place": row_number(), **measures}))
         )
 

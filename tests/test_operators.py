@@ -87,6 +87,13 @@ def test_identical_rows_are_numbered_without_gaps(spark, split_small_groups):
     assert values(numbered, "n") == [(number,) for number in range(1, 501)]
 
 
+def test_copies_of_one_row_are_spread_evenly_over_tasks(spark):
+    copies = spark.range(200_000).selectExpr("'same' AS key", "1 AS value")
+    numbered = OrderedGroups.sized_on(copies, ["key"], ["value"]).annotate(copies, n=row_number())
+    per_task = numbered.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 50_000
+
+
 def test_rank_equals_the_window_function(spark, series, split_small_groups):
     rows = frame(spark, "key string, time long, value int", series)
     rank = F.rank().over(Window.orderBy(F.desc("key"), "value")).cast("long")
