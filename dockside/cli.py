@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from dockside.plans.run import ModelJob, select_models
 from dockside.quality.declared import GOLD_TESTS, SOURCE_TESTS, log_failures, run_tests
 from dockside.quality.freshness import freshness
 from dockside.registry import QUERIES
-from dockside.session import build_session
+from dockside.session import build_session, side_by_side
 from dockside.settings import Settings
 from dockside.sources.files import Location
 from dockside.sources.landing import LandingZone
@@ -30,6 +31,7 @@ from dockside.streaming.ingest import ShippingIngest
 from dockside.streaming.live_rates import LiveRates
 from dockside.streaming.stalls import StallAlarms
 
+_TESTS = SOURCE_TESTS | GOLD_TESTS
 _STREAMS = {
     "ingest-shipping": ShippingIngest,
     "stock-alerts": AlertBoard,
@@ -64,11 +66,11 @@ def _flow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load landed files, and carry all that they change through to the gold tables."""
     days, lake = sorted(set(args.dates)), Location(spark, args.lake)
     warehouses = _warehouses(Catalog(spark, args.inputs or args.lake))
-    loaded = [
-        run_days(zone, lake, days, warehouses, _settings(args))
+    flows = [
+        partial(run_days, zone, lake, days, warehouses, _settings(args))
         for zone in _landing_zones(spark, args)
     ]
-    return int(any(len(days_loaded) < len(days) for days_loaded in loaded))
+    return int(any(len(loaded) < len(days) for loaded in side_by_side(spark, flows)))
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -91,9 +93,9 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared tests on the raw and gold tables."""
     inputs, lake = Catalog(spark, args.inputs or args.lake), Location(spark, args.lake)
     failed = 0
-    for name, tests in (SOURCE_TESTS | GOLD_TESTS).items():
+    for name in args.select:
         rows = inputs.read(name) if name in SOURCE_TESTS else Table(lake / name).read()
-        failed += log_failures(name, run_tests(rows, tests))
+        failed += log_failures(name, run_tests(rows, _TESTS[name]))
     print(f"{failed} tests failed")
     return int(failed > 0)
 
@@ -192,7 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--select", nargs="+", default=[], help="model, layer or feed names")
     models.add_argument("--resume", action="store_true", help="skip what this run has finished")
 
-    command(_test, lake, inputs)
+    test = command(_test, lake, inputs)
+    test.add_argument("--select", nargs="+", choices=list(_TESTS), default=list(_TESTS))
+
     command(_freshness, lake, inputs, settings)
     command(_stale).add_argument("table", help="the table's folder")
     command(_sql, result).add_argument("statement")

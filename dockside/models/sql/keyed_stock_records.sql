@@ -1,3 +1,5 @@
 -- Every raw stock record under its cleaned key.
-SELECT * REPLACE (upper(trim(warehouse_id, ' ')) AS warehouse_id, upper(trim(sku_id, ' ')) AS sku_id)
+SELECT * REPLACE (
+    upper(trim(warehouse_id, ' ')) AS warehouse_id, upper(trim(sku_id, ' ')) AS sku_id
+)
 FROM @ordered_stock_records

@@ -49,6 +49,7 @@ def replace_keys(
     if not (before := table.snapshot()):
         return table.overwrite(combine(batch.limit(0), batch) if combine else batch)
 
+    before = table.refine_layout(before)
     partitions = _partitions_to_rewrite(before, keys, batch)
     stored = _with_columns_of(before.read(partitions), batch.schema)
     merged = combine(matching(stored, keys), batch) if combine else batch

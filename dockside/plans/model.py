@@ -92,6 +92,7 @@ class Model(ABC):
             if not (stored := table.snapshot()):
                 return self._create(completed)
             if mode is Mode.DAILY:
+                self._warn_of_missed_days(stored)
                 return self._update(table)
             last_complete = date.fromisoformat(stored.notes["complete_on"])
             return self._restate(completed, since=min(last_complete, self.run_date))
@@ -124,6 +125,11 @@ class Model(ABC):
         stamps = (f"DATE'{self.run_date}' AS written_on", "current_timestamp() AS _written_at")
         return rows.selectExpr("*", *stamps)
 
+    def _warn_of_missed_days(self, stored: Snapshot) -> None:
+        _, last_run, _ = stored.notes["run"]
+        if date.fromisoformat(last_run) < days_before(self.run_date, 1):
+            log.warning("%s last ran for %s; restate it to catch up fully", self.name, last_run)
+
     def _signature(self, mode: Mode) -> list:
         return [mode.value, self.run_date.isoformat(), self.upstream.version]
 

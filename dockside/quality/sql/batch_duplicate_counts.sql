@@ -5,7 +5,9 @@ WITH stock AS (
 ), counts (feed, batch_date, total, versions, written_keys, cleaned_keys) AS (
     SELECT 'warehouse_stock', _ingestion_date, count(*), count(DISTINCT stock),
         count(DISTINCT (warehouse_id, sku_id, stock_snapshot_date)),
-        count(DISTINCT (upper(trim(warehouse_id, ' ')), upper(trim(sku_id, ' ')), stock_snapshot_date))
+        count(DISTINCT (
+            upper(trim(warehouse_id, ' ')), upper(trim(sku_id, ' ')), stock_snapshot_date
+        ))
     FROM stock GROUP BY ALL
     UNION ALL
     SELECT 'shipping_events', _ingestion_date, count(*), count(DISTINCT scans),

@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT 'stock_feed' AS source_table,
         unnest(['warehouse_id', 'sku_id', 'stock_snapshot_date']) AS column_name,
         count(*) AS total_rows,
-        count(*) - unnest([count(warehouse_id), count(sku_id), count(stock_snapshot_date)]) AS failures
+        count(*) - unnest([count(warehouse_id), count(sku_id), count(stock_snapshot_date)])
+            AS failures
     FROM stock_feed
     UNION ALL
     SELECT 'shipping_feed', unnest(['shipment_id', 'order_id', 'event_timestamp']), count(*),

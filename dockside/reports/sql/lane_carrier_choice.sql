@@ -1,7 +1,8 @@
 -- z is the standard normal quantile for 95%.
 WITH offers AS (
     SELECT warehouse_id, region, carrier_id, sum(ndd_total)::BIGINT AS n,
-        sum(ndd_on_time_count)::BIGINT AS on_time, on_time / n AS p, 1.6448536269514715::DOUBLE AS z,
+        sum(ndd_on_time_count)::BIGINT AS on_time, on_time / n AS p,
+        1.6448536269514715::DOUBLE AS z,
         if(p = 0, 0, p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + pow(z / (2 * n), 2)))
             / (1 + z * z / n) AS assured
     FROM @ndd_success_rates

@@ -1,15 +1,16 @@
 -- Works back from the last count: the newest deliveries are the ones still on hand.
 WITH counts AS (
     SELECT warehouse_id, sku_id, stock_snapshot_date, @stock_day - stock_snapshot_date AS age,
-        greatest(units_on_hand - lag(units_on_hand, 1, 0) OVER (own ORDER BY stock_snapshot_date), 0)
-            AS received,
+        lag(units_on_hand, 1, 0) OVER (own ORDER BY stock_snapshot_date) AS count_before,
+        greatest(units_on_hand - count_before, 0) AS received,
         arg_max(units_on_hand, stock_snapshot_date) OVER own AS last_count
     FROM @judged_snapshots
     WHERE is_identified AND NOT dq_flag_null_units_on_hand AND units_on_hand >= 0
         AND stock_snapshot_date <= @stock_day
     WINDOW own AS (PARTITION BY warehouse_id, sku_id)
 ), deliveries AS (
-    SELECT *, sum(received) OVER (PARTITION BY warehouse_id, sku_id ORDER BY age) - received AS newer,
+    SELECT *,
+        sum(received) OVER (PARTITION BY warehouse_id, sku_id ORDER BY age) - received AS newer,
         least(received, last_count - newer) AS units
     FROM counts
 )

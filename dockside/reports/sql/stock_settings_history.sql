@@ -2,7 +2,8 @@ WITH series AS (
     SELECT *,
         row_number() OVER (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date)
         - row_number() OVER (
-            PARTITION BY warehouse_id, sku_id, unit_cost, unit_price, reorder_point, reorder_quantity
+            PARTITION BY warehouse_id, sku_id, unit_cost, unit_price, reorder_point,
+                reorder_quantity
             ORDER BY stock_snapshot_date
         ) AS island
     FROM @judged_snapshots WHERE is_identified

@@ -15,6 +15,7 @@ WITH positions AS (
 )
 SELECT stock_snapshot_date, sku_id, d.warehouse_id AS from_warehouse_id,
     r.warehouse_id AS to_warehouse_id,
-    (least(r.through, d.through) - greatest(r.through - r.need, d.through - d.spare))::BIGINT AS units
+    (least(r.through, d.through) - greatest(r.through - r.need, d.through - d.spare))::BIGINT
+        AS units
 FROM receivers r JOIN donors d USING (stock_snapshot_date, sku_id)
 WHERE units > 0

@@ -20,7 +20,7 @@ class Settings:
         warn_after_hours: age of the last load above which a source is late.
         error_after_hours: age of the last load above which a source is too old.
         partition_grain: "day", "week" or "month"; the span of one partition of a model table.
-            With "auto", a full build chooses days if it reads a gigabyte or more, or else months.
+            With "auto", a table has months while it is under a gigabyte, and days from then on.
     """
 
     horizon_days: int = 90

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dockside.functions.dates import day_of, days_before
 
-# The spans of time that a partition can cover. "auto" leaves the choice to each full write.
+# The spans of time that a partition can cover. "auto" leaves the choice to the table's size.
 GRAINS = ("auto", "day", "week", "month")
 
 # What Spark calls the folder of the rows whose partition value is null.

@@ -174,6 +174,13 @@ class Table:
         after = Snapshot(self.location, version, rows.schema, layout, writes, self.notes, size)
         return self._publish(after)
 
+    def refine_layout(self, stored: Snapshot) -> Snapshot:
+        """Rewrite the table in daily partitions if "auto" chose months and it has outgrown them."""
+        chose_months = self.layout and (self.layout.grain, stored.layout.grain) == ("auto", "month")
+        if chose_months and stored.max_bytes >= LARGE_INPUT_BYTES and _is_large(stored.read()):
+            return replace(self, notes=stored.notes).overwrite(stored.read())
+        return stored
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], based_on: Snapshot | None = None
     ) -> Snapshot:

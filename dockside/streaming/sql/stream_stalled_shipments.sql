@@ -3,7 +3,8 @@ WITH scans AS (
         bool_or(shipment_status_normalized IN ('DELIVERED', 'EXCEPTION')) AS is_final
     FROM @cleaned_scans WHERE shipment_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY ALL
 ), silences AS (
-    SELECT *, lead(silent_since) OVER (PARTITION BY shipment_id ORDER BY silent_since) AS resumed_at,
+    SELECT *, lead(silent_since) OVER (PARTITION BY shipment_id ORDER BY silent_since)
+        AS resumed_at,
         (SELECT max(_ingested_at) FROM shipping_feed) AS clock
     FROM scans
 )

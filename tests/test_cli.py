@@ -20,6 +20,7 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     assert run("ingest", "--landing", landing, "--lake", lake, "--dates", day(1)) == 1
     assert "PARTIAL_FAILURE" in capsys.readouterr().out
 
+    assert run("test", "--lake", lake, "--select", "stock_feed", "shipping_feed") == 0
     assert run("models", "--lake", lake, "--date", day(0), "--partition-grain", "day") == 0
     assert run("test", "--lake", lake) == 0
     assert run("freshness", "--lake", lake) == 0

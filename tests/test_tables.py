@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from dockside.operators.upsert import replace_keys, upsert
+from dockside.operators.upsert import derive_partitions, replace_keys, upsert
 from dockside.sources.files import Location
 from dockside.sources.layout import Layout
 from dockside.sources.scratch import scratch_folder, stage, staging_scope
@@ -56,6 +56,19 @@ def test_a_tiny_table_is_merged_without_a_search(spark, table, configure):
     assert merged.last_date("day") == day(2)
 
 
+def test_a_growing_table_and_its_follower_move_to_daily_partitions(spark, lake, monkeypatch):
+    base, follower = (Table(lake / name, Layout("day", "auto")) for name in ("base", "follower"))
+    small = base.noting(started=True).overwrite(frame(spark, COLUMNS, STORED))
+    assert derive_partitions(follower, small, lambda rows: rows).layout.grain == "month"
+
+    monkeypatch.setattr("dockside.sources.table.LARGE_INPUT_BYTES", 1)
+    grown = upsert(base, frame(spark, COLUMNS, [("d", day(2), 4)]), ["key"])
+    assert grown.notes == {"started": True}
+    for stored in (grown, derive_partitions(follower, grown, lambda rows: rows)):
+        assert (stored.layout.grain, len(stored.partitions())) == ("day", 4)
+        assert values(stored.read()) == [*STORED, ("d", day(2), 4)]
+
+
 def test_a_key_without_a_new_row_is_deleted(spark, table):
     keys = frame(spark, "key string", [(None,), ("b",), ("c",)])
     replace_keys(table, keys, frame(spark, COLUMNS, [("c", None, 9)]))
