@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
     merges: list[DataFrame] = []
     edges, size = stage_measuring(edges, edges="count(*)")
     while size["edges"]:
-        shares = edges.coalesce(ceil(size["edges"] / edges_per_task))
+        shares = edges.repartition(ceil(size["edges"] / edges_per_task))
         choices = _lowest_within_reach(shares, seed=len(merges)).groupBy("node")
         merges.append(stage(choices.agg(*named(label="min(struct(hash, label)).label"))))
         merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])

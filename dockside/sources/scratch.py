@@ -17,6 +17,8 @@ from dockside.sources.files import OwnFolder
 # Writer options for folders that are only read once the write has returned.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_STAGING_OPTIONS = {**NO_SUCCESS_MARKER, "compression": "zstd"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
@@ -33,13 +35,24 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     micro-batch over from its stream's private session.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder.path, mode="append")
+    folder = _staging_folder(spark)
+    rows.write.options(**_STAGING_OPTIONS).parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Stage `rows` in buckets, so that a join on `key` shuffles only its other side."""
+    spark, name = rows.sparkSession, f"dockside_stage_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.format("parquet").bucketBy(min(buckets, most), key)
+    writer.options(**_STAGING_OPTIONS).saveAsTable(name, path=_staging_folder(spark).path)
+    try:
+        return spark.table(name)
+    finally:
+        # The scan keeps what it needs of the catalog entry, and the files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """Stage several independent results at the same time."""
     return side_by_side(frames[0].sparkSession, [partial(stage, rows) for rows in frames])
@@ -65,6 +78,13 @@ def staging_scope() -> Iterator[ExitStack]:
             _scope.reset(token)
 
 
+def _staging_folder(spark: SparkSession) -> OwnFolder:
+    folder = scratch_folder(spark, "stage")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
