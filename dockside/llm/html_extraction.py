@@ -20,7 +20,12 @@ MAX_BROADCAST_TOKENS = 500_000
 # How much more a slot's use across the host counts than its text on one page; likewise a title.
 _HOST_WEIGHT = 3
 _TITLE_WEIGHT = 3
+
+# An element that calls itself the article is believed if it holds the title or this much of all.
+_CREDIBLE_SHARE = 0.25
+
 _TEMPLATES_HELD = 256
+_EMBEDDED = ("blockquote", "figure", "pre", "table")
 
 
 class _Entry(NamedTuple):
@@ -70,104 +75,104 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held = held if len(held) < _TEMPLATES_HELD else {}
                 entries = (entry.values() for entry in template.as_py() or [])
                 held[host] = {token: _Entry(*rest) for token, *rest in entries}
-            texts.append("\n".join(_main_blocks(outline(markup, host), held[host])))
+            texts.append("\n".join(_Page(outline(markup, host), held[host]).main_blocks()))
         yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _main_blocks(nodes: list[Node], template: _Template) -> list[str]:
-    nodes = [node for node in nodes if not node.is_furniture and not _is_menu_entry(node)]
-    children, filling = defaultdict(list), Counter()
-    for node in reversed(nodes[1:]):
-        # The template's own text counts just enough to find the way on a host of identical pages.
-        filling[node] += node.prose * (0.01 if node.token in template else 1)
-        filling[node.parent] += filling[node]
-        children[node.parent].append(node)
-
-    titles = (node for node in nodes if node.text and node.parent.tag == "h1")
-    title = next((node for node in titles if node.prose and node.token not in template), None)
-    path = _path_to_main_slot(nodes, children, filling, lineage(title), template)
-    slot = path[-1]
-
-    # The title and lead may stand beside the slot rather than in it.
-    around_title = lineage(title)
-    beside_from = max((depth for depth, node in enumerate(path) if node in around_title), default=len(path))
-    chosen = {slot, title} | {
-        child for node in path[max(beside_from, 1) : -1] for child in children[node] if child.tag in TEXT_TAGS
-    }
-    inserts = _inserts(children, filling, slot, template) - around_title
-    for node in nodes[1:]:
-        if node.parent in chosen and node not in inserts:
-            chosen.add(node)
-
-    blocks = [node for node in nodes if node.text and node in chosen]
-    fixed = sum(node.prose for node in blocks if node.token in template)
-    usual = template[slot.token].mean_prose if slot.token in template else filling[slot]
-    # Text that never changes but makes up most of the slot is an article that pages are copies of.
-    return [node.text for node in blocks if node.token not in template or fixed > usual / 2]
-
-
-def _path_to_main_slot(
-    nodes: list[Node],
-    children: Mapping[Node, list[Node]],
-    filling: Mapping[Node, float],
-    around_title: set[Node],
-    template: _Template,
-) -> list[Node]:
-    """Go down into the weightiest container for as long as that leaves no running text behind."""
-
-    def weight(node: Node) -> float:
-        usual = template[node.token].varying_prose if node.token in template else filling[node]
-        return (filling[node] + _HOST_WEIGHT * usual) * (_TITLE_WEIGHT if node in around_title else 1)
-
-    declared = [n for n in nodes if n.tag == "article"] or [n for n in nodes if n.tag == "main"]
-    around_declared = lineage(max(declared, key=lambda n: (n in around_title, weight(n)), default=None))
-    if around_title and not any(node in around_title or weight(node) > weight(nodes[0]) / 12 for node in declared):
-        around_declared = set()
-
-    path = [nodes[0]]
-    while path[-1].tag != "article":
-        filled = [node for node in children[path[-1]] if filling[node] or node in around_declared]
-        best = max(filled, key=lambda node: (node in around_declared, weight(node)), default=None)
-        if best is None or (best not in around_declared and _is_running_text(best, filled, filling, around_title, template)):
-            break
-        path.append(best)
-    return path
-
-
-def _is_running_text(
-    node: Node,
-    siblings: list[Node],
-    filling: Mapping[Node, float],
-    around_title: set[Node],
-    template: _Template,
-) -> bool:
-    """Whether a node is one part of a text that goes on in its siblings, not a slot of its own."""
-    if node.text or node.tag in TEXT_TAGS:
-        return True
-    if any(other.tag == "p" and filling[other] > filling[node] / 4 for other in siblings):
-        return node not in around_title or filling[node] < sum(filling[o] for o in siblings if o.tag == "p")
-    alike = [other for other in siblings if (other.tag, other.label) == (node.tag, node.label)]
-    classes = {template[o.token].equivalence_class if o.token in template else o for o in alike}
-    # Containers that always come together are columns of the layout; a varying number is a list.
-    is_list = len(alike) > 1 and (len(classes) > 1 or node.tag == "section")
-    return is_list and (node not in around_title or node.tag == "section" or bool(node.label))
-
-
-def _inserts(
-    children: Mapping[Node, list[Node]], filling: Mapping[Node, float], slot: Node, template: _Template
-) -> set[Node]:
-    """The named boxes that the template puts among an article's paragraphs, such as adverts."""
-    boxes = [node for node in children[slot] if node.tag in ("div", "section")]
-    paragraphs = sum(filling[node] for node in children[slot] if node.tag == "p")
-    body = max(boxes, key=filling.__getitem__, default=None)
-    return {
-        box
-        for box in boxes
-        if box.label
-        and box.token in template
-        and (box.label != body.label or filling[body] < paragraphs)
-        and not any(inner.tag in ("blockquote", "figure", "pre", "table") for inner in children[box])
-    }
+class _Page:
+    """A page without its furniture, seen against its host's template."""
+
+    def __init__(self, nodes: list[Node], template: _Template) -> None:
+        self.template = template
+        self.nodes = [node for node in nodes if not node.is_furniture and not _is_menu_entry(node)]
+        self.children: dict[Node, list[Node]] = defaultdict(list)
+        self.filling: Counter[Node] = Counter()
+        for node in reversed(self.nodes[1:]):
+            # The template's own text counts just enough to find the way among identical pages.
+            self.filling[node] += node.prose * (0.01 if node.token in template else 1)
+            self.filling[node.parent] += self.filling[node]
+            self.children[node.parent].append(node)
+
+        titles = [node for node in self.nodes if node.prose and node.parent.tag == "h1"]
+        if any(node.text and node.token not in template for node in self.nodes):
+            titles = [node for node in titles if node.token not in template]
+        self.title = titles[-1] if titles else None
+        self.around_title = lineage(self.title)
+
+    def main_blocks(self) -> list[str]:
+        """The texts of the main slot, with a title and lead that stand beside it."""
+        *outer, slot = self._path_to_main_slot()
+        chosen = {slot, self.title}
+        if self.title and slot not in self.around_title:
+            title_depth = sum(node in self.around_title for node in outer) - 1
+            beside = (child for node in outer[title_depth or 1 :] for child in self.children[node])
+            chosen.update(node for node in beside if node.tag in TEXT_TAGS)
+        inserts = self._inserts(slot)
+        for node in self.nodes[1:]:
+            if node.parent in chosen and node not in inserts:
+                chosen.add(node)
+
+        blocks = [node for node in self.nodes if node.text and node in chosen]
+        fixed = sum(node.prose for node in blocks if node.token in self.template)
+        entry = self.template.get(slot.token)
+        # Text that never changes but fills most of the slot is an article that the pages all copy.
+        are_copies = fixed > (entry.mean_prose if entry else self.filling[slot]) / 2
+        return [node.text for node in blocks if are_copies or node.token not in self.template]
+
+    def _weight(self, node: Node) -> float:
+        entry = self.template.get(node.token)
+        across_host = entry.varying_prose if entry else self.filling[node]
+        return self.filling[node] + _HOST_WEIGHT * across_host
+
+    def _promise(self, node: Node) -> float:
+        return self._weight(node) * (_TITLE_WEIGHT if node in self.around_title else 1)
+
+    def _path_to_main_slot(self) -> list[Node]:
+        """Go down into the weightiest container for as long as that leaves no running text out."""
+        path = [self.nodes[0]]
+        least = _CREDIBLE_SHARE * self._weight(path[0])
+        declared = (node for node in self.nodes if node.tag in ("article", "main"))
+        credible = [n for n in declared if n in self.around_title or self._weight(n) >= least]
+        credible.sort(key=lambda n: (n.tag == "article", n in self.around_title, self._weight(n)))
+        signposted = lineage(credible[-1] if credible else None)
+
+        while path[-1].tag != "article":
+            filled = [n for n in self.children[path[-1]] if self.filling[n] or n in signposted]
+            best = max(filled, key=lambda n: (n in signposted, self._promise(n)), default=None)
+            if best is None or (best not in signposted and self._is_running_text(best, filled)):
+                break
+            path.append(best)
+        return path
+
+    def _is_running_text(self, node: Node, siblings: list[Node]) -> bool:
+        """Whether a node is one part of a text that goes on in its siblings, not a slot."""
+        if node.text or node.tag in TEXT_TAGS:
+            return True
+        has_title, own = node in self.around_title, self.filling[node]
+        paragraphs = sum(self.filling[other] for other in siblings if other.tag == "p")
+        if paragraphs > (own if has_title else own / 4):
+            return True
+        alike = [other for other in siblings if (other.tag, other.label) == (node.tag, node.label)]
+        entries = [self.template.get(other.token) for other in alike]
+        # Containers that always come together are columns of a layout; a varying number is a list.
+        are_columns = all(entries) and len({entry.equivalence_class for entry in entries}) == 1
+        is_list = not are_columns and (bool(node.label) or not has_title)
+        return len(alike) > 1 and (node.tag == "section" or is_list)
+
+    def _inserts(self, slot: Node) -> set[Node]:
+        """The named boxes that the template puts among an article's paragraphs, such as adverts."""
+        paragraphs = sum(self.filling[node] for node in self.children[slot] if node.tag == "p")
+        boxes = [node for node in self.children[slot] if node.tag in ("div", "section")]
+        fullest = max(boxes, key=self.filling.__getitem__, default=None)
+        body_label = fullest.label if fullest and self.filling[fullest] > paragraphs else None
+        return {
+            box
+            for box in boxes
+            if box.token in self.template
+            and box.label not in ("", body_label)
+            and box not in self.around_title
+            and not any(inner.tag in _EMBEDDED for inner in self.children[box])
+        }
 
 
 def _is_menu_entry(node: Node) -> bool:

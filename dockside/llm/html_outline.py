@@ -12,7 +12,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure li ol p pre summary ul".split()
 )
-LAYOUT_TAGS = frozenset("article center div hgroup main section table tbody td tfoot th thead tr".split())
+LAYOUT_TAGS = frozenset(
+    "article center div hgroup main section table tbody td tfoot th thead tr".split()
+)
 # What an article is not, by tag, and by the words of a class, id or role.
 FURNITURE_BLOCKS = frozenset("aside dialog fieldset footer form header menu nav".split())
 FURNITURE_INLINE = frozenset("audio button canvas label object select svg video".split())
@@ -25,9 +27,12 @@ FURNITURE_WORDS = frozenset(
 )
 
 _BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS | FURNITURE_BLOCKS
-_WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta source track wbr".split())
+_WITHOUT_CONTENT = frozenset(
+    "area base body br col embed head hr html img input link meta source track wbr".split()
+)
 # The open elements that a new one ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = ("dd", "dt"), ("td", "th")
+_ENDS = dict(li=("li",), dd=_TERMS, dt=_TERMS, td=_CELLS, th=_CELLS, tr=(*_CELLS, "tr"))
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -37,9 +42,14 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _LABELS = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_HIDDEN = re.compile(
+    r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE
+)
 _LABEL_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _SERIAL_NUMBERS = re.compile(r"[-_]\d+\b")
+# Labels such as "has-sidebar" tell of an element's surroundings, not of what it is.
+_CIRCUMSTANCES = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+_NAMES_AN_ARTICLE = re.compile(r"\b(?:article|entry|post|story)\b")
 
 
 @dataclass(slots=True, eq=False)
@@ -101,11 +111,11 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
-            return self.end_block()
+            self.end_block()
         if tag in _WITHOUT_CONTENT or (attributes.endswith("/") and tag != "a"):
-            return None
+            return
         label = " ".join(value.strip("\"'") for value in _LABELS.findall(attributes))
-        words = map(str.lower, _LABEL_WORDS.findall(label))
+        words = map(str.lower, _LABEL_WORDS.findall(_CIRCUMSTANCES.sub("", label)))
         marked = not FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
         if tag in _BLOCK_TAGS:
             self.end_block()
@@ -114,10 +124,10 @@ class _Reader:
         self.stack.append((tag, self.element, self.muted, self.in_link))
         self.open_tags[tag] += 1
         if tag in _BLOCK_TAGS:
-            return self._enter(tag, _SERIAL_NUMBERS.sub("", label), marked or tag in FURNITURE_BLOCKS)
-        self.muted |= tag in FURNITURE_INLINE or (marked and not self.open_tags["pre"])
-        self.in_link |= tag == "a" and "href" in attributes.lower()
-        return None
+            self._enter(tag, _SERIAL_NUMBERS.sub("", label), marked or tag in FURNITURE_BLOCKS)
+        else:
+            self.muted |= tag in FURNITURE_INLINE or (marked and not self.open_tags["pre"])
+            self.in_link |= tag == "a" and "href" in attributes.lower()
 
     def close(self, tag: str) -> None:
         closed = None
@@ -135,8 +145,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if self.texts and (text := " ".join("".join(self.texts).split())):
-            token = _hash(self.element.token, f">{text}")
-            self.nodes.append(Node(self.element, token, text=text, prose=min(self.prose, len(text))))
+            token, prose = _hash(self.element.token, f">{text}"), min(self.prose, len(text))
+            self.nodes.append(Node(self.element, token, text=text, prose=prose))
         self.texts, self.prose = [], 0
 
     def _enter(self, tag: str, label: str, is_furniture: bool) -> None:
@@ -151,16 +161,19 @@ class _Reader:
 
 def _spread_furniture(nodes: list[Node]) -> None:
     """Mark all that lies in furniture, but not a mere wrapper around the content or its title."""
-    main = next((node for node in nodes if node.tag == "main"), None)
-    titles = [node for node in nodes if node.tag == "h1"]
-    around_title = lineage(titles[-1]) if titles else set()
-    article = next((node for node in nodes if node.tag == "article" and node in around_title), None)
-    wrappers = lineage(main) | lineage(article)
+    title = next((node for node in reversed(nodes) if node.tag == "h1"), None)
+    around_title, prose = lineage(title), Counter()
+    for node in reversed(nodes):
+        prose[node] += node.prose
+        prose[node.parent] += prose[node]
+
+    content = lineage(next((node for node in nodes if node.tag == "main"), None))
+    content |= lineage(next((n for n in nodes if n.tag == "article" and n in around_title), None))
+    content |= {n for n in around_title if n.tag != "header" and prose[n] > prose[nodes[0]] / 2}
+    if any(n.tag == "main" or _NAMES_AN_ARTICLE.search(f"{n.tag} {n.label}") for n in around_title):
+        content.add(title)
     for node in nodes[1:]:
-        if node in wrappers or (titles and node is titles[-1] and (article or main in around_title)):
-            node.is_furniture = False
-        else:
-            node.is_furniture |= node.parent.is_furniture
+        node.is_furniture = node not in content and (node.is_furniture or node.parent.is_furniture)
 
 
 def _unescape(text: str) -> str:

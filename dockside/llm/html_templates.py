@@ -45,6 +45,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         *named(
             support="count(*)",
             digest="sum(hash(page, occurrences))",
+            position="avg(position)",
             mean_prose="avg(prose)",
             varying_prose="avg(prose) - min(prose)",
         )
@@ -56,31 +57,42 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         .where(f"support >= {min_share} * pages")
         .selectExpr("*", "xxhash64(root, support, digest) AS class")
     )
-    valid = _nested_classes(frequent).join(_ordered_classes(tokens, frequent), "class")
+    ordered = stage(_ordered_classes(tokens, frequent))
+    valid = frequent.join(_nested_classes(frequent, ordered), "class")
     entry = "struct(token, class, parent_class, mean_prose, varying_prose)"
-    return frequent.join(valid, "class").groupBy("host").agg(*named(template=f"collect_list({entry})"))
+    return valid.groupBy("host").agg(*named(template=f"collect_list({entry})"))
 
 
-def _nested_classes(frequent: DataFrame) -> DataFrame:
-    """The classes that hold markup and lie in one other class. Text alone is a shared passage."""
-    parents = frequent.selectExpr("token AS parent", "class AS enclosing")
-    outer = "nullif(enclosing, class)"
-    return (
-        frequent.join(parents, "parent", "left")
-        .groupBy("class")
-        .agg(*named(parent_class=f"min({outer})", other=f"max({outer})", only_text="min(is_text)"))
-        .where("parent_class <=> other AND only_text = 0")
-        .select("class", "parent_class")
+def _nested_classes(frequent: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The ordered classes that start at the root or within another ordered class.
+
+    A class must also hold some markup: text alone is a passage that articles share.
+    """
+    in_order = frequent.join(ordered, "class")
+    parents = in_order.selectExpr("token AS parent", "class AS enclosing")
+    facts = named(
+        parent_class="min_by(enclosing, position)",
+        is_root="bool_or(token = root)",
+        has_markup="bool_or(is_text = 0)",
     )
+    classes = in_order.join(parents, "parent", "left").groupBy("class").agg(*facts)
+    nested = classes.where("has_markup AND (is_root OR parent_class IS NOT NULL)")
+    return nested.select("class", "parent_class")
 
 
 def _ordered_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     places = tokens.select("page", "token", "position")
-    classed = salted_join(places, frequent.select("token", "class"), ["token"], spread_by=["page"])
-    order = "xxhash64(sort_array(collect_set(struct(position, token))).token)"
-    orders = classed.groupBy("class", "page").agg(*named(order=order)).groupBy("class", "order").count()
-    shares = orders.groupBy("class").agg(*named(commonest="max(count) / sum(count)"))
-    return shares.where(f"commonest >= {_IN_ORDER}").select("class")
+    return (
+        salted_join(places, frequent.select("token", "class"), ["token"], spread_by=["page"])
+        .groupBy("class", "page")
+        .agg(*named(order="xxhash64(sort_array(collect_set(struct(position, token))).token)"))
+        .groupBy("class", "order")
+        .count()
+        .groupBy("class")
+        .agg(*named(commonest="max(count) / sum(count)"))
+        .where(f"commonest >= {_IN_ORDER}")
+        .select("class")
+    )
 
 
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,5 +110,5 @@ def _tokens_of(host: str, page: int, html: str) -> Iterator[tuple]:
     for token, (parent, _) in reversed(parents.items()):
         prose[parent] += prose[token]
     for position, (token, (parent, text)) in enumerate(parents.items()):
-        is_text = int(bool(text))
-        yield host, nodes[0].token, page, token, parent, is_text, position, occurrences[token], prose[token]
+        counts = (position, occurrences[token], prose[token])
+        yield host, nodes[0].token, page, token, parent, int(bool(text)), *counts
