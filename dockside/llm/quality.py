@@ -19,8 +19,8 @@ from dockside.llm.tokens import WORDS_AND_PUNCTUATION, Tokens, chained, sliced,
 from dockside.operators.windows import OrderedGroups, row_number
 from dockside.sources.scratch import stage_measuring
 
-# Both models get this many pseudo-occurrences per bucket, at the target's size.
-_SMOOTHING = 20.0
+# A bucket's ratio is pulled towards the usual one as if by this many occurrences in the target.
+_SMOOTHING = 100.0
 
 # A token that repeats the one before is counted as a ditto mark, whichever word it is.
 _TEXT_START, _DITTO = 0, 1
@@ -30,7 +30,7 @@ def resample(
     docs: DataFrame,
     labels: DataFrame,
     k: int | None = None,
-    buckets: int = 10_000,
+    buckets: int = 2**16,
     max_labelled_rows: int = MAX_LABELLED_ROWS,
     seed: int = 0,
 ) -> DataFrame:
@@ -48,7 +48,8 @@ def resample(
         max_labelled_rows: a bound on the labelled rows used. The raw model counts all documents.
     """
     labels = label_sample(labels, max_labelled_rows)
-    log_ratios = _fit_log_ratios(docs.select("doc_id", "text").join(labels, "doc_id", "left"), buckets)
+    texts = docs.select("doc_id", "text")
+    log_ratios = _fit_log_ratios(texts.join(labels, "doc_id", "left"), buckets)
     uniform = f"(shiftrightunsigned(xxhash64(doc_id, text, {seed}), 12) + 0.5D) / pow(2, 52)"
     keyed = docs.withColumn("log_weight", _log_weight(log_ratios)("text")).withColumn(
         "sampling_key", F.expr(f"log_weight - ln(-ln({uniform}))")
@@ -78,7 +79,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
         in_target = np.repeat(batch["label"].fill_null(0).to_numpy(), tokens.counts)
         counts += np.bincount((ngrams + in_target * buckets).ravel(), minlength=2 * buckets)
     others, target = counts.reshape(2, -1)
-    yield pa.record_batch({"bucket": np.arange(buckets), "raw": others + target, "target": target})
+    seen = np.flatnonzero(others + target)
+    yield pa.record_batch({"bucket": seen, "raw": (others + target)[seen], "target": target[seen]})
 
 
 def _fit_log_ratios(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -89,7 +91,10 @@ def _fit_log_ratios(docs: DataFrame, buckets: int) -> np.ndarray:
     raw, target = np.zeros((2, buckets))
     raw[summed["bucket"]], target[summed["bucket"]] = summed["sum(raw)"], summed["sum(target)"]
     expected = raw * target.sum() / max(raw.sum(), 1)
-    return np.log((target + _SMOOTHING) / (expected + _SMOOTHING))
+    # Whatever the target avoids leaves more room in it for all else, so the usual ratio is above 1.
+    is_usual = target + _SMOOTHING > (expected + _SMOOTHING) / 2
+    usual_ratio = (target[is_usual].sum() + 1) / (expected[is_usual].sum() + 1)
+    return np.log((target + _SMOOTHING * usual_ratio) / (expected + _SMOOTHING))
 
 
 def _log_weight(log_ratios: np.ndarray) -> F.UserDefinedFunction:
