@@ -32,7 +32,7 @@ DISCOUNT = 0.75
 # An expression is distinctive if, by this many standard errors, the odds that one of its uses is
 # toxic differ from the corpus's by more than this factor.
 CONFIDENCE = 2.0
-ODDS_FACTOR = 4.0
+ODDS_FACTOR = 3.0
 
 # Three word ids and a label are packed into one bigint.
 _ID_BITS = 20
@@ -196,10 +196,12 @@ def _estimate(counts: DataFrame, vocabulary: np.ndarray, max_bigrams: int) -> To
     # What the discount takes from the words that were seen is shared among all of them.
     uniform = (DISCOUNT * np.count_nonzero(predecessors) + 1) / size
     continuation = np.maximum(predecessors - DISCOUNT, 0) + uniform
-    continuation = continuation * _class_lifts(continued[1], predecessors, toxic_share)
+    word_shares = _toxic_shares(continued[1], predecessors, toxic_share, otherwise=toxic_share)
+    continuation = continuation * _class_lifts(word_shares, toxic_share)
 
     per_word_before = partial(np.bincount, bigrams >> _ID_BITS, minlength=size)
-    bigram_mass = (uses - DISCOUNT) * _class_lifts(toxic, uses, toxic_share)
+    shares = _toxic_shares(toxic, uses, toxic_share, otherwise=word_shares[bigrams % 2**_ID_BITS])
+    bigram_mass = (uses - DISCOUNT) * _class_lifts(shares, toxic_share)
     backoff_mass = np.maximum(uses_before - per_word_before(uses - DISCOUNT), DISCOUNT)
     total_mass = backoff_mass + np.stack([per_word_before(mass) for mass in bigram_mass])
     return ToxicityModel(
@@ -221,19 +223,26 @@ def _sums_per_word(counts: DataFrame, word: str, size: int, *values: str) -> np.
     return sums
 
 
-def _class_lifts(toxic: np.ndarray, uses: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Each class's count of an expression, as a multiple of its share of the pooled count."""
-    odds = toxic_share / (1 - toxic_share)
+def _toxic_shares(
+    toxic: np.ndarray, uses: np.ndarray, overall: float, otherwise: np.ndarray | float
+) -> np.ndarray:
+    """The toxic class's share of each expression's pooled count: its own only if distinctive."""
+    own = (toxic + 0.5) / (uses + 1)
 
-    def errors_above(odds: float) -> np.ndarray:
-        share = odds / (1 + odds)
-        return (toxic - uses * share) / np.sqrt(np.maximum(uses, 1) * share * (1 - share))
+    def errors_above(factor: float) -> np.ndarray:
+        limit = overall * factor / (1 - overall + overall * factor)
+        evidence = toxic * np.log(own / limit) + (uses - toxic) * np.log((1 - own) / (1 - limit))
+        return np.sign(own - limit) * np.sqrt(2 * np.maximum(evidence, 0))
 
-    distinctive = (errors_above(odds * ODDS_FACTOR) > CONFIDENCE) | (
-        errors_above(odds / ODDS_FACTOR) < -CONFIDENCE
+    differs = (errors_above(ODDS_FACTOR) > CONFIDENCE) | (
+        errors_above(1 / ODDS_FACTOR) < -CONFIDENCE
     )
-    share = np.where(distinctive, (toxic + 0.5) / (uses + 1), toxic_share)
-    return np.stack([(1 - share) / (1 - toxic_share), share / toxic_share])
+    return np.where(differs & (uses > 1), own, otherwise)
+
+
+def _class_lifts(toxic_shares: np.ndarray, overall: float) -> np.ndarray:
+    """What turns pooled counts into each class's, scaled to the size of the whole corpus."""
+    return np.stack([(1 - toxic_shares) / (1 - overall), toxic_shares / overall])
 
 
 def _calibrate(scored: pa.Table) -> tuple[float, float]:
