@@ -66,7 +66,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 2**24) -> D
         .agg(F.expr("sort_array(collect_list(struct(part, ids))).ids AS answers"))
     )
     answered = blocks.drop("requests").join(answers.hint("shuffle_hash"), "block", "left")
-    return answered.mapInArrow(partial(_place_ids, id_type=id_type), "doc_id bigint, ids array<int>")
+    return answered.mapInArrow(
+        partial(_place_ids, id_type=id_type), "doc_id bigint, ids array<int>"
+    )
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -116,6 +118,7 @@ def _split_blocks(
         asked, counts = np.unique(word_parts, return_counts=True)
         by_part = words.take(np.argsort(word_parts, kind="stable"))
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(counts), by_part), " ")
+        requests = pa.StructArray.from_arrays([asked, joined], ["part", "words"])
         yield pa.record_batch(
             {
                 "block": [block],
@@ -123,7 +126,7 @@ def _split_blocks(
                 "word_counts": _one_list(pa.array(word_counts)),
                 "layout": [_pack(layout)],
                 "word_parts": [_pack(word_parts)],
-                "requests": _one_list(pa.StructArray.from_arrays([asked, joined], ["part", "words"])),
+                "requests": _one_list(requests),
             }
         )
     pa.default_memory_pool().release_unused()
@@ -204,9 +207,9 @@ def _whole_documents(tokens: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     held, count = [], 0
     for batch in tokens:
         count += len(batch)
-        if count >= _WORDS_PER_OUTPUT_BATCH and (cut := pc.index(batch["is_first"], True).as_py()) >= 0:
-            if held or cut:
-                yield pa.concat_batches([*held, batch[:cut]])
+        cut = pc.index(batch["is_first"], True).as_py() if count >= _WORDS_PER_OUTPUT_BATCH else -1
+        if held and cut >= 0:
+            yield pa.concat_batches([*held, batch[:cut]])
             held, count, batch = [], len(batch) - cut, batch[cut:]
         held.append(batch)
     if count:

@@ -2,8 +2,8 @@
 
 Each node of a tree picks a few positions of the MinHash sketch at random, and sends each of its
 documents to the child named by the document's token there. Similar documents stay together with a
-chance that falls only slowly with depth, and independent trees raise it to the wanted recall. A node
-stops branching once it is small, and its sketches are then compared exhaustively.
+chance that falls only slowly with depth, and independent trees raise it to the wanted recall. A
+node stops branching once it is small, and its sketches are then compared exhaustively.
 """
 
 from collections.abc import Iterator

@@ -55,7 +55,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     Every row is returned. A null text counts as one empty line, and so becomes empty.
     """
-    words = "flatten(transform(bitmap, run -> array_append(array_repeat(-1L, run.skipped), run.bits)))"
+    words = "flatten(transform(bitmap, r -> array_append(array_repeat(-1L, r.skipped), r.bits)))"
     lines = r"split(coalesce(doc.text, ''), '\n')"
     stays = "coalesce(bit_get(get(found.words, int(i div 64)), i % 64) = 1, true)"
     return annotated(

@@ -122,8 +122,9 @@ def sainte_lague(parties: DataFrame, election: Sequence[str], party: str) -> Dat
         "*", f"greatest({seats_at('-')}, 0) AS certain", f"{seats_at('+')} + 1 AS most"
     )
     certain = "struct(double('inf') AS quotient, certain AS claimed)"
-    contested = "n -> struct(double(votes / (2 * n - 1)) AS quotient, 1L AS claimed)"
-    each_claim = f"inline(array_prepend(transform(sequence(certain + 1, most), {contested}), {certain}))"
+    nth_seat = "n -> struct(double(votes / (2 * n - 1)) AS quotient, 1L AS claimed)"
+    contested = f"transform(sequence(certain + 1, most), {nth_seat})"
+    each_claim = f"inline(array_prepend({contested}, {certain}))"
     claims = stage(bounded.selectExpr(*parties.columns, each_claim))
     ranking = OrderedGroups.sized_on(claims, election, ["quotient DESC", party])
     ranked = ranking.annotate(claims, filled=running_sum("claimed"))
@@ -147,7 +148,9 @@ def _with_targets(
     )
     # Targets are the lesser of the supply and `level` words per unit of weight. The level is the
     # highest that results from letting the first few sources run out, in the order that they do.
-    in_order = OrderedGroups.whole_table(weighted, totals["sources"], ["exhausted_at DESC", "source"])
+    in_order = OrderedGroups.whole_table(
+        weighted, totals["sources"], ["exhausted_at DESC", "source"]
+    )
     remaining = in_order.annotate(
         weighted.where("weight > 0"),
         supply_left=running_sum("supply"),

@@ -59,7 +59,7 @@ def near_duplicate_groups(
     links = _confirmed_links(stage(forest.clusters(sets)), sets, comparison, forest.trees)
     labels = stage(connected_components(links))
     least = labels.groupBy("label").agg(*named(least_id="min(node)"))
-    linked = salted_join(labels, least, ["label"], ["node"]).selectExpr("node AS doc_id", "least_id")
+    linked = salted_join(labels, least, ["label"], ["node"]).withColumnRenamed("node", "doc_id")
     components = (
         sets.join(linked, "doc_id", "left")
         .where("copies > 1 OR least_id IS NOT NULL")
@@ -86,7 +86,8 @@ class _Comparison:
     def links(self, members: DataFrame) -> DataFrame:
         """Links `(a, b)` that connect each probe with the members of its group that it matches.
 
-        `members` has `group`, `doc_id`, `load` and `is_probe`. Most groups fit in one tile.
+        `members` has `group`, `doc_id`, `load` and `is_probe`. Most groups fit in one tile. A
+        larger one is a grid of tasks, with its probes along the rows and all along the columns.
         """
         members = stage(members.select("group", "doc_id", "load", "is_probe"))
         tiles = members.groupBy("group").agg(
@@ -103,9 +104,9 @@ class _Comparison:
         )
         as_member = "transform(sequence(0, probe_tiles - 1), r -> struct(r AS r, own_column AS c))"
         as_probe = "transform(sequence(0, member_tiles - 1), c -> struct(own_row AS r, c AS c))"
-        tasks = own.selectExpr(
-            "*", f"inline(if(is_probe, array_union({as_member}, {as_probe}), {as_member}))"
-        ).selectExpr("group", "r", "c", "doc_id", "r = own_row AS in_row", "c = own_column AS in_column")
+        meetings = f"inline(if(is_probe, array_union({as_member}, {as_probe}), {as_member}))"
+        sides = ("r = own_row AS in_row", "c = own_column AS in_column")
+        tasks = own.selectExpr("*", meetings).selectExpr("group", "r", "c", "doc_id", *sides)
         compare = partial(_compare, width=self.shingle_words, threshold=self.threshold)
         with_texts = tasks.join(self.texts, "doc_id").groupBy("group", "r", "c")
         return with_texts.applyInArrow(lambda rows: compare(rows), "a bigint, b bigint")
@@ -114,11 +115,13 @@ class _Comparison:
 def _confirmed_links(
     clusters: DataFrame, sets: DataFrame, comparison: _Comparison, trees: int
 ) -> DataFrame:
-    overlaps = clusters.where("doc_id != anchor").selectExpr("doc_id AS a", "anchor AS b").distinct()
+    overlaps = clusters.selectExpr("doc_id AS a", "anchor AS b").where("a != b").distinct()
     loads = sets.selectExpr("doc_id", f"size + {_LOAD_PER_DOCUMENT} AS load")
     members = stage(connected_components(overlaps).toDF("doc_id", "group").join(loads, "doc_id"))
     totals = members.groupBy("group").agg(*named(total="sum(load)"))
-    large, seen = stage_measuring(totals.where(f"total > {comparison.tile_load}"), groups="count(*)")
+    large, seen = stage_measuring(
+        totals.where(f"total > {comparison.tile_load}"), groups="count(*)"
+    )
     if not seen["groups"]:
         return comparison.links(members.selectExpr("*", "true AS is_probe"))
 
@@ -145,7 +148,9 @@ def _confirmed_links(
 
 def _marked(members: DataFrame, ids: DataFrame, listed_are_probes: bool) -> DataFrame:
     listed = members.join(ids.selectExpr("doc_id", "true AS is_listed"), "doc_id", "left")
-    return listed.selectExpr(*members.columns, f"isnotnull(is_listed) = {listed_are_probes} AS is_probe")
+    return listed.selectExpr(
+        *members.columns, f"isnotnull(is_listed) = {listed_are_probes} AS is_probe"
+    )
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -25,9 +25,8 @@ _REPLACEMENT = f"""CASE
             struct(s.written || left(s.rest, 1) AS written, substr(s.rest, 2) AS rest),
             struct(s.written || c AS written, s.rest AS rest)),
         s -> s.written || s.rest)
-    WHEN {_IS_CASELESS} THEN array_join(
-        zip_with(split(surrogate, ''), split(surface, ''), (c, was) -> if(was != lower(was), upper(c), c)),
-        '')
+    WHEN {_IS_CASELESS} THEN concat_ws('', zip_with(
+        split(surrogate, ''), split(surface, ''), (c, was) -> if(was != lower(was), upper(c), c)))
     ELSE surrogate END"""
 
 # The one-element array names the text's bytes, which would otherwise be copied for every edit.
@@ -57,7 +56,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = stage(find_entities(docs).selectExpr("*", f"{_VALUE} AS value"))
     entities = mentions.groupBy("kind", "value").agg(*named(gender="min(gender)"))
     matched = salted_join(mentions, assign_surrogates(entities, key), ["kind", "value"], ROW_KEY)
-    edit = f"struct(start, start + octet_length(surface) AS stop, kind, {_REPLACEMENT} AS replacement)"
+    span = "start, start + octet_length(surface) AS stop"
+    edit = f"struct({span}, kind, {_REPLACEMENT} AS replacement)"
     edits = matched.selectExpr(*ROW_KEY, f"{edit} AS edit").groupBy(*ROW_KEY)
     return annotated(
         docs,

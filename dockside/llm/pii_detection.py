@@ -1,7 +1,5 @@
 """Finding personal data and secrets in texts, with SQL expressions alone."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from dockside.functions.expressions import listed, quoted
@@ -9,15 +7,15 @@ from dockside.llm.documents import AS_ROW_KEY, ROW_KEY
 from dockside.llm.pii_names import GIVEN_NAMES, TITLES
 
 
-class Detector(NamedTuple):
-    """A mention as consecutive parts `(pattern, kind)`. A part without a kind stays as it is.
+class Detector:
+    """A mention as consecutive parts: `(pattern, kind)`, or a plain pattern for one that stays.
 
-    Attributes:
-        check: a further SQL condition on the `mention`.
+    `check` is a further SQL condition on the `mention`.
     """
 
-    parts: tuple[tuple[str, str | None], ...]
-    check: str = "true"
+    def __init__(self, *parts: str | tuple[str, str], check: str = "true") -> None:
+        self.parts = [(part, None) if isinstance(part, str) else part for part in parts]
+        self.check = check
 
     def pattern(self, group: str = "(?:") -> str:
         """The parts in one pattern, each in a group that opens with `group`."""
@@ -27,7 +25,8 @@ class Detector(NamedTuple):
 def luhn_remainder(digits: str) -> str:
     """The Luhn sum of a string of digits, modulo 10. It is 0 for a valid card number."""
     weighted = "(d, i) -> if(i % 2 = 0, int(d), int(d) * 2 % 10 + int(d) div 5)"
-    return f"aggregate(transform(split(reverse({digits}), ''), {weighted}), 0L, (a, b) -> a + b) % 10"
+    terms = f"transform(split(reverse({digits}), ''), {weighted})"
+    return f"aggregate({terms}, 0L, (a, b) -> a + b) % 10"
 
 
 def iban_remainder(iban: str) -> str:
@@ -36,35 +35,42 @@ def iban_remainder(iban: str) -> str:
     return f"aggregate(split(substr({iban}, 5) || left({iban}, 4), ''), 0, {step})"
 
 
+# Formats of personal data and secrets.
+_MAILBOX = r"[\p{L}\d][\p{L}\d._%+-]{0,127}+@(?:[\p{L}\d-]{1,63}+\.){1,8}"
+_SECRET_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
+_ASSIGNMENT = r"""["']?(?: ?= ?["']?|: ?["']|: ?(?=[^\s\d]{0,64}+\d))"""
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_TITLE = "(?:{})\\.? ".format("|".join(title for titles in TITLES.values() for title in titles))
-_SECRET_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
+_SHORTENED_IPV6 = rf"(?=[a-fA-F]{{0,3}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"
 _NORTH_AMERICAN_PHONE = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_LISTED_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_GIVEN_NAME = r"(?=\p{Lu}\p{Ll}{1,30}+ \p{Lu})" + f"(?:{_LISTED_NAMES})"
+_TITLE = r"(?:{})\.? ".format("|".join(title for titles in TITLES.values() for title in titles))
 
-# Formats of personal data and secrets. Where several match at one place, the first counts.
+# Where several detectors match at one place, the first counts.
 DETECTORS = (
-    Detector(((r"[\p{L}\d][\p{L}\d._%+-]{0,127}+@(?:[\p{L}\d-]{1,63}+\.){1,8}", "email"), (r"\p{L}{2,24}", None))),
-    Detector(((_SECRET_NAME + r"""["']?(?: ?= ?["']?|: ?["']|: ?(?=[^\s\d]{0,64}+\d))""", None), (r"""[^\s"',;]{5,255}[^\s"',;.]""", "secret"))),
-    Detector((("AKIA|ASIA", None), ("[0-9A-Z]{16}", "secret"))),
-    Detector((("gh[opsu]_|sk-|sk_live_|xox[abp]-", None), (r"(?=[\w-]{0,64}\d)[\w-]{20,255}", "secret"))),
-    Detector(((r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", "iban"),), iban_remainder("replace(mention, ' ')") + " = 1"),
-    Detector(((r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", "card"),), luhn_remainder("translate(mention, ' -', '')") + " = 0"),
-    Detector(((r"\d{3}-\d\d-\d{4}", "ssn"),)),
-    Detector(((rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", "ipv4"),)),
-    Detector(((rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=[a-fA-F]{{0,3}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}", "ipv6"),)),
-    Detector(((r"(?:\+?1[ .-]?)?", None), (_NORTH_AMERICAN_PHONE, "phone"))),
-    Detector(((r"\+1[ .-]?", None), (r"\d{3} ?\d{3}[ -]?\d{4}", "phone"))),
-    Detector(((r"\+\d{1,3}[ .-]?", None), (r"\(?\d(?:[ ().-]{0,2}\d){6,11}", "phone"))),
-    Detector(((_TITLE, None), (_NAME, "given_name"), (" ", None), (_NAME, "surname"))),
-    Detector(((_TITLE, None), (_NAME, "surname"))),
-    Detector(((rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+ \p{{Lu}})(?:{_GIVEN_NAME})", "given_name"), (r" (?:\p{Lu}\. )?", None), (_NAME, "surname"))),
+    Detector((_MAILBOX, "email"), r"\p{L}{2,24}"),
+    Detector(_SECRET_NAME + _ASSIGNMENT, (r"""[^\s"',;]{5,}[^\s"',;.]""", "secret")),
+    Detector(r"AKIA|ASIA(?=[A-Z]{0,15}\d)", ("[0-9A-Z]{16}", "secret")),
+    Detector("gh[opsu]_|sk-|sk_live_|xox[abp]-", (r"(?=[\w-]{0,64}\d)[\w-]{20,255}", "secret")),
+    Detector((_IBAN, "iban"), check=iban_remainder("replace(mention, ' ')") + " = 1"),
+    Detector((_CARD, "card"), check=luhn_remainder("translate(mention, ' -', '')") + " = 0"),
+    Detector((r"\d{3}-\d\d-\d{4}", "ssn")),
+    Detector((rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", "ipv4")),
+    Detector((rf"(?:{_HEXTET}:){{7}}{_HEXTET}|{_SHORTENED_IPV6}", "ipv6")),
+    Detector(r"(?:\+?1[ .-]?)?", (_NORTH_AMERICAN_PHONE, "phone")),
+    Detector(r"\+1[ .-]?", (r"\d{3} ?\d{3}[ -]?\d{4}", "phone")),
+    Detector(r"\+\d{1,3}[ .-]?", (r"\(?\d(?:[ ().-]{0,2}\d){6,11}", "phone")),
+    Detector(_TITLE, (_NAME, "given_name"), " ", (_NAME, "surname")),
+    Detector(_TITLE, (_NAME, "surname")),
+    Detector((_GIVEN_NAME, "given_name"), r" (?:\p{Lu}\. )?", (_NAME, "surname")),
 )
 
 # In a text that names someone, every capitalised word may be that name on its own.
-_LONE_NAME = Detector(((_NAME, "word"),))
+_LONE_NAME = Detector((_NAME, "word"))
 
 # No mention starts with a plain word in lower case, which spares trying the detectors on most text.
 _NOT_PLAIN_WORD = r"(?!\p{Ll}{1,64}+[,.]?\s[^=])"
@@ -79,11 +85,10 @@ def find_entities(docs: DataFrame) -> DataFrame:
     """
     ordinary, with_lone_names = _any_of(*DETECTORS), _any_of(*DETECTORS, _LONE_NAME)
     names_someone = _any_of(*(d for d in DETECTORS if d.parts[-1][1] == "surname"))
+    pattern = f"if(text RLIKE {names_someone}, {with_lone_names}, {ordinary})"
     mentions = (
         docs.where(f"text RLIKE {ordinary}")
-        .selectExpr(
-            *AS_ROW_KEY, "text", f"if(text RLIKE {names_someone}, {with_lone_names}, {ordinary}) AS p"
-        )
+        .selectExpr(*AS_ROW_KEY, "text", f"{pattern} AS p")
         .selectExpr(
             *ROW_KEY,
             """posexplode(zip_with(split(text, p), regexp_extract_all(text, p, 0),

@@ -12,8 +12,10 @@ GIVEN_NAMES = {
         Diego Edward Francisco George Hans Henry Jacques James Javier John Jose Joseph Juan Klaus
         Louis Lukas Matthew Michael Miguel Mohammed Nicolas Paul Pedro Peter Philippe Pierre Richard
         Robert Stefan Thomas William Wolfgang""",
-    ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    ("Cyrillic", "female"): """Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана
+        Татьяна""",
+    ("Cyrillic", "male"): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел
+        Сергей""",
     ("Greek", "female"): "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Αθανάσιος Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
 }

@@ -58,9 +58,10 @@ def _with_proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
         "*", f"""{_hmac(key, f"concat_ws(':', kind, {attempt}, value)")} AS noise"""
     ).selectExpr("*", f"{_scrambled()} AS draft")
     card_body = "left(value, 1) || substr(draft, 3)"
-    iban_check = f"98 - {iban_remainder(f'''(left(value, 2) || '00' || substr(draft, 5))''')}"
+    card_sum = luhn_remainder(f"{card_body} || '0'")
+    iban_check = "98 - " + iban_remainder("left(value, 2) || '00' || substr(draft, 5)")
     by_kind = {
-        "card": f"{card_body} || (10 - {luhn_remainder(f'''{card_body} || '0' ''')}) % 10",
+        "card": f"{card_body} || (10 - {card_sum}) % 10",
         "iban": f"left(value, 2) || lpad({iban_check}, 2, '0') || substr(draft, 5)",
         "phone": f"if(value LIKE '0%', 0, 2 + {_draw(-1, 8)}) || substr(draft, 2, 2)"
         f" || (2 + {_draw(-2, 8)}) || substr(draft, 5)",
@@ -94,7 +95,7 @@ def _pick(alphabet: str, place: int | str) -> str:
 
 def _scrambled() -> str:
     is_hex = "(kind = 'ipv6' OR value RLIKE '^[0-9a-f]{16,}$') AND c BETWEEN 'a' AND 'f'"
-    cases = (f"WHEN c RLIKE {quoted(test)} THEN {_pick(to, 'i')}" for test, to in _ALPHABETS.items())
+    cases = (f"WHEN c RLIKE r'{test}' THEN {_pick(to, 'i')}" for test, to in _ALPHABETS.items())
     each = f"CASE WHEN {is_hex} THEN {_pick('abcdef', 'i')} {' '.join(cases)} ELSE c END"
     return f"array_join(transform(split(value, ''), (c, i) -> {each}), '')"
 
@@ -126,5 +127,5 @@ def _invented_name(endings: str, attempt: int) -> str:
         letters = (sounds.consonants, sounds.vowels) * (2 + attempt)
         ending = f"if({is_female}, {quoted(*getattr(sounds, endings))})"
         by_script[script] = f"concat({listed(map(_pick, letters, count()))}, {ending})"
-    cases = (f"WHEN value RLIKE '^\\\\p{{Is{script}}}' THEN {name}" for script, name in by_script.items())
+    cases = (rf"WHEN value RLIKE r'^\p{{Is{s}}}' THEN {name}" for s, name in by_script.items())
     return f"initcap(CASE {' '.join(cases)} ELSE {by_script['Latin']} END)"

@@ -34,7 +34,9 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 def word_tokenizer(folder: str | None = None) -> Tokenizer:
     """The 49k word-level BPE tokenizer in `folder`, by default that of `TOKENIZER_DIR`."""
-    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return Tokenizer.from_file(
+        os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +108,6 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document among those with the same text, and the one that stays."""
     digest = f"sha2(coalesce({ascii_lower('text')}, ''), 256) AS text_sha256"
     docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", digest)
-    return mark_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return mark_exact_duplicates(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )

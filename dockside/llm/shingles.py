@@ -32,7 +32,9 @@ def sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     return tokens
 
 
-def intersection_sizes(sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def intersection_sizes(
+    sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """How many shingles each of the sets `rows` shares with each of `columns`, itself apart."""
     owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
     shingles = np.concatenate(sets)

@@ -118,7 +118,9 @@ def _search_blocks(meetings: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Re
         exact = np.frombuffer(row["exact"].as_py(), np.int64).reshape(len(ids), -1)
         cells = np.frombuffer(row["cells"].as_py(), np.uint8).reshape(exact.shape)
         width = min(queries.shape[1], exact.shape[1])
-        origin, step, radius = (row[n].values.to_numpy()[:width] for n in ("origin", "step", "radius"))
+        origin, step, radius = (
+            row[n].values.to_numpy()[:width] for n in ("origin", "step", "radius")
+        )
         queries, exact = queries[:, :width], exact[:, :width]
         centres = origin + cells[:, :width] * step
         reach = np.abs(centres).max(axis=0) + radius
@@ -140,7 +142,12 @@ def _search_blocks(meetings: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Re
 
 
 def _refine(
-    query: np.ndarray, exact: np.ndarray, rows: np.ndarray, estimate: np.ndarray, error: float, k: int
+    query: np.ndarray,
+    exact: np.ndarray,
+    rows: np.ndarray,
+    estimate: np.ndarray,
+    error: float,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best `k` of `rows` and their scores, each of which is within `error` of its estimate."""
     if len(rows) > k:
