@@ -15,28 +15,29 @@ from dockside.sources.scratch import stage
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that importance resampling towards the well-labelled ones draws."""
-    texts = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    resampled = quality.resample(texts, read_labels(spark, data_dir, "quality"))
+    resampled = quality.resample(_with_whole_row(docs), read_labels(spark, data_dir, "quality"))
     return resampled.where("kept").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave each repeated line in the first document that holds it. Every document stays."""
-    cleaned = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(*docs.columns)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast("bigint"))
+    return drop_repeated_lines(_with_whole_row(docs)).withColumn("row", row).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
     groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
-    duplicates = groups.where("NOT kept").select("doc_id")
-    return docs.join(stage(duplicates), "doc_id", "left_anti").select(*docs.columns)
+    duplicates = stage(groups.where("NOT kept").select("doc_id"))
+    return _with_whole_row(docs).join(duplicates, "doc_id", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop and repeat whole documents until each source has its weight's share of the words."""
     plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
-    return mixing.draw_mix(docs, plan).select(*docs.columns)
+    return mixing.draw_mix(_with_whole_row(docs), plan).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,3 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in earlier:
         docs = stage(step(spark, docs, sf_dir))
     return last_step(spark, docs, sf_dir)
+
+
+def _with_whole_row(docs: DataFrame) -> DataFrame:
+    """Set the row aside as a struct, where no column that an operator adds can replace its own."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
