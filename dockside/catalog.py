@@ -5,14 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType
 
-from dockside.feeds import DATE, FEEDS, INTEGER, SHIPPING, STOCK, TEXT, TIMESTAMP, Feed, schema_of
+from dockside.feeds import (
+    DATE,
+    FEEDS,
+    INTEGER,
+    MONEY,
+    SHIPPING,
+    STOCK,
+    TEXT,
+    TIMESTAMP,
+    Feed,
+    schema_of,
+)
 from dockside.functions.dates import days_before, today
 from dockside.functions.text import cleaned
 from dockside.models.alerts import low_stock_alerts
 from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import daily_demand, order_lines, silver_shipping
 from dockside.models.silver_stock import clean_records, current_records, identified, silver_stock
-from dockside.operators.joins import matching
+from dockside.operators.joins import bounds_of, matching
 from dockside.operators.latest import latest_per_key
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.archive import ARCHIVE_SCHEMA, restore_landing_zone
@@ -20,7 +31,7 @@ from dockside.sources.files import Location
 from dockside.sources.landing import LandingZone
 from dockside.sources.scratch import stage
 from dockside.sources.source import FrameSource, Source
-from dockside.sources.table import Snapshot, Table
+from dockside.sources.table import StoredTable, Table
 
 INPUT_SCHEMAS = {
     **{feed.table: feed.raw_schema for feed in FEEDS},
@@ -52,6 +63,19 @@ INPUT_SCHEMAS = {
         disputed_date=DATE,
         note=TEXT,
     ),
+    "purchase_orders": schema_of(
+        po_id=INTEGER,
+        supplier_id=TEXT,
+        warehouse_id=TEXT,
+        sku_id=TEXT,
+        order_date=DATE,
+        promised_date=DATE,
+        receipt_date=DATE,
+        cancelled_date=DATE,
+        units_ordered=INTEGER,
+        units_received=INTEGER,
+        unit_cost=MONEY,
+    ),
 }
 
 
@@ -82,7 +106,7 @@ class Catalog:
         return (self.folder / f"{name}.parquet").exists() or self._stored(name) is not None
 
     def source(self, name: str) -> Source:
-        """An input or a stored table. It is opened once, so a query sees one version of it."""
+        """An input or a stored table."""
         if name not in self._sources:
             self._sources[name] = self._stored(name) or self._plain_input(name)
         return self._sources[name]
@@ -101,10 +125,17 @@ class Catalog:
         return self.source(name).read()
 
     def feed(self, feed: Feed, *, lineage: bool = True) -> DataFrame:
-        """All loaded rows of a feed, with or without the columns that name their load."""
+        """The raw rows of a feed, with or without the columns that name their load."""
         rows = self.read(feed.table)
         return rows if lineage else without_lineage(rows)
 
+    def history(self, feed: Feed, *, lineage: bool = True) -> DataFrame:
+        """Every record ever loaded, including those that a stored raw table has replaced."""
+        if not self._stored(feed.table):
+            return self.feed(feed, lineage=lineage)
+        rows = Table(self.folder / feed.history_table).read()
+        return rows if lineage else without_lineage(rows)
+
     def last_load_date(self, feed: Feed) -> date:
         """The day of a feed's latest load, which reports take as their date; today if none."""
         return self.source(feed.table).last_date("_ingestion_date") or today()
@@ -145,9 +176,16 @@ class Catalog:
         """One cleaned row per shipment and order."""
         return order_lines(self.feed(SHIPPING, lineage=False))
 
-    def demand(self) -> DataFrame:
-        """Units sent per warehouse, product and day."""
-        return daily_demand(self.order_lines())
+    def demand(self, since: date | None = None) -> DataFrame:
+        """Units sent per warehouse, product and day, on all days or from `since` on."""
+        if since is None:
+            return daily_demand(self.order_lines())
+        # A later scan can change the ship date, so all scans of the candidates are needed.
+        scans, is_recent = self.feed(SHIPPING, lineage=False), f"ship_date >= DATE'{since}'"
+        candidates = stage(scans.where(is_recent).selectExpr(*cleaned(SHIPPING.key)).distinct())
+        keyed = scans.selectExpr("struct(*) AS scan", *cleaned(SHIPPING.key))
+        in_range = keyed.where(bounds_of(candidates)).select("scan.*")
+        return daily_demand(order_lines(in_range).where(is_recent))
 
     def alerts(self, *, with_regions: bool = False, since: date | None = None) -> DataFrame:
         """The alert table, from `since` or else over its horizon."""
@@ -177,8 +215,8 @@ class Catalog:
         shipments = silver_shipping(matching(scans, candidates, ids=key))
         return delivery_rates(shipments.where(on_day), self.settings)
 
-    def _stored(self, name: str) -> Snapshot | None:
-        return Table(self.folder / name).snapshot()
+    def _stored(self, name: str) -> StoredTable | None:
+        return Table(self.folder / name).open()
 
     def _plain_input(self, name: str) -> Source:
         reader = self.spark.read.schema(INPUT_SCHEMAS[name])

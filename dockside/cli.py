@@ -70,7 +70,7 @@ def _flow(spark: SparkSession, args: argparse.Namespace) -> int:
         partial(run_days, zone, lake, days, warehouses, _settings(args))
         for zone in _landing_zones(spark, args)
     ]
-    return int(any(len(loaded) < len(days) for loaded in side_by_side(spark, flows)))
+    return int(not all(day.succeeded for reports in side_by_side(spark, flows) for day in reports))
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -131,13 +131,6 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def _stale(spark: SparkSession, args: argparse.Namespace) -> int:
-    """List the folders that a table no longer uses, for a retention job to remove."""
-    for folder in Table(Location(spark, args.table)).current().stale_folders():
-        print(folder)
-    return 0
-
-
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -198,7 +191,6 @@ def _parser() -> argparse.ArgumentParser:
     test.add_argument("--select", nargs="+", choices=list(_TESTS), default=list(_TESTS))
 
     command(_freshness, lake, inputs, settings)
-    command(_stale).add_argument("table", help="the table's folder")
     command(_sql, result).add_argument("statement")
     query = command(_query, result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")

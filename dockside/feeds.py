@@ -1,5 +1,6 @@
 """The two daily feeds: their file formats, schemas, keys and required columns."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -44,7 +45,7 @@ class Feed:
         schema: the fields of a record, in file order.
         key: the fields that identify a record in the raw table.
         ids: the key's text fields, which senders spell in varying case and padding.
-        recency: the field that tells which of two records of one batch is newer.
+        recency: the field, if any, that tells which of two records of one batch is newer.
         trusted_by: the columns that tell which of two loaded rows to trust. For stock that is the
             later load, since a correction may carry an older count. For shipping it is the later
             scan, since scans arrive out of order.
@@ -59,7 +60,7 @@ class Feed:
     schema: StructType
     key: tuple[str, ...]
     ids: tuple[str, ...]
-    recency: str
+    recency: str | None
     trusted_by: tuple[str, ...]
     business_time: str
     required: tuple[str, ...]
@@ -67,6 +68,46 @@ class Feed:
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
             raise ValueError(f"file format must be one of {FILE_FORMATS}: {self.file_format!r}")
+        if not self.key or not set(self.key) <= set(self.fields):
+            raise ValueError(f"the key must name some of the fields {self.fields}: {self.key}")
+
+    @classmethod
+    def declare(
+        cls,
+        name: str,
+        file_format: str,
+        schema: StructType,
+        key: Sequence[str],
+        required: Sequence[str] = (),
+        recency: str | None = None,
+    ) -> "Feed":
+        """A feed of the caller's own, which is ingested into a raw table of its name.
+
+        Fields may be text, numbers, booleans, dates and timestamps, and in JSON structs of those.
+        """
+        return cls(
+            name=name,
+            table=name,
+            archive=f"{name}_landing",
+            file_format=file_format,
+            schema=schema,
+            key=tuple(key),
+            ids=(),
+            recency=recency,
+            trusted_by=("_ingested_at",),
+            business_time="_ingestion_date",
+            required=tuple(required),
+        )
+
+    @property
+    def newest_by(self) -> list[str]:
+        """What decides between two records of one batch, before their fields from left to right."""
+        return [self.recency] if self.recency else []
+
+    @property
+    def history_table(self) -> str:
+        """The table that keeps every loaded record, including those that the raw table replaced."""
+        return f"{self.table}_history"
 
     @property
     def fields(self) -> list[str]:

@@ -1,11 +1,14 @@
-"""A recovery drill: stop an ingestion run in the middle of its write."""
+"""A recovery drill: stop an ingestion run between two partitions of its write."""
 
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from dockside.ingestion.job import FeedIngestion
-from dockside.sources.table import Snapshot, Table
+from dockside.sources.table import StoredTable, Table
 
 
 class _Stopped(BaseException):
@@ -13,12 +16,17 @@ class _Stopped(BaseException):
 
 
 class _StoppingTable(Table):
-    def _publish(self, snapshot: Snapshot) -> Snapshot:
+    def write_partitions(self, rows: DataFrame, table: StoredTable) -> None:
+        column = F.col(table.layout.column)
+        super().write_partitions(rows.where(column == rows.select(F.min(column)).scalar()), table)
         raise _Stopped
 
 
 def interrupt_run(ingestion: FeedIngestion, process_date: date) -> None:
-    """Start a run, and stop it once its files lie in the raw table but are not yet committed."""
+    """Start a run, and stop it once it has replaced the earliest of its raw partitions.
+
+    That is the worst moment: updated rows have left their old partition but not reached the new.
+    """
     doomed = replace(ingestion, raw=_StoppingTable(ingestion.raw.location, ingestion.raw.layout))
     with suppress(_Stopped):
         doomed.run(process_date)

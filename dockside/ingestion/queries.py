@@ -6,15 +6,23 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dockside.catalog import Catalog
 from dockside.feeds import FEEDS, SHIPPING, STOCK, Feed
 from dockside.ingestion.backfill import backfill, upsert_day
 from dockside.ingestion.drift import schema_drift
 from dockside.ingestion.drill import interrupt_run
-from dockside.ingestion.job import BY_LOAD_DATE, FeedIngestion, process_dates, run_ingestion
+from dockside.ingestion.job import (
+    FeedIngestion,
+    process_dates,
+    raw_table,
+    run_ingestion,
+    scheduled_time,
+)
 from dockside.ingestion.report import IngestionFailed, report_table
 from dockside.operators.joins import union_all
+from dockside.reports.audit import audit_trail
 from dockside.session import side_by_side
 from dockside.sources.archive import FILE_ID, FOLDER_DATE
 from dockside.sources.files import Location
@@ -23,6 +31,13 @@ from dockside.sources.layout import Layout
 from dockside.sources.scratch import scratch_folder
 from dockside.sources.table import Table
 
+# The scans' members that the fixed shipping schema ignores, beside those that identify a scan.
+_SCAN_DETAILS = (
+    "shipment_id string, order_id string, event_timestamp timestamp, units_shipped int, "
+    "shipping_cost double, dest_region string, scan struct<hub: string, attempt: int>, "
+    "driver_note string"
+)
+
 
 def scan_stock_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all landed stock exports; a file with a wrong header gives no records."""
@@ -80,6 +95,27 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(days[1:], zone, lake)
 
 
+def ingest_own_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the carrier files as a feed of one's own, which keeps every scan and its details."""
+    key = ("shipment_id", "order_id", "event_timestamp")
+    feed = Feed.declare(
+        "scan_details", "json", StructType.fromDDL(_SCAN_DETAILS), key, required=key
+    )
+    zone = LandingZone(Catalog(spark, data_dir).landing_zone(SHIPPING).base, feed)
+    scans = _ingested(process_dates([zone]), zone, scratch_folder(spark, "lake"))
+    return scans.select(*("scan.*" if c == "scan" else c for c in feed.fields), "_ingestion_date")
+
+
+def landing_to_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both feeds, the last day twice, and tell from the load histories what changed."""
+    catalog, lake = Catalog(spark, data_dir), scratch_folder(spark, "lake")
+    zones = side_by_side(spark, [partial(catalog.landing_zone, feed) for feed in FEEDS])
+    days = process_dates(zones)
+    with suppress(IngestionFailed):
+        run_ingestion(days + days[-1:], zones, lake, clock=scheduled_time)
+    return audit_trail(*(FeedIngestion.into(lake, zone).stored_history() for zone in zones))
+
+
 def raw_stock_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the raw stock table from all earlier batches, then upsert the last day's."""
     return _backfilled_and_upserted(Catalog(spark, data_dir), STOCK)
@@ -111,6 +147,6 @@ def _ingested(days: Sequence[date], zone: LandingZone, lake: Location) -> DataFr
 
 def _backfilled_and_upserted(catalog: Catalog, feed: Feed) -> DataFrame:
     history, last_day = catalog.feed(feed), catalog.last_load_date(feed)
-    table = Table(scratch_folder(catalog.spark, "lake") / feed.table, BY_LOAD_DATE)
+    table = raw_table(scratch_folder(catalog.spark, "lake"), feed)
     backfill(table, history.where(f"_ingestion_date < DATE'{last_day}'"), feed)
     return upsert_day(table, history, feed, last_day)

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 
 from dockside.feeds import AUDIT_SCHEMA, SHIPPING
 from dockside.functions.dates import days_between
-from dockside.functions.expressions import known, named
-from dockside.functions.text import SERVICE_LEVELS, SHIPMENT_STATUSES, cleaned, normalize_code
-from dockside.operators.latest import latest_per_key, with_clean_ids
+from dockside.functions.expressions import known, listed, named
+from dockside.functions.text import (
+    SERVICE_LEVELS,
+    SHIPMENT_STATUSES,
+    clean,
+    cleaned,
+    normalize_code,
+)
+from dockside.operators.latest import latest_per_key, precedence, with_clean_ids
 
 # Each quality flag, and what in a raw scan raises it.
 SHIPPING_FLAGS = {
@@ -16,6 +22,25 @@ SHIPPING_FLAGS = {
     "dq_flag_missing_ship_date": "ship_date IS NULL",
     "dq_flag_zero_units_shipped": "(units_shipped != 0) IS NOT TRUE",
 }
+_CLEANED = (*SHIPPING.ids, "warehouse_id", "customer_id", "sku_id", "carrier_id", "region")
+_REPLACED = ("service_level", "shipment_status", "units_shipped", "shipping_cost")
+
+# Raw values break ties between scans, so a stored row keeps those that cleaning has changed.
+_CHANGED = listed([*(f"nullif({c}, {clean(c)}) AS {c}" for c in _CLEANED[1:]), *_REPLACED])
+AS_SENT = f"struct(nullif(_sent_shipment_id, shipment_id) AS shipment_id, {_CHANGED}) AS _as_sent"
+
+# Orders silver rows that have `_as_sent` just as `trusted_scans` orders their raw scans.
+SCAN_PRECEDENCE = "struct({})".format(
+    listed(
+        f"coalesce(_as_sent.{c}, {c})"
+        if c in _CLEANED
+        else f"_as_sent.{c}"
+        if c in _REPLACED
+        else c
+        for c in precedence(SHIPPING.trusted_by, SHIPPING.raw_columns)
+    )
+)
+
 _ORDER_LINE_COLUMNS = (
     *SHIPPING.key,
     "warehouse_id",
@@ -53,7 +78,7 @@ def clean_scans(scans: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     be told is false, never null. `also` gives further columns, as expressions over the raw scan.
     """
     return scans.selectExpr(
-        *cleaned([*SHIPPING.ids, "warehouse_id", "customer_id", "sku_id", "carrier_id", "region"]),
+        *cleaned(_CLEANED),
         f"{normalize_code('service_level', SERVICE_LEVELS)} AS service_level_normalized",
         f"{normalize_code('shipment_status', SHIPMENT_STATUSES)} AS shipment_status_normalized",
         "coalesce(units_shipped, 0) AS units_shipped",

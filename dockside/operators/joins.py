@@ -2,14 +2,17 @@
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType
 
 from dockside.functions.expressions import listed, quoted
 from dockside.functions.text import clean
 
+_MAX_RANGES = 16
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, ids: Collection[str] = ()
@@ -31,21 +34,28 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return null_safe_join(rows, keys, keys.columns, "left_anti")
 
 
-def in_range_of(rows: DataFrame, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
-    """The rows that can be `matching`: in each column, null or within the range of `keys`.
+def bounds_of(keys: DataFrame) -> Column:
+    """A condition that every `matching` row meets, in literals that a Parquet scan can skip by.
 
-    Dates and serial ids rise over time, so this keeps most of a long history out of the shuffle of
-    a join with one day's keys. Text is compared cleaned, or one padded id would widen the range.
+    Dates and serial ids rise over time, so one day's keys rule out most of a long history. Ids that
+    start differently get separate ranges, or a single padded one would widen the range to all.
     """
-    text = {field.name for field in keys.schema if field.dataType == StringType()}
-    spans, tests = [], []
-    for name in keys.columns:
-        value = clean(name) if name in text else name
-        key = name if name in ids else value
-        spans.append(f"struct(min({key}) AS low, max({key}) AS high) AS {name}")
-        tests.append(f"({value} BETWEEN _span.{name}.low AND _span.{name}.high) IS NOT FALSE")
-    span = keys.selectExpr(f"struct({listed(spans)})").scalar()
-    return rows.withColumn("_span", span).where(" AND ".join(tests)).drop("_span")
+    dates = [field.name for field in keys.schema if field.dataType == DateType()]
+    texts = [field.name for field in keys.schema if field.dataType == StringType()]
+    if not (dates or texts):
+        return F.lit(True)
+    starts = listed(["0", *(f"left({name}, 2)" for name in texts)])
+    ends = (f"array(string(min({name})), string(max({name}))) AS {name}" for name in dates + texts)
+    groups = keys.groupBy(F.expr(f"pmod(hash({starts}), {_MAX_RANGES})")).agg(*map(F.expr, ends))
+    ranges, tests = groups.collect(), []
+    for name in dates + texts:
+        column, kind = F.col(name), keys.schema[name].dataType
+        spans = sorted({tuple(group[name]) for group in ranges} - {(None, None)})
+        within = (
+            column.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for low, high in spans
+        )
+        tests.append(reduce(or_, within, column.isNull()))
+    return reduce(and_, tests)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Repeatable changes to a stored table. Only partitions that lose or gain a row are rewritten."""
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +8,21 @@ from pyspark.sql.types import StructType
 
 from dockside.operators.joins import matching, not_matching
 from dockside.operators.latest import latest_per_key
-from dockside.sources.table import Snapshot, Table
+from dockside.sources.table import StoredTable, Table, same_columns
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def upsert(
     table: Table, batch: DataFrame, key: Sequence[str], combine: Combine | None = None
-) -> Snapshot:
+) -> StoredTable:
     """Merge a batch with one row per key: matches are replaced whole, new keys are inserted."""
     return replace_keys(table, batch.selectExpr(*key), batch, combine)
 
 
 def upsert_if_newer(
     table: Table, batch: DataFrame, key: Sequence[str], newest_by: Sequence[str]
-) -> Snapshot:
+) -> StoredTable:
     """Like `upsert`, but a stored row stays if `latest_per_key` prefers it to the batch's."""
     return upsert(
         table, batch, key, lambda old, new: latest_per_key(old.unionByName(new), key, newest_by)
@@ -32,11 +31,12 @@ def upsert_if_newer(
 
 def replace_keys(
     table: Table, keys: DataFrame, batch: DataFrame, combine: Combine | None = None
-) -> Snapshot:
+) -> StoredTable:
     """Put `batch` in place of the stored rows that match `keys`, and keep all other rows.
 
     A missing table is created. A stored one takes on the batch's column list: new columns are null
-    in the rows that stay, and columns that the batch lacks are dropped.
+    in the rows that stay, and columns that the batch lacks are dropped. That rewrites every file,
+    so that all Parquet readers agree on the columns.
 
     Args:
         table: the table to change.
@@ -46,59 +46,27 @@ def replace_keys(
         combine: given the stored rows that match and the batch, returns the rows to store, with
             the batch's columns. Without it the batch is stored as it is.
     """
-    if not (before := table.snapshot()):
+    if not (before := table.recover()):
         return table.overwrite(combine(batch.limit(0), batch) if combine else batch)
 
-    before = table.refine_layout(before)
-    partitions = _partitions_to_rewrite(before, keys, batch)
-    stored = _with_columns_of(before.read(partitions), batch.schema)
+    if same_columns(before.schema, batch.schema):
+        partitions = _partitions_to_rewrite(before, keys, batch)
+        stored = before.read(partitions)
+    else:
+        partitions, stored = before.partitions(), _with_columns_of(before.read(), batch.schema)
     merged = combine(matching(stored, keys), batch) if combine else batch
-    rows = not_matching(stored, keys).unionByName(merged)
-    return table.replace_partitions(rows, partitions, based_on=before)
+    return table.replace_partitions(not_matching(stored, keys).unionByName(merged), partitions)
 
 
-def derive_partitions(
-    table: Table,
-    base: Snapshot,
-    derive: Callable[[DataFrame], DataFrame],
-    also: Collection[str] = (),
-) -> Snapshot:
-    """Keep a table equal to `derive(base)`, where each day's rows depend on that day's alone.
-
-    Only the partitions that have changed in the base are worked out anew, and finding them takes
-    no Spark job. Name in `also` any whose result has changed for another reason.
-    """
-    table, before = following(table, base), table.snapshot()
-    if not before or before.layout != table.layout:
-        return table.overwrite(derive(base.read()))
-
-    seen = before.notes.get("built_from", {})
-    unchanged = {partition for partition, _ in base.writes.items() & seen.items()} - set(also)
-    changed = (base.partitions() | before.partitions()) - unchanged
-    rows = derive(base.read(changed))
-    if not before.files_fit(rows.schema):
-        return table.overwrite(derive(base.read()))
-    return table.replace_partitions(rows, changed, based_on=before)
-
-
-def following(table: Table, base: Snapshot) -> Table:
-    """The table, set to be partitioned like `base` and to note which of its files it rests on."""
-    layout = replace(table.layout, grain=base.layout.grain)
-    return replace(table, layout=layout).noting(built_from=base.writes)
-
-
-def _partitions_to_rewrite(stored: Snapshot, keys: DataFrame, batch: DataFrame) -> set[str]:
-    if not (stored.is_worth_searching and stored.files_fit(batch.schema)):
-        return stored.partitions()
-    column, places = stored.layout.column, stored.locate(keys)
-    if column not in keys.columns:
-        places = places.union(batch.selectExpr(column))
+def _partitions_to_rewrite(stored: StoredTable, keys: DataFrame, batch: DataFrame) -> set[str]:
+    columns = stored.layout.deciding_columns
+    if set(columns) <= set(keys.columns):
+        return stored.layout.partitions_of(keys)
+    places = stored.lookup(keys).select(*columns).union(batch.select(*columns))
     return stored.layout.partitions_of(places)
 
 
 def _with_columns_of(stored: DataFrame, schema: StructType) -> DataFrame:
-    if stored.schema.simpleString() == schema.simpleString():
-        return stored
     present = set(stored.columns)
     return stored.select(
         *(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockside.functions.expressions import listed, named
 from dockside.operators.joins import null_safe_join
+from dockside.operators.skew import salted_join
 from dockside.session import shuffle_partitions
 from dockside.sources.scratch import stage, stage_measuring
 
@@ -171,7 +172,7 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     ranks = ordered.annotate(ties, _through=running_sum("_ties")).selectExpr(
         *values, f"_through - _ties + 1 AS {name}"
     )
-    return null_safe_join(rows, ranks, values, "left")
+    return salted_join(rows, ranks, values, spread_by=rows.columns, how="left")
 
 
 def _running(aggregate: str, value: str, combine: str) -> Measure:

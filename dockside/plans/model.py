@@ -6,33 +6,34 @@ from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 from typing import ClassVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from dockside.feeds import Feed
 from dockside.functions.dates import days_before
 from dockside.operators.latest import latest_with_totals
-from dockside.operators.upsert import derive_partitions, following
+from dockside.operators.upsert import replace_keys
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.files import Location
 from dockside.sources.layout import Layout
-from dockside.sources.scratch import staging_scope
-from dockside.sources.source import Source
-from dockside.sources.table import Snapshot, Table
+from dockside.sources.scratch import stage, staging_scope
+from dockside.sources.source import FrameSource, Source
+from dockside.sources.table import StoredTable, Table
 
 log = logging.getLogger(__name__)
 
 # Columns that stored models carry for their own upkeep: the date and time of the run that last
-# wrote a row and, in silver shipping, the rate groups that a shipment has left.
-UPKEEP_COLUMNS = ("written_on", "_written_at", "_former_groups")
+# wrote a row, bronze shipping's cleaned id to search by, and silver shipping's tie-breaking values.
+UPKEEP_COLUMNS = ("written_on", "_written_at", "_clean_id", "_as_sent")
 
 
 class Mode(StrEnum):
     """How a run treats a stored table. A missing table is built in full in every mode.
 
     DAILY merges the lookback window: the cost is bounded, and later changes are left out. RESTATE
-    applies every change since the table was last complete, however old the rows that it concerns.
-    FULL_REFRESH rebuilds the table from the whole history.
+    applies every change since the table was last complete; gold rows older than the horizon stay as
+    they are. FULL_REFRESH rebuilds the table from the whole history, and gold from its horizon.
     """
 
     DAILY = "daily"
@@ -45,6 +46,12 @@ def business_columns(rows: DataFrame, keep: str | None = None) -> DataFrame:
     return rows.drop(*(name for name in UPKEEP_COLUMNS if name != keep))
 
 
+def last_run_date(stored: StoredTable) -> date:
+    """The date of the run that last wrote a model's table."""
+    _, run_date, _ = stored.notes["run"]
+    return date.fromisoformat(run_date)
+
+
 def keep_trusted(feed: Feed, stored: DataFrame, loads: DataFrame) -> DataFrame:
     """Each key's trusted row, stored or newly loaded, with the stamps of the run that read it."""
     stamps = {"written_on": "max(written_on)", "_written_at": "max(_written_at)"}
@@ -68,6 +75,7 @@ class Model(ABC):
     feed: ClassVar[Feed]
     reads: ClassVar[str]
     partitioned_by: ClassVar[str]
+    searched_by: ClassVar[tuple[str, ...]] = ()
 
     lake: Location
     upstream: Source
@@ -78,44 +86,56 @@ class Model(ABC):
     @property
     def table(self) -> Table:
         """The stored table."""
-        layout = Layout(self.partitioned_by, self.settings.partition_grain)
+        layout = Layout(self.partitioned_by, self.settings.partition_grain, self.searched_by)
         return Table(self.lake / self.name, layout)
 
-    def run(self, mode: Mode) -> Snapshot:
+    def run(self, mode: Mode) -> StoredTable:
         """Bring the table up to date in a single write. A run can be repeated without harm."""
         log.info("%s: %s run for %s", self.name, mode, self.run_date)
         table = self.table.noting(run=self._signature(mode))
-        completed = table.noting(complete_on=self.run_date.isoformat())
+        completed = table.noting(complete_on=str(self.run_date), source=self.upstream.version)
+        rebuilt = completed.noting(
+            build=[str(self.run_date), uuid4().hex], rests_on=self._build_below
+        )
         with staging_scope():
             if mode is Mode.FULL_REFRESH:
-                return self._refresh(completed)
-            if not (stored := table.snapshot()):
-                return self._create(completed)
+                return self._refresh(rebuilt)
+            if not (stored := table.recover()):
+                return self._create(rebuilt)
             if mode is Mode.DAILY:
                 self._warn_of_missed_days(stored)
                 return self._update(table)
+            if stored.notes["rests_on"] != self._build_below:
+                return self._create(rebuilt)
+            if self.upstream.version and self.upstream.version == stored.notes["source"]:
+                return stored
             last_complete = date.fromisoformat(stored.notes["complete_on"])
             return self._restate(completed, since=min(last_complete, self.run_date))
 
     def has_run(self, mode: Mode) -> bool:
         """Whether this same run wrote the table last, and the layer below is unchanged since."""
-        stored = self.table.snapshot()
+        stored = self.table.recover()
         return stored is not None and stored.notes.get("run") == self._signature(mode)
 
+    @property
+    def _build_below(self) -> list[str] | None:
+        """The date and id of the last full build of the layer below, if that is a stored model."""
+        return self.upstream.notes.get("build") if isinstance(self.upstream, StoredTable) else None
+
     @abstractmethod
-    def _refresh(self, table: Table) -> Snapshot:
+    def _refresh(self, table: Table) -> StoredTable:
         """Rebuild the table from the whole history."""
 
-    def _create(self, table: Table) -> Snapshot:
+    def _create(self, table: Table) -> StoredTable:
         """Build a missing table, in the form that `_update` and `_restate` maintain."""
         return self._refresh(table)
 
     @abstractmethod
-    def _update(self, table: Table) -> Snapshot:
+    def _update(self, table: Table) -> StoredTable:
         """Merge the lookback window."""
 
     @abstractmethod
-    def _restate(self, table: Table, since: date) -> Snapshot:
+    def _restate(self, table: Table, since: date) -> StoredTable:
         """Work out anew all that the loads from `since` on have touched."""
 
     def _recent(self, column: str, days: int) -> DataFrame:
@@ -125,9 +145,8 @@ class Model(ABC):
         stamps = (f"DATE'{self.run_date}' AS written_on", "current_timestamp() AS _written_at")
         return rows.selectExpr("*", *stamps)
 
-    def _warn_of_missed_days(self, stored: Snapshot) -> None:
-        _, last_run, _ = stored.notes["run"]
-        if date.fromisoformat(last_run) < days_before(self.run_date, 1):
+    def _warn_of_missed_days(self, stored: StoredTable) -> None:
+        if (last_run := last_run_date(stored)) < days_before(self.run_date, 1):
             log.warning("%s last ran for %s; restate it to catch up fully", self.name, last_run)
 
     def _signature(self, mode: Mode) -> list:
@@ -135,22 +154,39 @@ class Model(ABC):
 
 
 class DayByDayModel(Model):
-    """A model whose rows for one day depend on that day's rows in the layer below alone."""
+    """A model whose rows for one day depend on that day's rows in the layer below alone.
+
+    Attributes:
+        dated_by: the column below that tells a row's day.
+    """
+
+    dated_by: ClassVar[str]
 
     @abstractmethod
     def _derive(self, rows: DataFrame) -> DataFrame:
         """The model's rows for some whole days of the layer below."""
 
-    def _history(self) -> DataFrame:
-        """The rows of the layer below that a full build covers."""
-        return self.upstream.read()
-
-    def _refresh(self, table: Table) -> Snapshot:
-        if isinstance(self.upstream, Snapshot):
-            table = following(table, self.upstream)
-        return table.overwrite(self._derive(self._history()))
+    def _changed_days(self, since: date) -> DataFrame:
+        """Rows whose `dated_by` are the days that the runs from `since` on changed below."""
+        return self.upstream.since("written_on", since)
 
-    def _restate(self, table: Table, since: date) -> Snapshot:
-        if isinstance(self.upstream, Snapshot):
-            return derive_partitions(table, self.upstream, self._derive)
-        return self._refresh(table)
+    @property
+    def _horizon_start(self) -> date | None:
+        """The first day that is derived; None if all days are, and undated rows too."""
+        is_gold = self.layer == "gold"
+        return days_before(self.run_date, self.settings.horizon_days) if is_gold else None
+
+    def _within_horizon(self, rows: Source) -> DataFrame:
+        first_day = self._horizon_start
+        return rows.since(self.dated_by, first_day) if first_day else rows.read()
+
+    def _refresh(self, table: Table) -> StoredTable:
+        return table.overwrite(self._derive(self._within_horizon(self.upstream)))
+
+    def _restate(self, table: Table, since: date) -> StoredTable:
+        if not self._build_below:
+            return self._refresh(table.noting(**table.current().notes | table.notes))
+        changed = self._within_horizon(FrameSource(self._changed_days(since)))
+        days = stage(changed.select(self.dated_by).distinct())
+        rows = self._derive(self.upstream.lookup(days))
+        return replace_keys(table, days.toDF(self.partitioned_by), rows)

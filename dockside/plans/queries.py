@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockside.catalog import Catalog, without_lineage
 from dockside.feeds import FEEDS, STOCK
 from dockside.functions.dates import days_before, today
-from dockside.ingestion.job import process_dates
+from dockside.ingestion.backfill import backfill
+from dockside.ingestion.job import FeedIngestion, process_dates, scheduled_time
 from dockside.models import silver_shipping as shipping_rules
 from dockside.models import silver_stock as stock_rules
 from dockside.operators.upsert import upsert
@@ -22,9 +23,10 @@ from dockside.plans.model import Mode, Model, business_columns
 from dockside.plans.run import ModelJob
 from dockside.plans.shipping import BronzeShipping, DeliveryRates, SilverShipping
 from dockside.plans.stock import BronzeStock, LowStockAlerts, SilverStock
-from dockside.quality.declared import GOLD_TESTS, log_failures, run_tests
+from dockside.quality.completeness import published_totals
 from dockside.session import side_by_side
 from dockside.settings import DEFAULTS, Settings
+from dockside.sources.landing import LandingZone
 from dockside.sources.scratch import scratch_folder, stage
 from dockside.sources.source import FrameSource, Source, empty_frame
 from dockside.sources.table import Table
@@ -107,17 +109,15 @@ def ndd_success_rates_incremental(spark: SparkSession, data_dir: str) -> DataFra
     """Rescore the delivery-rate groups that the last seven days' loads have touched."""
     silver = _on_last_load(SilverShipping, Catalog(spark, data_dir))
     lake, day = silver.lake, silver.run_date
-    rates_before = DeliveryRates(lake, _day_before(silver).run(Mode.DAILY), days_before(day, 1))
-    runs = [partial(model.run, Mode.DAILY) for model in (silver, rates_before)]
-    shipments, _ = side_by_side(spark, runs)
-    return _updated(DeliveryRates(lake, shipments, day))
+    DeliveryRates(lake, _day_before(silver).run(Mode.DAILY), days_before(day, 1)).run(Mode.DAILY)
+    return _updated(DeliveryRates(lake, silver.run(Mode.DAILY), day))
 
 
 def models_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update all six tables, with a stop after the silver layer and a restart; count the rows."""
     job = _job_on_last_loads(Catalog(spark, data_dir))
     _job_of_day_before(job).run(Mode.DAILY)
-    before = job.row_counts().selectExpr("model", "row_count AS rows_before")
+    before = stage(job.row_counts().selectExpr("model", "row_count AS rows_before"))
 
     job.run(Mode.DAILY, ["bronze", "silver"])
     job.run(Mode.DAILY, resume=True)
@@ -163,6 +163,25 @@ def landing_to_ndd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_landing(DeliveryRates, Catalog(spark, data_dir))
 
 
+def nightly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the landed nights on a lake with the whole history; total what a plain reader finds."""
+    catalog, lake = Catalog(spark, data_dir), scratch_folder(spark, "lake")
+    zones = side_by_side(spark, [partial(catalog.landing_zone, feed) for feed in FEEDS])
+    days, warehouses = process_dates(zones), catalog.read("warehouse_master")
+
+    def publish(zone: LandingZone) -> None:
+        feed, tables = zone.feed, FeedIngestion.into(lake, zone)
+        tables.history.overwrite(catalog.feed(feed))
+        raw = {feed.table: backfill(tables.raw, catalog.feed(feed), feed)}
+        job = ModelJob(lake, raw, min([catalog.last_load_date(feed), *days]), warehouses)
+        job.run(Mode.FULL_REFRESH, [feed.name])
+        run_days(zone, lake, days, warehouses, clock=scheduled_time)
+
+    side_by_side(spark, [partial(publish, zone) for zone in zones])
+    last_day = days[-1] if days else catalog.last_load_date(STOCK)
+    return published_totals(spark, lake.path, days_before(last_day, catalog.settings.horizon_days))
+
+
 def _on_last_load(kind: type[Model], catalog: Catalog) -> Model:
     return kind(
         lake=scratch_folder(catalog.spark, "lake"),
@@ -209,8 +228,8 @@ def _refreshed(model: Model) -> DataFrame:
 
 
 def _updated(*days: Model) -> DataFrame:
-    snapshots = [model.run(Mode.DAILY) for model in days]
-    return business_columns(snapshots[-1].read(), keep="written_on")
+    *_, stored = [model.run(Mode.DAILY) for model in days]
+    return business_columns(stored.read(), keep="written_on")
 
 
 def _from_landing(
@@ -220,11 +239,9 @@ def _from_landing(
     zone, lake = catalog.landing_zone(feed), scratch_folder(spark, "lake")
     days = process_dates([zone])
     last_day = max(days, default=today())
-    if not run_days(zone, lake, days, warehouses):
+    if not any(report.succeeded for report in run_days(zone, lake, days, warehouses)):
         nothing_loaded = {feed.table: FrameSource(empty_frame(spark, feed.raw_schema))}
         ModelJob(lake, nothing_loaded, last_day).run(Mode.FULL_REFRESH, [feed.name])
 
     first_day = days_before(last_day, catalog.settings.horizon_days)
-    rows = business_columns(Table(lake / gold.name).current().since(gold.partitioned_by, first_day))
-    log_failures(gold.name, run_tests(rows, GOLD_TESTS[gold.name]))
-    return rows
+    return business_columns(Table(lake / gold.name).current().since(gold.partitioned_by, first_day))

@@ -9,12 +9,11 @@ from dockside.feeds import STOCK
 from dockside.models.alerts import ALERT_KEY, alert_changes, low_stock_alerts
 from dockside.models.bronze import first_numbered, number_stock_records
 from dockside.models.silver_stock import silver_stock
-from dockside.operators.joins import matching
 from dockside.operators.latest import latest_per_key
 from dockside.operators.upsert import replace_keys, upsert
 from dockside.plans.model import DayByDayModel, Model, business_columns, keep_trusted
 from dockside.sources.scratch import stage
-from dockside.sources.table import Snapshot, Table
+from dockside.sources.table import StoredTable, Table
 
 
 class BronzeStock(Model):
@@ -26,22 +25,21 @@ class BronzeStock(Model):
     reads = STOCK.table
     partitioned_by = "stock_snapshot_date"
 
-    def _refresh(self, table: Table) -> Snapshot:
+    def _refresh(self, table: Table) -> StoredTable:
         return table.overwrite(self._stamped(number_stock_records(self.upstream.read())))
 
-    def _create(self, table: Table) -> Snapshot:
+    def _create(self, table: Table) -> StoredTable:
         return table.overwrite(self._first_per_key(self.upstream.read()))
 
-    def _update(self, table: Table) -> Snapshot:
-        return self._merge(table, self._recent("_ingestion_date", self.settings.lookback_days))
-
-    def _restate(self, table: Table, since: date) -> Snapshot:
-        return self._merge(table, self.upstream.since("_ingestion_date", since))
-
-    def _merge(self, table: Table, loads: DataFrame) -> Snapshot:
+    def _update(self, table: Table) -> StoredTable:
+        loads = self._recent("_ingestion_date", self.settings.lookback_days)
         batch = stage(self._first_per_key(loads))
         return upsert(table, batch, STOCK.key, partial(keep_trusted, STOCK))
 
+    def _restate(self, table: Table, since: date) -> StoredTable:
+        keys = stage(self.upstream.since("_ingestion_date", since).select(*STOCK.key).distinct())
+        return replace_keys(table, keys, self._first_per_key(self.upstream.lookup(keys)))
+
     def _first_per_key(self, records: DataFrame) -> DataFrame:
         first = latest_per_key(records, STOCK.key, STOCK.trusted_by)
         return self._stamped(first.selectExpr("*", "1 AS _row_num"))
@@ -54,12 +52,12 @@ class SilverStock(DayByDayModel):
     layer = "silver"
     feed = STOCK
     reads = BronzeStock.name
-    partitioned_by = "stock_snapshot_date"
+    partitioned_by = dated_by = "stock_snapshot_date"
 
     def _derive(self, rows: DataFrame) -> DataFrame:
         return self._stamped(silver_stock(first_numbered(rows, STOCK)))
 
-    def _update(self, table: Table) -> Snapshot:
+    def _update(self, table: Table) -> StoredTable:
         records = self._recent("stock_snapshot_date", self.settings.lookback_days)
         return upsert(table, stage(self._derive(records)), STOCK.key)
 
@@ -72,20 +70,19 @@ class LowStockAlerts(DayByDayModel):
     feed = STOCK
     reads = SilverStock.name
     partitioned_by = "alert_date"
+    dated_by = "stock_snapshot_date"
 
     def correct(self, snapshots: DataFrame) -> DataFrame:
         """Judge just these silver rows anew, and return the alerts raised, changed or withdrawn."""
         keys, alerts = snapshots.selectExpr(*STOCK.key).toDF(*ALERT_KEY), self._derive(snapshots)
-        before, after = self.table.current(), replace_keys(self.table, keys, alerts)
-        replaced = matching(before.read(before.partitions_changed_in(after)), keys)
-        return alert_changes(business_columns(replaced), business_columns(alerts))
+        replaced = self.table.recover().lookup(keys)
+        changes = stage(alert_changes(business_columns(replaced), business_columns(alerts)))
+        replace_keys(self.table, keys, alerts)
+        return changes
 
     def _derive(self, rows: DataFrame) -> DataFrame:
         return self._stamped(low_stock_alerts(rows, self.warehouses, self.settings))
 
-    def _history(self) -> DataFrame:
-        return self._recent("stock_snapshot_date", self.settings.horizon_days)
-
-    def _update(self, table: Table) -> Snapshot:
+    def _update(self, table: Table) -> StoredTable:
         snapshots = self._recent("stock_snapshot_date", self.settings.alert_lookback_days)
         return upsert(table, stage(self._derive(snapshots)), ALERT_KEY)

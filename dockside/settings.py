@@ -20,7 +20,8 @@ class Settings:
         warn_after_hours: age of the last load above which a source is late.
         error_after_hours: age of the last load above which a source is too old.
         partition_grain: "day", "week" or "month"; the span of one partition of a model table.
-            With "auto", a table has months while it is under a gigabyte, and days from then on.
+        stream_buckets: into how many parts, by id, a stream divides each partition of its tables.
+            A table keeps the grain and buckets that it began with. Its rows depend on neither.
     """
 
     horizon_days: int = 90
@@ -33,7 +34,8 @@ class Settings:
     max_null_rate: float = 0.05
     warn_after_hours: int = 14
     error_after_hours: int = 26
-    partition_grain: str = "auto"
+    partition_grain: str = "week"
+    stream_buckets: int = 4
 
 
 DEFAULTS = Settings()

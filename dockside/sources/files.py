@@ -31,9 +31,9 @@ class Location:
         """The names of the plain files in this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
-    def size(self) -> int:
-        """The bytes in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def has_folders(self) -> bool:
+        """Whether this folder has another in it."""
+        return self.exists() and any(e.isDirectory() for e in self._fs.listStatus(self._path))
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""
@@ -47,9 +47,9 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file here; fail if one exists."""
-        stream = self._fs.create(self._path, False)
+    def write_text(self, text: str) -> None:
+        """Give this small file its content, in UTF-8."""
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
@@ -84,6 +84,10 @@ class OwnFolder(Location):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def outlive_the_application(self) -> None:
+        """Keep the folder if the application ends before `remove` is called."""
+        self._fs.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         """Remove the folder now rather than when the application ends."""
         self._fs.delete(self._path, True)

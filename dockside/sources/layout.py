@@ -1,4 +1,4 @@
-"""How the rows of a stored table are divided into partitions."""
+"""How the rows of a stored table are divided into partition folders."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,43 +6,79 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dockside.functions.dates import day_of, days_before
+from dockside.functions.expressions import listed
 
-# The spans of time that a partition can cover. "auto" leaves the choice to the table's size.
-GRAINS = ("auto", "day", "week", "month")
+# The spans of time that a partition can cover.
+GRAINS = ("day", "week", "month")
 
 # What Spark calls the folder of the rows whose partition value is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitioning by a date or number as it is or, given a `grain`, by its day, week or month."""
+    """A table's partitioning. A partition is known by its folder, such as "day=2024-03-04".
 
-    column: str
+    Attributes:
+        column: the date or number to partition by, if any.
+        grain: with it, folders are named by the `period_start` of the column's day, week or month.
+        ids: the columns by which rows are looked up. Files are sorted by them.
+        buckets: with it, each folder is divided into so many by a hash of the ids.
+    """
+
+    column: str | None
     grain: str | None = None
+    ids: tuple[str, ...] = ()
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.grain not in (None, *GRAINS):
             raise ValueError(f"partition grain must be one of {GRAINS}: {self.grain!r}")
 
     @property
-    def folder_column(self) -> str:
-        """The column that names the partition folders."""
-        return "_period" if self.grain else self.column
+    def added_columns(self) -> dict[str, str]:
+        """The types of the columns that exist only to name folders."""
+        period = {"period_start": "date"} if self.grain else {}
+        return period | ({"bucket": "int"} if self.buckets else {})
+
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns that name the folders, outermost first."""
+        own = [self.column] if self.column and not self.grain else []
+        return [*own, *self.added_columns]
+
+    @property
+    def deciding_columns(self) -> list[str]:
+        """The columns of a row that decide its partition."""
+        return [*([self.column] if self.column else []), *(self.ids if self.buckets else ())]
+
+    @property
+    def null_partition(self) -> str:
+        """The partition without any value."""
+        return "/".join(f"{name}={_NULL_VALUE}" for name in self.folder_columns)
 
-    def partition_value(self, rows: DataFrame) -> str:
-        """The expression that gives each row's partition."""
-        day = day_of(rows, self.column)
-        return day if self.grain in (None, "day") else f"trunc({day}, '{self.grain}')"
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows with all `folder_columns`."""
+        added = []
+        if self.grain:
+            day = day_of(rows, self.column)
+            start = day if self.grain == "day" else f"trunc({day}, '{self.grain}')"
+            added.append(f"{start} AS period_start")
+        if self.buckets:
+            added.append(f"int(pmod(xxhash64({listed(self.ids)}), {self.buckets})) AS bucket")
+        return rows.selectExpr("*", *added)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong in. Their number is bounded by the calendar."""
-        values = rows.selectExpr(f"{self.partition_value(rows)} AS value").distinct()
-        return {name or _NULL_PARTITION for (name,) in values.selectExpr("string(value)").collect()}
+        """The partitions that these rows belong in. The calendar bounds their number."""
+        folders = (f"'{c}=' || coalesce(string({c}), '{_NULL_VALUE}')" for c in self.folder_columns)
+        places = self.place(rows).select(*self.folder_columns).distinct()
+        names = places.selectExpr(f"concat_ws('/', {listed(folders)})")
+        return {name for (name,) in names.collect()}
 
     def reaches(self, partition: str, day: date) -> bool:
         """Whether a partition can hold this day or a later one."""
+        value = partition.partition("/")[0].partition("=")[2]
         period_starts = {"week": days_before(day, day.weekday()), "month": day.replace(day=1)}
         first = period_starts.get(self.grain, day).isoformat()
         # Years after 9999 are written with a plus sign, which sorts before the digits.
-        return partition != _NULL_PARTITION and (partition >= first or partition.startswith("+"))
+        return value != _NULL_VALUE and (value >= first or value.startswith("+"))

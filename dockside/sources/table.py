@@ -1,139 +1,100 @@
-"""Partitioned Parquet tables whose writes are all or nothing.
+"""Stored tables: plain partitioned Parquet, which any Parquet reader sees as it is.
 
-Overwriting partitions in place loses rows if a job stops halfway. So Spark writes each change to
-a new folder, and a small JSON file, renamed into place last, says which folder holds each
-partition::
+Spark's dynamic partition overwrite does all the writing. It swaps one partition after another, so a
+stop in between would lose rows that move. A change is therefore staged in the shared folder and
+noted in `_pending.json` first; the next writer finishes it from there. `_table.json` holds the
+column order and the jobs' progress. Neither file decides which rows the table has.
 
-    <table>/_write=<id>/<partition column>=<value>/part-*.parquet
-    <table>/_commits/<version>.json
-
-A table takes one writer at a time. No file is ever changed or removed, so a DataFrame keeps
-showing the table as it was when it was read.
+A table takes one writer at a time, and a DataFrame read before a write must not be used after it.
 """
 
 import json
-import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from dockside.operators.joins import in_range_of, matching
-from dockside.sources.files import Location, input_bytes
+from dockside.operators.joins import bounds_of, matching
+from dockside.session import map_ahead
+from dockside.sources.files import Location
 from dockside.sources.layout import Layout
-from dockside.sources.scratch import NO_SUCCESS_MARKER
+from dockside.sources.scratch import NO_SUCCESS_MARKER, scratch_folder
 from dockside.sources.source import FrameSource, Source, empty_frame
 
-# Rows that come from less input than this would make only tiny files in daily partitions.
-LARGE_INPUT_BYTES = 2**30
+_DESCRIPTION, _PENDING = "_table.json", "_pending.json"
+_EMPTIED_AT_ONCE = 8
+
 
-# Session setting: a table of a few partitions and fewer bytes than this is taken whole, which
-# costs less than searching it for the partitions that hold some keys.
-SEARCH_FROM_BYTES = "spark.dockside.table.searchFromBytes"
-_DEFAULT_SEARCH_FROM_BYTES = 2**21
-_FEW_PARTITIONS = 8
+class UnfinishedWrite(Exception):
+    """A table is being written, or its last write was stopped and has not been finished yet."""
 
 
 @dataclass(frozen=True)
-class Snapshot(Source):
-    """A table as one finished write left it.
+class StoredTable(Source):
+    """A table opened for reading.
 
     Attributes:
         location: the table's folder.
         version: how many writes have finished.
-        schema: the columns.
+        schema: the columns, without those that only name folders.
         layout: how the rows are partitioned.
-        writes: for each partition, the write that last changed it.
         notes: what jobs have recorded about their progress since the last full write.
-        max_bytes: an upper bound on the size of its files.
-        dropped_columns: former columns whose values may still lie in the files.
     """
 
     location: Location
     version: int
     schema: StructType
     layout: Layout
-    writes: Mapping[str, str]
     notes: Mapping[str, Any]
-    max_bytes: int
-    dropped_columns: Sequence[str] = ()
-
-    @property
-    def is_worth_searching(self) -> bool:
-        """Whether finding the partitions with some keys can cost less than taking them all."""
-        limit = self.location.spark.conf.get(SEARCH_FROM_BYTES, str(_DEFAULT_SEARCH_FROM_BYTES))
-        return len(self.writes) > _FEW_PARTITIONS or self.max_bytes >= int(limit)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
-        folders = [self._folder(p) for p in self.writes if partitions is None or p in partitions]
-        if not folders:
+        folders = [self.location] if partitions is None else [self.location / p for p in partitions]
+        if not (paths := [folder.path for folder in folders if folder.exists()]):
             return empty_frame(self.location.spark, self.schema)
-        with_write = StructType([*self.schema, StructField("_write", StringType())])
-        reader = self.location.spark.read.schema(with_write).option("basePath", self.location.path)
-        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
+        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def since(self, column: str, day: date) -> DataFrame:
         partitions = self.partitions(since=day) if column == self.layout.column else None
         return self.read(partitions).where(f"{column} >= DATE'{day}'")
 
     def last_date(self, column: str) -> date | None:
-        if column != self.layout.column:
+        if column != self.layout.column or self.layout.buckets:
             return super().last_date(column)
-        last_partition = sorted(self.partitions(since=date.min))[-1:]
-        return FrameSource(self.read(last_partition)).last_date(column)
+        newest_first = sorted(self.partitions(since=date.min), reverse=True)
+        dates = (FrameSource(self.read([name])).last_date(column) for name in newest_first)
+        return next(filter(None, dates), None)
 
     def lookup(self, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
-        if not self.is_worth_searching:
-            return super().lookup(keys, ids)
-        return matching(self.read(self.layout.partitions_of(self.locate(keys, ids))), keys, ids)
-
-    def locate(self, keys: DataFrame, ids: Collection[str] = ()) -> DataFrame:
-        """The layout column's values in the rows with these keys. Reads key columns at most."""
-        if self.layout.column not in keys.columns:
-            keys = matching(in_range_of(self.read(), keys, ids), keys, ids)
-        return keys.selectExpr(self.layout.column)
+        exact = keys.drop(*ids)
+        if set(self.layout.deciding_columns) <= set(exact.columns):
+            return matching(self.read(self.layout.partitions_of(exact)), keys, ids)
+        if self.layout.column in exact.columns:
+            periods = replace(self.layout, buckets=None).partitions_of(exact)
+            return matching(self.read(periods), keys, ids)
+        return matching(self.read().where(bounds_of(exact)), keys, ids)
 
     def partitions(self, since: date | None = None) -> set[str]:
         """The stored partitions; with `since`, those that can hold that date or a later one."""
-        return {name for name in self.writes if since is None or self.layout.reaches(name, since)}
-
-    def partitions_changed_in(self, later: "Snapshot") -> set[str]:
-        """The partitions that a later snapshot has rewritten or no longer has."""
-        return {name for name, _ in self.writes.items() - later.writes.items()}
-
-    def files_fit(self, schema: StructType) -> bool:
-        """Whether the stored files read correctly under a new column list.
-
-        They do if columns only come and go. They don't if a column changes its type, or if a
-        dropped column returns, since old files still hold its former values.
-        """
-        stored = {f.name: f.dataType.simpleString() for f in self.schema}
-        wanted = {f.name: f.dataType.simpleString() for f in schema}
-        retyped = any(stored.get(name, kind) != kind for name, kind in wanted.items())
-        return not retyped and wanted.keys().isdisjoint(self.dropped_columns)
-
-    def stale_folders(self) -> list[str]:
-        """Folders of replaced partitions and unfinished writes, for a retention job to remove."""
-        writes = (self.location / n for n in self.location.names() if n.startswith("_write="))
-        present = {f"{write}/{name}" for write in writes for name in write.names()}
-        return sorted(present - set(map(self._folder, self.writes)))
-
-    def _folder(self, partition: str) -> str:
-        return f"{self.location}/{self.writes[partition]}/{self.layout.folder_column}={partition}"
+        names = [""]
+        for column in self.layout.folder_columns:
+            entries = ((outer, name) for outer in names for name in (self.location / outer).names())
+            names = [f"{outer}/{name}" for outer, name in entries if name.startswith(f"{column}=")]
+        return {name[1:] for name in names if since is None or self.layout.reaches(name[1:], since)}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table.
+    """A table to write to.
 
     Attributes:
         location: its folder.
-        layout: how a full write partitions it. In between, it keeps the layout that it has.
+        layout: how it is partitioned when it is created. After that it keeps its own.
         notes: what each write through this object records along with its rows.
     """
 
@@ -145,102 +106,140 @@ class Table:
         """The same table, with a job's progress to record in the same step as its next write."""
         return replace(self, notes={**self.notes, **notes})
 
-    def snapshot(self) -> Snapshot | None:
-        """The table as it is now; None if no write has finished yet."""
-        stems = (name.removesuffix(".json") for name in (self.location / "_commits").names())
-        if not (version := max(map(int, filter(str.isdigit, stems)), default=0)):
-            return None
-        commit = json.loads(self._commit_file(version).read_text())
-        schema, layout = StructType.fromJson(commit.pop("schema")), Layout(**commit.pop("layout"))
-        return Snapshot(self.location, version, schema, layout, **commit)
+    def open(self) -> StoredTable | None:
+        """The table as it is now; None if it has not been created.
+
+        Raises:
+            UnfinishedWrite: if some partitions may have been replaced and others not.
+        """
+        stored, pending = self._state()
+        if pending:
+            raise UnfinishedWrite(f"{self.location} is being written, or its job must be rerun")
+        return stored
 
-    def current(self) -> Snapshot:
+    def recover(self) -> StoredTable | None:
+        """Like `open`, for the table's writer: a write that was stopped is finished first."""
+        stored, pending = self._state()
+        if not pending:
+            return stored
+        staged = Location(self.location.spark, pending["staged"])
+        if not staged.exists():
+            raise UnfinishedWrite(f"{self.location} needs its staged rows, but {staged} is gone")
+        return self._publish(_described(staged, pending), set(pending["replaced"]))
+
+    def current(self) -> StoredTable:
         """The table as it is now, which must exist."""
-        if not (snapshot := self.snapshot()):
+        if not (stored := self.open()):
             raise FileNotFoundError(f"no table at {self.location}")
-        return snapshot
+        return stored
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.current().read()
 
-    def overwrite(self, rows: DataFrame) -> Snapshot:
-        """Create the table, or replace all of its rows and columns."""
-        layout, is_large = self.layout or self.current().layout, _is_large(rows)
-        if layout.grain == "auto":
-            layout = replace(layout, grain="day" if is_large else "month")
-        version = before.version + 1 if (before := self.snapshot()) else 1
-        writes, size = self._write(rows, layout, rebalance=is_large or layout.grain != "month")
-        after = Snapshot(self.location, version, rows.schema, layout, writes, self.notes, size)
-        return self._publish(after)
-
-    def refine_layout(self, stored: Snapshot) -> Snapshot:
-        """Rewrite the table in daily partitions if "auto" chose months and it has outgrown them."""
-        chose_months = self.layout and (self.layout.grain, stored.layout.grain) == ("auto", "month")
-        if chose_months and stored.max_bytes >= LARGE_INPUT_BYTES and _is_large(stored.read()):
-            return replace(self, notes=stored.notes).overwrite(stored.read())
-        return stored
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], based_on: Snapshot | None = None
-    ) -> Snapshot:
-        """Put `rows` in place of these partitions, and give the table their column list.
+    def overwrite(self, rows: DataFrame) -> StoredTable:
+        """Create the table, or replace all of its rows, columns and notes."""
+        if before := self.recover():
+            return self._replace(replace(before, notes={}), rows, before.partitions())
+        table = StoredTable(self.location, 1, rows.schema, self.layout, self.notes)
+        if left_by_a_stop := table.partitions():
+            return self._replace(table, rows, left_by_a_stop)
+        _write(_arranged(rows, self.layout), table, "append")
+        return self._finish(table, emptied=set())
 
-        The rows may also open new partitions.
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> StoredTable:
+        """Put `rows` in place of these partitions. The rows may also open new ones.
 
         Raises:
-            ValueError: if a row belongs in a stored partition that is not being replaced.
-            FileExistsError: if another write has finished since the snapshot `based_on`.
+            ValueError: if a row belongs in a stored partition that is not being replaced, or if the
+                columns change and some partition is not.
         """
-        if not (before := based_on or self.snapshot()):
+        if not (before := self.recover()):
             return self.overwrite(rows)
-        kept = {name: write for name, write in before.writes.items() if name not in partitions}
-        written, size = self._write(rows, before.layout, rebalance=_is_large(rows))
-        if strays := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
-        in_kept_files = {*before.dropped_columns, *before.schema.names} if kept else set()
-        after = replace(
-            before,
-            version=before.version + 1,
-            schema=rows.schema,
-            writes=kept | written,
-            notes={**before.notes, **self.notes},
-            max_bytes=size + (before.max_bytes if kept else 0),
-            dropped_columns=sorted(in_kept_files - set(rows.columns)),
-        )
-        return self._publish(after)
-
-    def _write(self, rows: DataFrame, layout: Layout, rebalance: bool) -> tuple[dict, int]:
-        write, column = f"_write={uuid.uuid4().hex}", layout.folder_column
-        folder = self.location / write
-        placed = rows.withColumn(column, F.expr(layout.partition_value(rows)))
-        if placed.columns == [column]:
-            # A Parquet file needs a column besides the one in its folder's name.
-            placed = placed.withColumn("_row", F.lit(True))
-        if rebalance:
-            # Small partitions get one file each, and large ones are spread over many tasks.
-            placed = placed.hint("rebalance", column)
-        placed.write.options(**NO_SUCCESS_MARKER).parquet(folder.path, partitionBy=column)
-        partitions = (name.partition("=")[2] for name in folder.names() if "=" in name)
-        return dict.fromkeys(partitions, write), folder.size()
-
-    def _publish(self, snapshot: Snapshot) -> Snapshot:
-        commit = {
-            "schema": snapshot.schema.jsonValue(),
-            "layout": asdict(snapshot.layout),
-            "writes": snapshot.writes,
-            "notes": snapshot.notes,
-            "max_bytes": snapshot.max_bytes,
-            "dropped_columns": snapshot.dropped_columns,
-        }
-        draft = self.location / f"_commits/draft-{uuid.uuid4().hex}"
-        draft.create_text(json.dumps(commit))
-        draft.move_to(self._commit_file(snapshot.version))
-        return snapshot
-
-    def _commit_file(self, version: int) -> Location:
-        return self.location / f"_commits/{version:08d}.json"
-
-
-def _is_large(rows: DataFrame) -> bool:
-    return input_bytes(rows) >= LARGE_INPUT_BYTES
+        return self._replace(before, rows, set(partitions))
+
+    def _replace(self, before: StoredTable, rows: DataFrame, partitions: set[str]) -> StoredTable:
+        if not same_columns(before.schema, rows.schema) and before.partitions() - partitions:
+            raise ValueError("all partitions must be replaced when the columns change")
+        folder, notes = scratch_folder(self.location.spark, "write"), {**before.notes, **self.notes}
+        staged = StoredTable(folder, before.version + 1, rows.schema, before.layout, notes)
+        _write(_arranged(rows, before.layout), staged, "append")
+        if strays := [p for p in staged.partitions() - partitions if (self.location / p).exists()]:
+            raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
+
+        folder.outlive_the_application()
+        pending = _description(staged) | {"staged": folder.path, "replaced": sorted(partitions)}
+        (self.location / _PENDING).write_text(json.dumps(pending))
+        after = self._publish(staged, partitions)
+        folder.remove()
+        return after
+
+    def _publish(self, staged: StoredTable, replaced: set[str]) -> StoredTable:
+        table, filled = replace(staged, location=self.location), staged.partitions()
+        if filled:
+            self.write_partitions(staged.read(), table)
+        return self._finish(table, {p for p in replaced - filled if (self.location / p).exists()})
+
+    def write_partitions(self, rows: DataFrame, table: StoredTable) -> None:
+        """The step of a write that changes the table: overwrite the partitions of staged rows."""
+        _write(table.layout.place(rows), table, "overwrite")
+
+    def _finish(self, table: StoredTable, emptied: set[str]) -> StoredTable:
+        """Leave a file without rows in each emptied partition, and in a table that has no other."""
+        spark, layout = self.location.spark, table.layout
+
+        def empty(partition: str) -> None:
+            nothing = empty_frame(spark, table.schema).drop(*layout.folder_columns)
+            writer = nothing.write.mode("overwrite").options(**NO_SUCCESS_MARKER)
+            writer.parquet(f"{self.location}/{partition}")
+
+        if not self.location.has_folders():
+            emptied = {layout.null_partition}
+        list(map_ahead(spark, empty, emptied, _EMPTIED_AT_ONCE))
+        (self.location / _DESCRIPTION).write_text(json.dumps(_description(table)))
+        return table
+
+    def _state(self) -> tuple[StoredTable | None, dict | None]:
+        described, pending = (_read_json(self.location / name) for name in (_DESCRIPTION, _PENDING))
+        stored = _described(self.location, described) if described else None
+        is_finished = pending and stored and pending["version"] <= stored.version
+        return stored, None if is_finished else pending
+
+
+def same_columns(one: StructType, other: StructType) -> bool:
+    """Whether two schemas have the same names and types in the same order."""
+    return one.simpleString() == other.simpleString()
+
+
+def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Small partitions get one file each, and large ones are spread over many tasks."""
+    return layout.place(rows).hint("rebalance", *layout.folder_columns)
+
+
+def _write(placed: DataFrame, table: StoredTable, mode: str) -> None:
+    folders = table.layout.folder_columns
+    writer = placed.sortWithinPartitions(*folders, *table.layout.ids).write
+    writer = writer.options(**NO_SUCCESS_MARKER, partitionOverwriteMode="dynamic")
+    writer.parquet(table.location.path, mode, partitionBy=folders)
+
+
+def _description(table: StoredTable) -> dict:
+    return {
+        "version": table.version,
+        "schema": table.schema.jsonValue(),
+        "layout": asdict(table.layout),
+        "notes": table.notes,
+    }
+
+
+def _described(location: Location, description: dict) -> StoredTable:
+    layout = Layout(**description["layout"] | {"ids": tuple(description["layout"]["ids"])})
+    schema = StructType.fromJson(description["schema"])
+    return StoredTable(location, description["version"], schema, layout, description["notes"])
+
+
+def _read_json(file: Location) -> dict | None:
+    """A file's content; None if it is missing or was cut short, when the other file is in force."""
+    with suppress(json.JSONDecodeError):
+        return json.loads(file.read_text()) if file.exists() else None
+    return None

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from dockside.feeds import STOCK
 from dockside.functions.stock import NO_ALERT
 from dockside.models.alerts import ALERT_KEY, low_stock_alerts
-from dockside.models.silver_stock import CURRENT_BY, clean_records, current_records
-from dockside.operators.upsert import derive_partitions, upsert_if_newer
+from dockside.models.silver_stock import CURRENT_BY, clean_records, identified
+from dockside.operators.latest import latest_with_totals, with_clean_ids
+from dockside.operators.upsert import replace_keys
 from dockside.sources.table import Table
 from dockside.streaming.job import StreamJob
 
@@ -16,32 +17,27 @@ _FIGURES = ("alert_tier", "units_available", "suggested_reorder_qty", "revenue_a
 class AlertBoard(StreamJob):
     """Judges each position by its newest snapshot, from a stream of raw stock records.
 
-    A position that turns OK leaves the board, but its record stays in the state, so an older
-    snapshot can't bring the alert back.
+    A position that turns OK leaves the board, but its record stays in Spark's state store, so an
+    older snapshot can't bring the alert back.
     """
 
     feed = STOCK
     columns = (*STOCK.fields, "_ingested_at")
 
-    @property
-    def positions(self) -> Table:
-        """The state: the current record of each warehouse and product."""
-        return self._table("positions", "stock_snapshot_date")
-
     @property
     def board(self) -> Table:
         """One row per position that is CRITICAL, WARNING or WATCH."""
-        return self._table("board", "alert_date")
+        return self._table("board", by_period_of=None, ids=STOCK.ids)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
-    def condense(self, changes: DataFrame) -> DataFrame:
-        return current_records(changes)
+    def changes(self, stream: DataFrame) -> DataFrame:
+        records = with_clean_ids(identified(stream), STOCK.ids)
+        return latest_with_totals(records, STOCK.ids, CURRENT_BY)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        positions = upsert_if_newer(self.positions, batch, STOCK.ids, CURRENT_BY)
-        derive_partitions(self.board, positions, self._alerts)
+        replace_keys(self.board, batch.select(*STOCK.ids), self._alerts(batch))
 
     def _alerts(self, records: DataFrame) -> DataFrame:
         alerts = low_stock_alerts(clean_records(records), settings=self.settings)

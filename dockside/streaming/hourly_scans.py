@@ -60,7 +60,7 @@ class HourlyScans(StreamJob):
         return hourly.groupBy(*_KEY).agg(*named(scans="count(*)"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.counts.snapshot()
+        stored = self.counts.recover()
         if not stored or stored.notes["batch_id"] != batch_id:
             upsert(self.counts.noting(batch_id=batch_id), batch, _KEY, combine=_added_up)
 

@@ -28,7 +28,7 @@ class ShippingIngest(StreamJob):
     @property
     def scans(self) -> Table:
         """One row per shipment and order."""
-        return self._table("scans", SHIPPING.recency)
+        return self._table("scans", SHIPPING.recency, ids=["shipment_id"])
 
     @property
     def quarantine(self) -> Table:
@@ -43,7 +43,7 @@ class ShippingIngest(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         rejected = rejected_lines(batch).selectExpr("*", f"bigint({batch_id}) AS batch_id")
-        set_aside = partial(self.quarantine.replace_partitions, rejected, [str(batch_id)])
+        set_aside = partial(self.quarantine.replace_partitions, rejected, [f"batch_id={batch_id}"])
         side_by_side(self.folder.spark, [set_aside, partial(self._store, well_formed(batch))])
 
     def _store(self, records: DataFrame) -> None:

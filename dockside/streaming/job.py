@@ -29,8 +29,9 @@ class StreamJob(ABC):
     Progress is kept in a checkpoint beside the tables. Spark repeats the last batch after a stop,
     so merging a batch twice must give the same tables as merging it once.
 
-    State that a watermark bounds is left to Spark's state store. State that must be kept forever,
-    because a row counts however late it is, lies in a partitioned table instead of in memory.
+    State that is only ever needed key by key is left to Spark's state store. State that is output
+    itself, or is needed group by group, lies in a table. Such tables are partitioned by time and
+    by a hash of their ids, and a batch rewrites only the parts that it changes.
 
     Attributes:
         feed: the feed whose rows the job reads.
@@ -101,6 +102,9 @@ class StreamJob(ABC):
         with staging_scope():
             self.merge(stage(self.condense(changes), self.folder.spark), batch_id)
 
-    def _table(self, name: str, by_period_of: str) -> Table:
-        layout = Layout(by_period_of, self.settings.partition_grain)
-        return Table(self.folder / f"tables/{name}", layout)
+    def _table(self, name: str, by_period_of: str | None, ids: Sequence[str] = ()) -> Table:
+        grain = self.settings.partition_grain if by_period_of else None
+        buckets = self.settings.stream_buckets if ids else None
+        return Table(
+            self.folder / f"tables/{name}", Layout(by_period_of, grain, tuple(ids), buckets)
+        )

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame
 
 from dockside.feeds import SHIPPING
 from dockside.functions.delivery import IS_NEXT_DAY
-from dockside.models.delivery_rates import RATE_KEY, delivery_rates
+from dockside.functions.text import cleaned
+from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import clean_scans, trusted_scans
-from dockside.operators.upsert import derive_partitions, upsert_if_newer
+from dockside.operators.joins import not_matching
+from dockside.operators.latest import latest_per_key
+from dockside.operators.upsert import replace_keys, upsert
+from dockside.sources.scratch import stage
+from dockside.sources.source import FrameSource
 from dockside.sources.table import Table
 from dockside.streaming.job import StreamJob
 
+_SHIPMENT = ["shipment_id"]
+_LANE = ("warehouse_id", "carrier_id", "region")
 _MEASURES = (
     "ndd_total",
     "ndd_on_time_count",
@@ -23,8 +30,7 @@ _MEASURES = (
 class LiveRates(StreamJob):
     """Counts each shipment once, by its newest scan, from a stream of raw scans.
 
-    The rates are worked out anew for each partition of ship dates that a shipment has entered,
-    changed in or left.
+    The rates are worked out anew for each group that a shipment has entered, changed in or left.
     """
 
     feed = SHIPPING
@@ -33,7 +39,7 @@ class LiveRates(StreamJob):
     @property
     def shipments(self) -> Table:
         """The state: the newest scan of each shipment."""
-        return self._table("shipments", "ship_date")
+        return self._table("shipments", "ship_date", ids=_SHIPMENT)
 
     @property
     def rates(self) -> Table:
@@ -47,9 +53,16 @@ class LiveRates(StreamJob):
         return trusted_scans(changes)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        shipments = upsert_if_newer(self.shipments, batch, ["shipment_id"], SHIPPING.trusted_by)
-        derive_partitions(self.rates, shipments, self._scored)
+        stored = self.shipments.recover() or FrameSource(batch.limit(0))
+        arrived = batch.select(*_SHIPMENT)
+        versions = stage(stored.lookup(arrived).unionByName(batch))
+        newest = latest_per_key(versions, _SHIPMENT, SHIPPING.trusted_by)
+        groups = versions.selectExpr("ship_date", *cleaned(_LANE)).distinct()
+        others = not_matching(stored.lookup(groups, ids=_LANE), arrived)
+        # Rates go first, since only the old state tells a repeated batch which groups were left.
+        replace_keys(self.rates, groups, self._scored(others.unionByName(newest)))
+        upsert(self.shipments, newest, _SHIPMENT)
 
     def _scored(self, scans: DataFrame) -> DataFrame:
         rates = delivery_rates(clean_scans(scans).where(IS_NEXT_DAY), self.settings)
-        return rates.selectExpr(*RATE_KEY, *_MEASURES).drop("service_level_normalized")
+        return rates.select("ship_date", *_LANE, *_MEASURES)

@@ -1,7 +1,6 @@
 """Alarms for unfinished shipments that have gone silent."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +9,9 @@ from dockside.functions.dates import MICROS_PER_HOUR
 from dockside.functions.delivery import HAS_ENDED
 from dockside.functions.expressions import known, named
 from dockside.functions.text import SHIPMENT_STATUSES, cleaned, normalize_code
-from dockside.operators.upsert import derive_partitions, replace_keys
+from dockside.operators.upsert import replace_keys
 from dockside.operators.windows import OrderedGroups, next_row
-from dockside.sources.scratch import stage_measuring
+from dockside.sources.scratch import stage, stage_measuring
 from dockside.sources.table import Table
 from dockside.streaming.job import StreamJob
 
@@ -34,12 +33,12 @@ class StallAlarms(StreamJob):
     @property
     def scans(self) -> Table:
         """The state: each distinct scan, with the time of its shipment's next one."""
-        return self._table("scans", "scanned_at")
+        return self._table("scans", "scanned_at", ids=["shipment_id"])
 
     @property
     def alarms(self) -> Table:
         """One row per stall: `shipment_id`, `silent_since` and `resumed_at`. It notes the clock."""
-        return self._table("alarms", "silent_since")
+        return self._table("alarms", "silent_since", ids=["shipment_id"])
 
     def result(self) -> DataFrame:
         return self.alarms.read()
@@ -65,11 +64,17 @@ class StallAlarms(StreamJob):
         scans = replace_keys(self.scans, shipments.drop("loaded"), arrived, _relinked)
 
         # Shipments also stall without any new scan, as the clock moves on.
-        stored = self.alarms.snapshot()
+        stored = self.alarms.recover()
         last_clock = stored.notes["clock"] if stored else 0
         clock = max(last_clock, newest["loaded"] or 0)
-        waiting = scans.partitions(since=_first_undecided_day(last_clock))
-        derive_partitions(self.alarms.noting(clock=clock), scans, partial(_stalls, clock), waiting)
+        recent = scans.read(scans.partitions(since=_first_undecided_day(last_clock)))
+        timed_out = recent.where(f"{_is_stalled(clock)} AND NOT {_is_stalled(last_clock)}")
+        changed = stage(timed_out.select("shipment_id").union(shipments.drop("loaded")).distinct())
+        stalls = scans.lookup(changed).where(_is_stalled(clock))
+        alarms = stalls.select(*_SCAN, "next_scanned_at").toDF(
+            "shipment_id", "silent_since", "resumed_at"
+        )
+        replace_keys(self.alarms.noting(clock=clock), changed, stage(alarms))
 
 
 def _relinked(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -80,12 +85,9 @@ def _relinked(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return linked.selectExpr(*scans.columns, "next.scanned_at AS next_scanned_at")
 
 
-def _stalls(clock: int, scans: DataFrame) -> DataFrame:
+def _is_stalled(clock: int) -> str:
     silence = f"coalesce(unix_micros(next_scanned_at), {clock}) - unix_micros(scanned_at)"
-    stalled = scans.where(f"NOT is_final AND {silence} > {MAX_SILENT_HOURS * MICROS_PER_HOUR}")
-    return stalled.selectExpr(
-        "shipment_id", "scanned_at AS silent_since", "next_scanned_at AS resumed_at"
-    )
+    return f"(NOT is_final AND {silence} > {MAX_SILENT_HOURS * MICROS_PER_HOUR})"
 
 
 def _first_undecided_day(clock: int) -> date:
