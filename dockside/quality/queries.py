@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockside.catalog import Catalog
 from dockside.feeds import FEEDS, SHIPPING, STOCK, Feed
-from dockside.functions.dates import day_of, days_before
-from dockside.functions.delivery import IS_SCORABLE
-from dockside.models.alerts import is_notable
+from dockside.functions.dates import day_of
 from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import SHIPPING_FLAGS
 from dockside.models.silver_stock import STOCK_FLAGS
-from dockside.operators.joins import union_labelled
+from dockside.operators.joins import union_all, union_labelled
 from dockside.quality import batches, completeness, profiles
 from dockside.quality.declared import GOLD_TESTS, SOURCE_TESTS, run_tests
 from dockside.quality.freshness import freshness_history
@@ -22,6 +20,16 @@ _MASTER_OF_ID = {
     "sku_id": "product_master",
     "customer_id": "customer_accounts",
 }
+_OTHER_TABLES = ("purchase_orders", "product_master", "customer_accounts", "disputes")
+_REQUIRED_WHERE_PRESENT = (
+    "warehouse_id",
+    "sku_id",
+    "supplier_id",
+    "customer_id",
+    "promised_date",
+    "unit_weight_kg",
+    "is_key_account",
+)
 
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +50,7 @@ def gold_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each scheduled model run whether a source was fresh, late or too old."""
     catalog = Catalog(spark, data_dir)
-    loads = {f.table: catalog.feed(f).select("_ingestion_date", "_ingested_at") for f in FEEDS}
+    loads = {f.table: catalog.history(f).select("_ingestion_date", "_ingested_at") for f in FEEDS}
     return freshness_history(union_labelled("source_table", loads))
 
 
@@ -58,12 +66,12 @@ def batch_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_batch_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each day's stock batch as it is checked and merged: the newest count per snapshot."""
-    return batches.daily_batches(Catalog(spark, data_dir).feed(STOCK), STOCK)
+    return batches.daily_batches(Catalog(spark, data_dir).history(STOCK), STOCK)
 
 
 def dedup_batch_ship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each day's shipping batch as it is checked and merged: the newest scan per order."""
-    return batches.daily_batches(Catalog(spark, data_dir).feed(SHIPPING), SHIPPING)
+    return batches.daily_batches(Catalog(spark, data_dir).history(SHIPPING), SHIPPING)
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,24 +82,32 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per warehouse and day whether its stock export was missing, late or partial."""
     catalog = Catalog(spark, data_dir)
-    today = catalog.last_load_date(STOCK)
-    first_day = days_before(today, catalog.settings.horizon_days)
-    return completeness.export_calendar(catalog.feed(STOCK), first_day, today)
+    return completeness.export_calendar(catalog.history(STOCK), catalog.read("warehouse_master"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every loaded row: superseded, undated, too old, filtered out or in gold."""
+    """Account for every raw row in silver and gold, and count the lost and the unexpected."""
     catalog = Catalog(spark, data_dir)
-    ways_to_gold = {
-        STOCK.name: (catalog.snapshots(lineage=True), "stock_snapshot_date", is_notable()),
-        SHIPPING.name: (catalog.shipments(lineage=True), "ship_date", IS_SCORABLE),
+    layers = [
+        (STOCK, catalog.snapshots(lineage=True), catalog.alerts(), completeness.TO_ALERTS),
+        (SHIPPING, catalog.shipments(lineage=True), catalog.rates(), completeness.TO_RATES),
+    ]
+    accounts = {
+        feed.name: completeness.reconcile_layers(
+            catalog.feed(feed), silver, gold, way, catalog.horizon_start(feed)
+        )
+        for feed, silver, gold, way in layers
     }
+    return union_labelled("feed", accounts)
 
-    def reconciled(raw: DataFrame, feed: Feed) -> DataFrame:
-        first_day = catalog.horizon_start(feed)
-        return completeness.reconcile_layers(raw, *ways_to_gold[feed.name], first_day)
 
-    return _per_feed(catalog, reconciled)
+def own_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the other tables that are empty, or too often null in a required column."""
+    catalog = Catalog(spark, data_dir)
+    return union_all(
+        batches.check_table(catalog.read(name), name, _REQUIRED_WHERE_PRESENT)
+        for name in _OTHER_TABLES
+    )
 
 
 def ndd_success_rates_nullsafe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +154,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late records arrive, to judge whether the lookbacks are long enough."""
     catalog, arrivals = Catalog(spark, data_dir), {}
     for feed in FEEDS:
-        rows = catalog.feed(feed)
+        rows = catalog.history(feed)
         business_date = f"{day_of(rows, feed.business_time)} AS business_date"
         arrivals[feed.name] = rows.selectExpr("_ingestion_date", business_date)
     return profiles.arrival_profile(union_labelled("feed", arrivals))
@@ -146,8 +162,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alert tiers that the daily update gets wrong because data came later."""
-    return profiles.alert_drift(Catalog(spark, data_dir).feed(STOCK))
+    return profiles.alert_drift(Catalog(spark, data_dir).history(STOCK))
 
 
 def _per_feed(catalog: Catalog, check: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
-    return union_labelled("feed", {feed.name: check(catalog.feed(feed), feed) for feed in FEEDS})
+    return union_labelled("feed", {f.name: check(catalog.history(f), f) for f in FEEDS})

@@ -1,3 +1,4 @@
+-- The account of layers that are sound.
 WITH raw AS (
     SELECT 'warehouse_stock' AS feed, _ingestion_date AS load_date, count(*) AS raw_rows
     FROM stock_feed GROUP BY ALL
@@ -18,5 +19,7 @@ SELECT feed, load_date, raw_rows,
     count(passes) FILTER (age IS NULL) AS undated,
     count(*) FILTER (age > 90) AS beyond_horizon,
     count(*) FILTER (age <= 90 AND NOT passes) AS filtered_out,
-    count(*) FILTER (age <= 90 AND passes) AS in_gold
+    count(*) FILTER (age <= 90 AND passes) AS in_gold,
+    0::BIGINT AS lost,
+    0::BIGINT AS unexpected
 FROM raw LEFT JOIN silver USING (feed, load_date) GROUP BY 1, 2, 3

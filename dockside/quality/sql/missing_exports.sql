@@ -1,13 +1,15 @@
 WITH exports AS (
     SELECT upper(trim(warehouse_id, ' ')) AS warehouse_id, stock_snapshot_date AS export_date,
         count(DISTINCT upper(trim(sku_id, ' '))) AS listed, min(_ingestion_date) AS loaded_on
-    FROM stock_feed
-    WHERE warehouse_id || sku_id IS NOT NULL AND @stock_day - stock_snapshot_date BETWEEN 0 AND 90
-    GROUP BY 1, 2
+    FROM stock_feed WHERE warehouse_id || sku_id IS NOT NULL GROUP BY 1, 2
+), senders AS (
+    SELECT upper(trim(warehouse_id, ' ')) AS warehouse_id FROM stock_feed
+    UNION SELECT upper(trim(warehouse_id, ' ')) FROM warehouse_master
 ), calendar AS (
-    SELECT warehouse_id,
-        unnest(generate_series(min(export_date), @stock_day, INTERVAL 1 DAY))::DATE AS export_date
-    FROM exports GROUP BY 1
+    SELECT warehouse_id, unnest(generate_series(
+        (SELECT min(_ingestion_date) FROM stock_feed), @stock_day, INTERVAL 1 DAY
+    ))::DATE AS export_date
+    FROM senders WHERE warehouse_id IS NOT NULL
 )
 SELECT warehouse_id, export_date, ifnull(listed, 0) AS products,
     max(products) OVER (PARTITION BY warehouse_id ORDER BY export_date ROWS 7 PRECEDING)
