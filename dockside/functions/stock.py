@@ -12,8 +12,8 @@ NO_ALERT = "OK"
 _IS_LOW = "reorder_point >= greatest(units_available, 1)"
 
 
-def alert_tier(settings: Settings = DEFAULTS) -> str:
-    """The alert tier.
+def alert_tier(settings: Settings = DEFAULTS, on_order: str = "units_on_order") -> str:
+    """The alert tier, given the units `on_order`.
 
     CRITICAL is empty or short with nothing on order, WARNING is low with an order under way, and
     WATCH is just above the reorder point. Stock exactly at the reorder point with nothing on order
@@ -22,8 +22,8 @@ def alert_tier(settings: Settings = DEFAULTS) -> str:
     is_short = "units_available < greatest(reorder_point, 1)"
     watch_limit = f"reorder_point * {settings.watch_multiplier}BD"
     return f"""CASE
-        WHEN {is_short} AND units_on_order = 0 THEN 'CRITICAL'
-        WHEN {_IS_LOW} AND units_on_order > 0 THEN 'WARNING'
+        WHEN {is_short} AND {on_order} = 0 THEN 'CRITICAL'
+        WHEN {_IS_LOW} AND {on_order} > 0 THEN 'WARNING'
         WHEN reorder_point < units_available AND units_available <= {watch_limit} THEN 'WATCH'
         ELSE '{NO_ALERT}'
     END"""

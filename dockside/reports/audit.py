@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from dockside.feeds import STOCK
+from dockside.feeds import SHIPPING, STOCK
 from dockside.functions.dates import MICROS_PER_SECOND, micros_between, whole_units
 from dockside.functions.delivery import IS_NEXT_DAY, IS_SCORABLE, performance_tier
 from dockside.functions.expressions import known, named
@@ -114,3 +114,19 @@ def status_history(scans: DataFrame) -> DataFrame:
         "next_start AS ended_at",
         f"{duration} AS duration_seconds",
     )
+
+
+def audit_trail(records: DataFrame, scans: DataFrame) -> DataFrame:
+    """The versions of each stock count and the statuses of each shipment, in one table."""
+    quantities = ("units_on_hand", "units_reserved", "units_on_order")
+    counts = correction_history(records).withColumnsRenamed(
+        {"version_no": "entry_no", "known_from": "valid_from", "known_until": "valid_until"}
+    )
+    statuses = status_history(scans).withColumnsRenamed(
+        {"spell_no": "entry_no", "started_at": "valid_from", "ended_at": "valid_until"}
+    )
+    both = counts.selectExpr(f"'{STOCK.name}' AS feed", "*").unionByName(
+        statuses.selectExpr(f"'{SHIPPING.name}' AS feed", "*"), allowMissingColumns=True
+    )
+    details = (*quantities, "shipment_status_normalized", "scans", "valid_from", "valid_until")
+    return both.select("feed", *STOCK.key, "shipment_id", "entry_no", *details)

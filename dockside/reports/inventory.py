@@ -19,6 +19,9 @@ from dockside.session import side_by_side
 from dockside.settings import DEFAULTS, Settings
 from dockside.sources.scratch import stage
 
+# The days over which the pace of shipping is measured.
+PACE_DAYS = 28
+
 _DAY = "stock_snapshot_date"
 
 
@@ -103,14 +106,14 @@ def days_of_cover(
     figures = counts.selectExpr(*STOCK.key, "units_available", "units_on_order", *also)
     stock = latest_per_key(figures, STOCK.ids, [_DAY])
     shipped = (
-        demand.where(f"ship_date BETWEEN DATE'{day}' - 28 AND DATE'{day}' - 1")
+        demand.where(f"ship_date BETWEEN DATE'{day}' - {PACE_DAYS} AND DATE'{day}' - 1")
         .groupBy(*STOCK.ids)
         .agg(*named(units="sum(units)"))
     )
     return stock.join(shipped, list(STOCK.ids), "left").selectExpr(
         *stock.columns,
         "coalesce(units, 0) AS units_shipped_28d",
-        "units_shipped_28d / 28 AS daily_demand",
+        f"units_shipped_28d / {PACE_DAYS} AS daily_demand",
         f"{ratio('units_available', 'daily_demand')} AS days_of_cover",
     )
 

@@ -6,10 +6,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
-from dockside.functions.expressions import listed, named
+from dockside.functions.expressions import known, listed, named
 from dockside.functions.ratios import ratio
 from dockside.models.silver_stock import DAILY_SERIES, counted, identified, trusted_records
-from dockside.operators.windows import next_row
+from dockside.operators.windows import next_row, running_sum
 
 _DAY = "stock_snapshot_date"
 
@@ -17,9 +17,13 @@ _DAY = "stock_snapshot_date"
 def shrinkage(records: DataFrame, demand: DataFrame) -> DataFrame:
     """The months in which shipments and deliveries don't explain a position's counts.
 
-    A snapshot shows the start of its day. The next day's should be lower by the units shipped and
-    higher by the fall in units on order. `unexplained_units` is negative for a loss, and is summed
-    over the month so that a miscount and its correction cancel out. This reads raw stock records,
+    A snapshot shows the start of its day. The next one, however much later, should be lower by the
+    units shipped in between and higher by the fall in units on order. `unexplained_units` is
+    negative for a loss. It is summed over the month of the earlier count, so that a miscount and
+    its correction cancel out.
+
+    A delivery leaves no trace if a new order takes its place at once. A gain that an open order
+    could explain is therefore `undetermined_units`, not unexplained. This reads raw stock records,
     since silver can't tell an unknown order quantity from none.
     """
     quantities = ("units_on_hand", "units_on_order")
@@ -28,27 +32,36 @@ def shrinkage(records: DataFrame, demand: DataFrame) -> DataFrame:
         .where("units_on_hand >= 0 AND units_on_order >= 0")
         .selectExpr(*STOCK.key, *quantities, "unit_cost")
     )
-    days = (
-        DAILY_SERIES.annotate(counts, next=next_row(_DAY, *quantities))
-        .where(f"datediff(next.{_DAY}, {_DAY}) = 1")
-        .join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "left")
+    days = counts.join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "full")
+    days = DAILY_SERIES.tag(days).fillna(0, ["units"])
+    counts = (
+        DAILY_SERIES.annotate(days, sent=running_sum("units"))
+        .where(known("units_on_hand"))
+        .selectExpr("*", "sent - units AS sent_before")
+    )
+    steps = (
+        DAILY_SERIES.annotate(counts, next=next_row("sent_before", *quantities))
+        .where(known("next"))
         .selectExpr(
             "*",
-            "coalesce(units, 0) AS shipped",
+            "next.sent_before - sent_before AS shipped",
             "greatest(units_on_order - next.units_on_order, 0) AS received",
-            "next.units_on_hand - (units_on_hand - shipped + received) AS unexplained",
+            "next.units_on_hand - (units_on_hand - shipped + received) AS difference",
+            "greatest(least(difference, units_on_order - received), 0) AS maybe_received",
         )
     )
-    months = days.groupBy(*named(month_start=f"trunc({_DAY}, 'month')"), *STOCK.ids).agg(
+    undetermined = "greatest(least(sum(difference), sum(maybe_received)), 0)"
+    months = steps.groupBy(*named(month_start=f"trunc({_DAY}, 'month')"), *STOCK.ids).agg(
         *named(
-            days_compared="count(*)",
+            counts_compared="count(*)",
             units_shipped="sum(shipped)",
             units_received="sum(received)",
-            unexplained_units="sum(unexplained)",
-            unexplained_value="sum(unexplained) * max(unit_cost)",
+            undetermined_units=undetermined,
+            unexplained_units=f"sum(difference) - {undetermined}",
+            unexplained_value=f"(sum(difference) - {undetermined}) * max(unit_cost)",
         )
     )
-    return months.where("unexplained_units != 0")
+    return months.where("unexplained_units != 0 OR undetermined_units != 0")
 
 
 def ageing(snapshots: DataFrame, day: date, limits: tuple[int, ...] = (30, 60, 90)) -> DataFrame:

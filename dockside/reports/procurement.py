@@ -12,6 +12,7 @@ from dockside.functions.text import cleaned
 from dockside.models.silver_stock import DAILY_SERIES, counted, identified, trusted_records
 from dockside.operators.runs import runs
 from dockside.operators.windows import OrderedGroups, row_number
+from dockside.reports.inventory import PACE_DAYS
 from dockside.sources.scratch import stage, stage_all
 
 
@@ -51,8 +52,9 @@ def order_drafts(purchases: DataFrame) -> DataFrame:
 
 
 def order_spells(records: DataFrame) -> DataFrame:
-    """Each spell of units on order whose start was seen. `received_on` is null while it lasts.
+    """Each spell of units on order, from `ordered_on` until `received_on`.
 
+    The first is null if the position's records begin in the spell, and the second while it lasts.
     This reads raw stock records, since silver can't tell an unknown order quantity from none.
     """
     trusted = trusted_records(identified(records).selectExpr(*STOCK.deciding("units_on_order")))
@@ -60,19 +62,20 @@ def order_spells(records: DataFrame) -> DataFrame:
         *STOCK.key, *cleaned(["supplier_id"]), "units_on_order > 0 AS is_on_order"
     )
     spells = runs(series, DAILY_SERIES, ["is_on_order"])
-    return spells.where("is_on_order AND row_before IS NOT NULL").selectExpr(
+    return spells.where("is_on_order").selectExpr(
         *STOCK.ids,
         "supplier_id",
-        "stock_snapshot_date AS ordered_on",
+        "if(row_before IS NULL, NULL, stock_snapshot_date) AS ordered_on",
+        "run_last AS last_seen_on",
         "next_start AS received_on",
-        f"{days_between('stock_snapshot_date', 'next_start')} AS lead_days",
+        f"{days_between('ordered_on', 'next_start')} AS lead_days",
     )
 
 
 def lead_times(spells: DataFrame) -> DataFrame:
     """Each supplier's mean, median and longest lead time over its finished `order_spells`."""
     # The exact median comes from a count per lead time, which has one row per number of days.
-    finished = spells.where(known("received_on"))
+    finished = spells.where(known("lead_days"))
     histogram = finished.groupBy("supplier_id", "lead_days").agg(*named(orders="count(*)"))
     placed = histogram.selectExpr(
         "*",
@@ -91,30 +94,43 @@ def lead_times(spells: DataFrame) -> DataFrame:
     )
 
 
-def expected_arrivals(spells: DataFrame, cover: DataFrame, today: date) -> DataFrame:
+def expected_arrivals(
+    spells: DataFrame, cover: DataFrame, today: date, max_silent_days: int = 7
+) -> DataFrame:
     """When each open one of the `order_spells` is due, and whether the stock lasts until then.
 
-    An order is due after its supplier's median lead time; that is null for a supplier that has
-    never delivered. An overdue order is expected tomorrow. `units_short` is the demand until then,
-    at the pace of `days_of_cover`, that the last counted stock can't meet.
+    An order is DUE after its supplier's median lead time; one that is OVERDUE is expected tomorrow.
+    `units_short` is the demand until then, at the pace of `days_of_cover`, that the last counted
+    stock can't meet. Nothing is forecast if the position has LEFT_FEED (it was `last_seen_on` over
+    `max_silent_days` ago), the order has its START_UNKNOWN, or the supplier NO_LEAD_TIME.
     """
     spells, cover = stage_all(spells, cover)
     suppliers = stage(lead_times(spells).select("supplier_id", "median_lead_days"))
+    usual_arrival = "ordered_on + int(ceil(median_lead_days))"
+    status = f"""CASE
+        WHEN last_seen_on < DATE'{today}' - {max_silent_days} THEN 'LEFT_FEED'
+        WHEN ordered_on IS NULL THEN 'START_UNKNOWN'
+        WHEN median_lead_days IS NULL THEN 'NO_LEAD_TIME'
+        WHEN {usual_arrival} <= DATE'{today}' THEN 'OVERDUE'
+        ELSE 'DUE'
+    END"""
+    can_forecast = known("due_on", "units_available")
     days_to_wait = f"datediff(greatest(due_on, DATE'{today}' + 1), stock_snapshot_date)"
-    shortfall = f"ceil(units_shipped_28d * {days_to_wait} / 28) - units_available"
+    shortfall = f"ceil(units_shipped_28d * {days_to_wait} / {PACE_DAYS}) - units_available"
     return (
         spells.where("received_on IS NULL")
         .join(suppliers, "supplier_id", "left")
-        .join(cover, list(STOCK.ids))
+        .join(cover, list(STOCK.ids), "left")
         .selectExpr(
             *STOCK.ids,
             "supplier_id",
             "ordered_on",
+            "last_seen_on",
             "units_available",
             "days_of_cover",
-            "ordered_on + int(ceil(median_lead_days)) AS due_on",
-            f"due_on <= DATE'{today}' AS is_overdue",
-            f"if(due_on IS NULL, NULL, greatest({shortfall}, 0)) AS units_short",
+            f"{status} AS status",
+            f"if(status IN ('DUE', 'OVERDUE'), {usual_arrival}, NULL) AS due_on",
+            f"if({can_forecast}, greatest({shortfall}, 0), NULL) AS units_short",
         )
     )
 

@@ -1,5 +1,7 @@
 """The reports, run over a data folder. "Today" is the day of the feed's latest load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.catalog import Catalog
@@ -13,6 +15,7 @@ from dockside.reports import (
     finance,
     inventory,
     movements,
+    order_book,
     procurement,
     shipments,
     sketches,
@@ -58,12 +61,29 @@ def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return procurement.lead_times(procurement.order_spells(Catalog(spark, data_dir).feed(STOCK)))
 
 
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's quarterly orders on time and in full, fill rate, lateness and spend."""
+    return order_book.supplier_scorecard(Catalog(spark, data_dir).read("purchase_orders"))
+
+
+def on_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots whose units on order differ from the order book, and how their tier would."""
+    catalog = Catalog(spark, data_dir)
+    return order_book.reconcile_on_order(catalog.snapshots(), catalog.read("purchase_orders"))
+
+
+def fifo_cost_of_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that each shipped order line came from, first in first out, and their cost."""
+    catalog = Catalog(spark, data_dir)
+    orders = catalog.read("purchase_orders")
+    return order_book.fifo_costs(catalog.order_lines(), catalog.snapshots(), orders)
+
+
 def replenishment_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each open supplier order is due, and how many units will be short before it comes."""
     catalog = Catalog(spark, data_dir)
     today, spells = catalog.last_load_date(STOCK), procurement.order_spells(catalog.feed(STOCK))
-    cover = inventory.days_of_cover(catalog.snapshots(), catalog.demand(), today)
-    return procurement.expected_arrivals(spells, cover, today)
+    return procurement.expected_arrivals(spells, _cover(catalog, today), today)
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +111,7 @@ def excess_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock beyond sixty days of demand, and the capital that it ties up."""
     catalog = Catalog(spark, data_dir)
     today, settings = catalog.last_load_date(STOCK), ("reorder_point", "unit_cost")
-    cover = inventory.days_of_cover(catalog.snapshots(), catalog.demand(), today, also=settings)
-    return finance.excess_stock(cover)
+    return finance.excess_stock(_cover(catalog, today, also=settings))
 
 
 def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +157,7 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days until each position runs out, at the last four weeks' shipping pace."""
     catalog = Catalog(spark, data_dir)
-    today = catalog.last_load_date(STOCK)
-    return inventory.days_of_cover(catalog.snapshots(), catalog.demand(), today)
+    return _cover(catalog, catalog.last_load_date(STOCK))
 
 
 def sku_successor_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,19 +170,19 @@ def stock_as_of(spark: SparkSession, data_dir: str, days_ago: int = 7) -> DataFr
     """The stock position as it was known a week ago, and what corrections have changed since."""
     catalog = Catalog(spark, data_dir)
     audit_date = days_before(catalog.last_load_date(STOCK), days_ago)
-    return audit.stock_as_of(catalog.feed(STOCK), audit_date)
+    return audit.stock_as_of(catalog.history(STOCK), audit_date)
 
 
 def ndd_rates_as_of(spark: SparkSession, data_dir: str, days_ago: int = 7) -> DataFrame:
     """Each carrier's daily next-day rate as it was known a week ago, beside today's figure."""
     catalog = Catalog(spark, data_dir)
     audit_date = days_before(catalog.last_load_date(SHIPPING), days_ago)
-    return audit.rates_as_of(catalog.feed(SHIPPING), catalog.shipments(), audit_date)
+    return audit.rates_as_of(catalog.history(SHIPPING), catalog.shipments(), audit_date)
 
 
 def stock_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each stock count, with the period in which it was the known truth."""
-    return audit.correction_history(Catalog(spark, data_dir).feed(STOCK))
+    return audit.correction_history(Catalog(spark, data_dir).history(STOCK))
 
 
 def stock_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +192,7 @@ def stock_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's successive statuses and the time spent in each."""
-    return audit.status_history(Catalog(spark, data_dir).feed(SHIPPING, lineage=False))
+    return audit.status_history(Catalog(spark, data_dir).history(SHIPPING, lineage=False))
 
 
 def stock_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +206,7 @@ def stock_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery dispute, whether the promise was met, as known then and now."""
     catalog = Catalog(spark, data_dir)
-    scans = catalog.feed(SHIPPING, lineage=False)
+    scans = catalog.history(SHIPPING, lineage=False)
     return disputes.answer_delivery_disputes(catalog.read("disputes"), scans)
 
 
@@ -262,7 +280,7 @@ def order_shipment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and orders per carrier and week, with totals."""
-    return sketches.customer_reach(Catalog(spark, data_dir).feed(SHIPPING))
+    return sketches.customer_reach(Catalog(spark, data_dir).history(SHIPPING))
 
 
 def approx_carrier_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,4 +290,9 @@ def approx_carrier_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make up 1% or more of a warehouse's shipping traffic."""
-    return sketches.heavy_products(Catalog(spark, data_dir).feed(SHIPPING))
+    return sketches.heavy_products(Catalog(spark, data_dir).history(SHIPPING))
+
+
+def _cover(catalog: Catalog, today: date, also: tuple[str, ...] = ()) -> DataFrame:
+    demand = catalog.demand(since=days_before(today, inventory.PACE_DAYS))
+    return inventory.days_of_cover(catalog.snapshots(), demand, today, also)

@@ -14,6 +14,7 @@ from dockside.functions.stock import alert_tier
 from dockside.functions.text import cleaned
 from dockside.models.silver_stock import counted
 from dockside.operators.graph import connected_components
+from dockside.operators.skew import salted_join
 from dockside.session import side_by_side
 from dockside.sources.scratch import stage
 
@@ -155,8 +156,8 @@ def order_clusters(scans: DataFrame) -> DataFrame:
     # Tying an order's shipments to the least of them takes one edge each, not one for each pair.
     anchors = named(anchor="min(shipment_id)", is_split="count(*) > 1")
     orders = stage(links.groupBy("order_id").agg(*anchors))
-    ties = links.join(orders.where("is_split"), "order_id").where("shipment_id != anchor")
-    edges = ties.selectExpr("shipment_id AS a", "anchor AS b")
+    ties = salted_join(links, orders.where("is_split"), ["order_id"], spread_by=["shipment_id"])
+    edges = ties.where("shipment_id != anchor").selectExpr("shipment_id AS a", "anchor AS b")
 
     # Each order is counted once, at its anchor.
     mentions = links.selectExpr("shipment_id AS node", "0 AS orders").union(
@@ -167,14 +168,15 @@ def order_clusters(scans: DataFrame) -> DataFrame:
         scans.sparkSession, [partial(connected_components, edges), partial(stage, order_counts)]
     )
 
-    members = shipments.join(labels, "node", "left").selectExpr(
-        "node AS shipment_id", "orders", "coalesce(label, node) AS label"
+    labelled = shipments.join(labels, "node", "left")
+    members = stage(
+        labelled.selectExpr("node AS shipment_id", "orders", "coalesce(label, node) AS label")
     )
     figures = named(
         cluster_id="min(shipment_id)", cluster_shipments="count(*)", cluster_orders="sum(orders)"
     )
-    clusters = stage(members.groupBy("label").agg(*figures).where("cluster_shipments > 1"))
-    return members.join(clusters, "label", "left").selectExpr(
+    clusters = members.groupBy("label").agg(*figures).where("cluster_shipments > 1")
+    return salted_join(members, clusters, ["label"], ["shipment_id"], "left").selectExpr(
         "shipment_id",
         "coalesce(cluster_id, shipment_id) AS cluster_id",
         "coalesce(cluster_shipments, 1) AS cluster_shipments",

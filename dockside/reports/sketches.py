@@ -28,13 +28,16 @@ def customer_reach(scans: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
         .groupBy(*named(week_start=week_start("ship_date"), carrier_id=clean("carrier_id")))
         .agg(*named(scans="count(*)", customers=sketch("customer_id"), orders=sketch("order_id")))
     )
-    return weekly.cube("week_start", "carrier_id").agg(
-        *named(
-            row_count="sum(scans)",
-            approx_customers=estimate("customers"),
-            approx_orders=estimate("orders"),
-        )
-    )
+    figures = {
+        "row_count": "sum(scans)",
+        "approx_customers": estimate("customers"),
+        "approx_orders": estimate("orders"),
+    }
+    totals = weekly.cube("week_start", "carrier_id").agg(*named(**figures))
+    # A cube of no rows lacks even its overall total.
+    zeros = scans.sparkSession.range(1).selectExpr("NULL", "NULL", *["0L"] * len(figures))
+    greatest = named(**{name: f"max({name})" for name in figures})
+    return totals.union(zeros).groupBy("week_start", "carrier_id").agg(*greatest)
 
 
 def carrier_quantiles(shipments: DataFrame, accuracy: int = 2_000) -> DataFrame:
