@@ -6,28 +6,22 @@ are fitted in turn, by iterative proportional fitting, on the counts per lane an
 
 from datetime import date
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dockside.functions.delivery import IS_NEXT_DAY
-from dockside.functions.expressions import known, named
+from dockside.functions.expressions import known, listed, named
 from dockside.functions.ratios import ratio
-from dockside.sources.scratch import stage, stage_measuring
+from dockside.sources.scratch import stage
 
 _LANE = ["warehouse_id", "region"]
-_RESULT_SCHEMA = (
-    "carrier_id string, shipments bigint, misses bigint, expected_misses double, miss_factor double"
-)
+_ROUNDS_PER_JOB = 5
 
 
-def adjusted_miss_factors(
-    shipments: DataFrame, today: date, iterations: int = 20, max_local_cells: int = 100_000
-) -> DataFrame:
+def adjusted_miss_factors(shipments: DataFrame, today: date, iterations: int = 20) -> DataFrame:
     """Each carrier's misses, those expected on its lanes, and their ratio as `miss_factor`.
 
-    The counts grow with warehouses, regions and carriers, not with shipments. Up to
-    `max_local_cells` of them are fitted in memory; beyond that, each iteration is a Spark job.
+    The counts grow with warehouses, regions and carriers, not with shipments, and so bound the
+    windows over which each round sums them.
     """
     counts = (
         shipments.where(f"{IS_NEXT_DAY} AND promised_delivery < DATE'{today}'")
@@ -35,42 +29,23 @@ def adjusted_miss_factors(
         .groupBy(*_LANE, "carrier_id")
         .agg(*named(shipments="count(*)", misses="count_if(NOT delivery_met_promise)"))
     )
-    cells, size = stage_measuring(counts, cells="count(*)")
-    fit = _fit_in_memory if size["cells"] <= max_local_cells else _fit_with_joins
-    return fit(cells, iterations)
-
-
-def _fit_with_joins(cells: DataFrame, iterations: int) -> DataFrame:
-    def misses_over(exposure: str) -> str:
-        return f"coalesce({ratio('sum(misses)', exposure)}, 0)"
-
-    carriers = cells.selectExpr("carrier_id", "1D AS miss_factor").distinct()
-    for _ in range(iterations):
-        lanes = (
-            cells.join(carriers.select("carrier_id", "miss_factor"), "carrier_id")
-            .groupBy(*_LANE)
-            .agg(*named(rate=misses_over("sum(shipments * miss_factor)")))
+    lane, carrier = f"OVER (PARTITION BY {listed(_LANE)})", "OVER (PARTITION BY carrier_id)"
+    rate = _misses_over("shipments * factor", lane)
+    cells = counts.selectExpr("*", "1D AS factor")
+    for number in range(iterations):
+        cells = cells if number % _ROUNDS_PER_JOB else stage(cells)
+        cells = cells.selectExpr(*counts.columns, f"shipments * {rate} AS expected").selectExpr(
+            "*", f"{_misses_over('expected', carrier)} AS factor"
         )
-        figures = named(
+    return cells.groupBy("carrier_id").agg(
+        *named(
             shipments="sum(shipments)",
             misses="sum(misses)",
-            expected_misses="sum(shipments * rate)",
-            miss_factor=misses_over("sum(shipments * rate)"),
+            expected_misses="sum(expected)",
+            miss_factor=_misses_over("expected"),
         )
-        carriers = stage(cells.join(lanes, _LANE).groupBy("carrier_id").agg(*figures))
-    return carriers
-
+    )
 
-def _fit_in_memory(cells: DataFrame, iterations: int) -> DataFrame:
-    def misses_over(totals: pd.DataFrame, exposure: str) -> pd.Series:
-        return (totals["misses"] / totals[exposure]).where(totals[exposure] != 0, 0.0)
 
-    counts = cells.toArrow().to_pandas().sort_values([*_LANE, "carrier_id"])
-    counts["exposure"] = counts["shipments"].astype(float)
-    for _ in range(iterations):
-        lanes = counts.groupby(_LANE)[["misses", "exposure"]].transform("sum")
-        counts["expected_misses"] = counts["shipments"] * misses_over(lanes, "exposure")
-        carriers = counts.groupby("carrier_id")[["shipments", "misses", "expected_misses"]].sum()
-        carriers["miss_factor"] = misses_over(carriers, "expected_misses")
-        counts["exposure"] = counts["shipments"] * counts["carrier_id"].map(carriers["miss_factor"])
-    return cells.sparkSession.createDataFrame(pa.table(carriers.reset_index()), _RESULT_SCHEMA)
+def _misses_over(exposure: str, window: str = "") -> str:
+    return f"coalesce({ratio(f'sum(misses) {window}', f'sum({exposure}) {window}')}, 0)"

@@ -1,9 +1,10 @@
 """Forecasting a week's shipped units for every warehouse and product.
 
 Single products sell too irregularly to show their own trend, so the forecast goes from the top
-down: the week's total is smoothed from earlier totals, and then shared out. A product's share
-rests on its exponentially weighted demand, discounted if it sells in few weeks. How fast the
-weights fade, and how steep the discount is, are learned from the last week before the forecast.
+down: the week's total is smoothed from earlier totals, at the rate that would have forecast those
+best, and then shared out. A product's share rests on its exponentially weighted demand, discounted
+if it sells in few weeks. How fast the weights fade, and how steep the discount is, are learned from
+the last week before the forecast.
 """
 
 from collections.abc import Mapping
@@ -15,15 +16,12 @@ from pyspark.sql import DataFrame
 
 from dockside.feeds import STOCK
 from dockside.functions.expressions import listed, named
-from dockside.sources.scratch import stage_measuring
+from dockside.sources.scratch import stage, stage_measuring
 
 _DECAYS = (0.6, 0.8, 0.95)
 _DISCOUNTS = (0.0, 0.5, 1.0, 2.0)
 _CANDIDATES = list(product(_DECAYS, _DISCOUNTS))
-_TOTAL_DECAY = 0.8
-
-# The forecast total stays within this share of last week's, so that it follows a shift in level.
-_MAX_TOTAL_CHANGE = 0.1
+_SMOOTHING_RATES = [tenths / 10 for tenths in range(10, 0, -1)]
 
 
 def forecast_last_week(demand: DataFrame, today: date) -> DataFrame:
@@ -34,32 +32,34 @@ def forecast_last_week(demand: DataFrame, today: date) -> DataFrame:
     """
     trial_weights = [_weight(*candidate, with_last_week=False) for candidate in _CANDIDATES]
     final_weights = [_weight(*candidate, with_last_week=True) for candidate in _CANDIDATES]
+    weekly = stage(_weekly(demand, today))
     series, totals = stage_measuring(
-        _summarised(demand, today),
+        _summarised(weekly),
         last_week="sum(naive_units)",
-        older=f"sum(older_units[{_DECAYS.index(_TOTAL_DECAY)}])",
-        weeks="max(oldest)",
         trial=_sums(trial_weights),
         final=_sums(final_weights),
     )
 
     best = _best_candidate(series, trial_weights, totals)
     all_weights = totals["final"][best]
-    scale = _expected_total(totals) / all_weights if all_weights else 0.0
+    scale = _expected_total(weekly) / all_weights if all_weights else 0.0
     forecast = f"{final_weights[best]} * {scale}D AS forecast_units"
     return series.selectExpr(*STOCK.ids, "actual_units", "naive_units", forecast)
 
 
-def _summarised(demand: DataFrame, today: date) -> DataFrame:
-    def faded(amount: str) -> str:
-        return _sums([f"if(age >= 2, {amount} * pow({decay}, age - 2), 0)" for decay in _DECAYS])
-
-    # Week 0 is the one to forecast, week 1 the one before it, and so on.
-    weekly = (
+def _weekly(demand: DataFrame, today: date) -> DataFrame:
+    """Units by the `age` of their week: 0 is the one to forecast, 1 the one before, and so on."""
+    return (
         demand.where(f"ship_date < DATE'{today}'")
         .groupBy(*STOCK.ids, *named(age=f"(datediff(DATE'{today}', ship_date) - 1) div 7"))
         .agg(*named(units="sum(units)"))
     )
+
+
+def _summarised(weekly: DataFrame) -> DataFrame:
+    def faded(amount: str) -> str:
+        return _sums([f"if(age >= 2, {amount} * pow({decay}, age - 2), 0)" for decay in _DECAYS])
+
     figures = named(
         actual_units="sum(if(age = 0, units, 0))",
         naive_units="sum(if(age = 1, units, 0))",
@@ -91,12 +91,19 @@ def _best_candidate(series: DataFrame, weights: list[str], totals: Mapping[str,
     return errors.index(min(errors))
 
 
-def _expected_total(totals: Mapping[str, Any]) -> float:
-    if not (last_week := totals["last_week"]):
-        return 0.0
-    fading = sum(_TOTAL_DECAY**age for age in range(totals["weeks"]))
-    smoothed = (last_week + _TOTAL_DECAY * totals["older"]) / fading
-    return min(max(smoothed / last_week, 1 - _MAX_TOTAL_CHANGE), 1 + _MAX_TOTAL_CHANGE) * last_week
+def _expected_total(weekly: DataFrame) -> float:
+    """Exponential smoothing of all earlier weeks' totals, at the rate with the least error."""
+    by_age = dict(weekly.where("age >= 1").groupBy("age").sum("units").collect())
+    first, *later = (by_age.get(age, 0) for age in range(max(by_age), 0, -1))
+
+    def error_and_level(rate: float) -> tuple[float, float]:
+        error, level = 0.0, float(first)
+        for total in later:
+            error, level = error + abs(total - level), level + rate * (total - level)
+        return error, level
+
+    _, level = min(map(error_and_level, _SMOOTHING_RATES), key=lambda fit: fit[0])
+    return level
 
 
 def _sums(amounts: list[str]) -> str:

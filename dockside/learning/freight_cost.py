@@ -17,7 +17,6 @@ SUSPECT_MULTIPLE = 2
 # Each leading part of this key gets a tariff of its own, if it has enough shipments.
 _TARIFF_KEY = ["service", "carrier_id", "is_cross_region"]
 _MIN_SHIPMENTS = 30
-_MAX_UNIT_WEIGHT_KG = 1e6
 
 
 def audit_freight(
@@ -44,7 +43,7 @@ def audit_freight(
 
 
 def _charges(shipments: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    weighed = products.where(f"unit_weight_kg BETWEEN 0 AND {_MAX_UNIT_WEIGHT_KG}")
+    weighed = products.where("unit_weight_kg >= 0 AND unit_weight_kg < double('inf')")
     homes = warehouses.selectExpr("warehouse_id", "region AS home_region")
     return (
         shipments.where(known("shipment_id", "ship_date"))

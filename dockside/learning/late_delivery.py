@@ -17,7 +17,7 @@ _PREDICTORS = {
     "destination": "region",
     "is_cross_region": "region != home_region",
     "weekday": "weekday(ship_date)",
-    "promised_days": "least(datediff(promised_delivery, ship_date), 10)",
+    "promised_days": "datediff(promised_delivery, ship_date)",
 }
 
 

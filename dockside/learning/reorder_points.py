@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from dockside.feeds import STOCK
 from dockside.functions.expressions import known, named
 from dockside.functions.ratios import ratio
-from dockside.models.silver_stock import DAILY_SERIES, counted
-from dockside.operators.windows import previous_row, running_sum
+from dockside.models.silver_stock import DAILY_SERIES, identified
+from dockside.operators.windows import next_row, previous_row, running_max, running_sum
 from dockside.sources.scratch import stage, stage_all
 
 _DAY = "stock_snapshot_date"
@@ -23,7 +23,6 @@ class ReorderPolicy:
     Attributes:
         service_level: the share of replenishments that should arrive before stock runs out.
         order_cycle_days: how many days of demand one order should cover, at least.
-        history_days: how far back demand and stockouts are taken into account.
         min_stockouts: how many stockouts show that existing settings don't work.
         min_deliveries: how many deliveries it takes to trust a product's or supplier's lead time.
         default_lead_days: the lead time to assume if no delivery has been seen at all.
@@ -31,7 +30,6 @@ class ReorderPolicy:
 
     service_level: float = 0.95
     order_cycle_days: int = 14
-    history_days: int = 84
     min_stockouts: int = 2
     min_deliveries: int = 3
     default_lead_days: float = 7.0
@@ -53,14 +51,21 @@ def tune_reorder_points(
     variation in both demand and lead time. No setting is lowered for a position that ran out.
     `current_service_level` and `suggested_service_level` replay the history: they are the shares
     of past waiting periods whose demand the two points would have covered.
+
+    All history up to `today` counts, and a position's settings are its latest valid ones. One that
+    has never shipped anything has the reason NO_DEMAND, and gets no suggestion.
     """
+    is_set = "reorder_point > 0 AND reorder_quantity > 0"
     reason = f"""CASE
-        WHEN reorder_point <= 0 OR reorder_quantity <= 0 THEN 'MISSING_SETTINGS'
-        WHEN stockouts >= {policy.min_stockouts} THEN 'REPEATED_STOCKOUTS'
+        WHEN {is_set} AND stockouts < {policy.min_stockouts} THEN NULL
+        WHEN daily_demand = 0 THEN 'NO_DEMAND'
+        WHEN {is_set} THEN 'REPEATED_STOCKOUTS'
+        ELSE 'MISSING_SETTINGS'
     END"""
-    history = _position_history(snapshots, demand, today, policy)
+    history = _position_history(_calendar(snapshots, demand, today))
     in_need = history.selectExpr("*", f"{reason} AS reason").where(known("reason"))
-    positions, deliveries = stage_all(in_need, orders.where(f"received_on < DATE'{today}'"))
+    delivered = orders.where(f"lead_days IS NOT NULL AND received_on <= DATE'{today}'")
+    positions, deliveries = stage_all(in_need, delivered)
 
     spread = "sqrt(wait * demand_variance + pow(daily_demand, 2) * lead_time.variance)"
     cycle_demand = f"ceil(daily_demand * greatest(wait, {policy.order_cycle_days}))"
@@ -84,38 +89,52 @@ def tune_reorder_points(
         "reorder_point",
         "reorder_quantity",
         "safety_stock",
-        "point AS suggested_reorder_point",
-        "quantity AS suggested_reorder_quantity",
+        "if(daily_demand > 0, point, NULL) AS suggested_reorder_point",
+        "if(daily_demand > 0, quantity, NULL) AS suggested_reorder_quantity",
         f"{_share_covered('reorder_point')} AS current_service_level",
         f"{_share_covered('point')} AS suggested_service_level",
     )
 
 
-def _position_history(
-    snapshots: DataFrame, demand: DataFrame, today: date, policy: ReorderPolicy
-) -> DataFrame:
-    """One row per position. `units_so_far` has one running total for each day of the history."""
-    days = (
-        counted(snapshots)
-        .where(f"{_DAY} BETWEEN DATE'{today}' - {policy.history_days} AND DATE'{today}' - 1")
-        .join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "left")
-        .fillna(0, ["units"])
+def _calendar(snapshots: DataFrame, demand: DataFrame, today: date) -> DataFrame:
+    """Every day from a position's first snapshot or shipment to its last."""
+    counts = identified(snapshots).selectExpr(
+        *STOCK.key,
+        "struct(supplier_id, reorder_point, reorder_quantity) AS settings",
+        "if(dq_flag_null_units_on_hand, NULL, units_available) AS available",
     )
-    series = DAILY_SERIES.annotate(
-        days, before=previous_row("units_available"), so_far=running_sum("units")
+    days = counts.join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "full")
+    past = DAILY_SERIES.tag(days.where(f"{_DAY} <= DATE'{today}'"))
+    until_next = f"explode(sequence({_DAY}, coalesce(next.{_DAY} - 1, {_DAY}))) AS day"
+    filled = DAILY_SERIES.annotate(past, next=next_row(_DAY)).selectExpr("*", until_next)
+    return filled.selectExpr(
+        *past.drop(_DAY, "units").columns,
+        f"if(day = {_DAY}, coalesce(units, 0), 0) AS units",
+        f"day AS {_DAY}",
     )
+
+
+def _position_history(days: DataFrame) -> DataFrame:
+    """One row per stocked position. `units_so_far` has one running total for each of its days."""
+    last_count = running_max(f"if(available IS NULL, NULL, struct({_DAY}, available))")
+    series = DAILY_SERIES.annotate(days, shelf=last_count, so_far=running_sum("units"))
+    series = DAILY_SERIES.annotate(series, before=previous_row("shelf"))
     # Nothing shipped from an empty shelf says nothing about demand.
-    observed = "if(units_available > 0 OR units > 0, units, NULL)"
-    current = ("supplier_id", "reorder_point", "reorder_quantity")
-    return series.groupBy(*STOCK.ids).agg(
+    observed = "if(shelf.available = 0 AND units = 0, NULL, units)"
+    latest = f"max_by(settings.{{0}}, {_DAY}) FILTER (WHERE settings.{{0}} {{1}})".format
+    positions = series.groupBy(*STOCK.ids).agg(
         *named(
-            **{name: f"max_by({name}, {_DAY})" for name in current},
-            stockouts="count_if(units_available = 0 AND before.units_available > 0)",
+            snapshots="count(settings)",
+            supplier_id=latest("supplier_id", "IS NOT NULL"),
+            reorder_point=f"coalesce({latest('reorder_point', '> 0')}, 0)",
+            reorder_quantity=f"coalesce({latest('reorder_quantity', '> 0')}, 0)",
+            stockouts="count_if(shelf.available = 0 AND before.shelf.available > 0)",
             daily_demand=f"coalesce(avg({observed}), 0)",
             demand_variance=f"coalesce(var_samp({observed}), 0)",
             units_so_far="array_prepend(sort_array(collect_list(so_far)), 0L)",
         )
     )
+    return positions.where("snapshots > 0")
 
 
 def _with_lead_time(rows: DataFrame, deliveries: DataFrame, policy: ReorderPolicy) -> DataFrame:

@@ -56,7 +56,7 @@ class RiskModel:
         regression = LogisticRegression(
             weightCol="count", regParam=penalty, standardization=False, maxIter=_PASSES
         )
-        shares = cells.coalesce(ceil(sums["cells"] / _CELLS_PER_TASK))
+        shares = cells.repartition(ceil(sums["cells"] / _CELLS_PER_TASK))
         # A newly fitted model refers to its session, which can't be sent to executors once it has
         # observed metrics. A stored model doesn't.
         stored = scratch_folder(examples.sparkSession, "model") / "regression"

@@ -12,7 +12,6 @@ from dockside.models.silver_stock import counted
 from dockside.sources.scratch import stage
 
 OUTLOOK_DAYS = 7
-_MEMORY_SNAPSHOTS = 56
 _DAY = "stock_snapshot_date"
 
 
@@ -27,12 +26,12 @@ _PREDICTORS = {
     "cover_and_order": f"string(array({_band(_COVER, 1)}, {_band('days_on_order', 1)}))",
     "cushion": _band(f"4 * {ratio('units_available', 'reorder_point')}"),
     "point_cover": _band(ratio("reorder_point", "pace")),
-    "track_record": _band(f"days_out / days_seen * {_MEMORY_SNAPSHOTS}", 1),
+    "track_record": _band("100 * days_out / days_seen", 1),
 }
 
-# What is summed over a position's recent snapshots. A rise in stock is a delivery, which hides
+# What is summed over a position's snapshots so far. A rise in stock is a delivery, which hides
 # that day's sales, so it tells nothing of the pace.
-_RECENT_TOTALS = {
+_TOTALS = {
     "units_sold": "greatest(fall, 0)",
     "days_selling": "if(fall >= 0, days, 0)",
     "days_out": "int(units_available = 0)",
@@ -55,15 +54,10 @@ def stockout_examples(snapshots: DataFrame, today: date) -> DataFrame:
         f"datediff({_DAY}, lag({_DAY}) OVER ({series})) AS days",
         f"max(if(units_on_order <= 0, {_DAY}, NULL)) OVER ({series}) AS last_day_without_order",
     )
-    # Spark adds a sliding frame up anew for each row; a difference of running totals is one step.
-    running = (f"sum({value}) OVER ({series}) AS all_{n}" for n, value in _RECENT_TOTALS.items())
-    recent = (
-        f"all_{name} - lag(all_{name}, {_MEMORY_SNAPSHOTS}, 0) OVER ({series}) AS {name}"
-        for name in _RECENT_TOTALS
-    )
+    running = (f"sum({value}) OVER ({series}) AS {name}" for name, value in _TOTALS.items())
     history = (
-        steps.selectExpr("*", *running)
-        .selectExpr("*", *recent, f"min(units_available) {coming} AS lowest_to_come")
+        steps.selectExpr("*", *running, f"min(units_available) {coming} AS lowest_to_come")
+        .where("units_available > 0")
         .selectExpr(
             "*",
             f"datediff({_DAY}, last_day_without_order) AS days_on_order",
@@ -71,7 +65,7 @@ def stockout_examples(snapshots: DataFrame, today: date) -> DataFrame:
         )
     )
     is_settled = f"{_DAY} <= DATE'{today}' - {OUTLOOK_DAYS}"
-    return history.where("units_available > 0").selectExpr(
+    return history.selectExpr(
         *STOCK.key,
         f"if({is_settled}, lowest_to_come = 0, NULL) AS stocked_out",
         *(f"{value} AS {name}" for name, value in _PREDICTORS.items()),
