@@ -8,10 +8,11 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from dockside.operators.windows import SPLIT_ABOVE_ROWS
+from dockside.registry import QUERIES
 from dockside.session import build_session, session_options
 from dockside.sources.files import Location
-from dockside.sources.table import SEARCH_FROM_BYTES
 from tests.messy_data import messy_tables, write_tables
+from tests.rows import nulls_first
 
 settings.register_profile(
     "spark",
@@ -26,7 +27,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session that merges into tiny tables as into large ones, in a time zone far from UTC."""
+    """A session in a time zone far from UTC."""
     session = build_session(
         "dockside tests",
         {
@@ -37,7 +38,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    session.conf.set(SEARCH_FROM_BYTES, "0")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
@@ -61,14 +61,33 @@ def lake(spark: SparkSession, tmp_path: Path) -> Location:
     return Location(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a query on the given input rows, and return some or all columns as sorted tuples."""
+
+    def run(query: str, *columns: str, **tables: list[dict]) -> list[tuple]:
+        result = QUERIES[query](spark, write_tables(tmp_path, **tables))
+        rows = result.select(*(columns or result.columns)).toArrow().to_pylist()
+        return sorted((tuple(row.values()) for row in rows), key=nulls_first)
+
+    return run
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
+
+
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def sample_dir(samples: Path) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def large_sample_dir(samples: Path) -> str:
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

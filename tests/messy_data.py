@@ -58,6 +58,7 @@ def messy_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
             for name, manager, is_key in [("C1", "M", True), ("C2", None, True), ("C3", "M", None)]
         ],
         "disputes": [dice.dispute(number) for number in range(200)],
+        "purchase_orders": [dice.purchase_order(number) for number in range(300)],
     }
 
 
@@ -155,6 +156,22 @@ class _Dice(random.Random):
             "disputed_date": self.day(),
         }
 
+    def purchase_order(self, number: int) -> dict:
+        ordered = self.day()
+        return {
+            "po_id": number,
+            "supplier_id": self.choice(["V1", " v1", "V2", None]),
+            "warehouse_id": self.choice(WAREHOUSES),
+            "sku_id": self.choice(PRODUCTS),
+            "order_date": ordered,
+            "promised_date": self.shortly_after(ordered, 0, 2, 7, None),
+            "receipt_date": self.shortly_after(ordered, -1, 0, 2, 3, 7, None),
+            "cancelled_date": self.shortly_after(ordered, 0, 5, None, None, None, None),
+            "units_ordered": self.choice([None, -1, 0, 5, 7, 7, 7]),
+            "units_received": self.choice([None, -1, 0, 1, 5, 7, 9]),
+            "unit_cost": self.choice(AMOUNTS),
+        }
+
     def stock_landing(self) -> list[dict]:
         def line() -> str:
             text = io.StringIO()

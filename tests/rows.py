@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,12 @@ def nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+def data_files(folder: object) -> set[str]:
+    """The Parquet files under a local folder, relative to it."""
+    root = Path(str(folder))
+    return {str(file.relative_to(root)) for file in root.rglob("*.parquet")}
+
+
 def csv_line(**changes: str) -> str:
     """A sound stock line, with some fields written otherwise."""
     sound = "W1,P1,Bolt,Tools,V1,5,0,0,10,24,2.5,3,Yard,2024-03-04 06:00:00,2024-03-04".split(",")

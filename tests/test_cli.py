@@ -37,4 +37,4 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
 
     inbox, streamed = landing / "shipping_events", tmp_path / "streamed"
     assert run("stream", "ingest-shipping", "--inbox", inbox, "--output", streamed) == 0
-    assert run("stale", streamed / "tables" / "scans") == 0
+    assert spark.read.parquet(str(streamed / "tables" / "scans")).count() == 1

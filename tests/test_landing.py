@@ -4,8 +4,9 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
-from dockside.feeds import SHIPPING, STOCK
+from dockside.feeds import SHIPPING, STOCK, Feed
 from dockside.ingestion.drift import schema_drift
 from dockside.sources.files import Location
 from dockside.sources.landing import LandingZone, scan
@@ -87,6 +88,9 @@ def test_malformed_json_lines_give_no_record(spark):
         json_line()[:-1],
         json_line() + " retry",
         json_line() * 2,
+        f"{json_line()},{json_line()}]",
+        json_line() + ",null] junk",
+        json_line() + ',{"_end": 0}]',
         f"[{json_line()}]",
         json_line().replace('"', "'"),
         json_line(sku_id={"id": 1}),
@@ -105,6 +109,41 @@ def test_malformed_json_lines_give_no_record(spark):
     assert parse(spark, SHIPPING, lines) == [None] * len(lines)
 
 
+def own_feed(file_format, columns):
+    return Feed.declare("own", file_format, StructType.fromDDL(columns), key=["id"])
+
+
+def test_a_callers_own_csv_schema_is_enforced(spark):
+    feed = own_feed("csv", "id int, weight double, fragile boolean")
+    lines = ["7,0.123456789,TRUE", ",,", "2147483648,1,true", "7,heavy,true", "7,1,yes"]
+    assert parse(spark, feed, lines) == [
+        {"id": 7, "weight": 0.123456789, "fragile": True},
+        {"id": None, "weight": None, "fragile": None},
+        *[None] * 3,
+    ]
+
+
+def test_a_callers_own_json_schema_may_nest(spark):
+    feed = own_feed("json", "id string, scan struct<hub: string, ok: boolean>")
+    sound = [
+        '{"id": "a", "scan": {"ok": false, "x": []}, "y": 1}',
+        '{"scan": {}}',
+        '{"scan": null}',
+    ]
+    broken = ['{"scan": 5}', '{"scan": {"ok": "true"}}', '{"scan": {"hub": {}}}']
+    assert parse(spark, feed, sound + broken) == [
+        {"id": "a", "scan": {"hub": None, "ok": False}},
+        *[{"id": None, "scan": None}] * 2,
+        *[None] * 3,
+    ]
+
+
+@pytest.mark.parametrize("columns", ["id binary", "id struct<a: int>"])
+def test_types_that_a_csv_file_cannot_hold_are_refused(spark, columns):
+    with pytest.raises(ValueError, match="can't"):
+        parse(spark, own_feed("csv", columns), [])
+
+
 def test_other_file_formats_are_refused():
     with pytest.raises(ValueError, match="file format"):
         replace(STOCK, file_format="xml")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockside.catalog import Catalog
 from dockside.crosscheck import statement
+from dockside.feeds import STOCK
 from dockside.functions.dates import days_before
 from dockside.learning import queries
 from dockside.learning.carrier_effects import adjusted_miss_factors
@@ -29,7 +30,7 @@ PREDICTIONS = {
     queries.stockout_risk_model: "stockout_probability BETWEEN 0 AND 1",
     queries.demand_forecast: "forecast_units BETWEEN 0 AND 1e18",
     queries.shipping_cost_model: "expected_cost BETWEEN 1e-4 AND 1e18",
-    queries.reorder_point_tuning: "suggested_reorder_point >= safety_stock AND safety_stock >= 0",
+    queries.reorder_point_tuning: "reason = 'NO_DEMAND' OR suggested_reorder_point > 0",
 }
 
 
@@ -87,7 +88,13 @@ def test_stockout_risk_beats_ranking_by_fewest_units(spark, large_sample_dir):
     scored = risks.dropna().merge(table(large_sample_dir, "silver_stock"))
     benchmark = area_under_roc(scored.stocked_out, -scored.units_available)
     assert area_under_roc(scored.stocked_out, scored.stockout_probability) > benchmark + 0.05
-    assert scored.stockout_probability.mean() == pytest.approx(scored.stocked_out.mean(), abs=0.02)
+
+    catalog = Catalog(spark, large_sample_dir)
+    today = catalog.last_load_date(STOCK)
+    examples = stockout_examples(catalog.snapshots(), today)
+    training = examples.where(F.col("stock_snapshot_date") <= days_before(today, 21))
+    ((training_rate,),) = training.selectExpr("avg(int(stocked_out))").collect()
+    assert scored.stockout_probability.mean() == pytest.approx(training_rate, abs=0.02)
 
 
 def test_stockout_outcomes_look_ahead_and_predictors_do_not(spark, messy_dir):
@@ -132,6 +139,17 @@ def test_steady_demand_is_forecast_exactly_whatever_the_test_week_holds(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("weekly_units", "least", "most"),
+    [([10, 10, 10, 40, 40, 40], 40, 40), ([20, 30, 10, 30, 10, 30, 10], 17, 23)],
+    ids=["a shift is followed", "noise is smoothed"],
+)
+def test_the_smoothing_of_the_total_is_learned(spark, weekly_units, least, most):
+    weeks = [("W1", "A", day(-8 - 7 * age), units) for age, units in enumerate(weekly_units[::-1])]
+    demand = frame(spark, "warehouse_id string, sku_id string, ship_date date, units long", weeks)
+    assert least <= round(forecast_last_week(demand, day(0)).first().forecast_units, 6) <= most
+
+
 def test_expected_cost_beats_the_service_levels_median(spark, large_sample_dir):
     shipments = table(large_sample_dir, "silver_shipping")
     shipments = shipments.query("shipping_cost > 0 and units_shipped > 0")
@@ -158,8 +176,7 @@ def test_a_tariff_is_recovered_despite_past_overbilling(spark):
     assert values(audit) == [("A", pytest.approx(15), False), ("B", pytest.approx(15), True)]
 
 
-@pytest.mark.parametrize(("iterations", "max_local_cells"), [(20, 100_000), (3, 0)])
-def test_miss_factors_equal_brute_force(spark, messy_dir, iterations, max_local_cells):
+def test_miss_factors_equal_brute_force(spark, messy_dir):
     judged = table(messy_dir, "silver_shipping").query("service_level_normalized == 'NDD'")
     judged = judged[judged.promised_delivery < np.datetime64(LAST_DAY)]
     judged = judged.dropna(subset=["ship_date", "carrier_id", "warehouse_id", "region"])
@@ -169,7 +186,7 @@ def test_miss_factors_equal_brute_force(spark, messy_dir, iterations, max_local_
     ]
     misses = Counter(name for lane, carrier, missed in trips if missed for name in (lane, carrier))
     factor = {carrier: 1.0 for _, carrier, _ in trips}
-    for _ in range(iterations):
+    for _ in range(20):
         exposure, expected = Counter(), Counter()
         for lane, carrier, _ in trips:
             exposure[lane] += factor[carrier]
@@ -178,7 +195,7 @@ def test_miss_factors_equal_brute_force(spark, messy_dir, iterations, max_local_
         factor = {carrier: total and misses[carrier] / total for carrier, total in expected.items()}
 
     shipments = Catalog(spark, messy_dir).shipments()
-    fitted = adjusted_miss_factors(shipments, LAST_DAY, iterations, max_local_cells).collect()
+    fitted = adjusted_miss_factors(shipments, LAST_DAY).collect()
     assert {row.carrier_id: row.miss_factor for row in fitted} == pytest.approx(factor)
     assert {row.carrier_id: row.expected_misses for row in fitted} == pytest.approx(dict(expected))
 

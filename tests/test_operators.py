@@ -14,6 +14,7 @@ from dockside.operators.graph import chain_ends, connected_components
 from dockside.operators.joins import in_range_of
 from dockside.operators.latest import latest_per_key
 from dockside.operators.runs import runs
+from dockside.operators.skew import HotKeys, salted_join
 from dockside.operators.windows import (
     OrderedGroups,
     next_row,
@@ -153,3 +154,14 @@ def test_chain_ends_tell_long_chains_from_loops(spark):
     loops = [(100, 100), (200, 201), (201, 202), (202, 203), (203, 200), (204, 200)]
     ends = chain_ends(frame(spark, "node long, target long", chain + loops))
     assert values(ends) == [(n, 33, 33 - n) for n, _ in chain] + [(n, None, None) for n, _ in loops]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_a_hot_key_and_equals_the_plain_one(spark, how):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, NULL, id % 500) AS key")
+    lookup = frame(spark, "key long, value int", [(None, 0), (1, 1), (1, 2), (900, 3)])
+    salted = HotKeys.of(rows, ["key"]).salt(rows, ["id"])
+    assert salted.groupBy("key", "_salt").count().groupBy().max("count").first()[0] < 200
+
+    plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key), how).drop(lookup.key)
+    assert values(salted_join(rows, lookup, ["key"], ["id"], how)) == values(plain)

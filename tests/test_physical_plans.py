@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from dockside.catalog import Catalog
 from dockside.feeds import FEEDS
+from dockside.functions.dates import days_before
+from dockside.plans.model import Mode
 from dockside.registry import QUERIES
 from dockside.reports.shipments import enrich
 from dockside.sources.landing import scan
+from dockside.sources.table import StoredTable
+from tests.messy_data import LAST_DAY
+from tests.test_model_runs import job_on
 
 REDUCED_IN_EACH_TASK = r"WindowGroupLimit .*row_number\(\), 1, Partial"
 
@@ -63,3 +68,30 @@ def test_a_dominant_customer_is_split_when_the_masters_cannot_be_broadcast(catal
     enriched = enrich(shipments, *masters)
     assert len(enriched.collect()) == shipments.count()
     assert re.search(r"Join\(skew=true\) \[customer_id", plan_of(enriched))
+
+
+def test_a_daily_run_reads_no_stored_table_whole(spark, lake, messy_dir, configure, monkeypatch):
+    raw = {feed.table: Catalog(spark, messy_dir).feed(feed) for feed in FEEDS}
+    job_on(lake, days_before(LAST_DAY, 1), **raw).run(Mode.DAILY)
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    whole_reads, narrowed = [], []
+    read = StoredTable.read
+
+    def counting(table, partitions=None):
+        whole_reads.extend([table.location.path] if partitions is None else [])
+        return read(table, partitions)
+
+    def checking(method):
+        def checked(table, *arguments, **named):
+            rows = method(table, *arguments, **named)
+            pushed = rf"{table.location}\], .* PushedFilters: .*GreaterThanOrEqual"
+            narrowed.extend([table.location.path] if re.search(pushed, plan_of(rows)) else [])
+            return rows
+
+        return checked
+
+    monkeypatch.setattr(StoredTable, "read", counting)
+    for name in ("since", "lookup"):
+        monkeypatch.setattr(StoredTable, name, checking(getattr(StoredTable, name)))
+    job_on(lake, LAST_DAY, **raw).run(Mode.DAILY)
+    assert narrowed and sorted(narrowed) == sorted(whole_reads)

@@ -1,10 +1,14 @@
-"""The quality checks at their thresholds."""
+"""The quality checks at their thresholds, against answers worked out by hand."""
 
 import pytest
 
 from dockside.feeds import SHIPPING, STOCK
+from dockside.models.alerts import low_stock_alerts
+from dockside.models.delivery_rates import delivery_rates
+from dockside.models.silver_shipping import silver_shipping
+from dockside.models.silver_stock import silver_stock
 from dockside.quality.batches import check_daily_batches, stale_overwrites
-from dockside.quality.completeness import export_calendar
+from dockside.quality.completeness import TO_ALERTS, TO_RATES, reconcile_layers
 from dockside.quality.declared import ColumnTest, run_tests
 from dockside.quality.freshness import freshness
 from tests.rows import at, day, frame, scan, scan_frame, stock, stock_frame, values
@@ -41,16 +45,162 @@ def test_nulls_pass_accepted_values_and_blanks_pass_not_null(spark):
     ]
 
 
-def test_an_export_is_missing_late_or_partial(spark):
+def test_an_export_is_missing_late_or_partial(answer):
     exports = {0: (1, 5), 1: (3, 5), 3: (3, 4), 4: (4, 3)}
     records = [
         stock(loaded, sku_id=str(number), stock_snapshot_date=day(described))
         for described, (loaded, products) in exports.items()
         for number in range(products)
     ]
-    calendar = export_calendar(stock_frame(spark, *records), day(-9), day(5))
-    statuses = [status for _, status in values(calendar, "export_date", "status")]
-    assert statuses == ["OK", "LATE", "MISSING", "OK", "PARTIAL", "MISSING"]
+    records += [stock(loaded, warehouse_id=None) for loaded in (0, 5)]
+    calendar = answer("missing_exports", "export_date", "status", stock_feed=records)
+    assert [status for _, status in calendar] == [
+        "OK",
+        "LATE",
+        "MISSING",
+        "OK",
+        "PARTIAL",
+        "MISSING",
+    ]
+
+
+def test_a_wholly_silent_warehouse_is_missing_on_every_day(answer):
+    records = [stock(0, warehouse_id="WENT SILENT"), stock(199)]
+    tables = {"stock_feed": records, "warehouse_master": [{"warehouse_id": "NEVER SENT"}]}
+    calendar = answer("missing_exports", "warehouse_id", "status", **tables)
+    missing = {name: calendar.count((name, "MISSING")) for name, _ in calendar}
+    assert missing == {"NEVER SENT": 200, "WENT SILENT": 199, "W1": 199}
+
+
+def test_rows_taken_out_of_silver_or_the_alerts_are_lost(spark):
+    def empty_shelves(*products):
+        return stock_frame(spark, *(stock(sku_id=sku, units_on_hand=0) for sku in products))
+
+    raw = empty_shelves("SOUND", "sound", "NOT IN SILVER", None).union(stock_frame(spark, stock()))
+    silver = silver_stock(raw.union(empty_shelves("STRAY"))).where("NOT sku_id <=> 'NOT IN SILVER'")
+    gold = low_stock_alerts(silver_stock(empty_shelves("SOUND", "NOT IN SILVER", "GHOST")))
+    # Per load date: raw, superseded, undated, too old, filtered out, in gold, lost, unexpected.
+    assert values(reconcile_layers(raw, silver, gold, TO_ALERTS, day(0))) == [
+        (None, 0, 0, 0, 0, 0, 0, 0, 1),
+        (day(0), 5, 1, 0, 0, 1, 1, 2, 1),
+    ]
+
+
+def test_a_rate_group_that_counts_too_few_has_lost_its_latest_shipments(spark):
+    others = [
+        scan(shipment_id="UNDATED", ship_date=None),
+        scan(shipment_id="OLD", ship_date=day(-1)),
+    ]
+    raw = scan_frame(spark, scan(0), scan(1, shipment_id="S2"), *others)
+    silver = silver_shipping(raw)
+    gold = delivery_rates(silver.where("shipment_id = 'S1'"))
+    assert values(reconcile_layers(raw, silver, gold, TO_RATES, day(0))) == [
+        (day(0), 3, 0, 1, 1, 0, 1, 0, 0),
+        (day(1), 1, 0, 0, 0, 0, 0, 1, 0),
+    ]
+
+
+def test_any_table_is_checked_on_the_required_columns_that_it_has(answer):
+    accounts = [{"customer_id": "", "is_key_account": False if n else None} for n in range(20)]
+    products = [{"sku_id": "P1", "unit_weight_kg": float("nan")}]
+    assert answer("own_table_checks", customer_accounts=accounts, product_master=products) == [
+        ("customer_accounts", "customer_id", 20, 0, 0.0, "OK"),
+        ("customer_accounts", "is_key_account", 20, 1, 0.05, "OK"),
+        ("disputes", None, 0, None, None, "ZERO_ROWS"),
+        ("product_master", "sku_id", 1, 0, 0.0, "OK"),
+        ("product_master", "supplier_id", 1, 1, 1.0, "HIGH_NULL_RATE"),
+        ("product_master", "unit_weight_kg", 1, 0, 0.0, "OK"),
+        ("purchase_orders", None, 0, None, None, "ZERO_ROWS"),
+    ]
+
+
+def test_each_scheduled_run_sees_the_loads_until_its_own_time(answer):
+    loads = [stock(0, _ingested_at=at(0, 12.5)), stock(3, _ingested_at=at(3, 0.5))]
+    loads += [stock(5, _ingested_at=at(5, 2.5), sku_id=None)] * 2
+    assert answer("source_freshness", "check_date", "age_hours", "status", stock_feed=loads) == [
+        (day(0), None, "ERROR"),
+        (day(1), 14.0, "PASS"),
+        (day(2), 38.0, "ERROR"),
+        (day(3), 2.0, "PASS"),
+        (day(4), 26.0, "WARN"),
+        (day(5), 0.0, "PASS"),
+        (day(6), 24.0, "WARN"),
+    ]
+
+
+def test_duplicates_are_repeats_conflicts_or_respellings(answer):
+    repeats = [scan(order_id=None), scan(order_id=None, _ingested_at=at(0, 9))]
+    scans = [*repeats, scan(), scan(region=None), scan(order_id=" o1"), scan(1)]
+    assert answer("batch_duplicate_counts", shipping_feed=scans) == [
+        ("shipping_events", day(0), 5, 3, 1, 1, 1),
+        ("shipping_events", day(1), 1, 1, 0, 0, 0),
+    ]
+
+
+def test_exclusions_are_hidden_under_a_null_key_or_without_a_valid_shipment(answer):
+    unpromised = {"promised_delivery": None}
+    cases = [{}, unpromised, {"ship_date": None}, unpromised | {"carrier_id": "K2"}]
+    scans = [scan(shipment_id=str(number), **case) for number, case in enumerate(cases)]
+    assert answer("ndd_excluded_shipments", shipping_feed=scans) == [
+        (None, "W1", "K1", "NORTH", "NDD", 1, 0, 0, True),
+        (day(0), "W1", "K1", "NORTH", "NDD", 1, 1, 1, False),
+        (day(0), "W1", "K2", "NORTH", "NDD", 1, 1, 0, True),
+    ]
+
+
+def test_every_flag_is_listed_and_its_share_is_rounded_half_up(answer):
+    records = [stock(warehouse_id=None, sku_id=str(n), reorder_point=n) for n in range(32)]
+    assert [row[2:] for row in answer("dq_flag_summary", stock_feed=records)] == [
+        (None, "dq_flag_missing_cost", 32, 0, 0.0),
+        (None, "dq_flag_missing_reorder_point", 32, 1, 3.13),
+        (None, "dq_flag_null_units_on_hand", 32, 0, 0.0),
+    ]
+
+
+def test_empty_and_tabbed_codes_are_unmapped_but_null_is_not(answer):
+    scans = [
+        scan(0, service_level="ndd\t", shipment_status=None),
+        scan(2, service_level="NDD\t", shipment_id=" s1"),
+        scan(1, service_level=" 1d", shipment_status=" ", shipment_id=None, carrier_id=None),
+    ]
+    assert answer("unmapped_codes", shipping_feed=scans) == [
+        ("service_level", "NDD\t", "K1", 2, 1, day(0), day(2)),
+        ("shipment_status", "", None, 1, 0, day(1), day(1)),
+    ]
+
+
+def test_an_id_is_an_orphan_unless_a_master_has_its_clean_spelling(answer):
+    tables = {
+        "stock_feed": [
+            stock(0, warehouse_id=" w1"),
+            stock(3, warehouse_id=" "),
+            stock(sku_id=None),
+        ],
+        "warehouse_master": [{"warehouse_id": "W1"}],
+        "product_master": [{"sku_id": "p1"}],
+    }
+    assert answer("orphan_keys", **tables) == [
+        ("stock_feed", "sku_id", "P1", 2, day(0), day(3)),
+        ("stock_feed", "warehouse_id", "", 1, day(3), day(3)),
+    ]
+
+
+def test_lag_is_counted_from_the_utc_date_of_a_scan(answer):
+    times = [at(2), at(1, 23.5), at(1), at(0, 23.5), None]
+    scans = [scan(1, event_timestamp=time) for time in times]
+    profile = [row[1:] for row in answer("late_arrival_profile", shipping_feed=scans)]
+    assert profile == [(-1, 1, 3, 0.25), (0, 2, 1, 0.75), (1, 1, 0, 1.0)]
+
+
+def test_only_data_over_a_day_late_makes_the_alerts_drift(answer):
+    def emptied(sku, loaded):
+        return stock(loaded, sku_id=sku, units_on_hand=0, stock_snapshot_date=day(0))
+
+    records = [stock(), emptied("P1", 1), stock(sku_id=None), emptied(None, 2), emptied("P3", 2)]
+    assert answer("alerts_refresh_drift", stock_feed=records) == [
+        (day(0), "OK", "CRITICAL", 1, 72),
+        (day(0), "UNSEEN", "CRITICAL", 1, 72),
+    ]
 
 
 def test_only_an_older_or_untimed_scan_sets_a_key_back(spark):

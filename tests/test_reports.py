@@ -7,15 +7,9 @@ from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import silver_shipping
 from dockside.models.silver_stock import silver_stock
 from dockside.reports.carriers import best_carriers
-from dockside.reports.inventory import days_of_cover
-from dockside.reports.movements import ageing, shrinkage
-from dockside.reports.procurement import expected_arrivals, order_spells, transfer_plan
-from tests.rows import day, frame, scan, scan_frame, stock, stock_frame, values
-
-
-def demand_of(spark, units_by_day):
-    rows = [("W1", "P1", day(number), units) for number, units in units_by_day.items()]
-    return frame(spark, "warehouse_id string, sku_id string, ship_date date, units long", rows)
+from dockside.reports.movements import ageing
+from dockside.reports.procurement import transfer_plan
+from tests.rows import day, scan, scan_frame, stock, stock_frame, values
 
 
 def shipments_of(spark, cases):
@@ -23,13 +17,6 @@ def shipments_of(spark, cases):
     return silver_shipping(scan_frame(spark, *scans))
 
 
-def test_a_corrected_miscount_is_no_shrinkage_but_a_short_delivery_is(spark):
-    counts = enumerate([(100, 20), (50, 20), (95, 20), (112, 0), (None, 0), (7, 0)])
-    records = [stock(n, units_on_hand=held, units_on_order=due) for n, (held, due) in counts]
-    losses = shrinkage(stock_frame(spark, *records), demand_of(spark, {0: 5}))
-    assert values(losses.drop("month_start")) == [("W1", "P1", 3, 5, 20, -3, -6)]
-
-
 def test_the_oldest_units_leave_first(spark):
     counts = {0: 10, 10: 4, 50: 24, 70: 29, 95: 12}
     records = stock_frame(spark, *(stock(n, units_on_hand=units) for n, units in counts.items()))
@@ -37,16 +24,6 @@ def test_the_oldest_units_leave_first(spark):
     assert values(ages) == [("W1", "P1", 12, day(50), (7 * 50 + 5 * 30) / 12, 5, 7, 0, 0)]
 
 
-def test_an_open_order_is_due_after_the_suppliers_usual_lead_time(spark):
-    on_order = {0: 0, 1: 9, 11: 0, 27: 9, 28: 9}
-    records = stock_frame(
-        spark, *(stock(n, units_on_hand=10, units_on_order=units) for n, units in on_order.items())
-    )
-    cover = days_of_cover(silver_stock(records), demand_of(spark, {5: 56}), day(28))
-    arrivals = expected_arrivals(order_spells(records), cover, day(28))
-    assert values(arrivals, "due_on", "is_overdue", "units_short") == [(day(37), False, 8)]
-
-
 def test_a_receiver_empties_the_largest_donor_before_it_takes_from_the_next(spark):
     held = {"A": 2, "B": 6, "BIG": 25, "SMALL": 24, "NONE": 20}
     records = [stock(warehouse_id=site, units_on_hand=units) for site, units in held.items()]

@@ -1,15 +1,18 @@
 """The streaming jobs from batch to batch: withdrawals, restarts and repeated batches."""
 
+import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockside.settings import Settings
 from dockside.streaming.alert_board import AlertBoard
 from dockside.streaming.hourly_scans import HourlyScans
 from dockside.streaming.ingest import ShippingIngest
 from dockside.streaming.live_rates import LiveRates
 from dockside.streaming.stalls import StallAlarms
-from tests.rows import at, day, json_line, scan, scan_frame, stock, stock_frame, values
+from tests.rows import at, data_files, day, json_line, scan, scan_frame, stock, stock_frame, values
 
 
 @pytest.fixture
@@ -78,6 +81,35 @@ def test_the_clock_raises_a_stall_and_a_late_scan_withdraws_it(spark, deliver):
     assert deliver(StallAlarms, scan_frame(spark, scan(31, event_timestamp=at(0, 72)))).isEmpty()
 
 
+@pytest.mark.parametrize(("kind", "tables"), [(AlertBoard, 1), (LiveRates, 2), (StallAlarms, 2)])
+def test_one_record_rewrites_one_partition_of_each_table(spark, lake, deliver, kind, tables):
+    if kind is AlertBoard:
+        key, rows = "sku_id", stock_frame(spark, stock(units_on_hand=0))
+    else:
+        weeks = ({"ship_date": day(n), "event_timestamp": at(n)} for n in (0, 7, 14))
+        key, rows = "shipment_id", scan_frame(
+            spark, *(scan(40, shipment_status="SHIPPED", **w) for w in weeks)
+        )
+    many = rows.selectExpr("*", "explode(sequence(1, 200)) AS n")
+    many = many.withColumn(key, F.hex(F.xxhash64(*many.columns))).drop("n")
+    deliver(kind, many)
+    before = data_files(lake / "job/tables")
+    deliver(kind, many.limit(1).withColumn("_ingested_at", F.lit(at(41))))
+    changed = {os.path.dirname(file) for file in before ^ data_files(lake / "job/tables")}
+    assert len(changed) == tables and len(before) >= 4 * tables
+
+
+def test_files_do_not_pile_up_over_many_batches(spark, lake):
+    records = stock_frame(spark, *(stock(number, units_on_hand=0) for number in range(50)))
+    records.write.option("maxRecordsPerFile", 1).parquet(f"{lake}/inbox")
+    job = AlertBoard(lake / "job", Settings(stream_buckets=64), partitions=1)
+    query = job.start(lake / "inbox", max_files_per_batch=1)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 49
+    assert values(job.result(), "alert_date") == [(day(49),)]
+    assert len(data_files(lake / "job/tables")) == 1
+
+
 def test_streamed_files_are_read_once_and_an_older_scan_never_wins(lake):
     inbox, job = lake / "landing", ShippingIngest(lake / "job")
     inbox.make_folder()

@@ -1,26 +1,35 @@
 """Stored tables: merges, partition handling, schema changes and recovery."""
 
+import os
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from dockside.operators.upsert import derive_partitions, replace_keys, upsert
+from dockside.operators.upsert import replace_keys, upsert
 from dockside.sources.files import Location
 from dockside.sources.layout import Layout
 from dockside.sources.scratch import scratch_folder, stage, staging_scope
-from dockside.sources.table import SEARCH_FROM_BYTES, Table
-from tests.rows import day, frame, nulls_first, values
+from dockside.sources.table import Table, UnfinishedWrite
+from tests.rows import data_files, day, frame, nulls_first, values
 
 COLUMNS = "key string, day date, value int"
 STORED = [(None, day(0), 0), ("a", day(0), 1), ("b", day(1), 2), ("c", None, 3)]
 
 days = st.sampled_from([None, day(0), day(1), day(9), date(1, 1, 1), date(9999, 12, 31)])
 batches = st.dictionaries(st.sampled_from([None, "", "a", "A"]), st.tuples(days, st.integers(0, 9)))
+layouts = st.builds(
+    Layout,
+    st.just("day"),
+    st.sampled_from([None, "day", "week", "month"]),
+    st.just(("key",)),
+    st.sampled_from([None, 3]),
+)
 
 
 @pytest.fixture
@@ -30,83 +39,103 @@ def table(spark, lake):
     return created
 
 
-@given(st.lists(batches, min_size=2, max_size=3), st.sampled_from([None, "day", "week", "month"]))
-def test_upserts_act_like_a_dictionary_and_can_be_repeated(spark, updates, grain):
-    table, expected = Table(scratch_folder(spark, "test") / "t", Layout("day", grain)), {}
+def plain(table):
+    """The table as a reader without this library sees it."""
+    return table.location.spark.read.parquet(table.location.path)
+
+
+def plain_rows(table):
+    return values(plain(table), "key", "day", "value")
+
+
+@given(st.lists(batches, min_size=2, max_size=3), layouts)
+def test_upserts_act_like_a_dictionary_and_can_be_repeated(spark, updates, layout):
+    table, expected = Table(scratch_folder(spark, "test") / "t", layout), {}
     for update in [*updates, updates[-1]]:
         rows = {key: (key, *rest) for key, rest in update.items()}
         upsert(table, frame(spark, COLUMNS, list(rows.values())), ["key"])
         expected |= rows
-    assert values(table.read()) == sorted(expected.values(), key=nulls_first)
+    assert values(table.read()) == plain_rows(table) == sorted(expected.values(), key=nulls_first)
 
 
 def test_only_partitions_that_lose_or_gain_a_row_are_rewritten(spark, table):
-    before = table.current().writes
-    upsert(table, frame(spark, COLUMNS, [("b", day(2), 9)]), ["key"])
-    after = table.current().writes
-    assert {name for name, _ in before.items() ^ after.items()} == {str(day(1)), str(day(2))}
-    assert [Path(folder).name for folder in table.current().stale_folders()] == [f"day={day(1)}"]
-
-
-def test_a_tiny_table_is_merged_without_a_search(spark, table, configure):
-    configure({SEARCH_FROM_BYTES: "1000000"})
-    merged = upsert(table, frame(spark, COLUMNS, [("b", day(2), 9)]), ["key"])
-    assert len(set(merged.writes.values())) == 1
-    assert values(merged.read()) == [*STORED[:2], ("b", day(2), 9), STORED[3]]
-    assert merged.last_date("day") == day(2)
-
+    before = data_files(table.location)
+    merged = upsert(table, frame(spark, COLUMNS, [("b", day(-1), 9)]), ["key"])
+    changed = {os.path.dirname(file) for file in before ^ data_files(table.location)}
+    assert changed == {f"day={day(1)}", f"day={day(-1)}"}
+    assert merged.last_date("day") == day(0)
 
-def test_a_growing_table_and_its_follower_move_to_daily_partitions(spark, lake, monkeypatch):
-    base, follower = (Table(lake / name, Layout("day", "auto")) for name in ("base", "follower"))
-    small = base.noting(started=True).overwrite(frame(spark, COLUMNS, STORED))
-    assert derive_partitions(follower, small, lambda rows: rows).layout.grain == "month"
 
-    monkeypatch.setattr("dockside.sources.table.LARGE_INPUT_BYTES", 1)
-    grown = upsert(base, frame(spark, COLUMNS, [("d", day(2), 4)]), ["key"])
-    assert grown.notes == {"started": True}
-    for stored in (grown, derive_partitions(follower, grown, lambda rows: rows)):
-        assert (stored.layout.grain, len(stored.partitions())) == ("day", 4)
-        assert values(stored.read()) == [*STORED, ("d", day(2), 4)]
+def test_another_engine_finds_no_replaced_row(spark, table):
+    upsert(table, frame(spark, COLUMNS, [("b", day(2), 9)]), ["key"])
+    found = duckdb.sql(f"SELECT value FROM '{table.location}/*/*.parquet' ORDER BY 1").fetchall()
+    assert found == [(0,), (1,), (3,), (9,)]
 
 
 def test_a_key_without_a_new_row_is_deleted(spark, table):
     keys = frame(spark, "key string", [(None,), ("b",), ("c",)])
     replace_keys(table, keys, frame(spark, COLUMNS, [("c", None, 9)]))
-    assert values(table.read()) == [("a", day(0), 1), ("c", None, 9)]
+    assert plain_rows(table) == [("a", day(0), 1), ("c", None, 9)]
 
 
-def test_a_dropped_column_does_not_bring_old_values_back(spark, table):
+def test_a_dropped_column_is_gone_from_the_files(spark, table):
     upsert(table, frame(spark, "key string, day date, note string", [("b", day(1), "x")]), ["key"])
-    notes = values(table.read(), "key", "note")
-    assert notes == [(None, None), ("a", None), ("b", "x"), ("c", None)]
-    assert "value" not in table.read().columns
+    every_file = spark.read.option("mergeSchema", True).parquet(table.location.path)
+    assert every_file.columns == ["key", "note", "day"]
+    assert values(every_file, "key", "note") == [(None, None), ("a", None), ("b", "x"), ("c", None)]
 
     upsert(table, frame(spark, COLUMNS, [("b", day(1), 9)]), ["key"])
-    assert values(table.read(), "value") == [(None,), (None,), (None,), (9,)]
+    assert values(plain(table), "value") == [(None,), (None,), (None,), (9,)]
 
 
 def test_a_changed_type_converts_the_stored_rows(spark, table):
     upsert(table, frame(spark, "key string, day date, value string", [("b", day(1), "x")]), ["key"])
-    assert values(table.read(), "value") == [("0",), ("1",), ("3",), ("x",)]
+    assert values(plain(table), "value") == [("0",), ("1",), ("3",), ("x",)]
+
+
+def test_no_row_or_column_survives_a_full_write(spark, table):
+    table.overwrite(frame(spark, "day date, other int", [(day(5), 1)]))
+    assert values(
+        spark.read.option("mergeSchema", True).parquet(table.location.path)
+    ) == [(1, day(5))]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("value", F.expr("if(key = 'b', raise_error('lost'), value)"))
     with pytest.raises(PySparkException):
         table.overwrite(failing)
-    assert values(Table(table.location).read()) == STORED
+    assert values(Table(table.location).read()) == plain_rows(table) == STORED
+
+
+@pytest.mark.parametrize("description_is_torn", [False, True])
+def test_a_write_stopped_between_two_partitions_is_finished(spark, table, description_is_torn):
+    class Stopping(Table):
+        def write_partitions(self, rows, stored):
+            super().write_partitions(rows.where(F.col("day") == day(0)), stored)
+            raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert(Stopping(table.location), frame(spark, COLUMNS, [("a", day(1), 9)]), ["key"])
+    if description_is_torn:
+        (table.location / "_table.json").write_text('{"version"')
+    assert "a" not in [key for key, _, _ in plain_rows(table)]
+    with pytest.raises(UnfinishedWrite):
+        table.read()
+
+    upsert(table, frame(spark, COLUMNS, [("c", None, 8)]), ["key"])
+    assert plain_rows(table) == [STORED[0], ("a", day(1), 9), STORED[2], ("c", None, 8)]
 
 
-def test_a_reader_keeps_the_rows_that_it_started_with(spark, table):
-    earlier = table.read()
-    table.overwrite(frame(spark, "day date", []))
-    assert values(earlier) == STORED
-    assert (table.read().columns, table.read().count()) == (["day"], 0)
+def test_other_files_in_a_tables_folder_are_left_alone(spark, table):
+    note = Path(table.location.path, "_readme.txt")
+    note.write_text("kept")
+    table.overwrite(frame(spark, COLUMNS, []))
+    assert (note.read_text(), plain_rows(table)) == ("kept", [])
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
     with pytest.raises(ValueError, match="outside"):
-        table.replace_partitions(frame(spark, COLUMNS, [("z", day(1), 9)]), [str(day(0))])
+        table.replace_partitions(frame(spark, COLUMNS, [("z", day(1), 9)]), [f"day={day(0)}"])
     assert values(table.read()) == STORED
 
 
