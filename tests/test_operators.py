@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockside.operators.as_of import as_of_join
 from dockside.operators.graph import chain_ends, connected_components
-from dockside.operators.joins import in_range_of
+from dockside.operators.joins import bounds_of
 from dockside.operators.latest import latest_per_key
 from dockside.operators.runs import runs
 from dockside.operators.skew import HotKeys, salted_join
@@ -50,10 +50,10 @@ def test_latest_per_key_ignores_input_order_and_is_idempotent(spark, rows, dice)
 
 
 def test_the_range_of_some_keys_is_not_widened_by_their_spelling(spark):
-    serial = [(f"S{number}", 5) for number in range(9)]
-    rows = frame(spark, "id string, n int", [*serial, (None, 5), ("S5", 9)])
-    keys = frame(spark, "id string, n int", [(" S6", 5), ("s4", None)])
-    assert values(in_range_of(rows, keys)) == [(None, 5), ("S4", 5), ("S5", 5), ("S6", 5)]
+    serial = [(f"S{number}",) for number in range(9)]
+    rows = frame(spark, "id string", [*serial, (None,), (" S6",), ("s5",)])
+    keys = frame(spark, "id string", [(" S6",), ("s4",), ("S4",), ("S6",)])
+    assert values(rows.where(bounds_of(keys))) == [(None,), (" S6",), ("S4",), ("S5",), ("S6",)]
 
 
 def test_small_groups_are_not_split(spark, series):

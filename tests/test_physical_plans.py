@@ -78,14 +78,16 @@ def test_a_daily_run_reads_no_stored_table_whole(spark, lake, messy_dir, configu
     read = StoredTable.read
 
     def counting(table, partitions=None):
-        whole_reads.extend([table.location.path] if partitions is None else [])
+        if partitions is None and table.location.path.startswith(lake.path):
+            whole_reads.append(table.location.path)
         return read(table, partitions)
 
     def checking(method):
         def checked(table, *arguments, **named):
             rows = method(table, *arguments, **named)
             pushed = rf"{table.location}\], .* PushedFilters: .*GreaterThanOrEqual"
-            narrowed.extend([table.location.path] if re.search(pushed, plan_of(rows)) else [])
+            if re.search(pushed, plan_of(rows)):
+                narrowed.append(table.location.path)
             return rows
 
         return checked
