@@ -2,16 +2,17 @@
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from dockside.functions.expressions import listed, quoted
+from dockside.functions.expressions import listed, named, quoted
 from dockside.functions.text import clean
 
 _MAX_RANGES = 16
+_AS_BOUND = {DateType(): "{}, string(NULL)", StringType(): "date(NULL), {}"}
 
 
 def null_safe_join(
@@ -40,21 +41,27 @@ def bounds_of(keys: DataFrame) -> Column:
     Dates and serial ids rise over time, so one day's keys rule out most of a long history. Ids that
     start differently get separate ranges, or a single padded one would widen the range to all.
     """
-    dates = [field.name for field in keys.schema if field.dataType == DateType()]
-    texts = [field.name for field in keys.schema if field.dataType == StringType()]
-    if not (dates or texts):
+    kinds = {field.name: field.dataType for field in keys.schema if field.dataType in _AS_BOUND}
+    if not kinds:
         return F.lit(True)
-    starts = listed(["0", *(f"left({name}, 2)" for name in texts)])
-    ends = (f"array(string(min({name})), string(max({name}))) AS {name}" for name in dates + texts)
-    groups = keys.groupBy(F.expr(f"pmod(hash({starts}), {_MAX_RANGES})")).agg(*map(F.expr, ends))
-    ranges, tests = groups.collect(), []
-    for name in dates + texts:
-        column, kind = F.col(name), keys.schema[name].dataType
-        spans = sorted({tuple(group[name]) for group in ranges} - {(None, None)})
-        within = (
-            column.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for low, high in spans
-        )
-        tests.append(reduce(or_, within, column.isNull()))
+    cells = listed(
+        f"{quoted(name)}, {_AS_BOUND[kind].format(name)}" for name, kind in kinds.items()
+    )
+    spellings = (
+        keys.selectExpr(f"stack({len(kinds)}, {cells}) AS (name, day, text)")
+        .where("day IS NOT NULL OR text IS NOT NULL")
+        .groupBy("name", F.expr("regexp_replace(left(text, 2), '[^ -~].?', '~')"))
+        .agg(*named(**{end: f"nvl({end}(text), string({end}(day)))" for end in ("min", "max")}))
+        .collect()
+    )
+    tests = []
+    for name, kind in kinds.items():
+        spans = sorted((row["min"], row["max"]) for row in spellings if row["name"] == name)
+        step, within = len(spans) // _MAX_RANGES + 1, F.col(name).isNull()
+        for first in range(0, len(spans), step):
+            ends = [end for span in spans[first : first + step] for end in span]
+            within |= F.col(name).between(F.lit(min(ends)).cast(kind), F.lit(max(ends)).cast(kind))
+        tests.append(within)
     return reduce(and_, tests)
 
 

@@ -138,12 +138,21 @@ class Table:
         return self.current().read()
 
     def overwrite(self, rows: DataFrame) -> StoredTable:
-        """Create the table, or replace all of its rows, columns and notes."""
+        """Create the table, or replace all of its rows, columns and notes.
+
+        Raises:
+            FileExistsError: if the folder holds data that no table write has put there.
+        """
         if before := self.recover():
             return self._replace(replace(before, notes={}), rows, before.partitions())
         table = StoredTable(self.location, 1, rows.schema, self.layout, self.notes)
-        if left_by_a_stop := table.partitions():
-            return self._replace(table, rows, left_by_a_stop)
+        description = self.location / _DESCRIPTION
+        if self.location.has_folders():
+            if not description.exists():
+                raise FileExistsError(f"{self.location} holds other data")
+            return self._replace(table, rows, table.partitions())
+        # While it is empty, the description only tells that a creation has begun.
+        description.write_text("")
         _write(_arranged(rows, self.layout), table, "append")
         return self._finish(table, emptied=set())
 

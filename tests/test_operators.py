@@ -50,10 +50,10 @@ def test_latest_per_key_ignores_input_order_and_is_idempotent(spark, rows, dice)
 
 
 def test_the_range_of_some_keys_is_not_widened_by_their_spelling(spark):
-    serial = [(f"S{number}",) for number in range(9)]
-    rows = frame(spark, "id string", [*serial, (None,), (" S6",), ("s5",)])
-    keys = frame(spark, "id string", [(" S6",), ("s4",), ("S4",), ("S6",)])
-    assert values(rows.where(bounds_of(keys))) == [(None,), (" S6",), ("S4",), ("S5",), ("S6",)]
+    serial = [(f"SH{number}",) for number in range(9)]
+    rows = frame(spark, "id string", [*serial, (None,), (" SH6",), ("sh5",)])
+    keys = frame(spark, "id string", [(" SH6",), ("sh4",), ("SH4",), ("SH6",)])
+    assert values(rows.where(bounds_of(keys))) == [(None,), (" SH6",), ("SH4",), ("SH5",), ("SH6",)]
 
 
 def test_small_groups_are_not_split(spark, series):

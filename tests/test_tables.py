@@ -133,6 +133,21 @@ def test_other_files_in_a_tables_folder_are_left_alone(spark, table):
     assert (note.read_text(), plain_rows(table)) == ("kept", [])
 
 
+def test_a_failed_creation_can_be_repeated_but_foreign_data_is_never_replaced(spark, lake):
+    rows, table = frame(spark, COLUMNS, STORED), Table(lake / "new", Layout("day"))
+    with pytest.raises(PySparkException):
+        table.overwrite(rows.repartition(2).where("raise_error(key) IS NULL"))
+    rows.write.parquet(table.location.path, "append", "day")
+    table.overwrite(rows.where("key = 'a'"))
+    assert plain_rows(table) == [STORED[1]]
+
+    foreign = Table(lake / "foreign", Layout("day"))
+    rows.write.parquet(foreign.location.path, partitionBy="day")
+    with pytest.raises(FileExistsError):
+        upsert(foreign, rows.limit(1), ["key"])
+    assert plain_rows(foreign) == STORED
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
     with pytest.raises(ValueError, match="outside"):
         table.replace_partitions(frame(spark, COLUMNS, [("z", day(1), 9)]), [f"day={day(0)}"])
