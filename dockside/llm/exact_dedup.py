@@ -62,12 +62,10 @@ def text_identities(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def _blocks(docs: DataFrame, size: int) -> DataFrame:
     texts = docs.selectExpr(*AS_ROW_KEY, f"binary(coalesce({ascii_lower('text')}, '')) AS content")
-    starts = f"sequence(1, greatest(length(content), 1), {size})"
-    return texts.selectExpr(
-        *ROW_KEY,
-        "1L AS copies",
-        f"(greatest(length(content), 1) + {size - 1}) div {size} AS width",
-        f"posexplode(transform({starts}, i -> substring(content, i, {size}))) AS (position, value)",
+    width = f"(greatest(length(content), 1) + {size - 1}) div {size} AS width"
+    blocks = f"transform(sequence(0, width - 1), i -> substring(content, i * {size} + 1, {size}))"
+    return texts.selectExpr("*", width).selectExpr(
+        *ROW_KEY, "1L AS copies", "width", f"posexplode({blocks}) AS (position, value)"
     )
 
 
