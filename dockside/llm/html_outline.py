@@ -110,7 +110,7 @@ class _Reader:
         self.prose, self.muted, self.in_link = 0, False, False
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in ("br", "hr"):
+        if tag in _BLOCK_TAGS or tag in ("br", "hr"):
             self.end_block()
         if tag in _WITHOUT_CONTENT or (attributes.endswith("/") and tag != "a"):
             return
@@ -118,7 +118,6 @@ class _Reader:
         words = map(str.lower, _LABEL_WORDS.findall(_CIRCUMSTANCES.sub("", label)))
         marked = not FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
         if tag in _BLOCK_TAGS:
-            self.end_block()
             while self.element.tag == "p" or self.element.tag in _ENDS.get(tag, ()):
                 self.close(self.element.tag)
         self.stack.append((tag, self.element, self.muted, self.in_link))
