@@ -15,35 +15,36 @@ from dockside.sources.scratch import stage
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that importance resampling towards the well-labelled ones draws."""
-    resampled = quality.resample(_with_whole_row(docs), read_labels(spark, data_dir, "quality"))
-    return resampled.where("kept").select("row.*")
+    resampled = quality.resample(_set_aside(docs), read_labels(spark, data_dir, "quality"))
+    return _restored(resampled.where("kept"), docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave each repeated line in the first document that holds it. Every document stays."""
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast("bigint"))
-    return drop_repeated_lines(_with_whole_row(docs)).withColumn("row", row).select("row.*")
+    cleaned = _restored(drop_repeated_lines(_set_aside(docs)), docs.columns)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
     groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
     duplicates = stage(groups.where("NOT kept").select("doc_id"))
-    return _with_whole_row(docs).join(duplicates, "doc_id", "left_anti").select("row.*")
+    return _restored(_set_aside(docs).join(duplicates, "doc_id", "left_anti"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop and repeat whole documents until each source has its weight's share of the words."""
     plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
-    return mixing.draw_mix(_with_whole_row(docs), plan).select("row.*")
+    return _restored(mixing.draw_mix(_set_aside(docs), plan), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return each document's token ids, and the text that they decode to."""
     tokenizer = word_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    # With the ids stored in between, no task needs one Python worker for each direction.
+    decoded = bpe.decode(stage(bpe.encode(docs, tokenizer)), tokenizer)
     return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "text AS decoded")
 
 
@@ -65,6 +66,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_step(spark, docs, sf_dir)
 
 
-def _with_whole_row(docs: DataFrame) -> DataFrame:
-    """Set the row aside as a struct, where no column that an operator adds can replace its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Put the other columns in a struct, where none that an operator adds can replace them."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(c if c == "text" else F.col("others")[c].alias(c) for c in columns))
