@@ -1,7 +1,7 @@
 """Toxicity scores from two interpolated Kneser-Ney bigram models, one per class.
 
 A text is scored by the difference of its log-likelihoods per word under the toxic and the ordinary
-model, mapped to a probability by a logistic curve.
+model, mapped to a probability by a logistic curve on which equal likelihoods give the base rate.
 
 The toxic class has far less text, so models counted apart would mostly disagree about rare words.
 Here the classes share their backoff counts, and an expression keeps counts of its own only where
@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 
 # An expression is distinctive if, by this many standard errors, the odds that one of its uses is
 # toxic differ from the corpus's by more than this factor.
-CONFIDENCE = 2.0
+CONFIDENCE = 2.5
 ODDS_FACTOR = 3.0
 
 # Three word ids and a label are packed into one bigint.
@@ -53,7 +53,7 @@ class ToxicityModel:
         backoff_mass: per preceding word, the shared count that goes to the lower order.
         total_mass: per preceding word, the sum of both.
         continuation: the lower order: each word's probability after a new predecessor.
-        calibration: the slope and intercept of the logistic curve.
+        slope: the steepness of the logistic curve.
         base_rate: the share of toxic training documents.
     """
 
@@ -63,7 +63,7 @@ class ToxicityModel:
     backoff_mass: np.ndarray
     total_mass: np.ndarray
     continuation: np.ndarray
-    calibration: tuple[float, float] = (0.0, 0.0)
+    slope: float = 0.0
     base_rate: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -77,11 +77,11 @@ class ToxicityModel:
         def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return ToxicityModel(**fields.value).log_ratios(batches)
 
-        slope, intercept = self.calibration
-        log_odds = F.asinh(F.col("log_ratio") / _RATIO_SCALE) * slope + intercept
+        evidence = F.asinh(F.coalesce("log_ratio", F.lit(0.0)) / _RATIO_SCALE) * self.slope
+        score = self.base_rate / (self.base_rate + (1 - self.base_rate) * F.exp(-evidence))
         return (
             docs.withColumn("log_ratio", log_ratio("text"))
-            .withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(self.base_rate)))
+            .withColumn("score", score)
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
         )
 
@@ -117,8 +117,8 @@ def fit(
 ) -> ToxicityModel:
     """Count the labelled documents' n-grams in Spark, and build both models from them.
 
-    Without labels of both classes the two models are equal, and every text scores about the share
-    of toxic labels, or 0 if there is no label at all.
+    Without labels of both classes every text scores the share of toxic labels, or 0 if there is no
+    label at all. Repeated rows count once.
 
     Args:
         labels: `(doc_id, label)`, with 1 for toxic documents and 0 for ordinary ones.
@@ -136,7 +136,7 @@ def fit(
         per_document = model.score(training).groupBy("doc_id", "label").max("log_ratio")
         scored = per_document.toDF("doc_id", "label", "log_ratio").toArrow().sort_by("doc_id")
     base_rate = pc.mean(scored["label"]).as_py() or 0.0
-    return replace(model, calibration=_calibrate(scored.drop_null()), base_rate=base_rate)
+    return replace(model, slope=_fit_slope(scored.drop_null(), base_rate), base_rate=base_rate)
 
 
 def _words(texts: pa.Array) -> Tokens:
@@ -245,16 +245,14 @@ def _class_lifts(toxic_shares: np.ndarray, overall: float) -> np.ndarray:
     return np.stack([(1 - toxic_shares) / (1 - overall), toxic_shares / overall])
 
 
-def _calibrate(scored: pa.Table) -> tuple[float, float]:
-    """Fit a logistic curve by Newton's method. A slight penalty keeps separable classes finite."""
-    labels = scored["label"].to_numpy()
-    if not labels.any():
-        return 0.0, -np.inf
-    ratios = np.arcsinh(scored["log_ratio"].to_numpy() / _RATIO_SCALE)
-    inputs, curve, penalty = np.stack([ratios, np.ones(len(labels))]), np.zeros(2), 0.1
-    for _ in range(50):
-        chance = (1 + np.tanh(curve @ inputs / 2)) / 2
-        curvature = (inputs * chance * (1 - chance)) @ inputs.T + penalty * np.eye(2)
-        step = np.linalg.solve(curvature, inputs @ (labels - chance) - penalty * curve)
-        curve += step / max(1.0, np.abs(step).max())
-    return float(curve[0]), float(curve[1])
+def _fit_slope(scored: pa.Table, base_rate: float) -> float:
+    """Fit the logistic curve by Newton's method. A slight penalty keeps the slope finite."""
+    if base_rate in (0, 1):
+        return 0.0
+    labels, prior = scored["label"].to_numpy(), np.log(base_rate / (1 - base_rate))
+    ratios, slope, penalty = np.arcsinh(scored["log_ratio"].to_numpy() / _RATIO_SCALE), 0.0, 0.01
+    for _ in range(30):
+        chance = (1 + np.tanh((prior + slope * ratios) / 2)) / 2
+        gradient = ratios @ (labels - chance) - penalty * slope
+        slope += np.clip(gradient / (ratios**2 @ (chance * (1 - chance)) + penalty), -1, 1)
+    return max(float(slope), 0.0)
