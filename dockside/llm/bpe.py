@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dockside.functions.expressions import listed
 from dockside.llm.tokens import BETWEEN_SPACES, offsets_of, sliced, slices, tokenise
 from dockside.session import shuffle_partitions
 from dockside.sources.files import input_bytes
-from dockside.sources.scratch import stage_bucketed
+from dockside.sources.scratch import stage, stage_bucketed
 
 _BLOCK_SCHEMA = (
     "block bigint, doc_ids array<bigint>, word_counts array<bigint>, layout binary, "
@@ -37,6 +38,9 @@ _INPUT_BYTES_PER_TABLE_PART = 2**23
 _WORDS_PER_STEP = 2**13
 _WORDS_PER_OUTPUT_BATCH = 2**17
 
+# A row costs far more than a join, so each row of the decoding carries a short run of ids.
+_IDS_PER_ROW = 8
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 2**24) -> DataFrame:
     """Return `(doc_id, ids)` for every row, repeated ones and those without an id too.
@@ -78,9 +82,19 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     nothing to it, and a null list counts as empty. The pieces are broadcast, since a vocabulary has
     a fixed size. So a document's tokens stay together and in order, and nothing is shuffled.
     """
-    tokens = encoded.selectExpr("bigint(doc_id) AS doc_id", "posexplode_outer(ids) AS (place, id)")
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-    in_order = pieces.selectExpr("doc_id", "coalesce(place, 0) = 0 AS is_first", "int(id)", "piece")
+    pieces = F.broadcast(stage(piece_table(encoded.sparkSession, tokenizer)))
+    starts = f"sequence(1, greatest(array_size(ids), 1), {_IDS_PER_ROW})"
+    runs = f"posexplode(transform({starts}, i -> slice(ids, i, {_IDS_PER_ROW}))) AS (place, ids)"
+    joined, slots = encoded.selectExpr("bigint(doc_id) AS doc_id", runs), range(_IDS_PER_ROW)
+    for slot in slots:
+        matches = F.expr(f"get(ids, {slot}) = id_{slot}")
+        joined = joined.join(pieces.toDF(f"id_{slot}", f"piece_{slot}"), matches, "left")
+    in_order = joined.selectExpr(
+        "doc_id",
+        "place = 0 AS is_first",
+        "CAST(coalesce(ids, array()) AS array<int>) AS ids",
+        f"array({listed(f'piece_{slot}' for slot in slots)}) AS pieces",
+    )
     join_pieces = partial(_join_pieces, decoder=tokenizer.decoder)
     return in_order.mapInArrow(join_pieces, "doc_id bigint, ids array<int>, text string")
 
@@ -191,10 +205,10 @@ def _place_ids(blocks: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[
             yield pa.record_batch({"doc_id": block["doc_ids"].values[first:end], "ids": ids})
 
 
-def _join_pieces(tokens: Iterator[pa.RecordBatch], decoder: object) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_documents(tokens):
+def _join_pieces(runs: Iterator[pa.RecordBatch], decoder: object) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_documents(runs):
         firsts = np.flatnonzero(batch["is_first"])
-        ids, pieces = (_lists_without_nulls(batch[name], firsts) for name in ("id", "piece"))
+        ids, pieces = (_concatenated(batch[name], firsts) for name in ("ids", "pieces"))
         if decoder is None:
             texts = pc.binary_join(pieces.cast(pa.list_(pa.string())), " ")
         else:
@@ -202,23 +216,24 @@ def _join_pieces(tokens: Iterator[pa.RecordBatch], decoder: object) -> Iterator[
         yield pa.record_batch({"doc_id": batch["doc_id"].take(firsts), "ids": ids, "text": texts})
 
 
-def _whole_documents(tokens: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in larger batches, none of which ends in the middle of a document."""
-    held, count = [], 0
-    for batch in tokens:
-        count += len(batch)
-        cut = pc.index(batch["is_first"], True).as_py() if count >= _WORDS_PER_OUTPUT_BATCH else -1
+def _whole_documents(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of which none ends in the middle of a document."""
+    held: list[pa.RecordBatch] = []
+    for batch in runs:
+        cut = pc.index(batch["is_first"], True).as_py()
         if held and cut >= 0:
             yield pa.concat_batches([*held, batch[:cut]])
-            held, count, batch = [], len(batch) - cut, batch[cut:]
+            held, batch = [], batch[cut:]
         held.append(batch)
-    if count:
+    if held:
         yield pa.concat_batches(held)
 
 
-def _lists_without_nulls(values: pa.Array, firsts: np.ndarray) -> pa.ListArray:
-    counts = np.add.reduceat(np.asarray(values.is_valid()), firsts, dtype=np.int64)
-    return pa.ListArray.from_arrays(offsets_of(counts), values.drop_null())
+def _concatenated(runs: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+    """One list without nulls for the runs from each of `firsts` to the next."""
+    values, run_starts = runs.flatten(), offsets_of(runs.value_lengths().to_numpy())
+    borders = offsets_of(np.asarray(values.is_valid()))[run_starts[[*firsts, len(runs)]]]
+    return pa.ListArray.from_arrays(borders, values.drop_null())
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
