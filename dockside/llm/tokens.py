@@ -50,14 +50,21 @@ class Tokens(NamedTuple):
         return np.bincount(self.text_index(), values, len(self.counts)).astype(np.float64)
 
 
-def tokenise(texts: pa.Array, classes: bytes) -> Tokens:
-    """Split texts by one of the class tables above. A null text has no tokens."""
+def tokenise(texts: pa.Array, classes: bytes, stem_bytes: int | None = None) -> Tokens:
+    """Split texts by one of the class tables above. A null text has no tokens.
+
+    A token of over `stem_bytes` comes after one more, which is made of just so many of its bytes.
+    """
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
     data = b" ".join([b"", *encoded, b" " * 8])
     kinds = np.frombuffer(data.translate(classes), np.uint8)
     changes = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
     is_token = kinds[changes[:-1]] != 0
     starts, lengths = changes[:-1][is_token], np.diff(changes)[is_token]
+    if stem_bytes:
+        long = np.flatnonzero(lengths > stem_bytes)
+        starts = np.insert(starts, long, starts[long])
+        lengths = np.insert(lengths, long, stem_bytes)
 
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes, unfinished = scrambled(lengths.astype(np.uint64)), np.arange(len(starts))

@@ -29,6 +29,9 @@ from dockside.sources.scratch import stage, staging_scope
 
 DISCOUNT = 0.75
 
+# A longer word is predicted in two steps, stem and then whole, so that its forms share evidence.
+STEM_BYTES = 5
+
 # An expression is distinctive if, by this many standard errors, the odds that one of its uses is
 # toxic differ from the corpus's by more than this factor.
 CONFIDENCE = 2.5
@@ -140,7 +143,7 @@ def fit(
 
 
 def _words(texts: pa.Array) -> Tokens:
-    return tokenise(pc.utf8_lower(texts), WORDS_ONLY)
+    return tokenise(pc.utf8_lower(texts), WORDS_ONLY, STEM_BYTES)
 
 
 def _word_ids(texts: pa.Array, vocabulary: pd.Index) -> tuple[Tokens, np.ndarray]:

@@ -39,6 +39,10 @@ def test_odd_rows_all_get_a_score_and_only_insults_a_high_one(spark, model):
     assert [p for _, p in values(scored, "doc_id", "predicted")] == [0] * 6 + [1] * 3
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark, model):
+    assert values(model.score(documents(spark, [(1, "w1 blorting w2")])), "predicted") == [(1,)]
+
+
 def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark):
     texts = [insulting(n) for n in range(30)] + ["blort at the quiet harbour snarg"] * 300
     model = fitted(spark, texts + [prose(n, 60) for n in range(30, 400)], [1] * 330 + [0] * 370)
