@@ -176,34 +176,40 @@ def _labelled_trigrams(
 
 
 def _bigram_counts(training: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Per bigram, its distinct predecessors in `toxic` texts, and in either class (`uses`)."""
+    """Per bigram, its distinct predecessors: per class (`uses`), `toxic`, and `only_toxic`."""
     extract = partial(_labelled_trigrams, vocabulary=vocabulary)
     trigrams = training.select("text", "label").mapInArrow(extract, "trigram bigint")
     # Each slice sends a trigram once, so even the commonest bigram has a small share of the rows.
     bigram = F.shiftright("trigram", _ID_BITS + 1)
-    distinct = trigrams.repartition(bigram).select(bigram.alias("bigram"), "trigram").distinct()
-    return distinct.groupBy("bigram").agg(*named(uses="count(*)", toxic="sum(trigram & 1)"))
+    return (
+        trigrams.repartition(bigram)
+        .select(bigram.alias("bigram"), "trigram")
+        .groupBy("bigram", F.shiftright("trigram", 1))
+        .agg(*named(some="max(trigram & 1)", every="min(trigram & 1)"))
+        .groupBy("bigram")
+        .agg(*named(uses="sum(1 + some - every)", toxic="sum(some)", only_toxic="sum(every)"))
+    )
 
 
 def _estimate(counts: DataFrame, vocabulary: np.ndarray, max_bigrams: int) -> ToxicityModel:
     size = _FIRST_WORD + len(vocabulary)
     (uses_before,) = _sums_per_word(counts, f"shiftright(bigram, {_ID_BITS})", size, "uses")
-    continued = _sums_per_word(
-        counts, f"bigram % {2**_ID_BITS}", size, "int(uses > toxic)", "int(toxic > 0)", "toxic"
+    as_predecessor = ("int(uses > toxic) + int(toxic > 0)", "int(toxic > 0)", "int(toxic = uses)")
+    toxic_uses, predecessors, *toxic_predecessors = _sums_per_word(
+        counts, f"bigram % {2**_ID_BITS}", size, "toxic", *as_predecessor
     )
     commonest = counts.where("uses > 1").orderBy(F.desc("uses"), "bigram").limit(max_bigrams)
-    bigrams, uses, toxic = (column.to_numpy() for column in commonest.toArrow().columns)
+    bigrams, uses, *toxic = (column.to_numpy() for column in commonest.toArrow().columns)
 
-    toxic_share = (continued[2].sum() + 0.5) / (uses_before.sum() + 1)
-    predecessors = continued[:2].sum(axis=0)
+    toxic_share = (toxic_uses.sum() + 0.5) / (uses_before.sum() + 1)
     # What the discount takes from the words that were seen is shared among all of them.
     uniform = (DISCOUNT * np.count_nonzero(predecessors) + 1) / size
     continuation = np.maximum(predecessors - DISCOUNT, 0) + uniform
-    word_shares = _toxic_shares(continued[1], predecessors, toxic_share, otherwise=toxic_share)
+    word_shares = _toxic_shares(predecessors, *toxic_predecessors, toxic_share, toxic_share)
     continuation = continuation * _class_lifts(word_shares, toxic_share)
 
     per_word_before = partial(np.bincount, bigrams >> _ID_BITS, minlength=size)
-    shares = _toxic_shares(toxic, uses, toxic_share, otherwise=word_shares[bigrams % 2**_ID_BITS])
+    shares = _toxic_shares(uses, *toxic, toxic_share, otherwise=word_shares[bigrams % 2**_ID_BITS])
     bigram_mass = (uses - DISCOUNT) * _class_lifts(shares, toxic_share)
     backoff_mass = np.maximum(uses_before - per_word_before(uses - DISCOUNT), DISCOUNT)
     total_mass = backoff_mass + np.stack([per_word_before(mass) for mass in bigram_mass])
@@ -227,20 +233,27 @@ def _sums_per_word(counts: DataFrame, word: str, size: int, *values: str) -> np.
 
 
 def _toxic_shares(
-    toxic: np.ndarray, uses: np.ndarray, overall: float, otherwise: np.ndarray | float
+    uses: np.ndarray,
+    toxic: np.ndarray,
+    only_toxic: np.ndarray,
+    overall: float,
+    otherwise: np.ndarray | float,
 ) -> np.ndarray:
-    """The toxic class's share of each expression's pooled count: its own only if distinctive."""
-    own = (toxic + 0.5) / (uses + 1)
+    """The toxic class's share of each expression's pooled count: its own only if distinctive.
+
+    A common expression meets most of its predecessors in both classes, however small one of them
+    is. So only predecessors that ordinary texts lack can show it to be toxic.
+    """
 
-    def errors_above(factor: float) -> np.ndarray:
-        limit = overall * factor / (1 - overall + overall * factor)
-        evidence = toxic * np.log(own / limit) + (uses - toxic) * np.log((1 - own) / (1 - limit))
-        return np.sign(own - limit) * np.sqrt(2 * np.maximum(evidence, 0))
+    def errors_above(factor: float, count: np.ndarray) -> np.ndarray:
+        share, limit = (count + 0.5) / (uses + 1), overall * factor / (1 + overall * (factor - 1))
+        for_it, against = np.log(share / limit), np.log((1 - share) / (1 - limit))
+        evidence = count * for_it + (uses - count) * against
+        return np.sign(share - limit) * np.sqrt(2 * np.maximum(evidence, 0))
 
-    differs = (errors_above(ODDS_FACTOR) > CONFIDENCE) | (
-        errors_above(1 / ODDS_FACTOR) < -CONFIDENCE
-    )
-    return np.where(differs & (uses > 1), own, otherwise)
+    is_toxic = errors_above(ODDS_FACTOR, only_toxic) > CONFIDENCE
+    is_ordinary = errors_above(1 / ODDS_FACTOR, toxic) < -CONFIDENCE
+    return np.where((is_toxic | is_ordinary) & (uses > 1), (toxic + 0.5) / (uses + 1), otherwise)
 
 
 def _class_lifts(toxic_shares: np.ndarray, overall: float) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Toxicity scores. "Blort" and "snarg" are insults made up for these tests."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -43,6 +45,14 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark, model):
     assert values(model.score(documents(spark, [(1, "w1 blorting w2")])), "predicted") == [(1,)]
 
 
+def test_words_that_meet_all_their_predecessors_in_both_classes_stay_neutral(spark):
+    dice, common = random.Random(0), [f"c{n}" for n in range(12)]
+    texts = [insulting(n) for n in range(30)] + [prose(n, 200) for n in range(30, 400)]
+    padded = [" ".join([text, *dice.choices(common, k=150)]) for text in texts]
+    scored = fitted(spark, padded, [1] * 30 + [0] * 370).score(documents(spark, [(1, "c1 c2 c3")]))
+    assert scored.first().log_ratio == pytest.approx(0, abs=0.05)
+
+
 def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark):
     texts = [insulting(n) for n in range(30)] + ["blort at the quiet harbour snarg"] * 300
     model = fitted(spark, texts + [prose(n, 60) for n in range(30, 400)], [1] * 330 + [0] * 370)
