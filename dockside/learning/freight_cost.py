@@ -84,9 +84,10 @@ def _priced(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
         offered, offers = offered.join(level, key, "left"), [offer, *offers]
 
     price = "greatest(tariff.base + tariff.per_kg * weight_kg, tariff.minimum)"
+    finite_price = f"if({price} < double('inf'), {price}, tariff.minimum)"
     return offered.selectExpr("*", f"coalesce({listed(offers)}) AS tariff").selectExpr(
         *charges.columns,
         # With nothing at all to learn from there is no tariff, and any positive cost will do.
-        f"coalesce({price}, 1) AS expected_cost",
+        f"coalesce({finite_price}, 1) AS expected_cost",
         f"shipping_cost > expected_cost * {SUSPECT_MULTIPLE} AS is_suspect",
     )
