@@ -26,6 +26,7 @@ _CREDIBLE_SHARE = 0.25
 
 _TEMPLATES_HELD = 256
 _EMBEDDED = ("blockquote", "figure", "pre", "table")
+_PARTS_OF_LISTS = ("dd", "dt", "li", "tbody", "td", "tfoot", "th", "thead", "tr")
 
 
 class _Entry(NamedTuple):
@@ -84,7 +85,7 @@ class _Page:
 
     def __init__(self, nodes: list[Node], template: _Template) -> None:
         self.template = template
-        self.nodes = [node for node in nodes if not node.is_furniture and not _is_menu_entry(node)]
+        self.nodes = _without_menus([node for node in nodes if not node.is_furniture])
         self.children: dict[Node, list[Node]] = defaultdict(list)
         self.filling: Counter[Node] = Counter()
         for node in reversed(self.nodes[1:]):
@@ -175,6 +176,23 @@ class _Page:
         }
 
 
-def _is_menu_entry(node: Node) -> bool:
-    mostly_links = node.prose * 4 < len(node.text)
-    return mostly_links and node.parent.tag != "p" and node.parent.tag not in HEADINGS
+def _without_menus(nodes: list[Node]) -> list[Node]:
+    """Leave out bare links, except in a paragraph, a heading, or a list or table of other text."""
+    length: Counter[Node] = Counter()
+    prose: Counter[Node] = Counter()
+    for node in reversed(nodes[1:]):
+        length[node.parent] += length[node] + len(node.text)
+        prose[node.parent] += prose[node] + node.prose
+
+    def is_menu_entry(node: Node) -> bool:
+        if not node.text or node.parent.tag == "p" or node.parent.tag in HEADINGS:
+            return False
+        whole = node.parent
+        while whole.tag in _PARTS_OF_LISTS:
+            whole = whole.parent
+        if node.prose * 4 < len(node.text):
+            return whole is node.parent or prose[whole] * 2 < length[whole]
+        # A menu shows the current page without a link.
+        return node.parent.tag == "li" and prose[whole] * 4 < length[whole]
+
+    return [node for node in nodes if not is_menu_entry(node)]

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cache
 
 from xxhash import xxh3_64_intdigest
 
@@ -41,14 +42,15 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_LABELS = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(
-    r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE
-)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LABEL_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _SERIAL_NUMBERS = re.compile(r"[-_]\d+\b")
-# Labels such as "has-sidebar" tell of an element's surroundings, not of what it is.
-_CIRCUMSTANCES = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# Labels such as "has-sidebar", "tag-social" or "comments-open" don't tell what an element is.
+_CIRCUMSTANCES = re.compile(
+    r"\b(?:has|no|with|without)[-_]\S+"
+    r"|(?<!\S)(?:(?:category|tag|topic)[-_]\S+|\S+[-_](?:closed|disabled|enabled|open)(?!\S))"
+)
 _NAMES_AN_ARTICLE = re.compile(r"\b(?:article|entry|post|story)\b")
 
 
@@ -106,6 +108,7 @@ class _Reader:
         self.stack: list[tuple[str, Node, bool, bool]] = []
         self.open_tags: Counter[str] = Counter()
         self.siblings: Counter[tuple[Node, str]] = Counter()
+        self.describe = cache(_describe)
         self.texts: list[str] = []
         self.prose, self.muted, self.in_link = 0, False, False
 
@@ -114,18 +117,17 @@ class _Reader:
             self.end_block()
         if tag in _WITHOUT_CONTENT or (attributes.endswith("/") and tag != "a"):
             return
-        label = " ".join(value.strip("\"'") for value in _LABELS.findall(attributes))
-        words = map(str.lower, _LABEL_WORDS.findall(_CIRCUMSTANCES.sub("", label)))
-        marked = not FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+        label, marked = self.describe(tag, attributes)
         if tag in _BLOCK_TAGS:
             while self.element.tag == "p" or self.element.tag in _ENDS.get(tag, ()):
                 self.close(self.element.tag)
         self.stack.append((tag, self.element, self.muted, self.in_link))
         self.open_tags[tag] += 1
         if tag in _BLOCK_TAGS:
-            self._enter(tag, _SERIAL_NUMBERS.sub("", label), marked or tag in FURNITURE_BLOCKS)
+            self._enter(tag, label, marked or tag in FURNITURE_BLOCKS)
         else:
-            self.muted |= tag in FURNITURE_INLINE or (marked and not self.open_tags["pre"])
+            in_code = self.open_tags["pre"] or self.open_tags["code"]
+            self.muted |= tag in FURNITURE_INLINE or (marked and not in_code)
             self.in_link |= tag == "a" and "href" in attributes.lower()
 
     def close(self, tag: str) -> None:
@@ -158,6 +160,22 @@ class _Reader:
         self.nodes.append(self.element)
 
 
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
+    """An element's label, and whether its attributes hide it or call it furniture."""
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # A heading's id is made of its own words, as an anchor for links.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    label = " ".join(given[name] for name in naming if name in given)
+    words = map(str.lower, _LABEL_WORDS.findall(_CIRCUMSTANCES.sub("", label)))
+    is_marked = (
+        not FURNITURE_WORDS.isdisjoint(words)
+        or "hidden" in given
+        or given.get("aria-hidden", "").lower() == "true"
+        or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
+    )
+    return _SERIAL_NUMBERS.sub("", label), is_marked
+
+
 def _spread_furniture(nodes: list[Node]) -> None:
     """Mark all that lies in furniture, but not a mere wrapper around the content or its title."""
     title = next((node for node in reversed(nodes) if node.tag == "h1"), None)

@@ -107,6 +107,26 @@ def test_odd_pages(spark):
     check(spark, [(url, html, text) for url in (None, "") for html, text in cases.items()])
 
 
+def test_article_text_that_only_resembles_furniture_stays(spark):
+    cases = {
+        "<h2 id='related-work'>Related work</h2>": "Related work",
+        "<p title='x hidden y=1' data-note='display:none'>shown": "shown",
+        "<p style='visibility: hidden'>no<p aria-hidden=true>no<p aria-hidden=false>yes": "yes",
+        "<p>see <code><span class=comment>// note</span></code>": "see // note",
+        "<ul><li><a href=x>link</a><li>a plain item</ul>": "link\na plain item",
+        "<table><tr><td><a href=x>Oslo</a><td>is cold</table>": "Oslo\nis cold",
+        f"<ul>{MENU}<li>Here</ul><p>after a menu": "after a menu",
+    }
+    wrappers = ["<article class='tag-social category-search'>", "<div class='post comments-open'>"]
+    opening = "An opening paragraph of some length."
+    rows = [
+        (None, f"{wrapper}<p>{opening}</p>{html}", f"{opening}\n{text}")
+        for wrapper in wrappers
+        for html, text in cases.items()
+    ]
+    check(spark, rows)
+
+
 def test_an_empty_table(spark):
     check(spark, [])
 
