@@ -41,10 +41,10 @@ _REWRITTEN = """transform(array(binary(doc.text)), bytes -> concat_ws('',
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Put surrogates into `text`, and add `n_replaced` and the `replacements` that were made.
 
-    Covers names, e-mail and IP addresses, phone, card, bank account and social security numbers,
-    passwords and access keys. An entity gets the same surrogate in every document and spelling, and
-    no two entities share one. Texts without any stay as they are, and null stays null. Repeated
-    rows are all rewritten alike.
+    Covers names, street, e-mail and IP addresses, phone, card, bank account and social security
+    numbers, passwords, tokens and keys. An entity gets the same surrogate in every document and
+    spelling, and no two entities share one. Texts without any stay as they are, and null stays
+    null. Repeated rows are all rewritten alike.
 
     Each replacement has its `kind`, the `start` and `stop` of the original in UTF-8 bytes, and the
     new text. No original value is returned.

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame
 
 from dockside.functions.expressions import listed, quoted
 from dockside.llm.documents import AS_ROW_KEY, ROW_KEY
-from dockside.llm.pii_names import GIVEN_NAMES, TITLES
+from dockside.llm.pii_names import (
+    GIVEN_NAMES,
+    HAN_SURNAMES,
+    HAN_TITLES,
+    INTRODUCTIONS,
+    PARTICLES,
+    TITLES,
+)
 
 
 class Detector:
     """A mention as consecutive parts: `(pattern, kind)`, or a plain pattern for one that stays.
 
-    `check` is a further SQL condition on the `mention`.
+    A part may be empty. `check` is a further SQL condition on the `mention`.
     """
 
     def __init__(self, *parts: str | tuple[str, str], check: str = "true") -> None:
@@ -36,8 +43,15 @@ def iban_remainder(iban: str) -> str:
 
 
 # Formats of personal data and secrets.
-_MAILBOX = r"[\p{L}\d][\p{L}\d._%+-]{0,127}+@(?:[\p{L}\d-]{1,63}+\.){1,8}"
-_SECRET_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
+_USER = r"[\p{LC}\d](?:'(?=\p{LC}))?[\p{LC}\d._%+-]{0,127}+"
+_CASELESS_USER = r"(?<![\p{Lo}\p{M}])\p{Lo}[\p{Lo}\p{Lm}\p{M}\d._-]{0,63}+"
+_MAILBOX = rf"(?:{_USER}|{_CASELESS_USER})@(?:[\p{{L}}\p{{M}}\d-]{{1,63}}+\.){{1,8}}"
+_SECRET_NAME = (
+    r"(?:\p{Ll}{1,16}+(?=\p{Lu}))?"
+    r"(?i:passw(?:or)?d|pwd|secret|token|(?:access|api|private|secret)[_-]?key)"
+)
+_KEY_PREFIX = "gh[opsu]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-"
+_KEY_BLOCK = r"(?=[\s\\]{0,16}+[\w+/]{16})[\w\s+/=\\]{16,16384}+"
 _ASSIGNMENT = r"""["']?(?: ?= ?["']?|: ?["']|: ?(?=[^\s\d]{0,64}+\d))"""
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
@@ -45,17 +59,32 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SHORTENED_IPV6 = rf"(?=[a-fA-F]{{0,3}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"
 _NORTH_AMERICAN_PHONE = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+_PHONE_LABELS = ("fax", "mobile", "phone", "tel", "telefon", "telephone", "téléphone", "teléfono")
+_STREET_TYPE = "Ave|Avenue|Blvd|Boulevard|Lane|Rd|Road|Street"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _LISTED_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_GIVEN_NAME = r"(?=\p{Lu}\p{Ll}{1,30}+ \p{Lu})" + f"(?:{_LISTED_NAMES})"
 _TITLE = r"(?:{})\.? ".format("|".join(title for titles in TITLES.values() for title in titles))
+_INTRODUCTION = "(?iu:{}) (?!{})".format("|".join(INTRODUCTIONS), _TITLE)
+_PARTICLES = "(?:(?:{}) ){{0,2}}".format("|".join(PARTICLES))
+_GIVEN_NAME = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+ {_PARTICLES}\p{{Lu}})(?:{_LISTED_NAMES})"
+_REST_OF_NAME = (
+    r" (?:\p{Lu}\. )?",
+    (f"(?:(?:{_LISTED_NAMES})(?= ))?", "given_name"),
+    f" ?{_PARTICLES}",
+    (_NAME, "surname"),
+)
 
 # Where several detectors match at one place, the first counts.
 DETECTORS = (
     Detector((_MAILBOX, "email"), r"\p{L}{2,24}"),
     Detector(_SECRET_NAME + _ASSIGNMENT, (r"""[^\s"',;]{5,}[^\s"',;.]""", "secret")),
     Detector(r"AKIA|ASIA(?=[A-Z]{0,15}\d)", ("[0-9A-Z]{16}", "secret")),
-    Detector("gh[opsu]_|sk-|sk_live_|xox[abp]-", (r"(?=[\w-]{0,64}\d)[\w-]{20,255}", "secret")),
+    Detector(_KEY_PREFIX, (r"(?=[\w-]{0,64}\d)[\w-]{20,255}", "secret")),
+    Detector("AIza", (r"[\w-]{35}", "secret")),
+    Detector(r"(?:Bearer )?eyJ[\w-]{8,2048}+\.eyJ", (r"[\w-]{8,8192}+\.[\w-]{16,}+", "secret")),
+    Detector("Bearer ", (r"(?=[\w.~+/-]{0,64}\d)[\w.~+/-]{19,8192}\w", "secret")),
+    Detector("BEGIN [A-Z ]{0,16}PRIVATE KEY-----", (_KEY_BLOCK, "secret"), "-----END"),
+    Detector(r"[a-z]{2,16}+://[^\s:/@]{0,64}+:", (r"[^\s/@<{]{3,128}+", "secret"), r"@[\w.-]++"),
     Detector((_IBAN, "iban"), check=iban_remainder("replace(mention, ' ')") + " = 1"),
     Detector((_CARD, "card"), check=luhn_remainder("translate(mention, ' -', '')") + " = 0"),
     Detector((r"\d{3}-\d\d-\d{4}", "ssn")),
@@ -64,16 +93,36 @@ DETECTORS = (
     Detector(r"(?:\+?1[ .-]?)?", (_NORTH_AMERICAN_PHONE, "phone")),
     Detector(r"\+1[ .-]?", (r"\d{3} ?\d{3}[ -]?\d{4}", "phone")),
     Detector(r"\+\d{1,3}[ .-]?", (r"\(?\d(?:[ ().-]{0,2}\d){6,11}", "phone")),
-    Detector(_TITLE, (_NAME, "given_name"), " ", (_NAME, "surname")),
-    Detector(_TITLE, (_NAME, "surname")),
-    Detector((_GIVEN_NAME, "given_name"), r" (?:\p{Lu}\. )?", (_NAME, "surname")),
+    Detector(
+        r"(?iu:{})\.?:? (?:1[ .-])?".format("|".join(_PHONE_LABELS)),
+        (_NORTH_AMERICAN_PHONE + r"|(?!\d{4}-\d\d-\d\d)\(?\d(?:[ ()./-]{0,2}\d){8,11}", "phone"),
+    ),
+    Detector((rf"[1-9]\d{{0,4}}(?: {_NAME}){{1,2}}", "street"), f" (?:{_STREET_TYPE})"),
+    Detector(
+        f"(?:{_INTRODUCTION})?",
+        (_GIVEN_NAME, "given_name"),
+        " ",
+        (r"\p{Lu}\p{Ll}{2,30}", "patronymic"),
+        r"[ое]в(?:ич|на)(?: (?=\p{Lu}))?",
+        (f"(?:{_NAME})?", "surname"),
+    ),
+    Detector(f"{_TITLE}|{_INTRODUCTION}", (_NAME, "given_name"), *_REST_OF_NAME),
+    Detector(_TITLE + _PARTICLES, (_NAME, "surname")),
+    Detector(_INTRODUCTION, (_NAME, "given_name")),
+    Detector((_GIVEN_NAME, "given_name"), *_REST_OF_NAME),
+    Detector(
+        (f"[{HAN_SURNAMES}]", "surname"),
+        (r"\p{IsHan}{0,2}?", "given_name"),
+        "|".join(title for titles in HAN_TITLES.values() for title in titles),
+    ),
 )
 
 # In a text that names someone, every capitalised word may be that name on its own.
 _LONE_NAME = Detector((_NAME, "word"))
 
-# No mention starts with a plain word in lower case, which spares trying the detectors on most text.
-_NOT_PLAIN_WORD = r"(?!\p{Ll}{1,64}+[,.]?\s[^=])"
+# Few mentions start with a plain word in lower case, which spares the detectors most of a text.
+_LOWER_CASE_STARTS = "|".join((*INTRODUCTIONS, *_PHONE_LABELS))
+_NOT_PLAIN_WORD = rf"(?>(?!\p{{Ll}}{{1,64}}+[,.]?\s[^=])|(?={_LOWER_CASE_STARTS}))"
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -106,9 +155,9 @@ def find_entities(docs: DataFrame) -> DataFrame:
     as_name = "if(part.kind IN ('given_name', 'surname'), part.kind, NULL)"
     named_elsewhere = f"max({as_name}) OVER ({in_text}, part.surface)"
     genders = (
-        f"WHEN regexp_extract(mention, '^[^. ]*', 0) IN ({quoted(*titles)}) THEN '{gender}'"
-        for gender, titles in TITLES.items()
-        if gender
+        f"WHEN regexp_extract(mention, '^[^. ]*', 0) IN ({quoted(*TITLES[gender])})"
+        f" OR right(mention, 2) IN ({quoted(*HAN_TITLES[gender])}) THEN '{gender}'"
+        for gender in ("female", "male")
     )
     return parts.selectExpr(
         *ROW_KEY,
@@ -116,12 +165,13 @@ def find_entities(docs: DataFrame) -> DataFrame:
         "part.surface",
         f"{end} - octet_length(part.surface) AS start",
         f"CASE {' '.join(genders)} END AS gender",
-    ).where("kind IS NOT NULL")
+    ).where("kind IS NOT NULL AND surface != ''")
 
 
 def _any_of(*detectors: Detector) -> str:
     choices = "|".join(detector.pattern() for detector in detectors)
-    return quoted(rf"(?<![\p{{L}}\d]){_NOT_PLAIN_WORD}(?:{choices})(?![\p{{L}}\d])")
+    # Only cased letters continue a word: Chinese or Thai text has no spaces around a mention.
+    return quoted(rf"(?<![\p{{LC}}\d]){_NOT_PLAIN_WORD}(?:{choices})(?![\p{{LC}}\d])")
 
 
 def _parts_of_mention() -> str:

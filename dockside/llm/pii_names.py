@@ -27,6 +27,15 @@ TITLES = {
     None: ("Dr", "Prof"),
 }
 
+# Phrases with which people give their name, and the small words that may precede a surname.
+INTRODUCTIONS = ("ich heiße", "je m'appelle", "me llamo", "my name is", "меня зовут")
+PARTICLES = ("da", "de", "del", "den", "der", "di", "du", "la", "le", "van", "von")
+
+# Chinese names: common surnames, the titles that follow a name, and characters of given names.
+HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑"
+HAN_TITLES = {"female": ("女士", "小姐"), "male": ("先生",)}
+HAN_GIVEN = {"female": "芳娜敏静丽艳娟霞秀兰玲梅红英慧婷", "male": "伟强磊军洋勇杰涛明超刚平辉鹏华飞"}
+
 
 class Sounds(NamedTuple):
     """What names in one script are made up from. Endings are for women, then for men."""
@@ -43,5 +52,7 @@ SOUNDS = {
     "Greek": Sounds("βγδζκλμνπρστ", "αειο", ("λία", "λιος"), ("πούλου", "πουλος")),
 }
 
+VOWELS = "aeiouyàáâäèéêíîóôöúüаеёиоуыэюяαεηιουω"
+
 # Endings that mark a name as a woman's where no list or title tells.
 FEMALE_ENDING = "(?:a|а|я|α|η|ή|ου)$"

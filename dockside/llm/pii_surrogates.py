@@ -2,14 +2,21 @@
 
 import hmac
 from hashlib import sha256
-from itertools import count
+from itertools import chain, count
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 
 from dockside.functions.expressions import listed, named, quoted
 from dockside.llm.pii_detection import iban_remainder, luhn_remainder
-from dockside.llm.pii_names import FEMALE_ENDING, GIVEN_NAMES, SOUNDS
+from dockside.llm.pii_names import (
+    FEMALE_ENDING,
+    GIVEN_NAMES,
+    HAN_GIVEN,
+    HAN_SURNAMES,
+    SOUNDS,
+    VOWELS,
+)
 from dockside.operators.joins import union_all
 from dockside.sources.scratch import stage, stage_measuring
 
@@ -20,10 +27,24 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчш",
     r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"[\p{IsArabic}&&\p{L}]": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"[\p{IsHebrew}&&\p{L}]": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कखगघचछजझटठडतथदधनपफबभमयरलवशसह",
+    r"[\p{IsThai}&&\p{L}]": "กขคงจฉชซดตถทนบปผพฟมยรลวสหอ",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
+    r"\p{IsHan}": HAN_SURNAMES + "".join(HAN_GIVEN.values()),
     r"\p{Lu}": ascii_uppercase,
     r"\p{L}": ascii_lowercase,
 }
 
+# By kind, the lists whose names are swapped among themselves.
+_SWAPPED = {
+    "given_name": [names.split() for names in GIVEN_NAMES.values()],
+    "surname": [list(HAN_SURNAMES)],
+}
+
 # After so many collisions a format counts as used up, and its surrogates grow by a digit a time.
 _ATTEMPTS_IN_FORMAT = 12
 
@@ -33,16 +54,19 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     A surrogate depends only on the key, the entity and the number of its attempt. An attempt fails
     if it equals another entity's surrogate or any real value, so different entities stay different
-    and nobody's real data is handed to someone else. Listed given names are the exception to the
+    and nobody's real data is handed to someone else. Listed names are the exception to the
     latter: they are swapped among themselves, within their script and gender.
     """
     real, assigned = stage(entities), []
+    is_listed = " OR ".join(
+        f"kind = '{kind}' AND value IN ({quoted(*chain(*lists))})"
+        for kind, lists in _SWAPPED.items()
+    )
+    reserved = real.where(f"NOT ({is_listed})").selectExpr("kind", "value AS surrogate")
     pending = real
     for attempt in count():
         proposed = _with_proposals(pending, key, attempt)
-        in_use = [done.select("kind", "surrogate") for done in assigned]
-        is_listed = f"kind = 'given_name' AND value IN ({quoted(*_listed_names())})"
-        in_use.append(real.where(f"NOT ({is_listed})").selectExpr("kind", "value AS surrogate"))
+        in_use = [reserved, *(done.select("kind", "surrogate") for done in assigned)]
         free = proposed.join(union_all(in_use), ["kind", "surrogate"], "left_anti")
         assigned.append(stage(free.groupBy("kind", "surrogate").agg(*named(value="min(value)"))))
         pending, left = stage_measuring(
@@ -67,10 +91,14 @@ def _with_proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
         f" || (2 + {_draw(-2, 8)}) || substr(draft, 5)",
         "ssn": f"(100 + {_draw(-1, 566)}) || substr(draft, 4)",
         "ipv4": _address(same_widths=attempt < _ATTEMPTS_IN_FORMAT // 2),
-        "given_name": f"coalesce({_swapped_name(key) if attempt == 0 else 'NULL'}, "
-        f"{_invented_name('given_endings', attempt)})",
+        "street": f"(1 + {_draw(-1, 9)}) || substr({_pronounceable()}, 2)",
+        "patronymic": _pronounceable(),
+        "given_name": _invented_name("given_endings", attempt),
         "surname": _invented_name("surname_endings", attempt),
     }
+    if attempt == 0:
+        for kind, lists in _SWAPPED.items():
+            by_kind[kind] = f"coalesce({_swapped_name(lists, key)}, {by_kind[kind]})"
     cases = " ".join(f"WHEN '{kind}' THEN {surrogate}" for kind, surrogate in by_kind.items())
     extra = (f"string({_draw(-3 - n, 10)})" for n in range(attempt + 1 - _ATTEMPTS_IN_FORMAT))
     surrogate = f"concat({listed([f'CASE kind {cases} ELSE draft END', *extra])})"
@@ -100,6 +128,18 @@ def _scrambled() -> str:
     return f"array_join(transform(split(value, ''), (c, i) -> {each}), '')"
 
 
+def _pronounceable() -> str:
+    """The value with other vowels for its vowels, and other consonants for its consonants."""
+    is_vowel = f"contains('{VOWELS}', lower(c))"
+    cases = (
+        rf"WHEN c RLIKE r'\p{{Is{script}}}'"
+        f" THEN if({is_vowel}, {_pick(sounds.vowels, 'i')}, {_pick(sounds.consonants, 'i')})"
+        for script, sounds in SOUNDS.items()
+    )
+    each = f"CASE {' '.join(cases)} ELSE substr(draft, i + 1, 1) END"
+    return f"initcap(array_join(transform(split(value, ''), (c, i) -> {each}), ''))"
+
+
 def _address(same_widths: bool) -> str:
     width = "length(octet) - 1"
     as_wide = f"array(1, 10, 100)[{width}] + {_draw('i', f'array(9, 90, 124)[{width}]')}"
@@ -107,15 +147,11 @@ def _address(same_widths: bool) -> str:
     return f"array_join(transform(split(value, '[.]'), (octet, i) -> string({octet})), '.')"
 
 
-def _listed_names() -> list[str]:
-    return [name for names in GIVEN_NAMES.values() for name in names.split()]
-
-
-def _swapped_name(key: bytes) -> str:
+def _swapped_name(lists: list[list[str]], key: bytes) -> str:
     """The next name of the same list in a keyed order; null for a name that is not listed."""
     pairs = []
-    for names in GIVEN_NAMES.values():
-        ring = sorted(names.split(), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+    for names in lists:
+        ring = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         pairs += map(quoted, ring, [*ring[1:], ring[0]])
     return f"try_element_at(map({listed(pairs)}), value)"
 
@@ -127,5 +163,8 @@ def _invented_name(endings: str, attempt: int) -> str:
         letters = (sounds.consonants, sounds.vowels) * (2 + attempt)
         ending = f"if({is_female}, {quoted(*getattr(sounds, endings))})"
         by_script[script] = f"concat({listed(map(_pick, letters, count()))}, {ending})"
+    character = f"if({is_female}, {listed(_pick(some, 'i') for some in HAN_GIVEN.values())})"
+    places = f"sequence(1, length(value) + {attempt // 2})"
+    by_script["Han"] = f"array_join(transform({places}, i -> {character}), '')"
     cases = (rf"WHEN value RLIKE r'^\p{{Is{s}}}' THEN {name}" for s, name in by_script.items())
     return f"initcap(CASE {' '.join(cases)} ELSE {by_script['Latin']} END)"

@@ -6,10 +6,12 @@ import pytest
 
 from dockside.llm import queries
 from dockside.llm.pii import replace_personal_data
-from dockside.llm.pii_names import GIVEN_NAMES
+from dockside.llm.pii_names import GIVEN_NAMES, HAN_GIVEN, HAN_SURNAMES
 from tests.llm.corpus import documents, plan_of
 from tests.rows import values
 
+KEY_BLOCK = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----"
+
 # Each mention, and the form that its surrogate must have.
 FORMATS = {
     "Jo.81@mail7.example.com": r"[A-Z][a-z]\.\d\d@[a-z]{4}\d\.[a-z]{7}\.com",
@@ -26,10 +28,32 @@ FORMATS = {
     "AKIA" + "EXAMPLE0" * 2: r"AKIA([A-Z]{7}\d){2}",
     "Mrs. Zorblat Quuxley": r"Mrs\. [A-Z][a-z]+a [A-Z][a-z]+",
     "Ольга Петрова": "(" + GIVEN_NAMES["Cyrillic", "female"].replace(" ", "|") + ") [А-Я][а-я]+ова",
+    "Иван Петрович Сидоров": r"(?!Иван )[А-Я][а-я]+ (?!Петр)[А-Я][а-я]{3}ович (?!Сид)[А-Яа-я]+ов",
+    "Ms. Anna Maria Jones": r"Ms\. (?!Anna )\w+ (?!Maria )\w+ (?!Jones)\w+",
+    "Mr. van der Berg": r"Mr\. van der [A-Z][a-z]+",
+    "Hans von Blorb": r"(?!Hans)\w+ von (?!Blorb)\w+",
+    "my name is Quuxel": r"my name is [A-Z][a-z]+",
+    "请找王小红女士": f"请找(?!王)[{HAN_SURNAMES}][{HAN_GIVEN['female']}]{{2}}女士",
+    "张伟@例子.com": r"[一-龥]{2}@[一-龥]{2}\.com",
+    "محمد@example.com": r"[ء-ي]{4}@[a-z]{7}\.com",
+    "请联系jo@example.com谢谢": r"请联系[a-z]{2}@[a-z]{7}\.com谢谢",
+    "电话(702) 555-0743谢谢": r"电话\(\d{3}\) \d{3}-\d{4}谢谢",
+    "Tel. 030 1234567": r"Tel\. 0\d\d \d{7}",
+    "phone 702 555 0744": r"phone \d{3} \d{3} \d{4}",
+    "221 Quuxer Street": r"[1-9]\d\d [^AEIOU][aeiou]{2}[^aeiou][aeiou][^aeiou] Street",
+    "clientSecret=madeup12": r"clientSecret=[a-z]{6}\d\d",
+    "secret_access_key = Made/Up+12": r"secret_access_key = \w{4}/\w\w\+\d\d",
+    "Bearer " + "madeup1" * 3: r"Bearer ([a-z]{6}\d){3}",
+    "AIza" + "MadeUp1" * 5: r"AIza\w{35}",
+    "eyJmadeupheader.eyJmadeupclaims." + "madeup" * 3: r"eyJmadeupheader\.eyJ\w{12}\.\w{18}",
+    "postgres://admin:made!up@db:5432/app": r"postgres://admin:[a-z]{4}![a-z]{2}@db:5432/app",
+    KEY_BLOCK.format("MadeUp12" * 8 + "\nab=="): KEY_BLOCK.format(r"\w{64}\n[a-z]{2}=="),
 }
 CLEAN = [
     "Order 4111111111111112 of 2024-03-04, version 1.2.3.4.5, at 12:30:45, costs 1,299.00.",
     "Released under the Apache License. The token: a small coin. 999.1.1.1 is no address.",
+    "my name is not known. The phone 2024-03-04 12 was a Bearer of news at http://host:80/a@b.",
+    KEY_BLOCK.format("is how a key starts, and it ends with"),
     "",
 ]
 
@@ -43,7 +67,7 @@ def replaced(spark, texts, key=b"test key"):
 def surrogates(spark):
     texts = replaced(spark, [f"é {mention}, 小" for mention in FORMATS] + CLEAN)
     assert texts[len(FORMATS) :] == CLEAN
-    return {m: re.fullmatch("é (.*), 小", text)[1] for m, text in zip(FORMATS, texts, strict=False)}
+    return {m: re.fullmatch("(?s)é (.*), 小", t)[1] for m, t in zip(FORMATS, texts, strict=False)}
 
 
 @pytest.mark.parametrize("mention", FORMATS)
