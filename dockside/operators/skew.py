@@ -3,15 +3,16 @@
 Hot keys are found on a sample. That only decides where rows go: every row is used either way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions.expressions import listed
 from dockside.operators.joins import null_safe_join
-from dockside.session import shuffle_partitions
+from dockside.session import shuffle_partitions, side_by_side
 from dockside.sources.scratch import stage_measuring
 
 SAMPLE_FRACTION = 1 / 16
@@ -84,3 +85,17 @@ def salted_join(
         return null_safe_join(rows, lookup, keys, how)
     salted = null_safe_join(hot.salt(rows, spread_by), hot.replicate(lookup), [*keys, "_salt"], how)
     return salted.drop("_salt")
+
+
+def with_details(
+    facts: DataFrame, masters: Mapping[str, DataFrame], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join several master tables, each on its own id and salted. A null id matches nothing.
+
+    All hot ids are found in `facts` itself, so no join runs twice. Stage `facts` if it is costly.
+    """
+    searches = [partial(HotKeys.of, facts, [key]) for key in masters]
+    for key, hot in zip(masters, side_by_side(facts.sparkSession, searches), strict=True):
+        details = hot.replicate(masters[key])
+        facts = hot.salt(facts, spread_by).join(details, [key, "_salt"], "left").drop("_salt")
+    return facts

@@ -14,7 +14,7 @@ from dockside.functions.stock import alert_tier
 from dockside.functions.text import cleaned
 from dockside.models.silver_stock import counted
 from dockside.operators.graph import connected_components
-from dockside.operators.skew import salted_join
+from dockside.operators.skew import salted_join, with_details
 from dockside.session import side_by_side
 from dockside.sources.scratch import stage
 
@@ -45,8 +45,8 @@ def enrich(
 ) -> DataFrame:
     """Each shipment with its warehouse, product and customer details; null where unlisted.
 
-    The master tables grow, so no broadcast is forced: Spark broadcasts one while its files are
-    small, and otherwise splits the partitions of a dominant customer or product at run time.
+    The master tables grow, so no broadcast is forced. A dominant warehouse, product or customer is
+    spread over several tasks, and so are the shipments without one.
     """
     own = shipments.selectExpr(
         "shipment_id",
@@ -59,21 +59,21 @@ def enrich(
         "units_shipped",
         "delivery_met_promise",
     )
-    return (
-        own.join(warehouses.withColumnRenamed("region", "warehouse_region"), "warehouse_id", "left")
-        .join(products, "sku_id", "left")
-        .join(accounts.drop("region"), "customer_id", "left")
-        .selectExpr(
-            *own.columns,
-            "warehouse_name",
-            "warehouse_region",
-            "product_name",
-            "category",
-            "account_name",
-            "account_manager",
-            "units_shipped * unit_weight_kg AS weight_kg",
-            "region != warehouse_region AS is_cross_region",
-        )
+    masters = {
+        "warehouse_id": warehouses.withColumnRenamed("region", "warehouse_region"),
+        "sku_id": products,
+        "customer_id": accounts.drop("region"),
+    }
+    return with_details(stage(own), masters, spread_by=["shipment_id"]).selectExpr(
+        *own.columns,
+        "warehouse_name",
+        "warehouse_region",
+        "product_name",
+        "category",
+        "account_name",
+        "account_manager",
+        "units_shipped * unit_weight_kg AS weight_kg",
+        "region != warehouse_region AS is_cross_region",
     )
 
 

@@ -14,7 +14,7 @@ from dockside.operators.graph import chain_ends, connected_components
 from dockside.operators.joins import bounds_of
 from dockside.operators.latest import latest_per_key
 from dockside.operators.runs import runs
-from dockside.operators.skew import HotKeys, salted_join
+from dockside.operators.skew import HotKeys, salted_join, with_details
 from dockside.operators.windows import (
     OrderedGroups,
     next_row,
@@ -165,3 +165,18 @@ def test_a_salted_join_spreads_a_hot_key_and_equals_the_plain_one(spark, how):
 
     plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key), how).drop(lookup.key)
     assert values(salted_join(rows, lookup, ["key"], ["id"], how)) == values(plain)
+
+
+def test_details_of_hot_and_null_ids_are_joined_in_even_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(6000).selectExpr(
+        "id", "if(id % 3 = 0, NULL, id % 500) AS sku", "if(id % 3 > 0, 7, id) AS buyer"
+    )
+    products = frame(spark, "sku long, weight int", [(None, 0), (1, 1), (900, 3)])
+    buyers = frame(spark, "buyer long, name string", [(7, "hot"), (3, "rare")])
+    joined = with_details(facts, {"sku": products, "buyer": buyers}, ["id"])
+
+    plain = facts.join(products, "sku", "left").join(buyers, "buyer", "left")
+    assert values(joined, *plain.columns) == values(plain)
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows for _, rows in tasks.collect()) < 2000
