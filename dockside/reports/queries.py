@@ -16,6 +16,7 @@ from dockside.reports import (
     inventory,
     movements,
     order_book,
+    order_review,
     procurement,
     shipments,
     sketches,
@@ -66,6 +67,23 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_book.supplier_scorecard(Catalog(spark, data_dir).read("purchase_orders"))
 
 
+def duplicate_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were entered twice and not cancelled, to stop them or check the invoice."""
+    return order_review.duplicate_orders(Catalog(spark, data_dir).read("purchase_orders"))
+
+
+def overdue_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders past their promise: which to expedite or chase, and which came unbooked."""
+    catalog = Catalog(spark, data_dir)
+    orders, records = catalog.read("purchase_orders"), catalog.feed(STOCK, lineage=False)
+    return order_review.overdue_orders(orders, records, catalog.last_load_date(STOCK))
+
+
+def supplier_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's monthly spend, and its prices against those last agreed per product."""
+    return order_review.price_changes(Catalog(spark, data_dir).read("purchase_orders"))
+
+
 def on_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots whose units on order differ from the order book, and how their tier would."""
     catalog = Catalog(spark, data_dir)

@@ -67,6 +67,12 @@ def scan(loaded: int = 0, **changes: object) -> dict:
     }
 
 
+def order(number: int, placed: int, **changes: object) -> dict:
+    """An open purchase order."""
+    position = {"supplier_id": "V1", "warehouse_id": "W1", "sku_id": "P1"}
+    return {"po_id": number, "order_date": day(placed), "units_ordered": 10} | position | changes
+
+
 def stock_frame(spark: SparkSession, *records: dict) -> DataFrame:
     return _frame(spark, list(records), STOCK.raw_schema)
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.rows import at, day, scan, stock
+from tests.rows import at, day, order, scan, stock
 
 MARCH = date(2024, 3, 1)
 MASTER = [{"warehouse_id": "W1", "region": "NORTH"}]
@@ -19,11 +19,6 @@ def sent(name, shipped, units, **changes):
     return scan(shipment_id=name, ship_date=day(shipped), units_shipped=units, **changes)
 
 
-def order(number, placed, **changes):
-    position = {"supplier_id": "V1", "warehouse_id": "W1", "sku_id": "P1"}
-    return {"po_id": number, "order_date": day(placed), "units_ordered": 10} | position | changes
-
-
 # Revenue at risk is 72 by default: 24 units at a price of 3.
 SHORTAGES = [
     stock(sku_id="B", units_on_hand=0),
