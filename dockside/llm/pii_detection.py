@@ -44,8 +44,9 @@ def iban_remainder(iban: str) -> str:
 
 # Formats of personal data and secrets.
 _USER = r"[\p{LC}\d](?:'(?=\p{LC}))?[\p{LC}\d._%+-]{0,127}+"
-_CASELESS_USER = r"(?<![\p{Lo}\p{M}])\p{Lo}[\p{Lo}\p{Lm}\p{M}\d._-]{0,63}+"
-_MAILBOX = rf"(?:{_USER}|{_CASELESS_USER})@(?:[\p{{L}}\p{{M}}\d-]{{1,63}}+\.){{1,8}}"
+_CASELESS_USER = r"(?<![\p{Lo}\p{M}])[\p{Lo}\p{M}][\p{Lo}\p{Lm}\p{M}\d._-]{0,63}+"
+_DOMAIN = r"(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}"
+_MAILBOX = f"(?:{_USER}(?:{_CASELESS_USER})?|{_CASELESS_USER})@{_DOMAIN}"
 _SECRET_NAME = (
     r"(?:\p{Ll}{1,16}+(?=\p{Lu}))?"
     r"(?i:passw(?:or)?d|pwd|secret|token|(?:access|api|private|secret)[_-]?key)"

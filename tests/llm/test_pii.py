@@ -36,6 +36,7 @@ FORMATS = {
     "请找王小红女士": f"请找(?!王)[{HAN_SURNAMES}][{HAN_GIVEN['female']}]{{2}}女士",
     "张伟@例子.com": r"[一-龥]{2}@[一-龥]{2}\.com",
     "محمد@example.com": r"[ء-ي]{4}@[a-z]{7}\.com",
+    "li.张@example.com": r"[a-z]{2}\.[一-龥]@[a-z]{7}\.com",
     "请联系jo@example.com谢谢": r"请联系[a-z]{2}@[a-z]{7}\.com谢谢",
     "电话(702) 555-0743谢谢": r"电话\(\d{3}\) \d{3}-\d{4}谢谢",
     "Tel. 030 1234567": r"Tel\. 0\d\d \d{7}",
