@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,16 +59,16 @@ def test_a_dominant_customer_is_split_when_the_masters_cannot_be_broadcast(catal
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
     shipments = catalog.shipments().withColumn("customer_id", F.left("customer_id", F.lit(1)))
     masters = map(catalog.read, ("warehouse_master", "product_master", "customer_accounts"))
-    enriched = enrich(shipments, *masters)
-    assert len(enriched.collect()) == shipments.count()
-    assert re.search(r"Join\(skew=true\) \[customer_id", plan_of(enriched))
+    enriched = enrich(shipments, *masters).withColumn("task", F.spark_partition_id())
+    rows_per_task = Counter(row.task for row in enriched.collect())
+    assert rows_per_task.total() == shipments.count()
+    assert max(rows_per_task.values()) < rows_per_task.total() / 3
 
 
 def test_a_daily_run_reads_no_stored_table_whole(spark, lake, messy_dir, configure, monkeypatch):
