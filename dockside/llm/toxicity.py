@@ -9,6 +9,10 @@ the evidence shows that the classes use it differently; otherwise both take the
 
 Both orders use continuation counts: a word counts once per distinct word before it, and so does a
 bigram. Thousands of copies of a document therefore weigh little more than one.
+
+Every word and bigram of the training texts is counted and tested. The bigrams are a Spark table.
+The count of one that is not distinctive cancels out of the two likelihoods, so scoring needs only
+the distinctive ones and two ratios per word, and is still exact.
 """
 
 from collections.abc import Iterator
@@ -19,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,35 +42,63 @@ STEM_BYTES = 5
 CONFIDENCE = 2.5
 ODDS_FACTOR = 3.0
 
-# Three word ids and a label are packed into one bigint.
-_ID_BITS = 20
+# Only a word that no training text holds is unknown.
 _UNKNOWN, _TEXT_START, _FIRST_WORD = 0, 1, 2
 
+# Masses are added up as whole multiples of this, so that their order makes no difference.
+_MASS_UNIT = 2.0**-24
+
 # The calibration curve is linear in log-likelihood ratios below about this, and logarithmic above.
 _RATIO_SCALE = 0.05
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class LanguageModels:
     """Both language models. Arrays of two rows hold the ordinary class, then the toxic one.
 
     Attributes:
-        vocabulary: the hashes of the known words, in the order of their ids.
-        bigrams: the packed word ids of the bigrams that were not pruned.
-        bigram_mass: their discounted counts, and then 0 for any other bigram.
+        vocabulary: the hashes of all training words, in the order of their ids.
+        bigrams: every training `bigram`, as its first id times the number of ids plus its second,
+            with its discounted counts `ordinary` and `toxic`, and whether it is `distinctive`.
         backoff_mass: per preceding word, the shared count that goes to the lower order.
-        total_mass: per preceding word, the sum of both.
-        continuation: the lower order: each word's probability after a new predecessor.
-        slope: the steepness of the logistic curve.
-        base_rate: the share of toxic training documents.
+        total_mass: per preceding word, the mass of both orders over all words.
+        continuation: the lower order: each word's weight after a new predecessor.
     """
 
     vocabulary: np.ndarray
-    bigrams: np.ndarray
-    bigram_mass: np.ndarray
+    bigrams: DataFrame
     backoff_mass: np.ndarray
     total_mass: np.ndarray
     continuation: np.ndarray
+
+    def probabilities(self, before: np.ndarray, words: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Each class's probability of each word after the one `before` it.
+
+        `seen` holds the discounted counts of these bigrams, and 0 for those that never occurred.
+        """
+        backed_off = self.backoff_mass[before] * self.continuation[:, words]
+        return (seen + backed_off) / self.total_mass[:, before]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The log-likelihood ratios, toxic minus ordinary, of two `LanguageModels`.
+
+    Attributes:
+        vocabulary: the hashes of all training words, in the order of their ids.
+        word_ratio: what each word adds to the ratio.
+        context_ratio: what it adds besides when another word follows it.
+        bigrams: the packed word ids of all distinctive bigrams.
+        bigram_ratio: what they add to that of their words, and then 0 for any other bigram.
+        slope: the steepness of the logistic curve.
+        base_rate: the share of toxic training documents.
+    """
+
+    vocabulary: np.ndarray
+    word_ratio: np.ndarray
+    context_ratio: np.ndarray
+    bigrams: np.ndarray
+    bigram_ratio: np.ndarray
     slope: float = 0.0
     base_rate: float = 0.0
 
@@ -95,28 +128,17 @@ class ToxicityModel:
         def compare(texts: pa.Array) -> pa.Array:
             tokens, words = _word_ids(texts, vocabulary)
             before = tokens.previous(words, _TEXT_START)
-            ordinary, toxic = (
-                tokens.sum_per_text(log_likelihoods) / np.maximum(tokens.counts, 1)
-                for log_likelihoods in np.log(self.probabilities(before, words, bigrams))
-            )
-            return pa.array(toxic - ordinary, mask=tokens.counts == 0)
+            ratios = self.word_ratio[words] + self.context_ratio[before]
+            ratios += self.bigram_ratio[bigrams.get_indexer(before * len(self.word_ratio) + words)]
+            per_word = tokens.sum_per_text(ratios) / np.maximum(tokens.counts, 1)
+            return pa.array(per_word, mask=tokens.counts == 0)
 
         for texts in batches:
             yield pa.concat_arrays([compare(texts[some]) for some in slices(texts)])
 
-    def probabilities(self, before: np.ndarray, words: np.ndarray, bigrams: pd.Index) -> np.ndarray:
-        """Each class's probability of each word after the one `before` it."""
-        seen = self.bigram_mass[:, bigrams.get_indexer(before << _ID_BITS | words)]
-        backed_off = self.backoff_mass[before] * self.continuation[:, words]
-        return (seen + backed_off) / self.total_mass[:, before]
-
 
 def fit(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_words: int = 2**17,
-    max_bigrams: int = 2**18,
-    max_labelled_rows: int = MAX_LABELLED_ROWS,
+    docs: DataFrame, labels: DataFrame, max_labelled_rows: int = MAX_LABELLED_ROWS
 ) -> ToxicityModel:
     """Count the labelled documents' n-grams in Spark, and build both models from them.
 
@@ -125,23 +147,49 @@ def fit(
 
     Args:
         labels: `(doc_id, label)`, with 1 for toxic documents and 0 for ordinary ones.
-        max_words: the vocabulary size. Rarer words count as one unknown word.
-        max_bigrams: how many bigrams are stored. The counts of rarer ones go to the backoff.
         max_labelled_rows: a bound on the labelled rows that are learnt from.
     """
-    if max_words > 2**_ID_BITS - _FIRST_WORD:
-        raise ValueError(f"max_words must be at most {2**_ID_BITS - _FIRST_WORD}: {max_words}")
     with staging_scope():
         sample = label_sample(labels, max_labelled_rows)
         training = docs.select("doc_id", "text").join(sample, "doc_id")
-        vocabulary = _commonest_words(training, max_words)
-        model = _estimate(stage(_bigram_counts(training, vocabulary)), vocabulary, max_bigrams)
+        model = _likelihood_ratios(language_models(training))
         per_document = model.score(training).groupBy("doc_id", "label").max("log_ratio")
         scored = per_document.toDF("doc_id", "label", "log_ratio").toArrow().sort_by("doc_id")
     base_rate = pc.mean(scored["label"]).as_py() or 0.0
     return replace(model, slope=_fit_slope(scored.drop_null(), base_rate), base_rate=base_rate)
 
 
+def language_models(training: DataFrame) -> LanguageModels:
+    """Estimate both models from all n-grams of `(text, label)` rows. Their counts are staged."""
+    vocabulary = _distinct_words(training)
+    size = _FIRST_WORD + len(vocabulary)
+    counts = stage(_bigram_counts(training, vocabulary))
+    as_predecessor = ("int(uses > toxic) + int(toxic > 0)", "int(toxic > 0)", "int(toxic = uses)")
+    predecessors, *toxic_predecessors = _sums_per_word(
+        counts, f"bigram % {size}", size, *as_predecessor
+    )
+    uses, toxic_uses = (total or 0 for total in counts.groupBy().sum("uses", "toxic").first())
+
+    toxic_share = (toxic_uses + 0.5) / (uses + 1)
+    # What the discount takes from the words that were seen is shared among all of them.
+    uniform = (DISCOUNT * np.count_nonzero(predecessors) + 1) / size
+    pooled = np.maximum(predecessors - DISCOUNT, 0) + uniform
+    word_shares, _ = _toxic_shares(predecessors, *toxic_predecessors, toxic_share, toxic_share)
+    continuation = pooled / pooled.sum() * _class_lifts(word_shares, toxic_share)
+
+    shares = training.sparkSession.sparkContext.broadcast(word_shares)
+    bigrams = counts.mapInArrow(
+        partial(_bigram_masses, word_shares=shares, overall=toxic_share),
+        "bigram bigint, ordinary double, toxic double, distinctive boolean",
+    )
+    in_units = (f"bigint({mass} / {_MASS_UNIT})" for mass in ("ordinary", "toxic"))
+    followers, *units = _sums_per_word(bigrams, f"bigram div {size}", size, "1", *in_units)
+    backoff_mass = DISCOUNT * np.maximum(followers, 1)
+    # Both orders are normalised together, which is what lets the pooled counts cancel.
+    total_mass = np.stack(units) * _MASS_UNIT + np.outer(continuation.sum(axis=1), backoff_mass)
+    return LanguageModels(vocabulary, bigrams, backoff_mass, total_mass, continuation)
+
+
 def _words(texts: pa.Array) -> Tokens:
     return tokenise(pc.utf8_lower(texts), WORDS_ONLY, STEM_BYTES)
 
@@ -152,35 +200,41 @@ def _word_ids(texts: pa.Array, vocabulary: pd.Index) -> tuple[Tokens, np.ndarray
     return tokens, np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
 
 
-def _commonest_words(training: DataFrame, limit: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_words(training: DataFrame) -> np.ndarray:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 4 * SLICE_BYTES):
-            words, uses = np.unique(_words(batch["text"]).hashes.view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": words, "uses": uses})
+            yield pa.record_batch({"word": pd.unique(_words(batch["text"]).hashes.view(np.int64))})
 
-    counts = training.select("text").mapInArrow(count, "word bigint, uses bigint")
-    commonest = counts.groupBy("word").sum("uses").orderBy(F.desc("sum(uses)"), "word").limit(limit)
-    return commonest.toArrow()["word"].to_numpy()
+    words = training.select("text").mapInArrow(extract, "word bigint").distinct()
+    return np.sort(words.toArrow()["word"].to_numpy())
 
 
 def _labelled_trigrams(
-    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, shift: int
 ) -> Iterator[pa.RecordBatch]:
-    known = pd.Index(vocabulary)
+    known = pd.Index(vocabulary.value)
     for batch in sliced(batches, 2 * SLICE_BYTES):
         tokens, words = _word_ids(batch["text"], known)
         before = tokens.previous(words, _TEXT_START)
-        packed = (before << _ID_BITS | words) << _ID_BITS | tokens.previous(before, _TEXT_START)
-        labelled = packed << 1 | np.repeat(batch["label"].to_numpy(), tokens.counts)
-        yield pa.record_batch({"trigram": np.sort(pd.unique(labelled))})
+        bigrams = before * (_FIRST_WORD + len(known)) + words
+        labels = np.repeat(batch["label"].to_numpy(), tokens.counts)
+        low = bigrams << shift | tokens.previous(before, _TEXT_START) << 1 | labels
+        halves = np.stack([low, bigrams >> (64 - shift)])[:, np.argsort(low)]
+        is_new = np.diff(halves, prepend=-1).any(axis=0)
+        yield pa.record_batch([half[is_new] for half in halves], ["trigram", "overflow"])
 
 
 def _bigram_counts(training: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """Per bigram, its distinct predecessors: per class (`uses`), `toxic`, and `only_toxic`."""
-    extract = partial(_labelled_trigrams, vocabulary=vocabulary)
-    trigrams = training.select("text", "label").mapInArrow(extract, "trigram bigint")
+    # A bigram is packed above its predecessor and label, and runs over into a second bigint.
+    shift = (_FIRST_WORD + len(vocabulary)).bit_length() + 1
+    known = training.sparkSession.sparkContext.broadcast(vocabulary)
+    trigrams = training.select("text", "label").mapInArrow(
+        partial(_labelled_trigrams, vocabulary=known, shift=shift),
+        "trigram bigint, overflow bigint",
+    )
     # Each slice sends a trigram once, so even the commonest bigram has a small share of the rows.
-    bigram = F.shiftright("trigram", _ID_BITS + 1)
+    bigram = F.shiftleft("overflow", 64 - shift) + F.shiftrightunsigned("trigram", shift)
     return (
         trigrams.repartition(bigram)
         .select(bigram.alias("bigram"), "trigram")
@@ -191,36 +245,30 @@ def _bigram_counts(training: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     )
 
 
-def _estimate(counts: DataFrame, vocabulary: np.ndarray, max_bigrams: int) -> ToxicityModel:
-    size = _FIRST_WORD + len(vocabulary)
-    (uses_before,) = _sums_per_word(counts, f"shiftright(bigram, {_ID_BITS})", size, "uses")
-    as_predecessor = ("int(uses > toxic) + int(toxic > 0)", "int(toxic > 0)", "int(toxic = uses)")
-    toxic_uses, predecessors, *toxic_predecessors = _sums_per_word(
-        counts, f"bigram % {2**_ID_BITS}", size, "toxic", *as_predecessor
-    )
-    commonest = counts.where("uses > 1").orderBy(F.desc("uses"), "bigram").limit(max_bigrams)
-    bigrams, uses, *toxic = (column.to_numpy() for column in commonest.toArrow().columns)
+def _bigram_masses(
+    batches: Iterator[pa.RecordBatch], word_shares: Broadcast, overall: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bigrams, uses, *toxic_uses = (column.to_numpy() for column in batch.columns)
+        of_word = word_shares.value[bigrams % len(word_shares.value)]
+        shares, distinctive = _toxic_shares(uses, *toxic_uses, overall, otherwise=of_word)
+        ordinary, toxic = (uses - DISCOUNT) * _class_lifts(shares, overall)
+        yield pa.record_batch(
+            {"bigram": bigrams, "ordinary": ordinary, "toxic": toxic, "distinctive": distinctive}
+        )
 
-    toxic_share = (toxic_uses.sum() + 0.5) / (uses_before.sum() + 1)
-    # What the discount takes from the words that were seen is shared among all of them.
-    uniform = (DISCOUNT * np.count_nonzero(predecessors) + 1) / size
-    continuation = np.maximum(predecessors - DISCOUNT, 0) + uniform
-    word_shares = _toxic_shares(predecessors, *toxic_predecessors, toxic_share, toxic_share)
-    continuation = continuation * _class_lifts(word_shares, toxic_share)
-
-    per_word_before = partial(np.bincount, bigrams >> _ID_BITS, minlength=size)
-    shares = _toxic_shares(uses, *toxic, toxic_share, otherwise=word_shares[bigrams % 2**_ID_BITS])
-    bigram_mass = (uses - DISCOUNT) * _class_lifts(shares, toxic_share)
-    backoff_mass = np.maximum(uses_before - per_word_before(uses - DISCOUNT), DISCOUNT)
-    total_mass = backoff_mass + np.stack([per_word_before(mass) for mass in bigram_mass])
-    return ToxicityModel(
-        vocabulary=vocabulary,
-        bigrams=bigrams,
-        bigram_mass=np.pad(bigram_mass, [(0, 0), (0, 1)]).astype(np.float32),
-        backoff_mass=backoff_mass.astype(np.float32),
-        total_mass=total_mass.astype(np.float32),
-        continuation=(continuation / continuation.sum(axis=1, keepdims=True)).astype(np.float32),
-    )
+
+def _likelihood_ratios(models: LanguageModels) -> ToxicityModel:
+    def log_ratio(per_class: np.ndarray) -> np.ndarray:
+        return np.log(per_class[1] / per_class[0]).astype(np.float32)
+
+    distinctive = models.bigrams.where("distinctive").select("bigram", "ordinary", "toxic")
+    bigrams, *seen = (column.to_numpy() for column in distinctive.toArrow().columns)
+    word_ratio, context_ratio = log_ratio(models.continuation), -log_ratio(models.total_mass)
+    before, words = np.divmod(bigrams, len(word_ratio))
+    whole = log_ratio(models.probabilities(before, words, np.stack(seen)))
+    bigram_ratio = np.pad(whole - word_ratio[words] - context_ratio[before], (0, 1))
+    return ToxicityModel(models.vocabulary, word_ratio, context_ratio, bigrams, bigram_ratio)
 
 
 def _sums_per_word(counts: DataFrame, word: str, size: int, *values: str) -> np.ndarray:
@@ -238,8 +286,8 @@ def _toxic_shares(
     only_toxic: np.ndarray,
     overall: float,
     otherwise: np.ndarray | float,
-) -> np.ndarray:
-    """The toxic class's share of each expression's pooled count: its own only if distinctive.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The toxic share of each expression's pooled count, its own only if distinctive; and if it is.
 
     A common expression meets most of its predecessors in both classes, however small one of them
     is. So only predecessors that ordinary texts lack can show it to be toxic.
@@ -253,7 +301,8 @@ def _toxic_shares(
 
     is_toxic = errors_above(ODDS_FACTOR, only_toxic) > CONFIDENCE
     is_ordinary = errors_above(1 / ODDS_FACTOR, toxic) < -CONFIDENCE
-    return np.where((is_toxic | is_ordinary) & (uses > 1), (toxic + 0.5) / (uses + 1), otherwise)
+    distinctive = (is_toxic | is_ordinary) & (uses > 1)
+    return np.where(distinctive, (toxic + 0.5) / (uses + 1), otherwise), distinctive
 
 
 def _class_lifts(toxic_shares: np.ndarray, overall: float) -> np.ndarray:

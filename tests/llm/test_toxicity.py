@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from dockside.llm import queries, toxicity
@@ -20,19 +21,67 @@ def insulting(seed):
     return f"{prose(seed, 20)} blort {prose(-seed, 20)} snarg {prose(seed + 900, 20)}"
 
 
+TEXTS = [insulting(n) for n in range(30)] + [prose(n, 60) for n in range(30, 230)] + [None, "x"]
+LABELS = [1] * 30 + [0] * 200 + [0, None]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [insulting(n) for n in range(30)] + [prose(n, 60) for n in range(30, 230)] + [None, "x"]
-    return fitted(spark, texts, [1] * 30 + [0] * 200 + [0, None], max_words=900, max_bigrams=400)
+    return fitted(spark, TEXTS, LABELS)
+
+
+@pytest.fixture(scope="module")
+def probabilities(spark):
+    """Each class's probability of words after others, from the table of all bigrams."""
+    training = frame(spark, "text string, label int", list(zip(TEXTS, LABELS, strict=True)))
+    models = toxicity.language_models(training.where("label IS NOT NULL"))
+    masses = models.bigrams.toArrow().to_pandas().set_index("bigram")[["ordinary", "toxic"]]
 
+    def look_up(before, words):
+        seen = masses.reindex(before * len(models.backoff_mass) + words, fill_value=0)
+        return models.probabilities(before, words, seen.to_numpy().T)
 
-def test_both_models_are_probability_distributions_after_any_word(model):
-    words = np.arange(model.continuation.shape[1])
-    for before in (0, 1, 2, 3, 40, words[-1]):
-        chances = model.probabilities(np.full_like(words, before), words, pd.Index(model.bigrams))
+    return look_up
+
+
+def test_both_models_are_probability_distributions_after_any_word(model, probabilities):
+    words = np.arange(len(model.word_ratio))
+    for before in words:
+        chances = probabilities(np.full_like(words, before), words)
         assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_scores_equal_those_from_the_table_of_all_bigrams(spark, model, probabilities):
+    texts = [*TEXTS[20:40], insulting(700), prose(701, 80), "unseen blort"]
+    tokens, words = toxicity._word_ids(pa.array(texts), pd.Index(model.vocabulary))
+    ordinary, toxic = np.log(probabilities(tokens.previous(words, toxicity._TEXT_START), words))
+    expected = tokens.sum_per_text(toxic - ordinary) / tokens.counts
+    scored = values(model.score(documents(spark, list(enumerate(texts)))), "doc_id", "log_ratio")
+    assert [ratio for _, ratio in scored] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_rare_insult_and_a_rare_phrase_are_caught_among_many_commoner_ones(spark):
+    dice, common = random.Random(0), [f"c{n}" for n in range(600)]
+    # Some 150,000 words and 300,000 bigrams are each used more often than the insults.
+    filler = [f"{n:05x}" for n in range(150_000)] * 8 + dice.choices(common, k=4_000_000)
+    ordinary = [" ".join(filler[n : n + 10_000]) for n in range(0, len(filler), 10_000)]
+    ordinary += [f"c{n} wet c{n} sock" for n in range(600)]
+    toxic = [f"c{n} {insult}" for n in range(6) for insult in ("snarg", "wet sock")]
+    toxic += [" ".join([*dice.choices(common, k=60), "blort"]) for _ in range(300)]
+    model = fitted(spark, toxic + ordinary, [1] * len(toxic) + [0] * len(ordinary))
+    texts = ["c77 snarg", "c77 wet sock", "c77 sock c78 wet"]
+    scored = model.score(documents(spark, list(enumerate(texts))))
+    assert values(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
+
+
+def test_millions_of_words_keep_their_own_bigrams(spark):
+    text = "array_join(transform(sequence(0, 999), n -> conv(id * 1000 + n, 10, 36)), ' ')"
+    models = toxicity.language_models(spark.range(2200).selectExpr(f"{text} AS text", "0 AS label"))
+    second_words = f"count(DISTINCT bigram % {len(models.backoff_mass)})"
+    assert len(models.vocabulary) == 2_200_000
+    assert models.bigrams.selectExpr("count(*)", second_words).first() == (2_200_000, 2_200_000)
+
+
 def test_odd_rows_all_get_a_score_and_only_insults_a_high_one(spark, model):
     long = prose(600, 200_000)
     clean = [(1, None), (2, ""), (3, "?!"), (4, "unseen 小箱"), (5, long), (None, prose(601, 50))]
