@@ -1,5 +1,6 @@
 """The main text of web pages: what fills the weightiest slot of their host's template."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -27,6 +28,10 @@ _CREDIBLE_SHARE = 0.25
 _TEMPLATES_HELD = 256
 _EMBEDDED = ("blockquote", "figure", "pre", "table")
 _PARTS_OF_LISTS = ("dd", "dt", "li", "tbody", "td", "tfoot", "th", "thead", "tr")
+_NAMES_A_LEAD = re.compile(
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+    r"(?i:abstract|intro|introduction|lead|lede|standfirst|subtitle|summary)(?![a-z])"
+)
 
 
 class _Entry(NamedTuple):
@@ -88,11 +93,14 @@ class _Page:
         self.nodes = _without_menus([node for node in nodes if not node.is_furniture])
         self.children: dict[Node, list[Node]] = defaultdict(list)
         self.filling: Counter[Node] = Counter()
+        self.varying: set[Node] = set()
         for node in reversed(self.nodes[1:]):
             # The template's own text counts just enough to find the way among identical pages.
             self.filling[node] += node.prose * (0.01 if node.token in template else 1)
             self.filling[node.parent] += self.filling[node]
             self.children[node.parent].append(node)
+            if node in self.varying or (node.prose and node.token not in template):
+                self.varying.update((node, node.parent))
 
         titles = [node for node in self.nodes if node.prose and node.parent.tag == "h1"]
         if any(node.text and node.token not in template for node in self.nodes):
@@ -107,7 +115,7 @@ class _Page:
         if self.title and slot not in self.around_title:
             title_depth = sum(node in self.around_title for node in outer) - 1
             beside = (child for node in outer[title_depth or 1 :] for child in self.children[node])
-            chosen.update(node for node in beside if node.tag in TEXT_TAGS)
+            chosen.update(node for node in beside if node.tag in TEXT_TAGS or self._is_lead(node))
         inserts = self._inserts(slot)
         for node in self.nodes[1:]:
             if node.parent in chosen and node not in inserts:
@@ -160,8 +168,23 @@ class _Page:
         is_list = not are_columns and (bool(node.label) or not has_title)
         return len(alike) > 1 and (node.tag == "section" or is_list)
 
+    def _is_lead(self, node: Node) -> bool:
+        return bool(_NAMES_A_LEAD.search(node.label))
+
+    def _has_varying_paragraphs(self, box: Node) -> bool:
+        level = [box]
+        while level and not any(node.tag in TEXT_TAGS for node in level):
+            level = [n for node in level for n in self.children[node] if n in self.varying]
+        return bool(level)
+
     def _inserts(self, slot: Node) -> set[Node]:
-        """The named boxes that the template puts among an article's paragraphs, such as adverts."""
+        """The named boxes that the template puts among an article's paragraphs, such as adverts.
+
+        An `article` element vouches for all its boxes. Elsewhere a box is part of the text if it
+        calls itself the lead, or if it holds running text that varies by page.
+        """
+        if slot.tag == "article":
+            return set()
         paragraphs = sum(self.filling[node] for node in self.children[slot] if node.tag == "p")
         boxes = [node for node in self.children[slot] if node.tag in ("div", "section")]
         fullest = max(boxes, key=self.filling.__getitem__, default=None)
@@ -173,6 +196,7 @@ class _Page:
             and box.label not in ("", body_label)
             and box not in self.around_title
             and not any(inner.tag in _EMBEDDED for inner in self.children[box])
+            and not (self._is_lead(box) or self._has_varying_paragraphs(box))
         }
 
 

@@ -78,6 +78,24 @@ def test_a_lone_page_is_judged_by_its_markup_and_copies_keep_their_article(spark
     check(spark, [*site("semantic", 1), *site("named", 1), *list(site("title apart", 1)) * 9])
 
 
+def test_a_lead_in_a_box_of_its_own_stays_however_many_pages_the_host_has(spark):
+    layouts = [
+        "<article><h1>{}</h1><div class='lead'>{}</div><div class='body'>{}</div></article>",
+        "<article><h1>{}</h1><section class='k1'>{}</section><p>{}</p></article>",
+        "<main><h1>{}</h1><div class='postLead'>{}</div><div class='body'>{}</div></main>",
+        "<div><h1>{}</h1><div class='lead'>{}</div><p>{}</p></div>",
+        "<div><h1>{}</h1><div class='k1'><div><p>{}</p></div></div><p>{}</p></div>",
+    ]
+    articles = [(prose(n, 4), prose(100 + n, 20), prose(200 + n, 90)) for n in range(12)]
+    rows = [
+        (f"https://h{host}-{pages}.example/{n}", layout.format(*parts), "\n".join(parts))
+        for host, layout in enumerate(layouts)
+        for pages in (3, 12)
+        for n, parts in enumerate(articles[:pages])
+    ]
+    check(spark, rows)
+
+
 def test_a_template_nests_its_classes_and_leaves_out_unordered_ones(spark):
     def page(number):
         optional = "<dl><dt>Note</dt></dl>" * (number % 2)
