@@ -118,6 +118,8 @@ DETECTORS = (
     ),
 )
 
+_NAME_KINDS = ("given_name", "surname")
+
 # In a text that names someone, every capitalised word may be that name on its own.
 _LONE_NAME = Detector((_NAME, "word"))
 
@@ -130,11 +132,13 @@ def find_entities(docs: DataFrame) -> DataFrame:
     """One row per place where a text holds personal data or a secret.
 
     Returns the document's `ROW_KEY`, the `kind`, the `surface` as written, its `start` in UTF-8
-    bytes from 0, and the `gender` that a title gives a name. Once a text gives a name in full or
-    with a title, its parts are also found where they stand alone. Repeated rows count once.
+    bytes from 0, and the `gender` that a title gives a name. Once a text gives a name in full,
+    with a title or in an introduction, its parts are also found where they stand alone. Repeated
+    rows count once.
     """
     ordinary, with_lone_names = _any_of(*DETECTORS), _any_of(*DETECTORS, _LONE_NAME)
-    names_someone = _any_of(*(d for d in DETECTORS if d.parts[-1][1] == "surname"))
+    naming = (d for d in DETECTORS if any(kind in _NAME_KINDS for _, kind in d.parts))
+    names_someone = _any_of(*naming)
     pattern = f"if(text RLIKE {names_someone}, {with_lone_names}, {ordinary})"
     mentions = (
         docs.where(f"text RLIKE {ordinary}")
@@ -153,7 +157,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
     parts = mentions.selectExpr("*", f"posexplode({_parts_of_mention()}) AS (part_no, part)")
     step = "octet_length(part.surface) + if(part_no = 0, gap, 0)"
     end = f"sum({step}) OVER ({in_text} ORDER BY mention_no, part_no)"
-    as_name = "if(part.kind IN ('given_name', 'surname'), part.kind, NULL)"
+    as_name = f"if(part.kind IN ({quoted(*_NAME_KINDS)}), part.kind, NULL)"
     named_elsewhere = f"max({as_name}) OVER ({in_text}, part.surface)"
     genders = (
         f"WHEN regexp_extract(mention, '^[^. ]*', 0) IN ({quoted(*TITLES[gender])})"

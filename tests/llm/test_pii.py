@@ -107,6 +107,11 @@ def test_an_entity_has_one_surrogate_in_all_its_spellings(spark):
     assert re.sub(r"\W", "", one).upper() == re.sub(r"\W", "", other)
 
 
+def test_an_introduced_name_is_also_replaced_where_it_stands_alone(spark):
+    (text,) = replaced(spark, ["My name is Quuxel. Later Quuxel left."])
+    assert re.fullmatch(r"My name is (?!Quuxel)(\w+)\. Later \1 left\.", text)
+
+
 def test_entities_stay_distinct_and_unreal_in_a_crowded_format(spark):
     real = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
     surrogates = replaced(spark, real + [real[0]] * 600)
