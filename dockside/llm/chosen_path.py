@@ -2,14 +2,15 @@
 
 Each node of a tree picks a few positions of the MinHash sketch at random, and sends each of its
 documents to the child named by the document's token there. Similar documents stay together with a
-chance that falls only slowly with depth, and independent trees raise it to the wanted recall. A
+chance that falls only slowly with depth, and further trees raise it to the wanted recall. A
 node stops branching once it is small, and its sketches are then compared exhaustively.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log, prod, sqrt
+from math import ceil, comb, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +54,35 @@ class Forest:
 
     @property
     def trees(self) -> int:
-        """How many trees reach the recall."""
-        survival = 1.0
+        """How many trees reach the recall.
+
+        All trees read the same sketches, so they are independent only given the number of positions
+        on which a pair agrees. The chance of a miss is averaged over that number.
+
+        Raises:
+            ValueError: if the sketches are too short for any forest to reach the recall.
+        """
+        agreement = np.arange(SKETCH_TOKENS + 1)
+        survival = (agreement >= self.least_agreement).astype(float)
         for _ in range(_LEVELS_PER_ROUND * _ROUNDS):
-            survival = 1 - prod(1 - p * self.threshold * survival for p in self.branch_chances)
-        return 1 if survival == 1 else ceil(log(1 - self.recall) / log(1 - survival))
+            step = agreement / SKETCH_TOKENS * survival
+            survival = 1 - prod(1 - p * step for p in self.branch_chances)
+        chances, sizes = _agreement_chances(self.threshold), range(2**31)
+
+        def is_enough(trees: int) -> bool:
+            return chances @ (1 - survival) ** trees <= 1 - self.recall
+
+        if not is_enough(sizes[-1]):
+            raise ValueError(f"sketches of {SKETCH_TOKENS} tokens can't reach this recall: {self}")
+        return bisect_left(sizes, True, key=is_enough)
+
+    @property
+    def least_agreement(self) -> int:
+        """On how many positions two sketches must agree. That takes at most half of the misses."""
+        spread = sqrt(self.threshold * (1 - self.threshold) * SKETCH_TOKENS)
+        plausible = ceil(self.threshold * SKETCH_TOKENS - _SKETCH_ERRORS * spread)
+        ruled_out = np.cumsum(_agreement_chances(self.threshold))
+        return min(plausible, int(np.searchsorted(ruled_out, (1 - self.recall) / 2)))
 
     def clusters(self, sets: DataFrame) -> DataFrame:
         """Group `(doc_id, size, sketch)` rows into overlapping clusters of likely matches.
@@ -88,11 +113,19 @@ class Forest:
     def _compared(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
         nodes = members.select("node", "doc_id").join(sketches, "doc_id").groupBy("node")
         listed = nodes.agg(*named(members="sort_array(collect_list(struct(doc_id, size, sketch)))"))
-        match = partial(_match_sketches, threshold=self.threshold)
+        match = partial(
+            _match_sketches, threshold=self.threshold, least_agreement=self.least_agreement
+        )
         matched = listed.mapInArrow(match, "node bigint, doc_id bigint, anchor bigint")
         return matched.selectExpr("xxhash64(node, anchor) AS cluster", "doc_id", "anchor")
 
 
+def _agreement_chances(similarity: float) -> np.ndarray:
+    """The chances that the sketches of two such sets agree on 0, 1, ... of their positions."""
+    n, p = SKETCH_TOKENS, similarity
+    return np.array([comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)], float)
+
+
 def _descend(
     batches: Iterator[pa.RecordBatch], branch_chances: list[float]
 ) -> Iterator[pa.RecordBatch]:
@@ -111,9 +144,9 @@ def _descend(
         yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": batch["doc_id"].take(rows)})
 
 
-def _match_sketches(nodes: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    spread = sqrt(threshold * (1 - threshold) * SKETCH_TOKENS)
-    least_agreement = threshold * SKETCH_TOKENS - _SKETCH_ERRORS * spread
+def _match_sketches(
+    nodes: Iterator[pa.RecordBatch], threshold: float, least_agreement: int
+) -> Iterator[pa.RecordBatch]:
     for batch in nodes:
         ids, sizes, sketches = batch["members"].flatten().flatten()
         sizes, tokens = sizes.to_numpy(), _token_matrix(sketches)

@@ -3,11 +3,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockside.llm import queries
-from dockside.llm.chosen_path import Forest
+from dockside.llm.chosen_path import _ROUNDS, Forest, _descend
 from dockside.llm.near_dedup import near_duplicate_groups
+from dockside.llm.shingles import SKETCH_TOKENS
 from tests.llm.corpus import ascii_lower, assert_matches_statement, documents, prose, words_of
 from tests.rows import nulls_first, values
 
@@ -87,6 +90,33 @@ def test_more_recall_takes_more_trees():
     assert sum(Forest(0.3).branch_chances) == pytest.approx(1 / 0.3)
 
 
+def test_pairs_at_the_threshold_reach_the_greatest_depth_with_the_promised_recall():
+    forest, pairs, dice = Forest(0.85), 100_000, np.random.default_rng(0)
+    differs = (dice.random((pairs, SKETCH_TOKENS)) > forest.threshold).astype(np.uint16)
+    sides = [pa.array(map(bytes, tokens)) for tokens in (np.zeros_like(differs), differs)]
+
+    def children(sketches, ids, nodes):
+        listed = pa.ListArray.from_arrays(np.arange(len(ids) + 1), nodes)
+        batch = pa.record_batch({"doc_id": ids, "sketch": sketches.take(ids), "nodes": listed})
+        return pa.Table.from_batches(_descend([batch], forest.branch_chances))
+
+    missed = np.arange(pairs)
+    for _ in range(forest.trees):
+        ids, nodes = missed, dice.integers(2**63, size=len(missed))
+        for _ in range(_ROUNDS):
+            one, other = (children(sketches, ids, nodes) for sketches in sides)
+            shared = one.join(other, ["doc_id", "node"], join_type="inner")
+            ids, nodes = shared["doc_id"].to_numpy(), shared["node"].to_numpy()
+        missed = np.setdiff1d(missed, ids)
+    assert len(missed) / pairs <= 1 - forest.recall
+
+
+def test_a_recall_beyond_the_sketches_is_refused():
+    assert Forest(0.85, recall=1 - 1e-9).trees > Forest(0.85).trees
+    with pytest.raises(ValueError, match="can't reach"):
+        assert Forest(0.01).trees
+
+
 def test_the_query_matches_its_statement(spark, sample_dir):
     result = queries.near_duplicates(spark, sample_dir)
     assert_matches_statement(result, "near_duplicates", sample_dir)
