@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockside.catalog import Catalog
-from dockside.feeds import FEEDS
+from dockside.feeds import FEEDS, SHIPPING
 from dockside.functions.dates import days_before
 from dockside.plans.model import Mode
 from dockside.registry import QUERIES
 from dockside.reports.shipments import enrich
 from dockside.sources.landing import scan
-from dockside.sources.table import StoredTable
+from dockside.sources.layout import Layout
+from dockside.sources.table import StoredTable, Table
 from tests.messy_data import LAST_DAY
 from tests.test_model_runs import job_on
 
@@ -43,6 +44,24 @@ def test_alerts_reduce_each_key_before_their_only_shuffle_and_push_the_horizon_d
     assert "GreaterThanOrEqual(stock_snapshot_date" in below
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_task_reads_a_bounded_share_of_a_feed(spark, lake, messy_dir, configure, is_stored):
+    scans = Catalog(spark, messy_dir).feed(SHIPPING)
+    scans = scans.withColumn("_ingestion_date", F.lit(LAST_DAY)).repartition(8)
+    if is_stored:
+        Table(lake / SHIPPING.table, Layout("_ingestion_date")).overwrite(scans, gather=False)
+    else:
+        scans.write.parquet(f"{lake}/{SHIPPING.table}.parquet")
+    # Each of the eight files now counts as 16 MB, and no idle core calls for smaller splits.
+    configure({"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"})
+    settings = spark.conf.getAll
+
+    feed = Catalog(spark, lake.path).feed(SHIPPING)
+    assert (feed.rdd.getNumPartitions(), feed.count()) == (4, scans.count())
+    assert feed.sparkSession is spark and spark.conf.getAll == settings
+    assert "Union" not in plan_of(feed)
+
+
 def test_source_tests_read_only_the_tested_columns(spark, sample_dir, catalog):
     plan = plan_of(QUERIES["source_tests"](spark, sample_dir))
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
