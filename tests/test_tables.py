@@ -17,6 +17,7 @@ from dockside.sources.layout import Layout
 from dockside.sources.scratch import scratch_folder, stage, staging_scope
 from dockside.sources.table import Table, UnfinishedWrite
 from tests.rows import data_files, day, frame, nulls_first, values
+from tests.work import shuffled_rows
 
 COLUMNS = "key string, day date, value int"
 STORED = [(None, day(0), 0), ("a", day(0), 1), ("b", day(1), 2), ("c", None, 3)]
@@ -66,6 +67,13 @@ def test_only_partitions_that_lose_or_gain_a_row_are_rewritten(spark, table):
     assert merged.last_date("day") == day(0)
 
 
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, table):
+    table.overwrite(frame(spark, COLUMNS, [(str(n), day(0), n) for n in range(1000)]))
+    batch = stage(frame(spark, COLUMNS, [("7", day(0), -1)]))
+    assert shuffled_rows(spark, lambda: upsert(table, batch, ["key"])) < 100
+    assert values(table.read(), "value") == [(n,) for n in range(-1, 1000) if n != 7]
+
+
 def test_another_engine_finds_no_replaced_row(spark, table):
     upsert(table, frame(spark, COLUMNS, [("b", day(2), 9)]), ["key"])
     found = duckdb.sql(f"SELECT value FROM '{table.location}/*/*.parquet' ORDER BY 1").fetchall()
