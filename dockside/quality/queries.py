@@ -88,13 +88,14 @@ def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row in silver and gold, and count the lost and the unexpected."""
     catalog = Catalog(spark, data_dir)
+    due = {feed.name: catalog.clean_once(feed) for feed in (STOCK, SHIPPING)}
     layers = [
         (STOCK, catalog.snapshots(lineage=True), catalog.alerts(), completeness.TO_ALERTS),
         (SHIPPING, catalog.shipments(lineage=True), catalog.rates(), completeness.TO_RATES),
     ]
     accounts = {
         feed.name: completeness.reconcile_layers(
-            catalog.feed(feed), silver, gold, way, catalog.horizon_start(feed)
+            catalog.feed(feed), silver, gold, way, catalog.horizon_start(feed), due[feed.name]
         )
         for feed, silver, gold, way in layers
     }

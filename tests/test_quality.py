@@ -12,6 +12,7 @@ from dockside.quality.completeness import TO_ALERTS, TO_RATES, reconcile_layers
 from dockside.quality.declared import ColumnTest, run_tests
 from dockside.quality.freshness import freshness
 from tests.rows import at, day, frame, scan, scan_frame, stock, stock_frame, values
+from tests.work import shuffled_rows
 
 
 def test_a_null_rate_must_be_strictly_over_the_limit(spark):
@@ -100,6 +101,17 @@ def test_a_rate_group_that_counts_too_few_has_lost_its_latest_shipments(spark):
     ]
 
 
+def test_reconciling_cleans_each_feed_once(spark, answer):
+    records = [stock(sku_id=f"P{n}") for n in range(1000)]
+
+    def reconcile():
+        columns = ("raw_rows", "filtered_out", "lost")
+        assert answer("layer_reconciliation", *columns, stock_feed=records) == [(1000, 1000, 0)]
+
+    # One shuffle chooses the trusted records, and one pairs their keys with silver's.
+    assert shuffled_rows(spark, reconcile) < 3500
+
+
 def test_any_table_is_checked_on_the_required_columns_that_it_has(answer):
     accounts = [{"customer_id": "", "is_key_account": False if n else None} for n in range(20)]
     products = [{"sku_id": "P1", "unit_weight_kg": float("nan")}]
