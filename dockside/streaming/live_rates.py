@@ -8,9 +8,9 @@ from dockside.functions.text import cleaned
 from dockside.models.delivery_rates import delivery_rates
 from dockside.models.silver_shipping import clean_scans, trusted_scans
 from dockside.operators.joins import not_matching
-from dockside.operators.latest import latest_per_key
+from dockside.operators.latest import latest_of_few
 from dockside.operators.upsert import replace_keys, upsert
-from dockside.sources.scratch import stage
+from dockside.sources.scratch import stage, stage_all
 from dockside.sources.source import FrameSource
 from dockside.sources.table import Table
 from dockside.streaming.job import StreamJob
@@ -56,8 +56,10 @@ class LiveRates(StreamJob):
         stored = self.shipments.recover() or FrameSource(batch.limit(0))
         arrived = batch.select(*_SHIPMENT)
         versions = stage(stored.lookup(arrived).unionByName(batch))
-        newest = latest_per_key(versions, _SHIPMENT, SHIPPING.trusted_by)
-        groups = versions.selectExpr("ship_date", *cleaned(_LANE)).distinct()
+        newest, groups = stage_all(
+            latest_of_few(versions, _SHIPMENT, SHIPPING.trusted_by, series=_SHIPMENT),
+            versions.selectExpr("ship_date", *cleaned(_LANE)).distinct(),
+        )
         others = not_matching(stored.lookup(groups, ids=_LANE), arrived)
         # Rates go first, since only the old state tells a repeated batch which groups were left.
         replace_keys(self.rates, groups, self._scored(others.unionByName(newest)))

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockside.settings import Settings
+from dockside.sources.scratch import stage
 from dockside.streaming.alert_board import AlertBoard
 from dockside.streaming.hourly_scans import HourlyScans
 from dockside.streaming.ingest import ShippingIngest
 from dockside.streaming.live_rates import LiveRates
 from dockside.streaming.stalls import StallAlarms
 from tests.rows import at, data_files, day, json_line, scan, scan_frame, stock, stock_frame, values
+from tests.work import shuffled_rows
 
 
 @pytest.fixture
@@ -55,6 +57,16 @@ def test_a_shipment_leaves_its_old_group_even_if_the_batch_is_repeated(spark, de
     assert values(rates, "ship_date", "ndd_total", "ndd_exception_count") == [(day(-30), 1, 1)]
 
 
+def test_the_newest_scans_of_a_batch_are_chosen_once(spark, lake):
+    job = LiveRates(lake / "job")
+    scans = scan_frame(spark, *(scan(shipment_id=f"S{n}") for n in range(1000)))
+    batch = stage(job.condense(scans.select(*job.columns)))
+    job.merge(batch, 0)
+    # Both versions of a shipment meet once, and the newer one goes to its partition.
+    assert shuffled_rows(spark, lambda: job.merge(batch, 1)) < 3500
+    assert values(job.result(), "ndd_total") == [(1000,)]
+
+
 def test_scans_count_once_despite_resends_and_a_repeated_batch(spark, deliver):
     deliver(HourlyScans, scan_frame(spark, scan(0), scan(0, order_id="O2")))
     resent, new = scan(1, event_timestamp=at(0)), scan(1, event_timestamp=at(0, 0.5))
