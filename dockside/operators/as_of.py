@@ -38,6 +38,6 @@ def as_of_join(
     timeline = questions.selectExpr("*", "true AS _is_question").unionByName(
         facts, allowMissingColumns=True
     )
-    timelines = OrderedGroups(keys, order, sorted(large))
+    timelines = OrderedGroups(keys, order, sorted(large), sized_tasks=True)
     answered = timelines.annotate(timeline, **{value: running_max("_fact")})
     return answered.where("_is_question").selectExpr(*questions.columns, value)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _JOB_GROUP = "spark.jobGroup.id"
@@ -10,6 +11,15 @@ _JOB_GROUP = "spark.jobGroup.id"
 
 def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and count the rows that all of its shuffles write."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def shuffle_reads(spark: SparkSession, job: Callable[[], object]) -> list[tuple[int, int]]:
+    """Run a job, and list for each stage in turn its tasks and the shuffled rows that they read."""
+    return [(stage.numTasks(), stage.shuffleReadRecords()) for stage in _stages_of(spark, job)]
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list[JavaObject]:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty(_JOB_GROUP, group)
     try:
@@ -20,4 +30,4 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in sorted(stages)]
