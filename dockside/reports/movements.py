@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from dockside.feeds import STOCK
 from dockside.functions.expressions import known, listed, named
 from dockside.functions.ratios import ratio
-from dockside.models.silver_stock import DAILY_SERIES, counted, identified, trusted_records
+from dockside.models.silver_stock import (
+    DAILY_SERIES,
+    counted,
+    identified,
+    trusted_records,
+    with_demand,
+)
 from dockside.operators.windows import next_row, running_sum
 
 _DAY = "stock_snapshot_date"
@@ -32,8 +38,7 @@ def shrinkage(records: DataFrame, demand: DataFrame) -> DataFrame:
         .where("units_on_hand >= 0 AND units_on_order >= 0")
         .selectExpr(*STOCK.key, *quantities, "unit_cost")
     )
-    days = counts.join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "full")
-    days = DAILY_SERIES.tag(days).fillna(0, ["units"])
+    days = DAILY_SERIES.tag(with_demand(counts, demand)).fillna(0, ["units"])
     counts = (
         DAILY_SERIES.annotate(days, sent=running_sum("units"))
         .where(known("units_on_hand"))

@@ -3,7 +3,9 @@
 import pytest
 
 from dockside.catalog import Catalog
+from dockside.feeds import STOCK
 from dockside.reports.finance import abc_classes
+from dockside.reports.movements import shrinkage
 from dockside.sources.files import input_bytes
 from dockside.sources.scratch import stage
 from tests.messy_data import write_tables
@@ -41,3 +43,14 @@ def test_prices_are_looked_up_in_more_tasks_as_the_input_grows(catalog, series_t
 
     (timelines,) = series_tasks(snapshots, classify)
     assert timelines >= TASKS
+
+
+def test_counts_are_compared_in_more_tasks_as_the_input_grows(catalog, series_tasks):
+    records = catalog.feed(STOCK)
+
+    def compare():
+        months = shrinkage(records, catalog.demand())
+        assert values(months, "sku_id", "unexplained_units") == [("P1", 4)]
+
+    _, join, series = series_tasks(records, compare)
+    assert min(join, series) >= TASKS
