@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from dockside.feeds import STOCK
 from dockside.functions.expressions import known, named
 from dockside.functions.ratios import ratio
-from dockside.models.silver_stock import DAILY_SERIES, identified
+from dockside.models.silver_stock import DAILY_SERIES, identified, with_demand
 from dockside.operators.windows import next_row, previous_row, running_max, running_sum
 from dockside.sources.scratch import stage, stage_all
 
@@ -103,8 +103,7 @@ def _calendar(snapshots: DataFrame, demand: DataFrame, today: date) -> DataFrame
         "struct(supplier_id, reorder_point, reorder_quantity) AS settings",
         "if(dq_flag_null_units_on_hand, NULL, units_available) AS available",
     )
-    days = counts.join(demand.withColumnRenamed("ship_date", _DAY), list(STOCK.key), "full")
-    past = DAILY_SERIES.tag(days.where(f"{_DAY} <= DATE'{today}'"))
+    past = DAILY_SERIES.tag(with_demand(counts, demand).where(f"{_DAY} <= DATE'{today}'"))
     until_next = f"explode(sequence({_DAY}, coalesce(next.{_DAY} - 1, {_DAY}))) AS day"
     filled = DAILY_SERIES.annotate(past, next=next_row(_DAY)).selectExpr("*", until_next)
     return filled.selectExpr(

@@ -4,8 +4,10 @@ import pytest
 
 from dockside.catalog import Catalog
 from dockside.feeds import STOCK
+from dockside.learning.reorder_points import tune_reorder_points
 from dockside.reports.finance import abc_classes
 from dockside.reports.movements import shrinkage
+from dockside.reports.procurement import order_spells
 from dockside.sources.files import input_bytes
 from dockside.sources.scratch import stage
 from tests.messy_data import write_tables
@@ -54,3 +56,16 @@ def test_counts_are_compared_in_more_tasks_as_the_input_grows(catalog, series_ta
 
     _, join, series = series_tasks(records, compare)
     assert min(join, series) >= TASKS
+
+
+def test_settings_are_tuned_in_more_tasks_as_the_input_grows(catalog, series_tasks):
+    snapshots = stage(catalog.snapshots().replace(10, 0, "reorder_point"))
+    orders = stage(order_spells(catalog.feed(STOCK)))
+
+    def tune():
+        tuned = tune_reorder_points(snapshots, catalog.demand(), orders, day(DAYS))
+        reasons = [("MISSING_SETTINGS", 0.2), *[("NO_DEMAND", 0)] * (PRODUCTS - 1)]
+        assert values(tuned, "reason", "daily_demand") == reasons
+
+    join, series = series_tasks(snapshots, tune)
+    assert min(join, series) >= TASKS
